@@ -1,0 +1,104 @@
+"""K-means on a few standardised features.
+
+A random start easily spends a whole cluster on one collective account, and every restart on the full table
+costs many passes. So one pass first condenses the points to a coarse grid of bounded size, where many starts
+are tried for free. Lloyd's algorithm then refines the best of them on all points, usually in two passes.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Grid cells are a quarter of a standard deviation wide, up to five deviations from the mean.
+_CELLS_PER_DEVIATION = 4
+_OUTERMOST_CELL = 20
+_STARTS = 12
+_MAX_PASSES = 100
+
+
+def with_clusters(
+    table: DataFrame, features: Sequence[str], k: int = 5, tolerance: float = 0.01, seed: int = 0
+) -> DataFrame:
+    """Add a ``cluster`` from 0 to k - 1, such that at most ``tolerance`` of the rows are nearer another's mean.
+
+    All k clusters are used unless there are fewer distinct points. ``table`` should be stored.
+    """
+    points = _standardized(table, features)
+    axes = [f"_{name}" for name in features]
+    centres = _start_from_grid(points, axes, k, np.random.default_rng(seed))
+    if len(centres):
+        centres = _refine(points, axes, centres, k, tolerance)
+    return points.select(*table.columns, _nearest(axes, centres)["cluster"].alias("cluster"))
+
+
+def _standardized(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    moments = [f"struct(avg({name}), IF(min({name}) < max({name}), stddev_pop({name}), 0))" for name in features]
+    scaled = {
+        f"_{name}": (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(features, table.selectExpr(*moments).first())
+    }
+    return table.withColumns(scaled)
+
+
+def _nearest(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    """The squared ``distance`` to the nearest centre and that centre's number, ``cluster``."""
+    distances = [
+        " + ".join(f"({axis} - {at:.17e}) * ({axis} - {at:.17e})" for axis, at in zip(axes, centre)) for centre in centres
+    ]
+    options = [f"struct({distance} AS distance, {number} AS cluster)" for number, distance in enumerate(distances or ["0D"])]
+    return F.expr(f"array_min(array({', '.join(options)}))")
+
+
+def _start_from_grid(points: DataFrame, axes: Sequence[str], k: int, random: np.random.Generator) -> list:
+    grid = [
+        F.greatest(F.least(F.floor(F.col(axis) * _CELLS_PER_DEVIATION), F.lit(_OUTERMOST_CELL)), F.lit(-_OUTERMOST_CELL))
+        for axis in axes
+    ]
+    cells = points.groupBy(*grid).agg(F.count("*").alias("weight"), *[F.avg(axis).alias(axis) for axis in axes])
+    cells = np.array(sorted(cells.select(*axes, "weight").collect())).reshape(-1, len(axes) + 1)
+    places, weights = cells[:, :-1], cells[:, -1]
+    if len(places) <= k:
+        return places.tolist()
+    starts = [random.choice(places, k, replace=False, p=weights / weights.sum()) for _ in range(_STARTS)]
+    return min(_settle_on_grid(places, weights, start) for start in starts)[1]
+
+
+def _settle_on_grid(places: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, list]:
+    """Weighted Lloyd iterations; returns the cost and the centres."""
+    nearest = None
+    for _ in range(_MAX_PASSES):
+        distances = (places**2).sum(axis=1, keepdims=True) - 2 * places @ centres.T + (centres**2).sum(axis=1)
+        nearest, before = distances.argmin(axis=1), nearest
+        if np.array_equal(nearest, before):
+            break
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        centres = members @ places / members.sum(axis=1, keepdims=True)
+    return float(weights @ distances.min(axis=1)), centres.tolist()
+
+
+def _refine(points: DataFrame, axes: Sequence[str], centres: list, k: int, tolerance: float) -> list:
+    """Lloyd passes over all points. Each also counts the points that the last move of the centres reassigned."""
+    previous = None
+    for _ in range(_MAX_PASSES):
+        assigned = points.select(*axes, _nearest(axes, centres).alias("now"), _nearest(axes, previous or centres).alias("was"))
+        clusters = assigned.groupBy("now.cluster").agg(
+            F.count("*").alias("size"),
+            F.expr("count_if(now.cluster <> was.cluster) AS moved"),
+            F.array(*map(F.avg, axes)).alias("mean"),
+            F.expr(" OR ".join(f"min({axis}) < max({axis})" for axis in axes)).alias("mixed"),
+        )
+        clusters = sorted(clusters.collect())
+        means = [cluster.mean for cluster in clusters]
+        mixed = [cluster.cluster for cluster in clusters if cluster.mixed]
+        if len(clusters) < k and mixed:
+            # An unused cluster restarts at the point that is served worst.
+            worst = assigned.where(F.col("now.cluster").isin(mixed))
+            worst = worst.orderBy(_nearest(axes, means)["distance"].desc(), *axes).select(*axes).first()
+            previous, centres = None, [*means, list(worst)]
+        elif previous and sum(c.moved for c in clusters) <= tolerance * sum(c.size for c in clusters):
+            return previous
+        else:
+            previous, centres = [centres[cluster.cluster] for cluster in clusters], means
+    return centres

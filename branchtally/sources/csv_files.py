@@ -1,0 +1,139 @@
+"""CSV at the edges of the warehouse: untidy Latin-1 sources in, spreadsheet-ready UTF-8 exports out."""
+
+import codecs
+import csv
+from collections import defaultdict
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from branchtally.functions.parsing import to_key
+from branchtally.operators.columns import normalize_names, quoted, union_all
+from branchtally.operators.ranking import number_runs
+from branchtally.schemas import ARRIVAL_COLUMNS, KEY, SOURCES, TEXT
+from branchtally.sources import SourceError, files
+from branchtally.sources.scratch import materialize
+from branchtally.sources.tables import require_finished
+
+# What the senders call each source. It may be one file or a folder of files.
+SOURCE_FILES = {
+    "raw_sales": "ventas.csv",
+    "raw_customers": "clientes.csv",
+    "raw_cities": "ciudades.csv",
+    "raw_branches": "sucursales.csv",
+}
+OPTIONAL_COLUMNS = ("nombre", *ARRIVAL_COLUMNS)
+
+# A quote inside a field is doubled, a backslash is ordinary, and padding belongs to the value.
+DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_SPREADSHEET_ROWS = 1_000_000
+_HEADER_READERS = 32
+
+
+@dataclass(frozen=True)
+class Header:
+    """The first line of a CSV file."""
+
+    names: tuple[str, ...]
+    has_bom: bool
+
+    @classmethod
+    def parse(cls, line: bytes) -> "Header":
+        bare = line.removeprefix(codecs.BOM_UTF8)
+        try:
+            text = bare.decode("utf-8")
+        except UnicodeDecodeError:
+            text = bare.decode("latin-1")
+        return cls(tuple(normalize_names(next(csv.reader([text])))), has_bom=bare != line)
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[Header, list[str]]:
+    """The non-empty files at ``path``, grouped by their header. Only first lines are read."""
+    if not files.exists(spark, path):
+        raise SourceError(f"{path} does not exist.")
+    paths = sorted(map(unquote, spark.read.text(files.escape_glob(path)).inputFiles()))
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        for file, line in zip(paths, pool.map(partial(files.first_line, spark), paths)):
+            if line and line != codecs.BOM_UTF8:
+                groups[Header.parse(line)].append(file)
+    if not groups:
+        raise SourceError(f"{path} has no header.")
+    return dict(groups)
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    *,
+    required: Collection[str] = (),
+    types: StructType | None = None,
+    encoding: str = "ISO-8859-1",
+    line_breaks: bool = True,
+) -> DataFrame:
+    """Scan headed CSV files by column name, whatever the case, padding and order of each file's own header.
+
+    Columns are text unless ``types`` declares them, and then a value of another type fails the job.
+    ``_file`` and ``_split`` tell where a record lies. Spark cannot split a file whose cells may hold line
+    breaks, so pass ``line_breaks=False`` for very large files that have none.
+    """
+    declared = {field.name: field.dataType for field in types or ()}
+    options = {**DIALECT, "encoding": encoding, "multiLine": line_breaks, "mode": "FAILFAST" if types else "PERMISSIVE"}
+    scans = []
+    for header, paths in files_by_header(spark, path).items():
+        if missing := [name for name in required if name not in header.names]:
+            raise SourceError(f"{paths[0]} lacks the columns {', '.join(missing)}.")
+        schema = StructType([StructField(name, declared.get(name, TEXT)) for name in header.names])
+        scan = spark.read.schema(schema).options(**options).csv([files.escape_glob(file) for file in paths])
+        scans.append(scan.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _split"))
+    return union_all(scans)
+
+
+def land_source(spark: SparkSession, source_dir: str, name: str, line_breaks: bool = True) -> DataFrame:
+    """Parse one CSV source, once, into a stored raw table with typed keys and untouched text.
+
+    A source without a ``line_no`` column is numbered by file name, then by place in the file.
+    """
+    schema = SOURCES[name]
+    required = [column for column in schema.names if column not in OPTIONAL_COLUMNS]
+    cells = read_csv(spark, f"{source_dir}/{SOURCE_FILES[name]}", required=required, line_breaks=line_breaks)
+    keys = [field.name for field in schema if field.dataType == KEY and field.name in cells.columns]
+    absent = [column for column in schema.names if column not in (*cells.columns, *ARRIVAL_COLUMNS)]
+    typed = cells.withColumns(
+        {**{key: to_key(F.col(key)) for key in keys}, **{column: F.lit(None).cast(TEXT) for column in absent}}
+    )
+    if "line_no" in cells.columns:
+        return materialize(typed.drop("_file", "_split"), name)
+    return number_runs(typed, "line_no", ["_file", "_split"]).drop("_file", "_split", "group_size")
+
+
+def write_export(table: DataFrame, folder: str, name: str) -> None:
+    """Replace ``<folder>/<name>.csv``, a folder of UTF-8 files that each open in a spreadsheet.
+
+    Every file has a header and a byte-order mark, which is written as part of the first column's name.
+    """
+    first = table.columns[0]
+    writer = table.withColumnRenamed(first, "﻿" + first).write.mode("overwrite")
+    writer.options(**DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_SPREADSHEET_ROWS, lineSep="\n")
+    writer.csv(export_path(folder, name))
+
+
+def read_export(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """Read the declared columns of an export back with their types."""
+    path = export_path(folder, name)
+    require_finished(spark, path)
+    table = read_csv(spark, path, required=schema.names, types=schema, encoding="UTF-8")
+    return table.select(*map(quoted, schema.names))
+
+
+def export_path(folder: str, name: str) -> str:
+    """Where the export of a table lies."""
+    return f"{folder}/{name}.csv"
