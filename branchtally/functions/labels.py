@@ -35,7 +35,9 @@ def count_label(count: Column) -> Column:
 
 def rate_label(rate: Column) -> Column:
     """A fraction as a percentage with one or two decimals: ``12.34%``, ``12.5%``, ``12.0%``."""
-    return _label("", F.rint(to_percent(rate) * 100) / 100, "0.0#", "%")
+    # The noise of summing is removed first, so that a mean which is exactly a half always rounds the same way.
+    hundredths = F.round(to_percent(rate) * 100, 7)
+    return _label("", F.rint(hundredths) / 100, "0.0#", "%")
 
 
 def percent_label(percent: Column) -> Column:
