@@ -40,6 +40,9 @@ _DOUBLE_QUOTES = "“”„‟"
 _CONTROL_CHARACTERS = r"[\x00-\x08\x0b\x0e-\x1f\x7f﻿]"
 _WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
+# A character that is not printable Latin-1, or two in a row that are not ASCII. Other text needs no repair.
+_MAY_BE_DAMAGED = r"[^ -~](?:(?<![\xa0-\xff])|[^ -~])"
+
 # Every character is one byte, and the first non-ASCII one could open a UTF-8 sequence.
 # Sound text fails this at its first accent, so long values are not scanned to the end.
 _MAY_BE_UTF8 = rf"^[\x00-\x7f]*+[\xc2-\xf4](?=[^\x00-\x7f])[\x00-\xff{''.join(WINDOWS_1252_EXTRAS)}]*+\z"
@@ -65,12 +68,12 @@ def repair_text(text: Column) -> Column:
     """Undo UTF-8 that was read as Latin-1, straighten quotes, drop control characters and null missing tokens.
 
     A value is decoded as a whole, however many times it was garbled: each decoding at least halves its
-    non-ASCII characters, so ``log2(length)`` passes always reach the end. Printable ASCII, which is nearly
-    every sales cell, skips all of this.
+    non-ASCII characters, so ``log2(length)`` passes always reach the end. Sound text, which is nearly
+    every cell, skips all of this.
     """
     passes = F.sequence(F.lit(1), F.log2(F.length(text) + 1).cast("int"))
     decoded = F.aggregate(passes, text, lambda value, _: _decode_once(value), _tidy)
-    return F.when(text.rlike("[^ -~]"), _null_once(decoded)).otherwise(missing_as_null(text))
+    return F.when(text.rlike(_MAY_BE_DAMAGED), _null_once(decoded)).otherwise(missing_as_null(text))
 
 
 def correct_spellings(text: Column) -> Column:

@@ -1,12 +1,15 @@
 """A many-to-one left join that is safe against hot keys."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.operators.sizes import fits_broadcast, shuffle_width
 
 _SAMPLE_FRACTION = 0.01
-_LOWEST_SUPPORT = 1e-4
+# A hot key is cut into pieces of this fraction of an average partition, which hashing then spreads evenly.
+_PIECE = 1 / 32
 
 
 def lookup(
@@ -16,32 +19,43 @@ def lookup(
     *,
     match_nulls: bool = False,
     spread_by: str = "line_no",
-    key_source: DataFrame | None = None,
+    key_sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each row the columns of the ``dimension`` row with its key, or nulls if there is none.
 
     A dimension within the broadcast threshold is left for Spark to broadcast. A larger one is joined by
     shuffle: rows of hot keys are dealt out by their ``spread_by`` column, and only those keys' dimension
-    rows are copied. Hot keys are read from ``key_source`` if that is cheaper to scan than ``rows``.
+    rows are copied. Pass a ``key_sample`` if one can be had more cheaply than by computing ``rows``. It
+    decides only how the join is balanced, never what it returns.
     """
     left, right = rows, dimension.withColumnRenamed(key, "_key")
-    matches = F.col(key).eqNullSafe(F.col("_key")) if match_nulls else F.col(key) == F.col("_key")
-    key_source = rows if key_source is None else key_source
-    if not fits_broadcast(dimension) and not key_source.isStreaming:
-        width = shuffle_width(rows)
-        hot = _hot_key_hashes(key_source, key, support=max(0.5 / width, _LOWEST_SUPPORT))
-        salt = F.when(F.xxhash64(key).isin(hot), F.pmod(F.xxhash64(spread_by), F.lit(width))).otherwise(0)
-        last_salt = F.when(F.xxhash64("_key").isin(hot), width - 1).otherwise(0).cast("long")
-        left = left.withColumn("_salt", salt)
-        right = right.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), last_salt)))
-        matches &= F.col("_salt") == F.col("_copy")
-    return left.join(right, matches, "left").drop("_key", "_salt", "_copy")
-
-
-def _hot_key_hashes(rows: DataFrame, key: str, support: float) -> list[int]:
-    """Hashes of the keys with more than ``support`` of a sample: at most ``1 / support`` numbers.
-
-    The sample decides only how the join is balanced, never what it returns.
+    matches = f"{key} <=> _key" if match_nulls else f"{key} = _key"
+    if not fits_broadcast(dimension):
+        hot, salts = _hot_keys(sample_of(rows) if key_sample is None else key_sample, key)
+        if hot:
+            hashes = ", ".join(f"{value}L" for value in hot)
+            salt = f"IF(xxhash64({key}) IN ({hashes}), pmod(hash({spread_by}), {salts}), 0)"
+            copies = f"sequence(0, IF(xxhash64(_key) IN ({hashes}), {salts - 1}, 0))"
+            left, right = left.withColumn("_salt", F.expr(salt)), right.withColumn("_copy", F.explode(F.expr(copies)))
+            matches += " AND _salt = _copy"
+    return left.join(right, F.expr(matches), "left").drop("_key", "_salt", "_copy")
+
+
+def sample_of(rows: DataFrame) -> DataFrame:
+    """Enough rows to tell which keys are hot."""
+    return rows.sample(_SAMPLE_FRACTION, seed=0)
+
+
+def _hot_keys(sample: DataFrame, key: str) -> tuple[list[int], int]:
+    """The hashes of the keys that would fill half a partition or more, and how many pieces the largest needs.
+
+    There cannot be more of them than twice the number of partitions.
     """
-    hashes = rows.select(F.xxhash64(key).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
-    return hashes.freqItems(["hash"], support).first()[0]
+    if sample.isStreaming:
+        return [], 1
+    width = shuffle_width(sample)
+    counts = sample.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
+    largest = dict(counts.orderBy(F.desc("count"), "hash").limit(2 * width + 1).collect())
+    average_partition = largest.pop(None, 0) / width
+    hot = [value for value, rows in largest.items() if rows >= average_partition / 2]
+    return hot, math.ceil(largest[hot[0]] / average_partition / _PIECE) if hot else 1

@@ -6,7 +6,7 @@ those brackets, until they are small enough to be counted value by value. Nothin
 window never sees more than one bounded histogram, and a trillion rows take three passes over one column.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from branchtally.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
-_BANDS_PER_LOG_UNIT = 64
+# A number that never falls as the value rises. All doubles fit in about 91,000 bands.
+_BAND = "floor(signum(_value) * log1p(abs(_value)) * 64)"
 _SLOTS = 200_000
 
 
@@ -24,6 +25,8 @@ def exact_quantiles(
     column: str,
     by: Sequence[str] = (),
     probabilities: Mapping[str, float] = QUARTILES,
+    *,
+    assign: Callable[[DataFrame], DataFrame] | None = None,
     slots: int = _SLOTS,
 ) -> DataFrame:
     """Per group, the count ``n`` of non-null values and one column for each of ``probabilities``.
@@ -31,52 +34,62 @@ def exact_quantiles(
     Quantile p is interpolated linearly at sorted position p(n - 1), counted from 0. Values must be finite and
     groups not null. Without ``by`` there is always one row. ``table`` is read more than once, so it should be
     a stored table. ``slots`` is the most that one bracket is split into.
+
+    Groups may overlap: ``assign`` then derives ``by`` from the table's other columns, repeating a row for each
+    of its groups. It is applied only to counts and to the rows of wanted bands, never to the whole table.
     """
-    values = table.select(*by, F.col(column).cast("double").alias("_value")).where("_value IS NOT NULL")
-    values = values.withColumn("_band", _band(F.col("_value")))
+    keys = [name for name in table.columns if name != column] if assign else by
+    values = table.select(*keys, F.col(column).cast("double").alias("_value")).where("_value IS NOT NULL")
+    values = values.selectExpr("*", f"{_BAND} AS _band")
+
+    bands = _count(values, [*keys, "_band"])
+    if assign:
+        merged = ("sum(_size) AS _size", "min(_low) AS _low", "max(_high) AS _high")
+        bands = assign(bands).groupBy(*by, "_band").agg(*map(F.expr, merged))
+
+    def narrow(brackets: DataFrame) -> DataFrame:
+        grouped = assign(values.join(brackets.select("_band"), "_band", "left_semi")) if assign else values
+        return _narrow(grouped, brackets, by, slots)
 
-    brackets = materialize(_first_brackets(values, by, probabilities), "brackets")
+    brackets = materialize(_first_brackets(bands, by, probabilities), "brackets")
     while not brackets.where(f"_size > {slots} AND _low < _high").isEmpty():
-        brackets = materialize(_narrow(values, brackets, by, slots), "brackets")
-    found = _narrow(values, brackets, by, slots)
+        brackets = materialize(narrow(brackets), "brackets")
 
-    def interpolate(probability: float) -> Column:
-        position = (F.col("n") - 1) * probability
-        below = F.max(F.when(F.col("_rank") == F.floor(position), F.col("_low")))
-        above = F.max(F.when(F.col("_rank") == F.ceil(position), F.col("_low")))
-        return below + (above - below) * F.max(position % 1)
+    quantiles = [F.expr(f"{_interpolation(probability)} AS {name}") for name, probability in probabilities.items()]
+    return narrow(brackets).groupBy(*by).agg(F.expr("coalesce(max(n), 0) AS n"), *quantiles)
 
-    quantiles = [interpolate(probability).alias(name) for name, probability in probabilities.items()]
-    return found.groupBy(*by).agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), *quantiles)
 
+def _position(probability: float) -> str:
+    return f"((n - 1) * {probability}D)"
 
-def _band(value: Column) -> Column:
-    """A number that never falls as the value rises; all doubles fit in about 91,000 bands."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
 
+def _interpolation(probability: float) -> str:
+    below, above = (f"max(IF(_rank = {side}{_position(probability)}, _low, NULL))" for side in ("floor", "ceil"))
+    return f"{below} + ({above} - {below}) * max({_position(probability)} % 1)"
 
-def _histogram(values: DataFrame, keys: Sequence[str], slot: str) -> DataFrame:
-    """The size and the extremes of each slot, and the number of values in the slots before it."""
-    counts = values.groupBy(*keys, slot).agg(
-        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
-    )
-    return counts.withColumn("_before", F.sum("_size").over(Window.partitionBy(*keys).orderBy(slot)) - F.col("_size"))
 
+def _count(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys).agg(*map(F.expr, ("count(*) AS _size", "min(_value) AS _low", "max(_value) AS _high")))
 
-def _holding_rank(histogram: DataFrame, by: Sequence[str], place: str) -> DataFrame:
+
+def _slot_holding(place: str, histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     """The slot in which ``place`` falls, with the number of the slot's own values to skip."""
     holding = histogram.where(f"{place} >= _before AND {place} < _before + _size")
-    return holding.select(*by, "n", "_rank", "_band", "_size", "_low", "_high", F.expr(f"{place} - _before AS _skip"))
+    return holding.selectExpr(*by, "n", "_rank", "_band", "_size", "_low", "_high", f"{place} - _before AS _skip")
+
+
+def _values_before(keys: Sequence[str], slot: str) -> Column:
+    return F.sum("_size").over(Window.partitionBy(*keys).orderBy(slot)) - F.col("_size")
 
 
-def _first_brackets(values: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
-    bands = _histogram(values, by, "_band").withColumn("n", F.sum("_size").over(Window.partitionBy(*by)))
-    ranks = [nearest((F.col("n") - 1) * p) for p in probabilities.values() for nearest in (F.floor, F.ceil)]
-    return _holding_rank(bands.withColumn("_rank", F.explode(F.array_distinct(F.array(*ranks)))), by, "_rank")
+def _first_brackets(bands: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
+    placed = bands.withColumns({"_before": _values_before(by, "_band"), "n": F.sum("_size").over(Window.partitionBy(*by))})
+    ranks = ", ".join(f"floor{_position(p)}, ceil{_position(p)}" for p in probabilities.values())
+    return _slot_holding("_rank", placed.selectExpr("*", f"explode(array_distinct(array({ranks}))) AS _rank"), by)
 
 
 def _narrow(values: DataFrame, brackets: DataFrame, by: Sequence[str], slots: int) -> DataFrame:
     inside = values.join(brackets, [*by, "_band"]).where("_value BETWEEN _low AND _high")
-    slot = F.expr(f"IF(_size <= {slots} OR _low = _high, _value, floor((_value - _low) / (_high - _low) * {slots}))")
-    histogram = _histogram(inside.withColumn("_slot", slot), [*by, "n", "_rank", "_band", "_skip"], "_slot")
-    return _holding_rank(histogram, by, "_skip")
+    slot = f"IF(_size <= {slots} OR _low = _high, _value, floor((_value - _low) / (_high - _low) * {slots})) AS _slot"
+    histogram = _count(inside.selectExpr("*", slot), [*by, "n", "_rank", "_band", "_skip", "_slot"])
+    return _slot_holding("_skip", histogram.withColumn("_before", _values_before([*by, "_rank"], "_slot")), by)

@@ -22,6 +22,13 @@ def fits_one_task(table: DataFrame) -> bool:
     return input_bytes(table) <= _settings(table).filesMaxPartitionBytes()
 
 
+def use_all_cores(table: DataFrame, row_id: str) -> DataFrame:
+    """Deal out a table that is too small to be scanned by every core but has costly rows. Any other is left alone."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    smallest_split = _settings(table).filesOpenCostInBytes()
+    return table.repartition(cores, row_id) if smallest_split < input_bytes(table) < cores * smallest_split / 2 else table
+
+
 def shuffle_width(table: DataFrame) -> int:
     """The number of partitions that a shuffle starts with."""
     return _settings(table).numShufflePartitions()

@@ -12,6 +12,7 @@ from branchtally.functions.parsing import to_datetime, to_flag, to_number
 from branchtally.functions.text import correct_spellings, normalize_text, repair_text
 from branchtally.operators.columns import cell, map_text_columns, quoted, text_columns, with_settled_columns
 from branchtally.operators.dedup import drop_repeats, keep_first
+from branchtally.operators.sizes import use_all_cores
 from branchtally.schemas import ARRIVAL_COLUMNS, FACT, SOURCES
 
 _NAME = (repair_text, correct_spellings)
@@ -55,7 +56,7 @@ def cleaned(columns: Mapping[str, tuple]) -> list[Column]:
 
 def repaired_records(raw_sales: DataFrame) -> DataFrame:
     """Sales records in the form in which they are compared: ``line_no`` and their cells, with text repaired."""
-    return map_text_columns(raw_sales.drop("received_at"), repair_text)
+    return map_text_columns(use_all_cores(raw_sales.drop("received_at"), "line_no"), repair_text)
 
 
 def distinct_records(raw_sales: DataFrame) -> DataFrame:

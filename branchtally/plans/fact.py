@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from branchtally.functions.classes import amount_tier, product_type
 from branchtally.functions.periods import calendar_parts
 from branchtally.operators.columns import quoted
-from branchtally.operators.lookup import lookup
+from branchtally.operators.lookup import lookup, sample_of
 from branchtally.operators.quantiles import exact_quantiles
 from branchtally.schemas import FACT
 from branchtally.session import run_together
@@ -39,12 +39,12 @@ def product_mean_rates(sales: DataFrame) -> DataFrame:
     return materialize(sales.groupBy("product").agg(F.avg("rate").alias("_product_rate")), "product-rates")
 
 
-def with_rate_diff(sales: DataFrame, mean_rates: DataFrame, key_source: DataFrame | None = None) -> DataFrame:
+def with_rate_diff(sales: DataFrame, mean_rates: DataFrame, key_sample: DataFrame | None = None) -> DataFrame:
     """Add how far each sale's rate is above its product's mean; null without a product or a rate.
 
     This is a join rather than a window, which would put the table into about six partitions.
     """
-    joined = lookup(sales, mean_rates, "product", key_source=key_source)
+    joined = lookup(sales, mean_rates, "product", key_sample=key_sample)
     return joined.withColumn("rate_diff", F.expr("rate - _product_rate")).drop("_product_rate")
 
 
@@ -64,7 +64,8 @@ class Benchmarks:
 
     def enrich(self, joined: DataFrame) -> DataFrame:
         """Add all seven derived columns to joined sales; columns passed through from the sources come last."""
-        fact = with_sale_attributes(with_amount_tier(with_rate_diff(joined, self.mean_rates, self.sales), self.edges))
+        compared = with_rate_diff(joined, self.mean_rates, key_sample=sample_of(self.sales))
+        fact = with_sale_attributes(with_amount_tier(compared, self.edges))
         return fact.select(*FACT.names, *[quoted(name) for name in joined.columns if name not in FACT.names])
 
 

@@ -12,11 +12,12 @@ from branchtally.functions.text import repair_text
 from branchtally.operators.columns import cell, union_all
 from branchtally.operators.lookup import lookup
 from branchtally.plans import customer_history, etl
-from branchtally.plans.cleaning import SALE_COLUMNS
+from branchtally.plans.cleaning import SALE_COLUMNS, distinct_records
 from branchtally.plans.customer_history import CustomerStore
 from branchtally.plans.fact import FACT_TABLE
 from branchtally.plans.incremental import FactStore, batches_by_arrival_year
-from branchtally.plans.warehouse import DIMENSIONS, Warehouse
+from branchtally.plans.warehouse import Warehouse
+from branchtally.schemas import SALE_CELLS
 from branchtally.sources import deliveries
 from branchtally.sources.database import Database, embedded_database
 from branchtally.sources.scratch import materialize, scratch_folder
@@ -38,6 +39,11 @@ def coerce_sale_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.withColumns({name: cell(name, to_number) for name in sources})
 
 
+def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repaired sales records without repeats, before any is typed or dropped."""
+    return distinct_records(read_source(spark, data_dir, "raw_sales")).select("line_no", *SALE_CELLS)
+
+
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed sales, without repeats and without records that lack a customer, date or amount."""
     return Warehouse.open(spark, data_dir).sales
@@ -114,7 +120,7 @@ def incremental_fact_load(spark: SparkSession, data_dir: str, store_dir: str | N
     warehouse = Warehouse.open(spark, data_dir)
     raw_sales = warehouse.raw("raw_sales")
     store = FactStore(spark, store_dir or scratch_folder(spark, "fact-store"))
-    store.load(batches_by_arrival_year(raw_sales) or {"empty": raw_sales}, warehouse.store_dimensions(*DIMENSIONS))
+    store.load(batches_by_arrival_year(raw_sales) or {"empty": raw_sales}, warehouse.store_dimensions())
     return store.fact.read()
 
 
@@ -143,7 +149,7 @@ def profit_by_segment_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _updated_customers(warehouse: Warehouse, store_dir: str) -> CustomerStore:
-    store = CustomerStore(warehouse.customers.sparkSession, f"{store_dir}/customers")
+    store = CustomerStore(warehouse.spark, f"{store_dir}/customers")
     store.start_from(warehouse.customers)
     store.upsert(warehouse.raw("customer_updates"))
     return store

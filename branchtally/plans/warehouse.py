@@ -1,11 +1,11 @@
 """The star schema as lazy DataFrames over the raw sources."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchtally.operators.lookup import lookup
+from branchtally.operators.lookup import lookup, sample_of
 from branchtally.plans import cleaning
 from branchtally.plans.fact import FACT_TABLE, Benchmarks, with_sale_attributes
 from branchtally.session import run_together
@@ -18,18 +18,19 @@ DIMENSIONS = ("customers", "cities", "branches")
 class Warehouse:
     """The clean tables, their joins and the fact table. A source is opened only once something needs it."""
 
-    def __init__(self, read_raw: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, read_raw: Callable[[str], DataFrame]):
+        self.spark = spark
         self.raw = cache(read_raw)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
         """Over the Parquet sources in ``data_dir``."""
-        return cls(partial(read_source, spark, data_dir))
+        return cls(spark, partial(read_source, spark, data_dir))
 
     @classmethod
     def of(cls, sources: Mapping[str, DataFrame]) -> "Warehouse":
         """Over DataFrames named ``raw_sales``, ``raw_customers``, ``raw_cities`` and ``raw_branches``."""
-        return cls(sources.__getitem__)
+        return cls(next(iter(sources.values())).sparkSession, sources.__getitem__)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -55,7 +56,9 @@ class Warehouse:
     @cached_property
     def fact(self) -> DataFrame:
         """One row per clean sale with its customer, city, branch and derived columns."""
-        return Benchmarks.of(self.stored_sales).enrich(self.star_join(self.stored_sales))
+        jobs = {"benchmarks": lambda: Benchmarks.of(self.stored_sales), "dimensions": self.store_dimensions}
+        benchmarks = run_together(self.spark, jobs)["benchmarks"]
+        return benchmarks.enrich(self.star_join(self.stored_sales))
 
     @cached_property
     def located_sales(self) -> DataFrame:
@@ -67,10 +70,10 @@ class Warehouse:
         """The customers with their home city, for reports that sum sales per customer before they join."""
         return lookup(self.customers, _attributes(self.cities, "city", self.customers), "city_id", match_nulls=True)
 
-    def store_dimensions(self, *names: str) -> "Warehouse":
-        """Compute the named dimensions once, for jobs that join them to batch after batch."""
+    def store_dimensions(self, names: Sequence[str] = DIMENSIONS) -> "Warehouse":
+        """Compute the dimensions now, for jobs that use them more than once or join them to batch after batch."""
         jobs = {name: partial(materialize, getattr(self, name), name) for name in names}
-        for name, stored in run_together(getattr(self, names[0]).sparkSession, jobs).items():
+        for name, stored in run_together(self.spark, jobs).items():
             setattr(self, name, stored)
         return self
 
@@ -90,22 +93,30 @@ class Warehouse:
     def with_customer(self, sales: DataFrame) -> DataFrame:
         """Attach the customer's name, segment, flag and city key; all null for an unknown customer."""
         customers = _attributes(self.customers, "customer", sales)
-        return lookup(sales, customers, "customer_id", key_source=self._sale_keys)
+        return lookup(sales, customers, "customer_id", key_sample=self._sale_keys)
 
     def with_city(self, sales: DataFrame) -> DataFrame:
         """Attach the customer's home city. A null key takes the dimension's null-key row, if there is one."""
-        city_keys = self._sale_keys.sample(0.01, seed=0).join(self.customers, "customer_id", "left")
-        return lookup(sales, _attributes(self.cities, "city", sales), "city_id", match_nulls=True, key_source=city_keys)
+        city_keys = self._sale_keys.join(self.customers, "customer_id", "left")
+        return lookup(sales, _attributes(self.cities, "city", sales), "city_id", match_nulls=True, key_sample=city_keys)
 
     def with_branch(self, sales: DataFrame) -> DataFrame:
         """Attach the selling branch and its manager. A null key takes the null-key row, if there is one."""
         branches = _attributes(self.branches.drop("branch_city_id"), "branch", sales)
-        return lookup(sales, branches, "branch_id", match_nulls=True, key_source=self._sale_keys)
+        return lookup(sales, branches, "branch_id", match_nulls=True, key_sample=self._sale_keys)
+
+    def with_branch_region(self, sales: DataFrame) -> DataFrame:
+        """Attach the region that the selling branch lies in, as ``branch_region``."""
+        branch_cities = self.branches.select("branch_id", "branch_city_id")
+        regions = self.cities.selectExpr("city_id AS branch_city_id", "region AS branch_region")
+        placed = lookup(sales, branch_cities, "branch_id", match_nulls=True, key_sample=self._sale_keys)
+        city_keys = self._sale_keys.join(branch_cities, "branch_id", "left")
+        return lookup(placed, regions, "branch_city_id", match_nulls=True, key_sample=city_keys)
 
     @cached_property
     def _sale_keys(self) -> DataFrame:
-        """Two raw columns show which keys are hot without any cleaning being run."""
-        return self.raw("raw_sales").selectExpr("id_cliente AS customer_id", "sucursal_venta AS branch_id")
+        """A sample of two raw columns shows which keys are hot without any cleaning being run."""
+        return sample_of(self.raw("raw_sales")).selectExpr("id_cliente AS customer_id", "sucursal_venta AS branch_id")
 
 
 def _attributes(dimension: DataFrame, name: str, sales: DataFrame) -> DataFrame:

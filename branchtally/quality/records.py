@@ -9,7 +9,7 @@ from branchtally.functions.arithmetic import total
 from branchtally.functions.parsing import to_datetime, to_number
 from branchtally.functions.text import repair_text
 from branchtally.operators.columns import cell, quoted, text_columns, union_all, with_settled_columns
-from branchtally.operators.lookup import lookup
+from branchtally.operators.lookup import lookup, sample_of
 from branchtally.plans.cleaning import cleaned
 from branchtally.schemas import ARRIVAL_COLUMNS, SALE_CELLS
 from branchtally.sources import deliveries
@@ -60,8 +60,8 @@ def rejected_records(raw_sales: DataFrame) -> DataFrame:
     suspects = with_settled_columns(groups, {"_fault": fault}).where("_copies > 1 OR _fault IS NOT NULL")
     suspects = suspects.select(F.struct(*map(quoted, content)).alias("_record"), "_first", "_fault")
 
-    records = with_settled_columns(raw_sales, {"_record": F.struct(*cells)})
-    rejected = lookup(records, materialize(suspects, "suspects"), "_record")
+    records, sample = (rows.withColumn("_record", F.struct(*cells)) for rows in (raw_sales, sample_of(raw_sales)))
+    rejected = lookup(records, materialize(suspects, "suspects"), "_record", key_sample=sample)
     return rejected.where("line_no > _first OR _fault IS NOT NULL").selectExpr(
         *map(quoted, raw_sales.columns),
         "IF(line_no > _first, 'repeat', _fault) AS reason",

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchtally.operators.lookup import lookup
 from branchtally.operators.ranking import with_position
 from branchtally.reports.measures import measure_columns, subtotals, summarize
 
@@ -29,14 +28,9 @@ def geography_drilldown(sales: DataFrame) -> DataFrame:
     return nodes.select("level", *LEVELS, "n_sales", "profit", parent_share)
 
 
-def region_flows(sales: DataFrame, customers: DataFrame, cities: DataFrame, branches: DataFrame) -> DataFrame:
-    """Business from each region where customers live to each region where they buy."""
-    branch_cities = branches.selectExpr("branch_id", "branch_city_id")
-    city_regions = cities.selectExpr("city_id AS branch_city_id", "region AS branch_region")
-    sold_in = lookup(sales, branch_cities, "branch_id", match_nulls=True)
-    sold_in = lookup(sold_in, city_regions, "branch_city_id", match_nulls=True)
-
-    visits = subtotals(sold_in, ["customer_id", "branch_region"], ["profit"]).join(customers, "customer_id")
+def region_flows(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Business from each region where customers live to each ``branch_region`` where they buy."""
+    visits = subtotals(sales, ["customer_id", "branch_region"], ["profit"]).join(customers, "customer_id")
     n_sales, profit = measure_columns(visits, ["n_sales", "profit"])
     flows = visits.groupBy(F.col("region").alias("home_region"), "branch_region").agg(
         n_sales, F.count("*").alias("n_customers"), profit

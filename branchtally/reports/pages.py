@@ -86,10 +86,10 @@ def products_page(fact: DataFrame, selections: Selections = Selection()) -> Page
     """
     by = selections.keys
     keys = ["product", "month", "product_type", "amount_tier"]
-    amounts = selections.assign(selections.narrow(fact).select(*FILTER_COLUMNS, "amount"))
+    amounts = selections.narrow(fact).select(*FILTER_COLUMNS, "amount")
     jobs = {
         "totals": lambda: _totals(fact, selections, ["profit", "amount", "rate_pct"], keys),
-        "quartiles": lambda: exact_quantiles(amounts, "amount", by),
+        "quartiles": lambda: exact_quantiles(amounts, "amount", by, assign=selections.assign),
     }
     totals, quartiles = run_together(fact.sparkSession, jobs).values()
     whole = selections.pad(quartiles).groupBy(*by).agg(*[truncate(F.max(name)).alias(name) for name in QUARTILES])

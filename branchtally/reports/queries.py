@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchtally.plans.fact import product_mean_rates, read_fact, store_fact, with_rate_diff, with_sale_attributes
+from branchtally.plans.fact import read_fact, store_fact, with_sale_attributes
 from branchtally.plans.warehouse import Warehouse
 from branchtally.reports import (
     baskets,
@@ -22,28 +22,12 @@ from branchtally.reports import (
     selection,
     summary,
 )
-from branchtally.reports.selection import FILTER_COLUMNS, SavedSelections, shown, shown_customers
+from branchtally.reports.inputs import shown_branch_sales, shown_rate_diffs, shown_sales, stored_columns
+from branchtally.reports.selection import FILTER_COLUMNS, SavedSelections, shown_customers
 from branchtally.sources.scratch import materialize, scratch_folder
 from branchtally.sources.tables import read_source, replace_table
 
 
-def shown_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shown sales with their customer and home city."""
-    return shown(Warehouse.open(spark, data_dir).located_sales)
-
-
-def shown_branch_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shown sales with their branch and manager as well."""
-    warehouse = Warehouse.open(spark, data_dir)
-    return warehouse.with_branch(shown(warehouse.located_sales))
-
-
-def shown_rate_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shown sales' profit, and their rate against the mean of all sales of their product."""
-    sales = _stored_columns(Warehouse.open(spark, data_dir).located_sales, *FILTER_COLUMNS, "product", "profit", "rate")
-    return shown(with_rate_diff(sales, product_mean_rates(sales)))
-
-
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years, regions, segments and product types that a dashboard user can choose from."""
     return selection.filter_options(Warehouse.open(spark, data_dir).located_sales)
@@ -89,13 +73,13 @@ def product_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tiers_within_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tiers of all sales would differ if each product had its own."""
-    return products.tiers_within_product(_stored_columns(Warehouse.open(spark, data_dir).sales, "product", "amount"))
+    return products.tiers_within_product(stored_columns(Warehouse.open(spark, data_dir).sales, "product", "amount"))
 
 
 def rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales whose rate is far from their product's mean, for a pricing review."""
     sales = Warehouse.open(spark, data_dir).sales
-    return products.rate_outliers(_stored_columns(sales, "customer_id", "branch_id", "product", "rate"))
+    return products.rate_outliers(stored_columns(sales, "customer_id", "branch_id", "product", "rate"))
 
 
 def product_cross_holding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +126,8 @@ def geography_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where customers live against where they buy."""
     warehouse = Warehouse.open(spark, data_dir)
-    return geography.region_flows(*_sales_and_customers(warehouse), warehouse.cities, warehouse.branches)
+    sales, buyers = _sales_and_customers(warehouse)
+    return geography.region_flows(warehouse.with_branch_region(sales), buyers)
 
 
 def branch_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +173,7 @@ def approx_frequent_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A weighted sample of about one sale in a hundred, for quick previews."""
-    sales = _stored_columns(shown_sales(spark, data_dir), *FILTER_COLUMNS, "amount", "profit", "rate")
+    sales = stored_columns(shown_sales(spark, data_dir), *FILTER_COLUMNS, "amount", "profit", "rate")
     return estimates.dashboard_sample(sales, seed)
 
 
@@ -241,9 +226,5 @@ def _stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_fact(spark, warehouse_dir)
 
 
-def _stored_columns(sales: DataFrame, *columns: str) -> DataFrame:
-    return materialize(sales.select("line_no", *columns), "sales")
-
-
 def _sales_and_customers(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     return with_sale_attributes(warehouse.sales), shown_customers(warehouse.located_customers)

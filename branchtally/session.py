@@ -4,27 +4,32 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Tuning only: every job gives the same result without these.
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Tuning only: every job gives the same result without these, and the cluster's own values come first.
+_SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session, with ``settings`` on top of the defaults."""
-    conf = SparkConf().setAppName("branchtally").setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session with the given Spark ``settings``."""
+    builder = SparkSession.builder.appName("branchtally").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    for name in _SQL_DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, _SQL_DEFAULTS[name])
+    return spark
 
 
 def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:

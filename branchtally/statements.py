@@ -5,11 +5,13 @@ by name, and a first line ``-- uses: a, b`` names the other statements that one
 every query with its statement; no job depends on them.
 """
 
+from functools import cache
 from importlib.resources import files
 
 _USES = "-- uses:"
 
 
+@cache
 def definitions() -> dict[str, str]:
     """The text of every statement, by name."""
     folders = [package / "sql" for package in files(__package__).iterdir() if (package / "sql").is_dir()]
