@@ -2,7 +2,7 @@
 
 A branch's weekly profit is noisy, mostly because of the size of single sales. Its share of the bank's sales
 and its profit per sale are steady, and the bank's own weekly volume shows the season with little noise. The
-model's main features multiply these three.
+model learns a correction to the moving average from features that multiply these three.
 """
 
 from pyspark.ml.feature import VectorAssembler
@@ -34,9 +34,10 @@ def learned_forecasts(series: WeeklySeries, held_out: int = HELD_OUT_WEEKS) -> D
     else:
         first_held_out = series.weeks[-held_out]
         training = examples.where(F.col("elapsed").between(series.weeks[1], first_held_out - 1))
+        training = training.withColumn("correction", F.col("profit") - F.col("baseline"))
         vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(training)
-        weights = LinearRegression(labelCol="profit", fitIntercept=False).fit(vectors).coefficients
-        prediction = sum(F.col(name) * float(weight) for name, weight in zip(_FEATURES, weights))
+        weights = LinearRegression(labelCol="correction", fitIntercept=False).fit(vectors).coefficients
+        prediction = F.col("baseline") + sum(F.col(name) * float(weight) for name, weight in zip(_FEATURES, weights))
         predicted = examples.where(F.col("elapsed") >= first_held_out).withColumn("predicted_profit", prediction)
     return predicted.select(
         *series.keys,

@@ -2,92 +2,93 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.functions.parsing import to_datetime
-from branchtally.operators.columns import cell, quoted
+from branchtally.functions.text import repair_text
+from branchtally.operators.columns import cell
 from branchtally.operators.dedup import drop_repeats
 from branchtally.operators.lookup import lookup
 from branchtally.plans.cleaning import repaired_records, spelled_sales
-from branchtally.plans.fact import Benchmarks
+from branchtally.plans.customer_history import CustomerStore
 from branchtally.plans.warehouse import Warehouse
 from branchtally.sources.scratch import materialize
 from branchtally.sources.versioned import VersionedTable
 
-# What a sale takes from its customer, and the changes of which a restatement reports.
+# What a sale takes from its customer, and those of them whose change a restatement lists.
 CUSTOMER_ATTRIBUTES = ("customer_name", "segment", "is_strategic", "city_id", "city", "department", "region")
-REPORTED_ATTRIBUTES = ("segment", "is_strategic", "city_id")
-
-_BATCH = "batch-"
+LISTED_ATTRIBUTES = ("segment", "is_strategic", "city_id")
 
 
 class FactStore:
-    """A fact table that is changed in place and always equals what a full rebuild would give.
+    """A stored fact table that always equals what a full rebuild would give.
 
-    It keeps two tables. ``sales`` holds the cleaned and joined sales by quarter, and its commit labels are the
-    record of which batches are loaded. ``fact`` adds the derived columns and is what reports read. Every
-    step ends in one commit, so after a stop the same call simply carries on.
+    ``sales`` holds the clean sales by quarter, and its commit labels are the record of which batches are
+    loaded. ``customers`` holds the customer dimension once it has had updates. ``fact`` is what reports read.
+    Every step ends in one commit, so after a stop the same call simply carries on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, warehouse: Warehouse, folder: str):
+        spark = warehouse.spark
+        self.warehouse = warehouse
         self.sales = VersionedTable(spark, f"{folder}/sales", partition="year(sale_date) * 10 + quarter(sale_date)")
+        self.customers = CustomerStore(spark, f"{folder}/customers")
         self.fact = VersionedTable(spark, f"{folder}/fact", partition="year")
 
     def loaded_batches(self) -> list[str]:
         """The names of the batches merged so far, in order."""
-        return [label.removeprefix(_BATCH) for label in self.sales.labels() if label.startswith(_BATCH)]
+        return self.sales.labels()
 
-    def load(self, batches: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
-        """Merge the named batches of raw sales that are not loaded yet, then refresh the derived columns."""
+    def load(self, batches: Mapping[str, DataFrame]) -> None:
+        """Merge the named batches of raw sales that are not loaded yet, then bring the fact table up to date."""
         for name, raw_sales in batches.items():
             if name not in self.loaded_batches():
-                self._merge(name, raw_sales, warehouse)
-        self._refresh()
-
-    def _merge(self, name: str, raw_sales: DataFrame, warehouse: Warehouse) -> None:
-        """Only the batch is cleaned and joined. Copies share a date, so only its own quarters are compared."""
-        records = repaired_records(raw_sales)
-        sales = warehouse.star_join(spelled_sales(records))
-        self.sales.schema = self.sales.schema or sales.schema
-        if self.loaded_batches():
-            quarters = self.sales.partitions_of(records.select(cell("fecha", to_datetime).alias("sale_date")))
-            sales = sales.unionByName(self.sales.read(quarters))
-        self.sales.commit(drop_repeats(sales, "line_no"), _BATCH + name)
-
-    def _refresh(self) -> None:
-        """New sales move the quartiles and product means of old ones, so all rows are rewritten, without a shuffle."""
+                self._merge(name, raw_sales)
         state = f"after-{len(self.loaded_batches())}-batches"
         if self.loaded_batches() and state not in self.fact.labels():
-            sales = self.sales.read().drop("spelling")
-            self.fact.commit(Benchmarks.of(sales).enrich(sales), state)
+            self.fact.commit(self._current_fact(), state)
 
-    def restate(self, customers: DataFrame) -> DataFrame:
-        """Give stored sales the attributes of the located ``customers``, and list those that move in a report.
+    def restate(self, customer_updates: DataFrame) -> DataFrame:
+        """Upsert the customers, give their stored sales the new attributes, and list those that change in a report.
 
-        Only partitions with a changed sale are rewritten, so restating twice writes nothing.
+        Only the years with a stale sale are rewritten, so restating twice leaves the fact table alone.
         """
-        current = materialize(customers.select("customer_id", F.struct(*CUSTOMER_ATTRIBUTES).alias("new")), "customers")
+        self.customers.start_from(self.warehouse.customers)
+        self.customers.upsert(customer_updates)
+        updated = self.customers.table.read().where("update_no IS NOT NULL")
+        located = self.warehouse.using(customers=updated).located_customers
+        current = materialize(located.select("customer_id", F.struct(*CUSTOMER_ATTRIBUTES).alias("new")), "customers")
+
+        stale = lookup(self.fact.read(), current, "customer_id").where(_changes(CUSTOMER_ATTRIBUTES))
+        if years := self.fact.partitions_of(stale):
+            attributes = {name: F.expr(f"IF(new IS NULL, {name}, new.{name})") for name in CUSTOMER_ATTRIBUTES}
+            restated = lookup(self.fact.read(years), current, "customer_id").withColumns(attributes)
+            self.fact.commit(restated.drop("new"), "restatement")
+
+        pairs = [(f"{name} AS old_{name}", f"new.{name} AS new_{name}") for name in (*LISTED_ATTRIBUTES, "region")]
+        listed = stale.where(_changes(LISTED_ATTRIBUTES))
+        return listed.selectExpr("line_no", "customer_id", "profit", *[column for pair in pairs for column in pair])
+
+    def _merge(self, name: str, raw_sales: DataFrame) -> None:
+        """Only the batch is cleaned. Copies share their date, so only its own quarters are read and rewritten."""
+        sales = spelled_sales(repaired_records(raw_sales))
         if self.loaded_batches():
-            _restate(self.sales, current)
-        moved = _restate(self.fact, current).where(~_unchanged(REPORTED_ATTRIBUTES))
-        pairs = [(f"{name} AS old_{name}", f"new.{name} AS new_{name}") for name in (*REPORTED_ATTRIBUTES, "region")]
-        return moved.selectExpr("line_no", "customer_id", "profit", *[column for pair in pairs for column in pair])
-
+            dates = raw_sales.select(cell("fecha", repair_text, to_datetime).alias("sale_date"))
+            sales = sales.unionByName(self.sales.read(self.sales.partitions_of(dates)))
+        self.sales.commit(drop_repeats(sales, "line_no"), name)
 
-def _restate(table: VersionedTable, current: DataFrame) -> DataFrame:
-    """Rewrite the stale sales of ``table``, and return them as they were, beside their ``new`` attributes."""
-    stored = table.read()
-    stale = lookup(stored, current, "customer_id").where(F.col("new").isNotNull() & ~_unchanged(CUSTOMER_ATTRIBUTES))
-    if partitions := table.partitions_of(stale):
-        updated = {name: F.expr(f"IF(new IS NULL, {name}, new.{name})") for name in CUSTOMER_ATTRIBUTES}
-        restated = lookup(table.read(partitions), current, "customer_id").withColumns(updated)
-        table.commit(restated.select(*map(quoted, stored.columns)), "restatement")
-    return stale
+    def _current_fact(self) -> DataFrame:
+        """New sales move the quartiles and product means of old ones, so every row is derived anew."""
+        tables = {"stored_sales": self.sales.read().drop("spelling")}
+        if self.customers.table.labels():
+            tables["customers"] = self.customers.table.read().drop("changed_at", "update_no")
+        return self.warehouse.using(**tables).fact
 
 
-def _unchanged(attributes: tuple[str, ...]) -> Column:
-    return F.expr(" AND ".join(f"{name} <=> new.{name}" for name in attributes))
+def _changes(attributes: tuple[str, ...]) -> Column:
+    same = " AND ".join(f"{name} <=> new.{name}" for name in attributes)
+    return F.expr(f"new IS NOT NULL AND NOT ({same})")
 
 
 def batches_by_arrival_year(raw_sales: DataFrame) -> dict[str, DataFrame]:
@@ -95,5 +96,6 @@ def batches_by_arrival_year(raw_sales: DataFrame) -> dict[str, DataFrame]:
     years = sorted(row[0] for row in raw_sales.select(F.year("received_at")).distinct().collect())
     start = "make_timestamp_ntz({}, 1, 1, 0, 0, 0)".format
     return {
-        str(year): raw_sales.where(f"received_at >= {start(year)} AND received_at < {start(year + 1)}") for year in years
+        str(year): raw_sales.where(f"received_at >= {start(year)} AND received_at < {start(year + 1)}")
+        for year in years
     }

@@ -10,10 +10,8 @@ from branchtally.functions.parsing import to_datetime, to_number
 from branchtally.functions.periods import calendar_parts
 from branchtally.functions.text import repair_text
 from branchtally.operators.columns import cell, union_all
-from branchtally.operators.lookup import lookup
 from branchtally.plans import customer_history, etl
 from branchtally.plans.cleaning import SALE_COLUMNS, distinct_records
-from branchtally.plans.customer_history import CustomerStore
 from branchtally.plans.fact import FACT_TABLE
 from branchtally.plans.incremental import FactStore, batches_by_arrival_year
 from branchtally.plans.warehouse import Warehouse
@@ -119,26 +117,27 @@ def incremental_fact_load(spark: SparkSession, data_dir: str, store_dir: str | N
     """Load the sales into a stored fact table one year of arrival at a time, and return that table."""
     warehouse = Warehouse.open(spark, data_dir)
     raw_sales = warehouse.raw("raw_sales")
-    store = FactStore(spark, store_dir or scratch_folder(spark, "fact-store"))
-    store.load(batches_by_arrival_year(raw_sales) or {"empty": raw_sales}, warehouse.store_dimensions())
+    store = FactStore(warehouse, store_dir or scratch_folder(spark, "store"))
+    store.load(batches_by_arrival_year(raw_sales) or {"empty": raw_sales})
     return store.fact.read()
 
 
 def customer_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge the customer updates into a stored customer dimension, and say what happened to each customer."""
-    return _updated_customers(Warehouse.open(spark, data_dir), store_dir or scratch_folder(spark, "store")).changes()
+    warehouse = Warehouse.open(spark, data_dir)
+    customers = FactStore(warehouse, store_dir or scratch_folder(spark, "store")).customers
+    customers.start_from(warehouse.customers)
+    customers.upsert(warehouse.raw("customer_updates"))
+    return customers.changes()
 
 
 def fact_restatement(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Carry the customer updates into a stored fact table, and list the sales that change segment, flag or city."""
     warehouse = Warehouse.open(spark, data_dir)
-    store_dir = store_dir or scratch_folder(spark, "fact-store")
-    store = FactStore(spark, store_dir)
+    store = FactStore(warehouse, store_dir or scratch_folder(spark, "store"))
     if not store.fact.labels():
         store.fact.commit(warehouse.fact, "full-build")
-    updated = _updated_customers(warehouse, store_dir).table.read().where("update_no IS NOT NULL")
-    cities = warehouse.cities.drop("line_no")
-    return store.restate(lookup(updated, cities, "city_id", match_nulls=True, spread_by="customer_id"))
+    return store.restate(warehouse.raw("customer_updates"))
 
 
 def profit_by_segment_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,10 +145,3 @@ def profit_by_segment_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.open(spark, data_dir)
     updates = warehouse.raw("customer_updates")
     return customer_history.profit_by_segment_at_sale(warehouse.sales, warehouse.customers, updates)
-
-
-def _updated_customers(warehouse: Warehouse, store_dir: str) -> CustomerStore:
-    store = CustomerStore(warehouse.spark, f"{store_dir}/customers")
-    store.start_from(warehouse.customers)
-    store.upsert(warehouse.raw("customer_updates"))
-    return store

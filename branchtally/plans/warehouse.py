@@ -56,9 +56,7 @@ class Warehouse:
     @cached_property
     def fact(self) -> DataFrame:
         """One row per clean sale with its customer, city, branch and derived columns."""
-        jobs = {"benchmarks": lambda: Benchmarks.of(self.stored_sales), "dimensions": self.store_dimensions}
-        benchmarks = run_together(self.spark, jobs)["benchmarks"]
-        return benchmarks.enrich(self.star_join(self.stored_sales))
+        return self.tables()[FACT_TABLE]
 
     @cached_property
     def located_sales(self) -> DataFrame:
@@ -68,22 +66,29 @@ class Warehouse:
     @cached_property
     def located_customers(self) -> DataFrame:
         """The customers with their home city, for reports that sum sales per customer before they join."""
-        return lookup(self.customers, _attributes(self.cities, "city", self.customers), "city_id", match_nulls=True)
+        cities = _attributes(self.cities, "city", self.customers)
+        return lookup(self.customers, cities, "city_id", match_nulls=True, spread_by="customer_id")
 
-    def store_dimensions(self, names: Sequence[str] = DIMENSIONS) -> "Warehouse":
+    def using(self, **tables: DataFrame) -> "Warehouse":
+        """A warehouse over the same sources in which the given clean tables, such as ``customers``, are taken as they are."""
+        other = Warehouse(self.spark, self.raw)
+        vars(other).update(tables)
+        return other
+
+    def with_stored_dimensions(self, names: Sequence[str] = DIMENSIONS) -> "Warehouse":
         """Compute the dimensions now, for jobs that use them more than once or join them to batch after batch."""
         jobs = {name: partial(materialize, getattr(self, name), name) for name in names}
-        for name, stored in run_together(self.spark, jobs).items():
-            setattr(self, name, stored)
-        return self
+        return self.using(**run_together(self.spark, jobs))
 
     def tables(self) -> dict[str, DataFrame]:
-        """The four tables that the batch job delivers, under the names their consumers know."""
+        """The four tables that the batch job delivers, under the names that their consumers know."""
+        jobs = {"sales": lambda: Benchmarks.of(self.stored_sales), "dimensions": self.with_stored_dimensions}
+        benchmarks, stored = run_together(self.spark, jobs).values()
         return {
-            FACT_TABLE: self.fact,
-            "dim_clientes": self.customers,
-            "dim_ciudades": self.cities,
-            "dim_sucursales": self.branches,
+            FACT_TABLE: benchmarks.enrich(stored.star_join(self.stored_sales)),
+            "dim_clientes": stored.customers,
+            "dim_ciudades": stored.cities,
+            "dim_sucursales": stored.branches,
         }
 
     def star_join(self, sales: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def file_records(deliveries: DataFrame) -> DataFrame:
     )
     records = per_file.selectExpr(
         "* EXCEPT (records)", "posexplode_outer(IF(status = 'ok', records, NULL)) AS (index, record)"
-    )
+    ).where("record IS NOT NULL OR status <> 'ok'")
     return with_settled_columns(records, {"fields": split_fields(F.col("record"))}).selectExpr(
         "file_id",
         "file_name",

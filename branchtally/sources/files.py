@@ -1,6 +1,8 @@
 """File metadata through Hadoop's file system layer, so that paths mean what they mean to Spark's readers."""
 
+import posixpath
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -24,10 +26,17 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def publish_line(spark: SparkSession, path: str, line: str) -> None:
+    """Create a one-line file that appears either whole or not at all."""
     system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    _, draft = _resolve(spark, f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(line.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:

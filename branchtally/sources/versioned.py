@@ -1,7 +1,7 @@
 """A Parquet table that a job can change while reading it.
 
 Overwriting a folder that is being read destroys it, and a stop in mid-write loses the old rows. So each
-change is written to a new numbered folder and counts only once its marker file exists::
+change is written to a new numbered folder and counts only once its marker, which holds the schema, exists::
 
     <path>/000002/_part=20241/*.parquet
     <path>/_commits/000002-<label>
@@ -9,7 +9,9 @@ change is written to a new numbered folder and counts only once its marker file
 A table has one writer at a time. Nothing is deleted; ``superseded`` lists what a retention job may remove.
 """
 
+import json
 from collections.abc import Collection
+from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,40 +21,38 @@ from pyspark.sql.types import StructType
 from branchtally.sources import SourceError, files
 
 
+@dataclass(frozen=True)
 class VersionedTable:
-    """``partition`` is a SQL expression with few integer values; a commit replaces only the partitions it has rows for."""
+    """``partition``, if given, is a SQL expression with few integer values."""
 
-    def __init__(self, spark: SparkSession, path: str, partition: str | None = None, schema: StructType | None = None):
-        self.spark = spark
-        self.path = path
-        self.partition = partition
-        self.schema = schema
+    spark: SparkSession
+    path: str
+    partition: str | None = None
 
     def labels(self) -> list[str]:
         """The labels of all commits, oldest first."""
-        return [label for _, label in self._commits()]
+        return [unquote(marker.partition("-")[2]) for marker in self._markers()]
 
     def commit(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the new content of their partitions, or of the whole table if it has none."""
-        version = f"{len(self._commits()) + 1:06d}"
+        version = f"{len(self._markers()) + 1:06d}"
         if self.partition:
             writer = rows.withColumn("_part", F.expr(self.partition)).write.partitionBy("_part")
         else:
             writer = rows.write
         # The folder can exist only as what a stopped commit left behind.
         writer.parquet(f"{self.path}/{version}", mode="overwrite")
-        files.create_marker(self.spark, f"{self.path}/_commits/{version}-{quote(label, safe='')}")
-        self.schema = rows.schema
+        marker = f"{self.path}/_commits/{version}-{quote(label, safe='')}"
+        files.publish_line(self.spark, marker, rows.schema.json())
 
     def read(self, partitions: Collection[int] | None = None, commits: int | None = None) -> DataFrame:
         """The current rows, optionally of some partitions only or as they were after the first ``commits``."""
-        versions = [version for version, _ in self._commits()[:commits]]
-        if self.schema is None:
-            if not (stored := self._folders(versions)):
-                raise SourceError(f"{self.path} holds no rows yet.")
-            self.schema = self.spark.read.parquet(next(iter(stored.values()))).schema
-        wanted = [path for part, path in self._folders(versions).items() if partitions is None or part in partitions]
-        return self.spark.read.schema(self.schema).parquet(*wanted)
+        markers = self._markers()[:commits]
+        if not markers:
+            raise SourceError(f"{self.path} has not been written yet.")
+        schema = StructType.fromJson(json.loads(files.first_line(self.spark, f"{self.path}/_commits/{markers[-1]}")))
+        folders = [path for part, path in self._folders(markers).items() if partitions is None or part in partitions]
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` fall into."""
@@ -60,21 +60,22 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The committed folders that the current table no longer reads."""
-        versions = [version for version, _ in self._commits()]
-        current = set(self._folders(versions).values())
-        return [path for version in versions for path in self._folders([version]).values() if path not in current]
+        markers = self._markers()
+        current = set(self._folders(markers).values())
+        return [path for marker in markers for path in self._folders([marker]).values() if path not in current]
 
-    def _commits(self) -> list[tuple[str, str]]:
-        markers = [name.split("-", 1) for name in files.names_in(self.spark, f"{self.path}/_commits")]
-        return [(version, unquote(label)) for version, label in sorted(markers, key=lambda marker: int(marker[0]))]
+    def _markers(self) -> list[str]:
+        names = [name for name in files.names_in(self.spark, f"{self.path}/_commits") if name[0].isdigit()]
+        return sorted(names, key=lambda name: int(name.partition("-")[0]))
 
-    def _folders(self, versions: list[str]) -> dict[int | None, str]:
+    def _folders(self, markers: list[str]) -> dict[int | None, str]:
         """The newest folder of each partition."""
+        versions = [f"{self.path}/{marker.partition('-')[0]}" for marker in markers]
         if not self.partition:
-            return {None: f"{self.path}/{version}" for version in versions[-1:]}
+            return {None: version for version in versions[-1:]}
         return {
-            int(name.removeprefix("_part=")): f"{self.path}/{version}/{name}"
+            int(name.removeprefix("_part=")): f"{version}/{name}"
             for version in versions
-            for name in files.names_in(self.spark, f"{self.path}/{version}")
+            for name in files.names_in(self.spark, version)
             if name.startswith("_part=")
         }

@@ -23,13 +23,13 @@ def stream_file_load(spark: SparkSession, data_dir: str, job_dir: str | None = N
 
 def stream_fact_append(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The live fact table."""
-    warehouse = Warehouse.open(spark, data_dir).store_dimensions()
+    warehouse = Warehouse.open(spark, data_dir).with_stored_dimensions()
     return jobs.append_fact(_feed(spark, data_dir), warehouse, _sink(spark, job_dir)).finish()
 
 
 def stream_branch_scorecard(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The live monthly scorecard of branches and managers."""
-    warehouse = Warehouse.open(spark, data_dir).store_dimensions()
+    warehouse = Warehouse.open(spark, data_dir).with_stored_dimensions()
     return jobs.branch_scorecard(_feed(spark, data_dir), warehouse, _sink(spark, job_dir)).finish()
 
 
@@ -40,7 +40,7 @@ def stream_weekly_forecast(spark: SparkSession, data_dir: str, job_dir: str | No
 
 def stream_top_sales(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The live list of each region's ten most profitable sales."""
-    warehouse = Warehouse.open(spark, data_dir).store_dimensions(["customers", "cities"])
+    warehouse = Warehouse.open(spark, data_dir).with_stored_dimensions(["customers", "cities"])
     return jobs.top_sales(_feed(spark, data_dir), warehouse, _sink(spark, job_dir)).finish()
 
 

@@ -6,6 +6,7 @@ Each job owns one folder, with its progress and state in ``checkpoint`` and its
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -25,6 +26,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -86,12 +88,16 @@ class Sink:
         """Replace the table by ``combine(stored, batch)``. A batch that is replayed after a stop changes nothing."""
         path = f"{self.folder}/table"
 
+        def stored(spark: SparkSession) -> DataFrame:
+            table = VersionedTable(spark, path)
+            return table.read() if table.labels() else _no_rows(spark, schema)
+
         def commit(batch: DataFrame, batch_id: int) -> None:
-            table = VersionedTable(batch.sparkSession, path, schema=schema)
-            table.commit(combine(table.read(), batch), f"batch-{batch_id}")
+            spark = batch.sparkSession
+            VersionedTable(spark, path).commit(combine(stored(spark), batch), f"batch-{batch_id}")
 
         stream = self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(commit))
-        return LiveTable([stream], VersionedTable(rows.sparkSession, path, schema=schema).read)
+        return LiveTable([stream], lambda: stored(rows.sparkSession))
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -99,19 +105,23 @@ class Sink:
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
 
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def _schema_after(transform: Transform, stream: DataFrame) -> StructType:
-    return transform(stream.sparkSession.createDataFrame([], stream.schema)).schema
+    return transform(_no_rows(stream.sparkSession, stream.schema)).schema
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, just while a starting stream copies them."""
-    chosen = spark.conf.getAll
-    added = {name: value for name, value in _STATE_SETTINGS.items() if name not in chosen}
-    for name, value in added.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        added = _STATE_SETTINGS.keys() - spark.conf.getAll.keys()
         for name in added:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)

@@ -1,13 +1,17 @@
 """Helpers shared by the tests."""
 
 import math
+from collections.abc import Callable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from branchtally.schemas import SOURCES
 
@@ -34,6 +38,26 @@ def tuples(table: DataFrame) -> list[tuple]:
     return [tuple(row) for row in table.collect()]
 
 
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table whose size Spark knows."""
+    types = StructType.fromDDL(schema)
+    records = [dict(zip(types.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(types)), types)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, data_type: str = "string") -> list:
+    """A column function applied to each value, in tasks rather than by constant folding."""
+    table = frame(spark, list(enumerate(values)), f"place int, value {data_type}").repartition(2)
+    return [row[1] for row in sorted(table.select("place", function(table.value)).collect())]
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Equal column names, types and rows in any order, up to the noise of adding doubles."""
     found = actual.toArrow()
