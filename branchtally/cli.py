@@ -37,7 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _etl(spark: SparkSession, arguments: argparse.Namespace) -> None:
     properties = json.loads(arguments.jdbc_properties.read_text()) if arguments.jdbc_properties else {}
     database = Database(arguments.jdbc_url, properties) if arguments.jdbc_url else None
-    run_etl(spark, arguments.sources, arguments.warehouse, database, line_breaks=not arguments.no_line_breaks)
+    options = {"line_breaks": not arguments.no_line_breaks, "mend": arguments.mend_text}
+    run_etl(spark, arguments.sources, arguments.warehouse, database, **options)
 
 
 def _page(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -47,7 +48,7 @@ def _page(spark: SparkSession, arguments: argparse.Namespace) -> None:
     else:
         selection = Selection(arguments.years, arguments.regions, arguments.segments, arguments.product_types)
         page = pages.FILTERED_PAGES[arguments.name](fact, selection)
-    _deliver(page.tables(), arguments)
+    _deliver(page.tables() if arguments.output else page.displayed_tables(), arguments)
 
 
 def _options(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -96,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--jdbc-url", help="also replace the tables in this database")
     etl.add_argument("--jdbc-properties", type=Path, help="a JSON file of JDBC options, such as user and password")
     etl.add_argument("--no-line-breaks", action="store_true", help="no cell has a line break, so files can be split")
+    etl.add_argument("--mend-text", action="store_true", help="also mend half-garbled text, entities and ligatures")
     etl.set_defaults(run=_etl)
 
     page = commands.add_parser("page", parents=[reading, delivering], help="the tables of one dashboard page")

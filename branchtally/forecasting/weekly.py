@@ -25,8 +25,9 @@ def weekly_totals(sales: DataFrame) -> DataFrame:
 def complete_weeks(totals: DataFrame, window: int = BASE_WEEKS) -> DataFrame:
     """Drop the first and the last week, which may be partial, and mark the latest ``window`` as ``in_base``."""
     latest_first = Window.orderBy(F.desc("week"))
-    placed = totals.withColumns({"age": F.row_number().over(latest_first) - 1, "older": F.lead("week").over(latest_first)})
-    return placed.where("age > 0 AND older IS NOT NULL").select(*totals.columns, (F.col("age") <= window).alias("in_base"))
+    age, older = F.row_number().over(latest_first) - 1, F.lead("week").over(latest_first)
+    inner = totals.withColumns({"age": age, "older": older}).where("age > 0 AND older IS NOT NULL")
+    return inner.select(*totals.columns, (F.col("age") <= window).alias("in_base"))
 
 
 def base_weeks(weeks: DataFrame) -> DataFrame:

@@ -37,15 +37,16 @@ _GARBLED_CHARACTER = re.compile(
 )
 _MISREAD_IN_WORD = re.compile(rf"(?<=[A-Za-z])(?:{_MISREAD})|(?:{_MISREAD})(?=[A-Za-z])")
 _ENTITY = re.compile(r"&(#[0-9]{1,7};|#[xX][0-9A-Fa-f]{1,6};|[A-Za-z][A-Za-z0-9]{1,31};)")
-_LIGATURE_OR_WIDE = re.compile(r"[Ĳĳﬀ-ﬆ！-～]")
+_LIGATURE_OR_WIDE = re.compile(r"[\u0132\u0133\ufb00-\ufb06\uff01-\uff5e]")
 
 # What a garbled character may turn into: Latin letters, accents, punctuation, symbols and emoji.
 # Sound text such as 'JOSÉ»' is also a valid byte pair, but for a letter that no source here uses.
 _PLAUSIBLE = re.compile(
-    r"[\x80-ſƒˆ˜̀-̧ -➿ﬀ-ﬆ️﻿-～�"
-    r"\U0001f000-\U0001faff]"
+    r"[\x80-\u017f\u0192\u02c6\u02dc\u0300-\u0327"
+    r"\u2000-\u27bf\ufb00-\ufb06\ufe0f\ufeff-\uff5e\ufffd\U0001f000-\U0001faff]"
 )
 _AS_LATIN1 = str.maketrans(WINDOWS_1252_EXTRAS)
+_AS_WINDOWS_1252 = str.maketrans({control: character for character, control in WINDOWS_1252_EXTRAS.items()})
 
 
 def _decode_character(match: re.Match) -> str:
@@ -65,17 +66,17 @@ def _mend(text: str) -> str:
         text = _GARBLED_CHARACTER.sub(_decode_character, text)
         text = _MISREAD_IN_WORD.sub(lambda match: _MISREAD_LETTERS[match[0]], text)
         text = _LIGATURE_OR_WIDE.sub(lambda match: unicodedata.normalize("NFKC", match[0]), text)
-        text = unicodedata.normalize("NFC", text)
+        text = unicodedata.normalize("NFC", text.translate(_AS_WINDOWS_1252))
     return text
 
 
 def may_need_mending(text: Column) -> Column:
     """True for every value that ``mend_text`` would change, and for few others."""
-    return text.rlike(r"[^\x00-\xff]|[\xc2-\xf4][\x80-\xbf]|&#?\w+;")
+    return text.rlike(r"[^\x00-\x7f\xa0-\xff]|[\xc2-\xf4][\xa0-\xbf]|&#?\w+;")
 
 
 def mend_text(text: Column) -> Column:
-    """Decode garbled characters among sound ones, other code pages and HTML entities; expand ligatures; compose accents."""
+    """Decode garbled characters, other code pages and HTML entities; expand ligatures; compose accents."""
 
     @F.arrow_udf("string")
     def mend(values: pa.Array) -> pa.Array:

@@ -22,7 +22,12 @@ MONTH_NAMES = (
 
 def calendar_parts(moment: Column) -> dict[str, Column]:
     """Calendar year, month and quarter, and the ISO week number: 30 December 2024 is week 1 of year 2024."""
-    return {"year": F.year(moment), "month": F.month(moment), "quarter": F.quarter(moment), "week": F.weekofyear(moment)}
+    return {
+        "year": F.year(moment),
+        "month": F.month(moment),
+        "quarter": F.quarter(moment),
+        "week": F.weekofyear(moment),
+    }
 
 
 def month_name(month: Column) -> Column:

@@ -37,7 +37,7 @@ WINDOWS_1252_EXTRAS = {
 
 _SINGLE_QUOTES = "‘’‚‛"
 _DOUBLE_QUOTES = "“”„‟"
-_CONTROL_CHARACTERS = r"[\x00-\x08\x0b\x0e-\x1f\x7f﻿]"
+_CONTROL_CHARACTERS = r"[\x00-\x08\x0b\x0e-\x1f\x7f\ufeff]"
 _WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
 # A character that is not printable Latin-1, or two in a row that are not ASCII. Other text needs no repair.

@@ -1,9 +1,11 @@
-"""How each customer buys, as the features that the customer models share."""
+"""Grouping customers by how they really buy."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.functions.classes import CREDIT, product_type
+from branchtally.models.kmeans import with_clusters
+from branchtally.sources.scratch import materialize
 
 HABITS = ("log_sales", "log_amount", "credit_share")
 
@@ -15,3 +17,9 @@ def buying_habits(sales: DataFrame) -> DataFrame:
         F.log1p(F.avg(F.abs("amount"))).alias("log_amount"),
         F.avg((product_type(F.col("product")) == CREDIT).cast("int")).alias("credit_share"),
     )
+
+
+def customer_clusters(sales: DataFrame, customers: DataFrame, k: int = 5) -> DataFrame:
+    """Each buyer's habits and cluster, beside their declared segment, which plays no part in the clustering."""
+    buyers = buying_habits(sales).join(customers, "customer_id", "left").select("customer_id", "segment", *HABITS)
+    return with_clusters(materialize(buyers, "buyers"), HABITS, k)

@@ -8,12 +8,13 @@ are tried for free. Lloyd's algorithm then refines the best of them on all point
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+Centres = list[list[float]]
+
 # Grid cells are a quarter of a standard deviation wide, up to five deviations from the mean.
-_CELLS_PER_DEVIATION = 4
-_OUTERMOST_CELL = 20
+_GRID_CELL = "greatest(-20, least(20, floor({} * 4)))"
 _STARTS = 12
 _MAX_PASSES = 100
 
@@ -25,47 +26,45 @@ def with_clusters(
 
     All k clusters are used unless there are fewer distinct points. ``table`` should be stored.
     """
-    points = _standardized(table, features)
     axes = [f"_{name}" for name in features]
+    points = table.withColumns(dict(zip(axes, _standardized(table, features))))
     centres = _start_from_grid(points, axes, k, np.random.default_rng(seed))
-    if len(centres):
-        centres = _refine(points, axes, centres, k, tolerance)
+    if not centres:
+        return table.withColumn("cluster", F.lit(0))
+    centres = _refine(points, axes, centres, k, tolerance)
     return points.select(*table.columns, _nearest(axes, centres)["cluster"].alias("cluster"))
 
 
-def _standardized(table: DataFrame, features: Sequence[str]) -> DataFrame:
+def _standardized(table: DataFrame, features: Sequence[str]) -> list[Column]:
+    """Each feature at mean 0 and variance 1; a constant one is 0."""
     moments = [f"struct(avg({name}), IF(min({name}) < max({name}), stddev_pop({name}), 0))" for name in features]
-    scaled = {
-        f"_{name}": (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+    return [
+        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(features, table.selectExpr(*moments).first())
-    }
-    return table.withColumns(scaled)
+    ]
 
 
-def _nearest(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+def _nearest(axes: Sequence[str], centres: Centres) -> Column:
     """The squared ``distance`` to the nearest centre and that centre's number, ``cluster``."""
-    distances = [
-        " + ".join(f"({axis} - {at:.17e}) * ({axis} - {at:.17e})" for axis, at in zip(axes, centre)) for centre in centres
-    ]
-    options = [f"struct({distance} AS distance, {number} AS cluster)" for number, distance in enumerate(distances or ["0D"])]
+    options = []
+    for number, centre in enumerate(centres):
+        gaps = [f"({axis} - {place:.17e})" for axis, place in zip(axes, centre)]
+        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
+        options.append(f"struct({distance} AS distance, {number} AS cluster)")
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 
-def _start_from_grid(points: DataFrame, axes: Sequence[str], k: int, random: np.random.Generator) -> list:
-    grid = [
-        F.greatest(F.least(F.floor(F.col(axis) * _CELLS_PER_DEVIATION), F.lit(_OUTERMOST_CELL)), F.lit(-_OUTERMOST_CELL))
-        for axis in axes
-    ]
-    cells = points.groupBy(*grid).agg(F.count("*").alias("weight"), *[F.avg(axis).alias(axis) for axis in axes])
-    cells = np.array(sorted(cells.select(*axes, "weight").collect())).reshape(-1, len(axes) + 1)
-    places, weights = cells[:, :-1], cells[:, -1]
-    if len(places) <= k:
+def _start_from_grid(points: DataFrame, axes: Sequence[str], k: int, random: np.random.Generator) -> Centres:
+    grid = points.groupBy(*[F.expr(_GRID_CELL.format(axis)) for axis in axes])
+    cells = sorted(grid.agg(F.array(*map(F.avg, axes)).alias("place"), F.count("*").alias("weight")).collect())
+    places, weights = np.array([cell.place for cell in cells]), np.array([cell.weight for cell in cells])
+    if len(cells) <= k:
         return places.tolist()
     starts = [random.choice(places, k, replace=False, p=weights / weights.sum()) for _ in range(_STARTS)]
     return min(_settle_on_grid(places, weights, start) for start in starts)[1]
 
 
-def _settle_on_grid(places: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, list]:
+def _settle_on_grid(places: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, Centres]:
     """Weighted Lloyd iterations; returns the cost and the centres."""
     nearest = None
     for _ in range(_MAX_PASSES):
@@ -78,27 +77,34 @@ def _settle_on_grid(places: np.ndarray, weights: np.ndarray, centres: np.ndarray
     return float(weights @ distances.min(axis=1)), centres.tolist()
 
 
-def _refine(points: DataFrame, axes: Sequence[str], centres: list, k: int, tolerance: float) -> list:
-    """Lloyd passes over all points. Each also counts the points that the last move of the centres reassigned."""
+def _refine(points: DataFrame, axes: Sequence[str], centres: Centres, k: int, tolerance: float) -> Centres:
+    """Lloyd passes over all points, until moving the centres to their means reassigns few enough of them."""
     previous = None
     for _ in range(_MAX_PASSES):
-        assigned = points.select(*axes, _nearest(axes, centres).alias("now"), _nearest(axes, previous or centres).alias("was"))
-        clusters = assigned.groupBy("now.cluster").agg(
-            F.count("*").alias("size"),
-            F.expr("count_if(now.cluster <> was.cluster) AS moved"),
-            F.array(*map(F.avg, axes)).alias("mean"),
-            F.expr(" OR ".join(f"min({axis}) < max({axis})" for axis in axes)).alias("mixed"),
-        )
-        clusters = sorted(clusters.collect())
+        clusters = _describe_clusters(points, axes, centres, previous or centres)
         means = [cluster.mean for cluster in clusters]
-        mixed = [cluster.cluster for cluster in clusters if cluster.mixed]
-        if len(clusters) < k and mixed:
+        divisible = [cluster.cluster for cluster in clusters if cluster.divisible]
+        moved = sum(cluster.moved for cluster in clusters) / sum(cluster.size for cluster in clusters)
+        if len(clusters) < k and divisible:
             # An unused cluster restarts at the point that is served worst.
-            worst = assigned.where(F.col("now.cluster").isin(mixed))
-            worst = worst.orderBy(_nearest(axes, means)["distance"].desc(), *axes).select(*axes).first()
+            candidates = points.where(_nearest(axes, centres)["cluster"].isin(divisible)).select(*axes)
+            worst = candidates.orderBy(_nearest(axes, means)["distance"].desc(), *axes).first()
             previous, centres = None, [*means, list(worst)]
-        elif previous and sum(c.moved for c in clusters) <= tolerance * sum(c.size for c in clusters):
+        elif previous and moved <= tolerance:
             return previous
         else:
             previous, centres = [centres[cluster.cluster] for cluster in clusters], means
     return centres
+
+
+def _describe_clusters(points: DataFrame, axes: Sequence[str], centres: Centres, previous: Centres) -> list[Row]:
+    """Per used cluster: its size and mean, the points it has gained, and whether they differ from each other."""
+    now, before = (_nearest(axes, chosen)["cluster"] for chosen in (centres, previous))
+    assigned = points.select(*axes, now.alias("cluster"), before.alias("before"))
+    clusters = assigned.groupBy("cluster").agg(
+        F.count("*").alias("size"),
+        F.array(*map(F.avg, axes)).alias("mean"),
+        F.expr("count_if(cluster <> before) AS moved"),
+        F.expr(" OR ".join(f"min({axis}) < max({axis})" for axis in axes)).alias("divisible"),
+    )
+    return sorted(clusters.collect())

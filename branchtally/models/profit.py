@@ -28,24 +28,26 @@ class ProfitModel:
     @classmethod
     def fit(cls, sales: DataFrame) -> "ProfitModel":
         """Least squares through the origin, from one grouped pass over sales with a known profit."""
-        margins = sales.selectExpr("product", "try_divide(profit, amount) AS margin", "IF(amount = 0, NULL, rate) AS rate")
+        margins = sales.selectExpr(
+            "product", "try_divide(profit, amount) AS margin", "IF(amount = 0, NULL, rate) AS rate"
+        )
         sums = (
             "count(margin) AS n",
             "coalesce(sum(margin), 0) AS margins",
             "count(rate) AS n_rated",
-            "coalesce(sum(margin * rate), 0) AS products",
+            "coalesce(sum(margin * rate), 0) AS moments",
             "coalesce(sum(rate * rate), 0) AS squares",
         )
         per_product = materialize(margins.groupBy("product").agg(*map(F.expr, sums)), "profit-model")
         share, margin, mean_square = per_product.selectExpr(
-            "try_divide(sum(products), sum(squares))",
+            "try_divide(sum(moments), sum(squares))",
             "sum(margins) / greatest(sum(n), 1)",
             "try_divide(sum(squares), sum(n_rated))",
         ).first()
         prior = F.lit(mean_square) * _PRIOR_SALES
         shrunk = per_product.select(
             "product",
-            F.try_divide(F.col("products") + prior * F.lit(share), F.col("squares") + prior).alias("_share"),
+            F.try_divide(F.col("moments") + prior * F.lit(share), F.col("squares") + prior).alias("_share"),
             ((F.col("margins") + F.lit(margin) * _PRIOR_SALES) / (F.col("n") + _PRIOR_SALES)).alias("_margin"),
         )
         return cls(shrunk, share, margin)

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchtally.models import clusters, effects, profit, strategic
-from branchtally.models.habits import HABITS, buying_habits
+from branchtally.models import effects, habits, profit, strategic
 from branchtally.plans.warehouse import Warehouse
-from branchtally.sources.scratch import materialize
 
 
 def rate_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,8 +15,7 @@ def rate_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers in five groups by how they buy, beside the segment that the bank gives them."""
     warehouse = Warehouse.open(spark, data_dir)
-    buyers = buying_habits(warehouse.sales).join(warehouse.customers, "customer_id", "left")
-    return clusters.with_clusters(materialize(buyers.select("customer_id", "segment", *HABITS), "buyers"), HABITS)
+    return habits.customer_clusters(warehouse.sales, warehouse.customers)
 
 
 def estimate_missing_profit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 
 from branchtally.functions.parsing import to_number
 from branchtally.functions.text import repair_text
-from branchtally.models.habits import HABITS, buying_habits
 from branchtally.operators.dedup import keep_first
+from branchtally.operators.lookup import lookup
 from branchtally.plans.cleaning import CUSTOMER_COLUMNS, cleaned
 from branchtally.sources.scratch import materialize
 
 _TEST_ONE_IN = 5
 # Segments are hashed, so that no number of misspellings can grow the model.
 _SEGMENT_SLOTS = 256
+_PURCHASE_FEATURES = {
+    "buys": "double(count(n_sales) > 0)",
+    "log_sales": "coalesce(ln(sum(n_sales)), 0)",
+    "relative_size": "coalesce(try_divide(sum(sizes - n_sized * usual_size), sum(n_sized)), 0)",
+}
 
 
 def labelled_customers(raw_customers: DataFrame) -> DataFrame:
@@ -30,17 +35,30 @@ def labelled_customers(raw_customers: DataFrame) -> DataFrame:
 
 def score_customers(customers: DataFrame, sales: DataFrame) -> DataFrame:
     """The chance that each of the labelled ``customers`` is strategic, by logistic regression on the ``train`` ones."""
-    examples = customers.join(buying_habits(sales), "customer_id", "left")
-    examples = examples.withColumn("buys", F.col("log_sales").isNotNull().cast("double")).fillna(0.0, list(HABITS))
-    examples = materialize(examples, "customer-examples")
-
+    examples = _examples(customers, sales)
     base_rate = examples.where("split = 'train'").agg(F.avg("label")).first()[0]
     if base_rate in (None, 0.0, 1.0):
-        return examples.select("customer_id", "label", "split", F.lit(0.5 if base_rate is None else base_rate).alias("score"))
-
-    hasher = FeatureHasher(inputCols=["segment"], outputCol="segment_slots", numFeatures=_SEGMENT_SLOTS)
-    assembler = VectorAssembler(inputCols=[*HABITS, "buys", "segment_slots"], outputCol="features")
-    vectors = assembler.transform(hasher.transform(examples))
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors.where("split = 'train'"))
-    score = vector_to_array(F.col("probability"))[1].alias("score")
-    return model.transform(vectors).select("customer_id", "label", "split", score)
+        scored = examples.withColumn("score", F.lit(0.5 if base_rate is None else base_rate))
+    else:
+        hasher = FeatureHasher(inputCols=["segment"], outputCol="segment_slots", numFeatures=_SEGMENT_SLOTS)
+        assembler = VectorAssembler(inputCols=[*_PURCHASE_FEATURES, "segment_slots"], outputCol="features")
+        vectors = assembler.transform(hasher.transform(examples))
+        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors.where("split = 'train'"))
+        scored = model.transform(vectors).withColumn("score", vector_to_array(F.col("probability"))[1])
+    return scored.select("customer_id", "label", "split", "score")
+
+
+def _examples(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row of features per customer.
+
+    Any mortgage is larger than any card purchase, so a sale's size, the logarithm of its amount, is measured
+    against what is usual for its product.
+    """
+    sums = ("count(*) AS n_sales", "count(ln(abs(amount))) AS n_sized", "sum(ln(abs(amount))) AS sizes")
+    bought = sales.groupBy("customer_id", "product").agg(*map(F.expr, sums))
+    purchases = materialize(customers.join(bought, "customer_id", "left"), "purchases")
+    usual = purchases.where("split = 'train'").groupBy("product")
+    usual = materialize(usual.agg(F.expr("try_divide(sum(sizes), sum(n_sized)) AS usual_size")), "usual-sizes")
+    compared = lookup(purchases, usual, "product", spread_by="customer_id")
+    features = [F.expr(formula).alias(name) for name, formula in _PURCHASE_FEATURES.items()]
+    return materialize(compared.groupBy(*customers.columns).agg(*features), "customer-examples")

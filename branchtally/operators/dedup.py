@@ -1,4 +1,4 @@
-"""Removing repeats. Both operators reduce each partition before the shuffle, so a flood of copies costs one row a task."""
+"""Removing repeats. Each partition is reduced before the shuffle, so a flood of copies costs one row per task."""
 
 from collections.abc import Sequence
 

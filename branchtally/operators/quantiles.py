@@ -83,7 +83,8 @@ def _values_before(keys: Sequence[str], slot: str) -> Column:
 
 
 def _first_brackets(bands: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
-    placed = bands.withColumns({"_before": _values_before(by, "_band"), "n": F.sum("_size").over(Window.partitionBy(*by))})
+    group_size = F.sum("_size").over(Window.partitionBy(*by))
+    placed = bands.withColumns({"_before": _values_before(by, "_band"), "n": group_size})
     ranks = ", ".join(f"floor{_position(p)}, ceil{_position(p)}" for p in probabilities.values())
     return _slot_holding("_rank", placed.selectExpr("*", f"explode(array_distinct(array({ranks}))) AS _rank"), by)
 

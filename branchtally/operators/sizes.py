@@ -23,10 +23,11 @@ def fits_one_task(table: DataFrame) -> bool:
 
 
 def use_all_cores(table: DataFrame, row_id: str) -> DataFrame:
-    """Deal out a table that is too small to be scanned by every core but has costly rows. Any other is left alone."""
+    """Deal out a table with costly rows whose scan would leave most cores idle. A larger one is not shuffled."""
     cores = table.sparkSession.sparkContext.defaultParallelism
     smallest_split = _settings(table).filesOpenCostInBytes()
-    return table.repartition(cores, row_id) if smallest_split < input_bytes(table) < cores * smallest_split / 2 else table
+    splits = input_bytes(table) / max(smallest_split, 1)
+    return table.repartition(cores, row_id) if 1 < splits < cores / 2 else table
 
 
 def shuffle_width(table: DataFrame) -> int:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchtally.functions.mixed_text import may_need_mending, mend_text
 from branchtally.functions.parsing import to_datetime, to_flag, to_number
 from branchtally.functions.text import correct_spellings, normalize_text, repair_text
 from branchtally.operators.columns import cell, map_text_columns, quoted, text_columns, with_settled_columns
@@ -54,6 +55,14 @@ def cleaned(columns: Mapping[str, tuple]) -> list[Column]:
     return [cell(*recipe).alias(name) for name, recipe in columns.items()]
 
 
+def mended(raw: DataFrame) -> DataFrame:
+    """A stored raw table with partly damaged text mended. Only the rows with a suspect cell pass through Python."""
+    repaired = map_text_columns(raw, repair_text)
+    is_suspect = may_need_mending(F.concat_ws(" ", *map(quoted, text_columns(raw))))
+    suspects = repaired.where(is_suspect).withColumns({name: mend_text(cell(name)) for name in text_columns(raw)})
+    return repaired.where(~is_suspect).unionByName(suspects)
+
+
 def repaired_records(raw_sales: DataFrame) -> DataFrame:
     """Sales records in the form in which they are compared: ``line_no`` and their cells, with text repaired."""
     return map_text_columns(use_all_cores(raw_sales.drop("received_at"), "line_no"), repair_text)

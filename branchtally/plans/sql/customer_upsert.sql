@@ -2,7 +2,8 @@
 WITH final AS (
     FROM customer_versions
     WHERE customer_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC NULLS LAST, update_no DESC, line_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY changed_at DESC NULLS LAST, update_no DESC, line_no) = 1
 )
 SELECT customer_id, f.customer_name, f.segment, f.is_strategic, f.city_id, update_no,
     CASE WHEN s.line_no IS NULL THEN 'inserted'

@@ -70,7 +70,7 @@ class Warehouse:
         return lookup(self.customers, cities, "city_id", match_nulls=True, spread_by="customer_id")
 
     def using(self, **tables: DataFrame) -> "Warehouse":
-        """A warehouse over the same sources in which the given clean tables, such as ``customers``, are taken as they are."""
+        """The same warehouse, except that the given clean tables, such as ``customers``, are taken as they are."""
         other = Warehouse(self.spark, self.raw)
         vars(other).update(tables)
         return other

@@ -5,7 +5,8 @@ WITH records AS (
         [city_id::VARCHAR, customer_name, is_strategic::VARCHAR, segment] AS cells
     FROM customer_versions WHERE line_no IS NOT NULL
     UNION ALL
-    SELECT 'raw_cities', line_no, city_id, ['city', 'department', 'region'], [city, department, region] FROM city_records
+    SELECT 'raw_cities', line_no, city_id, ['city', 'department', 'region'], [city, department, region]
+    FROM city_records
     UNION ALL
     SELECT 'raw_branches', line_no, branch_id, ['branch', 'branch_city_id', 'manager'],
         [branch, branch_city_id::VARCHAR, manager]

@@ -5,7 +5,8 @@ WITH columns AS (
     UNION ALL SELECT 'raw_customers', count(*), unnest(['id', 'nombre', 'segmento', 'cliente_estrategico', 'ciudad'])
         FROM raw_customers
     UNION ALL SELECT 'raw_cities', count(*), unnest(['id_ciudad', 'ciudad', 'departamento', 'region']) FROM raw_cities
-    UNION ALL SELECT 'raw_branches', count(*), unnest(['id_sucursal', 'sucursal', 'ciudad', 'gerente']) FROM raw_branches
+    UNION ALL SELECT 'raw_branches', count(*), unnest(['id_sucursal', 'sucursal', 'ciudad', 'gerente'])
+        FROM raw_branches
 ), cells AS (
     SELECT table_name, column_name, text FROM source_cells JOIN readings ON raw = old_value
     UNION ALL SELECT 'raw_sales', 'id_cliente', id_cliente::VARCHAR FROM raw_sales

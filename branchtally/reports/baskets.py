@@ -41,7 +41,7 @@ def product_cross_holding(sales: DataFrame, customers: DataFrame, chunk_size: in
 
 
 def _baskets(sales: DataFrame, customers: DataFrame, chunk_size: int) -> DataFrame:
-    """Distinct sets of ``products`` with their number of ``customers``; the chunks of a wide one name their ``owner``."""
+    """Sets of ``products`` and how many ``customers`` hold each. Chunks of a wide set name their ``owner``."""
     holdings = sales.select("customer_id", "product").dropna().distinct().join(customers, "customer_id")
     basket = Window.partitionBy("customer_id")
     chunked = holdings.withColumns(

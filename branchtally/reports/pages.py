@@ -22,6 +22,29 @@ from branchtally.reports.selection import FILTER_COLUMNS, Selection, Selections
 from branchtally.session import run_together
 from branchtally.sources.scratch import materialize
 
+# The columns of the panels that are displayed as tables, and their headings.
+HEADINGS = {
+    "top_sales": {
+        "rank": "#",
+        "customer_id": "Cliente",
+        "product": "Producto",
+        "segment": "Segmento",
+        "amount": "Monto ($)",
+        "profit": "Ganancia ($)",
+        "rate_label": "Tasa",
+    },
+    "scorecard": {
+        "rank": "#",
+        "branch": "Sucursal",
+        "manager": "Gerente",
+        "profit": "Ganancia ($)",
+        "amount": "Monto ($)",
+        "n_sales": "Clientes",
+        "rate_label": "Rentabilidad",
+    },
+    "base_weeks": {"week": "Semana", "n_sales": "N° Ventas", "profit": "Ganancia ($)", "amount": "Monto ($)"},
+}
+
 
 @dataclass(frozen=True)
 class Panel:
@@ -51,6 +74,13 @@ class Page:
             for name, panel in self.panels.items()
         }
 
+    def displayed_tables(self) -> dict[str, DataFrame]:
+        """The same, with the panels that readers see as tables cut down to their columns and given their headings."""
+        tables = self.tables()
+        for name in tables.keys() & HEADINGS.keys():
+            tables[name] = tables[name].select(*HEADINGS[name]).withColumnsRenamed(HEADINGS[name])
+        return tables
+
     def long_form(self) -> DataFrame:
         """All figures in one table, a row for each panel, label, sublabel and measure."""
         return union_all(self._unpivot(panel.topic or name, panel) for name, panel in self.panels.items())

@@ -19,7 +19,7 @@ FILTER_COLUMNS = ("year", "region", "segment", "product_type")
 
 @dataclass(frozen=True)
 class Selection:
-    """``None`` chooses every non-null value, so a sale without region or segment is never shown; ``[]`` chooses none."""
+    """One user's choice. ``[]`` chooses nothing, and ``None`` every value but null."""
 
     years: Sequence[int] | None = None
     regions: Sequence[str] | None = None
@@ -45,7 +45,7 @@ class Selection:
 
 @dataclass(frozen=True)
 class SavedSelections:
-    """A table of selections: ``filter_id`` and the lists ``sel_years``, ``sel_regions``, ``sel_segments``, ``sel_types``."""
+    """Many choices, in a table with the columns of ``saved_filters``."""
 
     table: DataFrame
 
@@ -82,7 +82,7 @@ Selections = Selection | SavedSelections
 
 
 def shown(fact: DataFrame) -> DataFrame:
-    """The sales that the dashboard shows before anything is chosen."""
+    """The sales that the dashboard shows before anything is chosen: those with a region and a segment."""
     return Selection().narrow(fact)
 
 

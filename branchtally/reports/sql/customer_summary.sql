@@ -5,8 +5,9 @@ WITH main_products AS (
     WHERE product IS NOT NULL
     GROUP BY ALL
 )
-SELECT customer_id, segment, is_strategic, count(*) AS n_sales, sum(amount) AS amount, coalesce(sum(profit), 0) AS profit,
-    avg(rate) AS mean_rate, min(sale_date) AS first_sale, max(sale_date) AS last_sale,
+SELECT customer_id, segment, is_strategic, count(*) AS n_sales, sum(amount) AS amount,
+    coalesce(sum(profit), 0) AS profit, avg(rate) AS mean_rate,
+    min(sale_date) AS first_sale, max(sale_date) AS last_sale,
     count(DISTINCT product)::INT AS n_products, main_product
 FROM star_join LEFT JOIN main_products USING (customer_id)
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- uses: shown_sales
 WITH months AS (
-    SELECT product, year, month, coalesce(sum(profit), 0) AS profit FROM shown_sales WHERE product IS NOT NULL GROUP BY ALL
+    SELECT product, year, month, coalesce(sum(profit), 0) AS profit
+    FROM shown_sales WHERE product IS NOT NULL GROUP BY ALL
 )
 SELECT m.*, 100 * (m.profit / nullif(p.profit, 0) - 1) AS month_growth_pct,
     100 * (m.profit / nullif(y.profit, 0) - 1) AS year_growth_pct,

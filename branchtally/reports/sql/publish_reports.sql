@@ -1,4 +1,5 @@
--- uses: filter_options, kpi_cards, amount_quartiles, monthly_trend, product_ranking, segment_ranking, geography_ranking, top_sales, branch_scorecard, branch_rate_ranking, forecast_summary, page_forecast
+-- uses: filter_options, kpi_cards, amount_quartiles, monthly_trend, product_ranking, segment_ranking
+-- uses: geography_ranking, top_sales, branch_scorecard, branch_rate_ranking, forecast_summary, page_forecast
 SELECT 'filter_options' AS report, count(*) AS n_rows, 3 AS n_columns, NULL::DOUBLE AS total_profit FROM filter_options
 UNION ALL SELECT 'kpi_cards', count(*), 8, coalesce(sum(profit), 0) FROM kpi_cards
 UNION ALL SELECT 'amount_quartiles', count(*), 6, NULL FROM amount_quartiles

@@ -19,7 +19,7 @@ from branchtally.operators.ranking import number_runs
 from branchtally.schemas import ARRIVAL_COLUMNS, KEY, SOURCES, TEXT
 from branchtally.sources import SourceError, files
 from branchtally.sources.scratch import materialize
-from branchtally.sources.tables import require_finished
+from branchtally.sources.tables import MARK_SUCCESS, require_finished
 
 # What the senders call each source. It may be one file or a folder of files.
 SOURCE_FILES = {
@@ -33,8 +33,8 @@ OPTIONAL_COLUMNS = ("nombre", *ARRIVAL_COLUMNS)
 # A quote inside a field is doubled, a backslash is ordinary, and padding belongs to the value.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_SPREADSHEET_ROWS = 1_000_000
+# Dates that a spreadsheet recognises, and no more rows in a file than a sheet holds.
+_EXPORT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "maxRecordsPerFile": 1_000_000, "lineSep": "\n"}
 _HEADER_READERS = 32
 
 
@@ -121,9 +121,8 @@ def write_export(table: DataFrame, folder: str, name: str) -> None:
     Every file has a header and a byte-order mark, which is written as part of the first column's name.
     """
     first = table.columns[0]
-    writer = table.withColumnRenamed(first, "﻿" + first).write.mode("overwrite")
-    writer.options(**DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_SPREADSHEET_ROWS, lineSep="\n")
-    writer.csv(export_path(folder, name))
+    marked = table.withColumnRenamed(first, "\ufeff" + first)
+    marked.write.options(**DIALECT, **_EXPORT_OPTIONS, **MARK_SUCCESS).csv(export_path(folder, name), mode="overwrite")
 
 
 def read_export(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:

@@ -4,7 +4,7 @@ Spark's CSV reader takes paths and one header for all of them, so these files ar
 fields by two regular expressions instead. That needs no shuffle and works on streams as well.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchtally.functions.parsing import PLAIN_KEY, to_key
@@ -17,6 +17,18 @@ _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\A\xef\xbb\xbf)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
+def deliveries_in(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+    """The CSV files in a drop folder, in the shape of the ``sales_files`` table. A file's id is a hash of its path."""
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile").option("pathGlobFilter", "*.csv")
+    found = reader.load(folder, schema="path string, modificationTime timestamp, length long, content binary")
+    return found.selectExpr(
+        "xxhash64(path) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
+        "content AS csv_bytes",
+    )
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record, still with their quotes."""
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

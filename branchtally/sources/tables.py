@@ -8,6 +8,9 @@ from branchtally.operators.columns import quoted
 from branchtally.schemas import SOURCES
 from branchtally.sources import SourceError, files
 
+# Readers rely on the _SUCCESS marker, so it is written even on clusters that turn it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The source table ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
@@ -23,7 +26,7 @@ def stream_source(spark: SparkSession, data_dir: str, name: str, **options: str)
 def replace_table(table: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``table`` as ``<folder>/<name>`` in place of any earlier or half-written one, and scan it."""
     path = f"{folder}/{name}"
-    table.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    table.write.options(**MARK_SUCCESS).parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return table.sparkSession.read.schema(table.schema).parquet(path).select(*map(quoted, table.columns))
 
 

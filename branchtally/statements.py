@@ -1,14 +1,15 @@
 """What each query must return, stated independently in DuckDB SQL.
 
 The statements lie in the ``sql`` folders beside the queries, one file per result. They read the source tables
-by name, and a first line ``-- uses: a, b`` names the other statements that one builds on. The tests compare
+by name, and a line ``-- uses: a, b`` names the other statements that one builds on. The tests compare
 every query with its statement; no job depends on them.
 """
 
+import re
 from functools import cache
 from importlib.resources import files
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
 @cache
@@ -24,10 +25,9 @@ def statement(name: str) -> str:
     needed: dict[str, str] = {}
 
     def include(part: str) -> None:
-        first_line = texts[part].partition("\n")[0]
-        if first_line.startswith(_USES):
-            for used in first_line.removeprefix(_USES).split(","):
-                include(used.strip())
+        for line in _USES.findall(texts[part]):
+            for used in line.split(", "):
+                include(used)
         needed.setdefault(part, f"{part} AS MATERIALIZED (\n{texts[part]})")
 
     include(name)

@@ -36,13 +36,13 @@ def load_files(sales_files: DataFrame, sink: Sink) -> LiveTable:
     return LiveTable([*sales.streams, *refused.streams], sales.read)
 
 
-def append_fact(raw_sales: DataFrame, warehouse: Warehouse, sink: Sink) -> LiveTable:
+def append_fact(raw_sales: DataFrame, sink: Sink, warehouse: Warehouse) -> LiveTable:
     """Append each sale once, with all fact columns that do not depend on sales yet to come."""
     joined = warehouse.star_join(_first_arrivals(repaired_records(raw_sales)))
     return sink.append(with_sale_attributes(joined).drop("line_no"))
 
 
-def branch_scorecard(raw_sales: DataFrame, warehouse: Warehouse, sink: Sink) -> LiveTable:
+def branch_scorecard(raw_sales: DataFrame, sink: Sink, warehouse: Warehouse) -> LiveTable:
     """Keep the monthly figures of every branch and manager; a late sale corrects its own month."""
     sales = shown(with_sale_attributes(warehouse.star_join(_first_arrivals(repaired_records(raw_sales)))))
     keys = ["year", "month", "branch", "manager"]
@@ -57,7 +57,7 @@ def weekly_forecast(raw_sales: DataFrame, sink: Sink) -> LiveTable:
     return sink.refresh(totals, _with_forecasts)
 
 
-def top_sales(raw_sales: DataFrame, warehouse: Warehouse, sink: Sink, limit: int = TOP) -> LiveTable:
+def top_sales(raw_sales: DataFrame, sink: Sink, warehouse: Warehouse, limit: int = TOP) -> LiveTable:
     """Keep the most profitable sales of each region.
 
     The stored lists are the only state. A copy of a listed sale is recognised by its spelling, and a copy of any

@@ -6,52 +6,55 @@ next call reads only the files that have arrived since.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from branchtally.operators.sizes import input_bytes
 from branchtally.plans.warehouse import Warehouse
 from branchtally.sources.scratch import scratch_folder
-from branchtally.sources.tables import stream_source
+from branchtally.sources.tables import read_source, stream_source
 from branchtally.streaming import jobs
 from branchtally.streaming.sinks import Sink
 
-# A long backlog is worked off in batches of this size, so that a stop loses little work.
-_BATCH_BYTES = str(64 * 1024**3)
+# A long backlog is worked off in several batches, so that a stop loses little work.
+_BATCH_BYTES_PER_PARTITION = 128 * 1024**2
+_BACKLOG_BYTES_PER_PARTITION = 4 * 1024**3
 
 
 def stream_file_load(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The clean sales of all delivered files, each stored once however often it is sent."""
-    return jobs.load_files(_feed(spark, data_dir, "sales_files"), _sink(spark, job_dir)).finish()
+    return jobs.load_files(*_feed_and_sink(spark, data_dir, job_dir, "sales_files")).finish()
 
 
 def stream_fact_append(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The live fact table."""
     warehouse = Warehouse.open(spark, data_dir).with_stored_dimensions()
-    return jobs.append_fact(_feed(spark, data_dir), warehouse, _sink(spark, job_dir)).finish()
+    return jobs.append_fact(*_feed_and_sink(spark, data_dir, job_dir), warehouse).finish()
 
 
 def stream_branch_scorecard(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The live monthly scorecard of branches and managers."""
     warehouse = Warehouse.open(spark, data_dir).with_stored_dimensions()
-    return jobs.branch_scorecard(_feed(spark, data_dir), warehouse, _sink(spark, job_dir)).finish()
+    return jobs.branch_scorecard(*_feed_and_sink(spark, data_dir, job_dir), warehouse).finish()
 
 
 def stream_weekly_forecast(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The live weekly totals and forecasts of credit and of investment."""
-    return jobs.weekly_forecast(_feed(spark, data_dir), _sink(spark, job_dir)).finish()
+    return jobs.weekly_forecast(*_feed_and_sink(spark, data_dir, job_dir)).finish()
 
 
 def stream_top_sales(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The live list of each region's ten most profitable sales."""
     warehouse = Warehouse.open(spark, data_dir).with_stored_dimensions(["customers", "cities"])
-    return jobs.top_sales(_feed(spark, data_dir), warehouse, _sink(spark, job_dir)).finish()
+    return jobs.top_sales(*_feed_and_sink(spark, data_dir, job_dir), warehouse).finish()
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """The live daily counts of unusable and late records."""
-    return jobs.feed_monitor(_feed(spark, data_dir), _sink(spark, job_dir)).finish()
+    return jobs.feed_monitor(*_feed_and_sink(spark, data_dir, job_dir)).finish()
 
 
-def _feed(spark: SparkSession, data_dir: str, name: str = "raw_sales") -> DataFrame:
-    return stream_source(spark, data_dir, name, maxBytesPerTrigger=_BATCH_BYTES)
-
-
-def _sink(spark: SparkSession, job_dir: str | None) -> Sink:
-    return Sink(job_dir or scratch_folder(spark, "stream"))
+def _feed_and_sink(
+    spark: SparkSession, data_dir: str, job_dir: str | None, source: str = "raw_sales"
+) -> tuple[DataFrame, Sink]:
+    backlog = input_bytes(read_source(spark, data_dir, source))
+    partitions = max(spark.sparkContext.defaultParallelism, backlog // _BACKLOG_BYTES_PER_PARTITION)
+    feed = stream_source(spark, data_dir, source, maxBytesPerTrigger=str(partitions * _BATCH_BYTES_PER_PARTITION))
+    return feed, Sink(job_dir or scratch_folder(spark, "stream"), state_partitions=partitions)

@@ -3,7 +3,7 @@
 Each job owns one folder, with its progress and state in ``checkpoint`` and its result in ``table``.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -53,10 +53,16 @@ class LiveTable:
 
 @dataclass(frozen=True)
 class Sink:
-    """A job's folder. With an ``interval`` such as ``"1 minute"`` it keeps running; without, it catches up and ends."""
+    """Where a job stores its result, and how it runs.
+
+    With an ``interval`` such as ``"1 minute"`` it keeps running; without, it catches up and ends. Its state is
+    split once and for all at the first start: as ``spark.sql.shuffle.partitions`` says if the session sets that,
+    and otherwise into ``state_partitions``.
+    """
 
     folder: str
     interval: str | None = None
+    state_partitions: int = 200
 
     def append(self, rows: DataFrame) -> LiveTable:
         """Append rows to a Parquet table, exactly once through the file sink's own log."""
@@ -101,7 +107,7 @@ class Sink:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_on_disk(spark):
+        with _defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.state_partitions)}):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
 
@@ -114,12 +120,12 @@ def _schema_after(transform: Transform, stream: DataFrame) -> StructType:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just while a starting stream copies them."""
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just while a starting stream copies them."""
     with _SETTINGS_LOCK:
-        added = _STATE_SETTINGS.keys() - spark.conf.getAll.keys()
+        added = settings.keys() - spark.conf.getAll.keys()
         for name in added:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:

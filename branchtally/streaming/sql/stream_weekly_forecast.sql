@@ -8,5 +8,6 @@ WITH weeks AS (
     FROM weeks WINDOW kind AS (PARTITION BY product_type)
 )
 SELECT *, CASE WHEN is_complete
-    THEN avg(profit) OVER (PARTITION BY product_type, is_complete ORDER BY week_start ROWS 3 PRECEDING) END AS next_forecast
+    THEN avg(profit) OVER (PARTITION BY product_type, is_complete ORDER BY week_start ROWS 3 PRECEDING)
+    END AS next_forecast
 FROM marked

@@ -32,16 +32,17 @@ NAMES = [
     "\\",
     "  con espacios\t",
     "“curvas” ‘y’ \x00control\x1a",
-    "﻿N/A",
+    "\ufeffN/A",
     "#uno",
     "�",
     "\U0001f33f",
     "largo " * 2000,
 ]
-SEGMENTS = ["élite", " ÉLITE ", garble("\xa0Élite"), "joven", "Joven\t", "pyme  sur", " NULL ", " NA ", " ", None]
+SEGMENTS = ["élite", " ÉLITE\u2003", garble("\xa0Élite"), "joven", "Joven\t", "pyme  sur", " NULL ", " NA ", " ", None]
 FLAGS = ["1", "0", "1.0", "0.0", " 1", "1.7", "-0.5", "2", "si", "3e9", "2147483647.9", "", None]
 REGIONS = ["Norte", "Norte", "Sur", garble("Cañón"), "Cañón", "NORTE ", "#N/A"]
 PRODUCTS = ["cdt", "libranza", "hipotecario", "tarjeta credito"] * 8 + ["Libranza", "libranza\x1a", "Bogotá", *NAMES]
+DATE_SHAPES = ["%d/%m/%Y", "%Y-%m-%d", "%d-%m-%Y 12:00"]
 ODD_DATES = [
     "30/12/2024",
     "1/1/2027",
@@ -62,7 +63,8 @@ ODD_DATES = [
     "NULL",
     None,
 ]
-ODD_NUMBERS = ["0", "-0.0", "-64", "+.5", "8.", " 1E3\t", "1e999", "1,000", "90d", "0x10", "inf", "NaN", "1\x7f6", "", None]
+ODD_NUMBERS = ["0", "-0.0", "-64", "+.5", "8.", " 1E3\t"]
+ODD_NUMBERS += ["1e999", "1,000", "90d", "0x10", "inf", "NaN", "1\x7f6", "", None]
 
 SAVED_FILTERS = [
     (1, None, None, None, None),
@@ -84,9 +86,10 @@ FILES = [
     _PLAIN_FILE.replace(b",", b";"),
     _PLAIN_FILE,
     b"id_cliente,fecha,canal\n1,3/1/2024,web\n",
-    f"\n\n{_HEADER}\r\n\r\n2.0,4/1/2024,inversión,5,,NA,siete\r\n2.00,4/1/2024\r\n \r\n,,,,,,\r\n,,,,,,,".encode("latin-1"),
+    f"\n\n{_HEADER}\r\n\r\n2.0,4/1/2024,inversión,5,,NA,siete\r\n".encode("latin-1")
+    + b"2.00,4/1/2024\r\n \r\n,,,,,,\r\n,,,,,,,",
     (
-        '﻿" Monto ",CANAL,Fecha,producto,monto,ganancia,rentabilidad_tasa,sucursal_venta,ID_CLIENTE,canal,\n'
+        '\ufeff" Monto ",CANAL,Fecha,producto,monto,ganancia,rentabilidad_tasa,sucursal_venta,ID_CLIENTE,canal,\n'
         '5,web,4/1/2024,inversión,9,,NA,siete,2\n"7","a,b",5/1/2024,"dice ""sí"",\r\n\ny\\",1,1,0.5,-3,3\n'
         '""\n8,,6/1/2024,fondo "alba",,,,1234567890123456789,123456789012345678\n'
     ).encode(),
@@ -106,7 +109,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         day = start + timedelta(days=pick([0, 330, 400]) + chance.randrange(70))
         return (
             BUSY_CUSTOMER if chance.random() < 1 / 3 else pick([*CUSTOMER_IDS, 404, 405, None]),
-            pick(ODD_DATES) if chance.random() < 0.15 else day.strftime(pick(["%d/%m/%Y", "%Y-%m-%d", "%d-%m-%Y 12:00"])),
+            pick(ODD_DATES) if chance.random() < 0.15 else day.strftime(pick(DATE_SHAPES)),
             pick(PRODUCTS),
             *[pick(ODD_NUMBERS) if chance.random() < 0.15 else str(chance.randrange(-3, 40) * 250) for _ in range(2)],
             pick([None, "x", "0", "4"] + [str(step / 64) for step in range(1, 17)] * 3),
@@ -122,7 +125,8 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     sales = [sale() for _ in range(700)]
     sales += chance.choices(sales, k=80) + [(BUSY_CUSTOMER, "2/2/2024", "cdt", "500", "99750", "0.25", 1)] * 300
     customers = [customer(key) for key in [None, None, *CUSTOMER_IDS, *chance.choices(CUSTOMER_IDS, k=12), 900]]
-    moments = [start + timedelta(days=day, microseconds=late) for day in (-9, 20, 31, 45.5, 350, 420) for late in (0, 1)]
+    days = (-9, 20, 31, 45.5, 350, 420)
+    moments = [start + timedelta(days=day, microseconds=late) for day in days for late in (0, 1)]
     updated = [BUSY_CUSTOMER] * 10 + [None, 404, 901, *chance.choices(CUSTOMER_IDS, k=20)]
     updates = [(number, pick(moments), *customer(key)) for number, key in enumerate(updated)]
     return {
@@ -132,7 +136,9 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
             (0, 1, "Bogot+a", "Centro", "Norte"),
             *numbered([(key, pick(NAMES), pick(NAMES[:7]), pick(REGIONS)) for key in city_ids * 2]),
         ],
-        "raw_branches": numbered([(key, pick(NAMES[2:]), pick([*city_ids, 404]), pick(NAMES)) for key in branch_ids * 2]),
+        "raw_branches": numbered(
+            [(key, pick(NAMES[2:]), pick([*city_ids, 404]), pick(NAMES)) for key in branch_ids * 2]
+        ),
         "customer_updates": [*updates, *updates[::4], (99, moments[-1], *customers[-1])],
         "saved_filters": SAVED_FILTERS,
         "sales_files": [(50 - number, f"lote_{number}.csv", start, content) for number, content in enumerate(FILES)],

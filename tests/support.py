@@ -45,7 +45,9 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(types)), types)
 
 
-def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, data_type: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: list, data_type: str = "string"
+) -> list:
     """A column function applied to each value, in tasks rather than by constant folding."""
     table = frame(spark, list(enumerate(values)), f"place int, value {data_type}").repartition(2)
     return [row[1] for row in sorted(table.select("place", function(table.value)).collect())]
@@ -61,7 +63,7 @@ def plan_of(table: DataFrame) -> str:
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Equal column names, types and rows in any order, up to the noise of adding doubles."""
     found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(*[list(zip(*table.to_pydict().values())) for table in (found, expected)])
 
 

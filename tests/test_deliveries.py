@@ -10,8 +10,11 @@ import pytest
 from branchtally.plans.queries import csv_ingest
 from branchtally.quality.queries import csv_file_validation
 from branchtally.schemas import SALE_CELLS, SOURCES
+from branchtally.sources.deliveries import deliveries_in
 from branchtally.statements import statement
+from branchtally.streaming.jobs import load_files
 from branchtally.streaming.queries import stream_file_load
+from branchtally.streaming.sinks import Sink
 from tests import odd_sources
 from tests.support import assert_same_rows, assert_same_table, run_sql, tuples, write_source
 from tests.test_text import repair_by_hand
@@ -87,6 +90,14 @@ def test_the_stream_stores_each_clean_sale_once(spark, data_dir, tmp_path):
     assert_same_table(stream_file_load(spark, data_dir), clean_sales_by_hand(data_dir, tmp_path))
 
 
+def test_files_can_come_from_a_drop_folder(spark, odd_dir, tmp_path):
+    (tmp_path / "drop").mkdir()
+    for number, content in enumerate(odd_sources.FILES):
+        (tmp_path / "drop" / f"lote_{number}.csv").write_bytes(content)
+    live = load_files(deliveries_in(spark, str(tmp_path / "drop"), streaming=True), Sink(str(tmp_path / "job")))
+    assert_same_table(live.finish(), clean_sales_by_hand(odd_dir, tmp_path))
+
+
 def test_the_stream_resumes_and_ignores_resent_files(spark, odd_dir, tmp_path):
     files = odd_sources.tables()["sales_files"]
     for part, delivered in enumerate([files[6:], files[:6], files[::2]]):

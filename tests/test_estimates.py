@@ -17,7 +17,9 @@ def data_dir(request) -> str:
 
 def test_tier_edges(spark, data_dir):
     sales = run_sql(f"SELECT year, amount FROM ({statement('enriched_fact')})", data_dir).to_pandas()
-    scopes = {str(year): amounts for year, amounts in sales.groupby("year").amount} | ({"all": sales.amount} if len(sales) else {})
+    scopes = {str(year): amounts for year, amounts in sales.groupby("year").amount}
+    if scopes:
+        scopes["all"] = sales.amount
     edges = queries.approx_tier_edges(spark, data_dir).collect()
     assert {row.scope: row.n_sales for row in edges} == {scope: len(amounts) for scope, amounts in scopes.items()}
     for scope, n, *quartiles in edges:

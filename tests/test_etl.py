@@ -88,7 +88,8 @@ def shown(page: pages.Page) -> dict[str, list[tuple]]:
 
 
 def test_row_counts(result):
-    assert result.row_counts == {"raw_sales": 13, "raw_customers": 5, "raw_cities": 3, "raw_branches": 4, "hechos_ventas": 9}
+    sources = {"raw_sales": 13, "raw_customers": 5, "raw_cities": 3, "raw_branches": 4}
+    assert result.row_counts == {**sources, "hechos_ventas": 9}
 
 
 def test_dimensions(result):
@@ -131,6 +132,14 @@ def test_customers_page(fact):
     assert page["tier"] == [("Medio", 3, 1 / 2), ("Bajo", 2, 1 / 3), ("Alto", 1, 1 / 6)]
 
 
+def test_displayed_tables_have_headings(fact):
+    top_sales = pages.customers_page(fact).displayed_tables()["top_sales"]
+    assert top_sales.columns == ["#", "Cliente", "Producto", "Segmento", "Monto ($)", "Ganancia ($)", "Tasa"]
+    assert tuples(top_sales)[0] == (1, 1, "Libranza", "premium", 400, 60, "15.0%")
+    assert len(pages.branches_page(fact).displayed_tables()["scorecard"].first()) == 7
+    assert tuples(pages.forecast_page(fact).displayed_tables()["base_weeks"])[0] == (3, 1, 30, 300)
+
+
 def test_geography_page(fact):
     page = shown(pages.geography_page(fact))
     assert page["region"] == [("Centro", 80), ("Región Sur", 55)]
@@ -198,10 +207,10 @@ def test_split_sources_with_extra_columns_replace_what_a_stopped_run_left(spark,
     note = ' dice "sí",\ny\\ '
     sources = {
         "ventas.csv": None,
-        "ventas.csv/a [1].csv": "\xef\xbb\xbfid_cliente,fecha,producto,monto,ganancia,rentabilidad_tasa,sucursal_venta\r\n"
-        "1.0,3/1/2024 9:30,cdt,100,10,0.1,100\r\n",
-        "ventas.csv/b.csv": "\n MONTO ,Nota,id_cliente,fecha,producto,ganancia,rentabilidad_tasa,sucursal_venta,year,no.\n"
-        '200," dice ""sí"",\ny\\ ",1,4/1/2024,cdt,20,0.1,100,bisiesto,7\n',
+        "ventas.csv/a [1].csv": "\xef\xbb\xbfid_cliente,fecha,producto,monto,ganancia,rentabilidad_tasa,"
+        "sucursal_venta\r\n1.0,3/1/2024 9:30,cdt,100,10,0.1,100\r\n",
+        "ventas.csv/b.csv": "\n MONTO ,Nota,id_cliente,fecha,producto,ganancia,rentabilidad_tasa,sucursal_venta,"
+        'year,no.\n200," dice ""sí"",\ny\\ ",1,4/1/2024,cdt,20,0.1,100,bisiesto,7\n',
         "ventas.csv/c.csv": "",
         "clientes.csv": "id,nombre,segmento,cliente_estrategico,ciudad,nota\n1,Ana,joven,1,10,de Bogot+a\n",
     }
@@ -224,6 +233,17 @@ def test_split_sources_with_extra_columns_replace_what_a_stopped_run_left(spark,
     assert not list((tmp_path / "out").rglob("part-stale"))
 
 
+def test_mending_is_an_option_of_the_job(spark, tmp_path):
+    cities = "id_ciudad,ciudad,departamento,region\n10,Peña y PeÃ±ol,Nari&ntilde;o,Centro\n20,Ibagué,NA,Sur\n"
+    sources = write_sources(tmp_path / "in", {"ciudades.csv": cities})
+    stored = run_etl(spark, sources, str(tmp_path / "out"), mend=True)
+    assert sorted(tuples(stored.tables["dim_ciudades"])) == [
+        (1, 10, "Peña y Peñol", "Nariño", "Centro"),
+        (2, 20, "Ibagué", None, "Sur"),
+    ]
+    assert stored.row_counts["hechos_ventas"] == 9
+
+
 def test_records_keep_file_order_across_splits_and_compressed_files(spark, settings, tmp_path):
     def cities(keys: range) -> bytes:
         return ("id_ciudad,ciudad,departamento,region\n" + "".join(f"{key},a,b,c\n" for key in keys)).encode()

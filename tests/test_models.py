@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from branchtally.models import clusters, effects, profit, queries
+from branchtally.models import effects, kmeans, profit, queries
 from branchtally.models.habits import HABITS
 from branchtally.plans.warehouse import Warehouse
 from branchtally.statements import statement
@@ -28,7 +28,9 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", ["rate_effects", "customer_clusters", "estimate_missing_profit", "score_strategic_customers"])
+@pytest.mark.parametrize(
+    "name", ["rate_effects", "customer_clusters", "estimate_missing_profit", "score_strategic_customers"]
+)
 def test_empty_sources_give_no_rows(spark, empty_dir, name):
     assert getattr(queries, name)(spark, empty_dir).isEmpty()
 
@@ -50,7 +52,8 @@ def test_rate_effects(spark, data_dir):
 
 def test_rate_effects_with_too_many_levels_to_solve_directly(spark, odd_dir):
     warehouse = Warehouse.open(spark, odd_dir)
-    assert_least_squares(local(effects.rate_effects(warehouse.with_customer(warehouse.sales), direct_levels=3)), odd_dir)
+    found = effects.rate_effects(warehouse.with_customer(warehouse.sales), direct_levels=3)
+    assert_least_squares(local(found), odd_dir)
 
 
 def test_clusters_are_settled_and_tight(spark, data_dir):
@@ -74,7 +77,7 @@ def test_clusters_are_settled_and_tight(spark, data_dir):
 )
 def test_few_or_crowded_points_use_as_many_clusters_as_they_can(spark, values, n_clusters):
     table = frame(spark, [(value, 0.1) for value in values], "x double, constant double")
-    found = local(clusters.with_clusters(table, ["x", "constant"]))
+    found = local(kmeans.with_clusters(table, ["x", "constant"]))
     assert set(found.cluster) == set(range(n_clusters))
     assert (found.groupby("x").cluster.nunique() == 1).all()
 

@@ -37,7 +37,8 @@ def test_repeats_keep_their_lowest_line(spark):
 def test_a_hot_key_is_spread_and_matches_as_in_a_plain_join(spark, settings, hot_key, match_nulls):
     rows = spark.range(60_000).selectExpr("id AS line_no", f"IF(id % 3 = 0, {hot_key}, id % 5000) AS key")
     dimension = spark.range(4000).selectExpr("nullif(id, 0) AS key", "id + 1 AS value")
-    plain = rows.join(dimension, rows.key.eqNullSafe(dimension.key) if match_nulls else rows.key == dimension.key, "left")
+    matches = rows.key.eqNullSafe(dimension.key) if match_nulls else rows.key == dimension.key
+    plain = rows.join(dimension, matches, "left")
     with settings({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
         joined = lookup(rows, dimension, "key", match_nulls=match_nulls)
         found = joined.select("line_no", "value", F.spark_partition_id().alias("task")).toArrow().to_pydict()
@@ -96,12 +97,13 @@ def test_positions_are_the_same_on_small_and_large_input(spark, settings):
 
 
 def test_a_sample_is_the_lowest_lots_of_each_stratum(spark, settings):
-    table = spark.range(9000).selectExpr("id", "CASE WHEN id < 3 THEN 'tiny' WHEN id < 100 THEN 'few' ELSE 'most' END AS kind")
+    table = spark.range(9000).selectExpr("id", "IF(id < 3, 'tiny', IF(id < 100, 'few', 'most')) AS kind")
     lots = sorted(tuples(table.selectExpr("xxhash64(11, id)", "id", "kind")))
     expected = []
     for kind, population, size in [("tiny", 3, 3), ("few", 97, 25), ("most", 8900, 1785)]:
         expected += [(key, kind, population / size) for _, key, of_kind in lots if of_kind == kind][:size]
     for width in ("3", "64"):
         with settings({"spark.sql.shuffle.partitions": width}):
-            drawn = stratified_sample(table.repartition(int(width)), ["kind"], "id", lambda n: F.ceil(n / 5) + 5, seed=11)
+            shuffled = table.repartition(int(width))
+            drawn = stratified_sample(shuffled, ["kind"], "id", lambda n: F.ceil(n / 5) + 5, seed=11)
             assert_same_rows(tuples(drawn), expected)

@@ -20,12 +20,13 @@ def comparisons(request, spark):
     """The selected comparisons on one folder, run several at a time since each alone leaves most cores idle."""
     data_dir = request.getfixturevalue(request.param)
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [test["name"] for test in selected if test["comparisons"] == request.param]
 
     def compare(name: str) -> None:
         assert_same_table(QUERIES[name](spark, data_dir), run_sql(statement(STATEMENTS[name]), data_dir))
 
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {test["name"]: pool.submit(compare, test["name"]) for test in selected if test["comparisons"] == request.param}
+    yield {name: pool.submit(compare, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 

@@ -42,7 +42,8 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark
     sales = odd_sources.tables()["raw_sales"]
     write_source(tmp_path, "raw_sales", sales[:500], part="first")
     settings = spark.conf.getAll
-    live = jobs.feed_monitor(stream_source(spark, str(tmp_path), "raw_sales"), Sink(f"{tmp_path}/job", "100 milliseconds"))
+    feed = stream_source(spark, str(tmp_path), "raw_sales")
+    live = jobs.feed_monitor(feed, Sink(f"{tmp_path}/job", interval="100 milliseconds"))
     try:
         live.streams[0].processAllAvailable()
         assert sum(day.n_rows for day in live.read().collect()) == 500

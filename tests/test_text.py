@@ -21,7 +21,7 @@ def repair_by_hand(text: str | None) -> str | None:
     except UnicodeError:
         pass
     text = re.sub("[‘-‛]", "'", re.sub("[“-‟]", '"', text))
-    text = re.sub("[\x00-\x08\x0b\x0e-\x1f\x7f﻿]", "", text)
+    text = re.sub("[\x00-\x08\x0b\x0e-\x1f\x7f\ufeff]", "", text)
     return None if text in MISSING_TOKENS else text
 
 
@@ -51,7 +51,7 @@ def test_repair(spark):
     check(spark, repair_text, cases)
 
 
-_SOUND = st.text(st.characters(codec="utf-8") | st.sampled_from("aNA Ãé©ñ€™‘„﻿\x00\x81"), max_size=8)
+_SOUND = st.text(st.characters(codec="utf-8") | st.sampled_from("aNA Ãé©ñ€™‘„\ufeff\x00\x81"), max_size=8)
 _GARBLED = st.builds(garble, _SOUND, st.integers(0, 4), st.sampled_from(["latin-1", "cp1252"]))
 
 
@@ -73,7 +73,7 @@ def test_known_spellings(spark):
 
 
 def test_categories_ignore_case_and_padding(spark):
-    cases = {"\xa0 ÉLITE\t　": "élite", "Pyme  Sur": "pyme  sur", " N/A ": None, " ": None, None: None}
+    cases = {"\xa0 ÉLITE\t\u3000": "élite", "Pyme  Sur": "pyme  sur", " N/A ": None, " ": None, None: None}
     check(spark, normalize_text, cases)
 
 
@@ -85,8 +85,9 @@ def test_mending(spark):
         garble("Nariño", code_page="cp437"): "Nariño",
         garble("Álvaro", code_page="cp1251"): "Álvaro",
         "Pe&ntilde;a &amp;amp; Jos&#233; &#xE9;": "Peña & José é",
+        "\x80 5 \x96 cuota": "€ 5 – cuota",
         "oﬁcina ＣＤＴ": "oficina CDT",
-        "José y " + garble("Peña"): "José y Peña",
+        "Jose\N{COMBINING ACUTE ACCENT} y " + garble("Pen\N{COMBINING TILDE}a"): "José y Peña",
     }
     sound = ["«JOSÉ»", "AT&T; R&D", "a&notable;", "¿Qué? ½ m²", "Привет", "NIÑO\xa0", "", None]
     check(spark, mend_text, {**damaged, **{text: text for text in sound}})
@@ -96,4 +97,4 @@ def test_mending(spark):
 def test_mending_leaves_no_damage_in_the_sources(spark, medium_dir):
     mended = queries.repair_mixed_text(spark, medium_dir).collect()
     assert mended
-    assert not [row for row in mended if re.search("[ÃẦ-ͯ]|&\\w+;", row.new_value)]
+    assert not [row for row in mended if re.search("[ÃÂ\u0300-\u036f]|&\\w+;", row.new_value)]

@@ -65,7 +65,11 @@ CASES = {
     "billions": (labels.billions_label, "double", {1.25e9: "$1.25B", 0.125e9: "$0.12B", None: None}),
     "whole money": (labels.whole_money_label, "double", {1250000.9: "$1,250,000", -0.5: "$0", -1999.9: "$-1,999"}),
     "count": (labels.count_label, "long", {1234567: "1,234,567", 0: "0"}),
-    "rate": (labels.rate_label, "double", {0.1234: "12.34%", 0.125: "12.5%", 0.12: "12.0%", 0.00125: "0.12%", None: None}),
+    "rate": (
+        labels.rate_label,
+        "double",
+        {0.1234: "12.34%", 0.125: "12.5%", 0.12: "12.0%", 0.00125: "0.12%", None: None},
+    ),
     "percent": (labels.percent_label, "double", {7.3: "7.30%", 2.675: "2.67%", None: None}),
     "signed percent": (labels.signed_percent_label, "double", {3.1: "+3.10%", -0.125: "-0.12%", 0.0: "+0.00%"}),
 }
