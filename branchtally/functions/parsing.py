@@ -13,7 +13,7 @@ _TIME_OF_DAY = r"([ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)"
 _DATE = rf"^[ \t]*+(?:{_DAY_FIRST}|{_YEAR_FIRST}){_TIME_OF_DAY}?[ \t]*+\z"
 
 # Keys, also as a spreadsheet rewrites them ('1211.0'): any 64-bit value, or digits alone.
-SIGNED_KEY = r"^[ \t]*+([+-]?\d++)(?:\.0*+)?[ \t]*+\z"
+SIGNED_KEY = r"^\s*+([+-]?\d++)(?:\.0*+)?\s*+\z"
 PLAIN_KEY = r"^(\d{1,18})(?:\.0)?\z"
 
 

@@ -1,7 +1,8 @@
 """Removing repeats. Each partition is reduced before the shuffle, so a flood of copies costs one row per task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,3 +18,19 @@ def keep_first(table: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 def drop_repeats(table: DataFrame, order: str) -> DataFrame:
     """One row for all that are equal in every other column, under their lowest ``order``; null equals null."""
     return table.groupBy(*[quoted(name) for name in table.columns if name != order]).agg(F.min(order).alias(order))
+
+
+def first_arrivals(stream: DataFrame, order: str) -> DataFrame:
+    """``drop_repeats`` for a stream: each row the first time that it is seen, however late its copies come.
+
+    Spark's stateful deduplication has no step before its shuffle, and a stream allows no other aggregate there.
+    So copies are first merged within each Arrow batch, which shrinks a flood of them some thousand times.
+    """
+    keys = [name for name in stream.columns if name != order]
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(keys, use_threads=False).aggregate([(order, "min")])
+            yield from merged.rename_columns([*keys, order]).select(batch.schema.names).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(keys)

@@ -15,7 +15,7 @@ WITH RECURSIVE texts AS (
             [unicode(letter) FOR letter IN string_split(narrow, '')] AS codes,
             try(decode(unhex(array_to_string([printf('%02x', code) FOR code IN codes], '')))) AS decoded
         FROM decodings
-        WHERE strlen(text) > length(text)
+        WHERE regexp_matches(text, '[^\x00-\x7f]{2}')
     )
     WHERE list_max(codes) < 256 AND decoded IS NOT NULL
 ), missing_tokens AS (

@@ -46,6 +46,11 @@ HEADINGS = {
 }
 
 
+def with_headings(table: DataFrame, panel: str) -> DataFrame:
+    """The displayed columns of a panel's table, under their headings."""
+    return table.select(*HEADINGS[panel]).withColumnsRenamed(HEADINGS[panel])
+
+
 @dataclass(frozen=True)
 class Panel:
     """One table of a page: its rows, the columns that name a row, those that hold its figures, and its order.
@@ -75,11 +80,9 @@ class Page:
         }
 
     def displayed_tables(self) -> dict[str, DataFrame]:
-        """The same, with the panels that readers see as tables cut down to their columns and given their headings."""
+        """The same, with headings on the panels that readers see as tables."""
         tables = self.tables()
-        for name in tables.keys() & HEADINGS.keys():
-            tables[name] = tables[name].select(*HEADINGS[name]).withColumnsRenamed(HEADINGS[name])
-        return tables
+        return tables | {name: with_headings(tables[name], name) for name in tables.keys() & HEADINGS.keys()}
 
     def long_form(self) -> DataFrame:
         """All figures in one table, a row for each panel, label, sublabel and measure."""

@@ -97,6 +97,11 @@ def top_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.top_sales(shown_sales(spark, data_dir))
 
 
+def report_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most profitable sales as the dashboard displays them, under Spanish headings."""
+    return pages.with_headings(top_sales(spark, data_dir).orderBy("rank"), "top_sales")
+
+
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business of every buyer, known or not."""
     warehouse = Warehouse.open(spark, data_dir)

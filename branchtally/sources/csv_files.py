@@ -111,7 +111,10 @@ def land_source(spark: SparkSession, source_dir: str, name: str, line_breaks: bo
         {**{key: to_key(F.col(key)) for key in keys}, **{column: F.lit(None).cast(TEXT) for column in absent}}
     )
     if "line_no" in cells.columns:
-        return materialize(typed.drop("_file", "_split"), name)
+        landed = materialize(typed.drop("_file", "_split"), name)
+        if not landed.where("line_no IS NULL").isEmpty():
+            raise SourceError(f"Some records of {source_dir}/{SOURCE_FILES[name]} have a line_no and some have none.")
+        return landed
     return number_runs(typed, "line_no", ["_file", "_split"]).drop("_file", "_split", "group_size")
 
 

@@ -3,13 +3,14 @@
 Overwriting a folder that is being read destroys it, and a stop in mid-write loses the old rows. So each
 change is written to a new numbered folder and counts only once its marker, which holds the schema, exists::
 
-    <path>/000002/_part=20241/*.parquet
-    <path>/_commits/000002-<label>
+    <path>/000002.<attempt>/_part=20241/*.parquet
+    <path>/_commits/000002.<attempt>-<label>
 
 A table has one writer at a time. Nothing is deleted; ``superseded`` lists what a retention job may remove.
 """
 
 import json
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -35,13 +36,12 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the new content of their partitions, or of the whole table if it has none."""
-        version = f"{len(self._markers()) + 1:06d}"
+        version = f"{len(self._markers()) + 1:06d}.{uuid.uuid4().hex[:12]}"
         if self.partition:
             writer = rows.withColumn("_part", F.expr(self.partition)).write.partitionBy("_part")
         else:
             writer = rows.write
-        # The folder can exist only as what a stopped commit left behind.
-        writer.parquet(f"{self.path}/{version}", mode="overwrite")
+        writer.parquet(f"{self.path}/{version}")
         marker = f"{self.path}/_commits/{version}-{quote(label, safe='')}"
         files.publish_line(self.spark, marker, rows.schema.json())
 
@@ -59,14 +59,19 @@ class VersionedTable:
         return {row[0] for row in rows.selectExpr(self.partition).distinct().collect()} - {None}
 
     def superseded(self) -> list[str]:
-        """The committed folders that the current table no longer reads."""
+        """The folders that the current table does not read: replaced ones, and those of commits that never finished."""
         markers = self._markers()
         current = set(self._folders(markers).values())
-        return [path for marker in markers for path in self._folders([marker]).values() if path not in current]
+        replaced = [path for marker in markers for path in self._folders([marker]).values() if path not in current]
+        committed = {marker.partition("-")[0] for marker in markers}
+        attempts = [name for name in self._numbered(self.path) if _number(name) <= len(markers)]
+        return [*replaced, *[f"{self.path}/{name}" for name in attempts if name not in committed]]
 
     def _markers(self) -> list[str]:
-        names = [name for name in files.names_in(self.spark, f"{self.path}/_commits") if name[0].isdigit()]
-        return sorted(names, key=lambda name: int(name.partition("-")[0]))
+        return self._numbered(f"{self.path}/_commits")
+
+    def _numbered(self, folder: str) -> list[str]:
+        return sorted((name for name in files.names_in(self.spark, folder) if name[0].isdigit()), key=_number)
 
     def _folders(self, markers: list[str]) -> dict[int | None, str]:
         """The newest folder of each partition."""
@@ -79,3 +84,7 @@ class VersionedTable:
             for name in files.names_in(self.spark, version)
             if name.startswith("_part=")
         }
+
+
+def _number(name: str) -> int:
+    return int(name.partition(".")[0])

@@ -13,7 +13,7 @@ from branchtally.forecasting import BASE_WEEKS
 from branchtally.functions.parsing import to_datetime, to_number
 from branchtally.functions.periods import week_start
 from branchtally.operators.columns import cell
-from branchtally.operators.dedup import drop_repeats
+from branchtally.operators.dedup import drop_repeats, first_arrivals
 from branchtally.operators.ranking import top_rows
 from branchtally.plans.cleaning import repaired_records, spelled_sales, usable_sales
 from branchtally.plans.fact import with_sale_attributes
@@ -31,27 +31,27 @@ def load_files(sales_files: DataFrame, sink: Sink) -> LiveTable:
     """Append each clean sale of the delivered files once. What cannot be loaded goes to ``refused/table``."""
     records = deliveries.file_records(sales_files)
     accepted = deliveries.accepted_sales(records).drop("file_id").withColumnRenamed("record_no", "line_no")
-    sales = sink.append(_first_arrivals(accepted).drop("line_no"))
+    sales = sink.append(_new_sales(accepted).drop("line_no"))
     refused = replace(sink, folder=f"{sink.folder}/refused").append(deliveries.refused(records))
     return LiveTable([*sales.streams, *refused.streams], sales.read)
 
 
 def append_fact(raw_sales: DataFrame, sink: Sink, warehouse: Warehouse) -> LiveTable:
     """Append each sale once, with all fact columns that do not depend on sales yet to come."""
-    joined = warehouse.star_join(_first_arrivals(repaired_records(raw_sales)))
+    joined = warehouse.star_join(_new_sales(repaired_records(raw_sales)))
     return sink.append(with_sale_attributes(joined).drop("line_no"))
 
 
 def branch_scorecard(raw_sales: DataFrame, sink: Sink, warehouse: Warehouse) -> LiveTable:
     """Keep the monthly figures of every branch and manager; a late sale corrects its own month."""
-    sales = shown(with_sale_attributes(warehouse.star_join(_first_arrivals(repaired_records(raw_sales)))))
+    sales = shown(with_sale_attributes(warehouse.star_join(_new_sales(repaired_records(raw_sales)))))
     keys = ["year", "month", "branch", "manager"]
     return sink.upsert(summarize(sales, keys, ["n_sales", "amount", "profit", "mean_rate"]), keys)
 
 
 def weekly_forecast(raw_sales: DataFrame, sink: Sink) -> LiveTable:
     """Keep the weekly totals of credit and of investment, and the forecast that each complete week leads to."""
-    sales = with_sale_attributes(_first_arrivals(repaired_records(raw_sales)))
+    sales = with_sale_attributes(_new_sales(repaired_records(raw_sales)))
     weeks = sales.withColumn("week_start", week_start(F.col("sale_date")))
     totals = summarize(weeks, ["product_type", "week_start"], ["n_sales", "amount", "profit"])
     return sink.refresh(totals, _with_forecasts)
@@ -94,9 +94,9 @@ def feed_monitor(raw_sales: DataFrame, sink: Sink) -> LiveTable:
     return sink.upsert(checks.groupBy("received_day").agg(*map(F.expr, figures)), ["received_day"])
 
 
-def _first_arrivals(records: DataFrame) -> DataFrame:
+def _new_sales(records: DataFrame) -> DataFrame:
     """The clean sales among a stream of repaired records, each the first time that it is seen."""
-    return usable_sales(records.dropDuplicates([name for name in records.columns if name != "line_no"]))
+    return usable_sales(first_arrivals(records, "line_no"))
 
 
 def _with_forecasts(totals: DataFrame) -> DataFrame:

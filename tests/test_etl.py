@@ -195,7 +195,12 @@ def test_a_missing_or_narrow_export_is_refused(spark, fact, tmp_path):
 
 @pytest.mark.parametrize(
     ("cities", "message"),
-    [(None, "ciudades.csv does not exist"), ("", "has no header"), ("id_ciudad,ciudad\n", "departamento, region")],
+    [
+        (None, "ciudades.csv does not exist"),
+        ("", "has no header"),
+        ("id_ciudad,ciudad\n", "departamento, region"),
+        ("line_no,id_ciudad,ciudad,departamento,region\n1,1,a,b,c\n,2,a,b,c\n", "some have none"),
+    ],
 )
 def test_a_bad_source_stops_the_job_before_any_output(spark, tmp_path, cities, message):
     with pytest.raises(SourceError, match=message):

@@ -18,12 +18,12 @@ class Stopped(Exception):
     pass
 
 
-def stop_before_commit(monkeypatch, marker_part: str) -> None:
+def stop_before_commit(monkeypatch, label: str) -> None:
     """Have the job die once, after it has written the rows of a commit but before that counts."""
     publish_line = files.publish_line
 
     def stop_or_publish(spark, path, line):
-        if marker_part in path:
+        if path.endswith(label):
             monkeypatch.undo()
             raise Stopped(path)
         publish_line(spark, path, line)
@@ -43,10 +43,12 @@ def test_a_commit_replaces_only_its_partitions_and_a_stopped_one_nothing(spark,
     reopened = VersionedTable(spark, str(tmp_path), partition="id div 10")
     assert sorted(tuples(reopened.read())) == [(8,), (9,), (15,), (16,)]
     assert reopened.labels() == ["first/load", "second"]
-    assert reopened.superseded() == [f"{tmp_path}/000001/_part=1"]
+    replaced, abandoned = reopened.superseded()
+    assert sorted(tuples(spark.read.parquet(replaced))) == [(10,), (11,)]
+    assert spark.read.parquet(abandoned).count() == 30
 
 
-@pytest.mark.parametrize("stop_at", ["000002-middle", "fact/_commits"])
+@pytest.mark.parametrize("stop_at", ["middle", "after-3-batches"])
 def test_batches_end_where_a_rebuild_does(spark, odd_dir, tmp_path, monkeypatch, stop_at):
     warehouse = Warehouse.open(spark, odd_dir)
     raw = warehouse.raw("raw_sales")
