@@ -9,6 +9,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from branchtally import catalog
+from branchtally.functions.labels import number_label
+from branchtally.operators.columns import cell
 from branchtally.plans.etl import read_exported_fact, run_etl
 from branchtally.plans.fact import read_fact
 from branchtally.reports import pages
@@ -77,7 +79,12 @@ def _deliver(tables: Mapping[str, DataFrame], arguments: argparse.Namespace) ->
             replace_table(table, arguments.output, name)
         else:
             print(name)
-            table.show(arguments.rows, truncate=40)
+            _readable(table).show(arguments.rows, truncate=40)
+
+
+def _readable(table: DataFrame) -> DataFrame:
+    figures = [name for name, data_type in table.dtypes if data_type == "double"]
+    return table.withColumns({name: cell(name, number_label) for name in figures})
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from branchtally.forecasting import BASE_WEEKS
 from branchtally.forecasting.series import WeeklySeries
+from branchtally.functions.arithmetic import total
+from branchtally.operators.columns import union_all
 from branchtally.sources.scratch import materialize
 
 HELD_OUT_WEEKS = 8
@@ -19,7 +21,13 @@ HELD_OUT_WEEKS = 8
 _QUARTER, _YEAR = 13, 52
 # A series' profit per sale starts from this many sales at the bank's average.
 _PRIOR_SALES = 500
-_FEATURES = ("baseline", "by_quarter_share", "by_year_share", "by_last_week", "by_season")
+_FEATURES = {
+    "level": "level",
+    "by_quarter_share": "per_sale * quarter_share * recent_volume",
+    "by_year_share": "per_sale * year_share * recent_volume",
+    "by_last_week": "per_sale * quarter_share * last_volume",
+    "by_season": "per_sale * quarter_share * recent_volume * seasonal_step",
+}
 
 
 def learned_forecasts(series: WeeklySeries, held_out: int = HELD_OUT_WEEKS) -> DataFrame:
@@ -28,27 +36,37 @@ def learned_forecasts(series: WeeklySeries, held_out: int = HELD_OUT_WEEKS) -> D
     The model sees only the weeks before those, and a week's features only the weeks before it. There are no
     rows unless at least as many weeks are left to learn from as are held out.
     """
-    examples = materialize(_examples(series), "forecast-examples")
-    if len(series.weeks) < 2 * held_out or examples.isEmpty():
-        predicted = examples.where(F.lit(False)).withColumn("predicted_profit", F.col("baseline"))
-    else:
-        first_held_out = series.weeks[-held_out]
-        training = examples.where(F.col("elapsed").between(series.weeks[1], first_held_out - 1))
-        training = training.withColumn("correction", F.col("profit") - F.col("baseline"))
-        vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(training)
-        weights = LinearRegression(labelCol="correction", fitIntercept=False).fit(vectors).coefficients
-        prediction = F.col("baseline") + sum(F.col(name) * float(weight) for name, weight in zip(_FEATURES, weights))
-        predicted = examples.where(F.col("elapsed") >= first_held_out).withColumn("predicted_profit", prediction)
-    return predicted.select(
+    if len(series.weeks) < 2 * held_out or series.totals.isEmpty():
+        return _report(series, _examples(series, F.col("profit")), F.col("baseline")).limit(0)
+
+    is_training = F.col("elapsed") < series.weeks[-held_out]
+    examples = materialize(_examples(series, _tamed_profit(series.totals.where(is_training))), "forecast-examples")
+    training = examples.where(is_training & F.col("baseline").isNotNull()).withColumn("label", F.expr("tamed - level"))
+    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(training)
+    weights = LinearRegression(fitIntercept=False).fit(vectors).coefficients
+    correction = sum(F.col(name) * float(weight) for name, weight in zip(_FEATURES, weights))
+    return _report(series, examples.where(~is_training), F.col("level") + correction)
+
+
+def _report(series: WeeklySeries, examples: DataFrame, prediction: Column) -> DataFrame:
+    return examples.select(
         *series.keys,
         series.monday(F.col("elapsed")).alias("week_start"),
         F.when(F.col("elapsed") < series.next_week, F.col("profit")).alias("profit"),
         "baseline",
-        "predicted_profit",
+        prediction.alias("predicted_profit"),
     )
 
 
-def _examples(series: WeeklySeries) -> DataFrame:
+def _tamed_profit(totals: DataFrame) -> Column:
+    """A week's profit, limited to what so many sales could plausibly earn, so that a freak sale teaches little."""
+    weeks = totals.groupBy("elapsed").agg(F.expr("sum(abs(profit)) / sum(n_sales) AS per_sale"))
+    usual_sale = weeks.agg(F.median("per_sale")).first()[0]
+    limit = F.lit(usual_sale) * (3 * F.col("n_sales") + 100)
+    return F.greatest(-limit, F.least(limit, F.col("profit")))
+
+
+def _examples(series: WeeklySeries, tamed: Column) -> DataFrame:
     def past(name: str, weeks: int | None = None) -> Column:
         return F.sum(name).over(_before(series.in_order, weeks))
 
@@ -56,32 +74,24 @@ def _examples(series: WeeklySeries) -> DataFrame:
         return F.try_divide(past("n_sales", weeks), past("bank_sales", weeks))
 
     bank_per_sale = F.try_divide(past("bank_profit"), past("bank_sales"))
-    history = series.filled(with_next_week=True).join(_bank_weeks(series), "elapsed")
+    history = series.filled(with_next_week=True).withColumn("tamed", tamed).join(_bank_weeks(series, tamed), "elapsed")
     history = history.withColumns(
         {
             "baseline": F.avg("profit").over(_before(series.in_order, BASE_WEEKS)),
-            "per_sale": (past("profit") + bank_per_sale * _PRIOR_SALES) / (past("n_sales") + _PRIOR_SALES),
+            "level": F.avg("tamed").over(_before(series.in_order, BASE_WEEKS)),
+            "per_sale": (past("tamed") + bank_per_sale * _PRIOR_SALES) / (past("n_sales") + _PRIOR_SALES),
             "quarter_share": share(_QUARTER),
             "year_share": share(_YEAR),
         }
     )
-    return history.selectExpr(
-        *series.keys,
-        "elapsed",
-        "profit",
-        "baseline",
-        "per_sale * quarter_share * recent_volume AS by_quarter_share",
-        "per_sale * year_share * recent_volume AS by_year_share",
-        "per_sale * quarter_share * last_volume AS by_last_week",
-        "per_sale * quarter_share * recent_volume * seasonal_step AS by_season",
-    ).fillna(0.0, list(_FEATURES))
+    features = [f"coalesce({formula}, 0) AS {name}" for name, formula in _FEATURES.items()]
+    return history.selectExpr(*series.keys, "elapsed", "profit", "tamed", "baseline", *features)
 
 
-def _bank_weeks(series: WeeklySeries) -> DataFrame:
+def _bank_weeks(series: WeeklySeries, tamed: Column) -> DataFrame:
     """One row per week on all series together: its totals, and what was known of its volume beforehand."""
-    sums = [F.coalesce(F.sum(name), F.lit(0)) for name in ("n_sales", "profit")]
-    weeks = series.totals.unionByName(series.calendar(with_next_week=True), allowMissingColumns=True)
-    weeks = weeks.groupBy("elapsed").agg(sums[0].alias("bank_sales"), sums[1].alias("bank_profit"))
+    weeks = union_all([series.totals, series.calendar(with_next_week=True)]).groupBy("elapsed")
+    weeks = weeks.agg(total("n_sales").alias("bank_sales"), total(tamed).alias("bank_profit"))
 
     in_order = Window.orderBy("elapsed")
     year_ago = F.avg("bank_sales").over(in_order.rangeBetween(-_YEAR - 1, -_YEAR + 1))

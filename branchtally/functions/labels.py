@@ -28,6 +28,11 @@ def whole_money_label(value: Column) -> Column:
     return _label("$", truncate(value), "#,##0", "")
 
 
+def number_label(value: Column) -> Column:
+    """``1,234.5``, with up to four decimals."""
+    return _label("", value, "#,##0.####", "")
+
+
 def count_label(count: Column) -> Column:
     """``12,345``."""
     return F.format_number(count, 0)

@@ -16,7 +16,7 @@ from branchtally.sources.scratch import materialize
 
 FACTORS = ("product", "segment", "branch")
 
-_DIRECT_LEVELS = 1500
+_DIRECT_LEVELS = 3000
 _TOLERANCE = 1e-8
 _MAX_SWEEPS = 1000
 
@@ -53,8 +53,11 @@ def _solve(cells: DataFrame, levels: DataFrame) -> DataFrame:
     matrix, totals = np.zeros((len(level_ids), len(level_ids))), np.zeros(len(level_ids))
     matrix[rows, columns] = matrix[columns, rows] = counts
     totals[rows[rows == columns]] = rates[rows == columns]
-    # Effects are determined only up to shifts between factors; a slight ridge picks one solution.
-    effects = np.linalg.solve(matrix + np.diag(matrix.diagonal() * _TOLERANCE), totals)
+    # Effects are determined only up to shifts between factors. A slight ridge picks one solution, and a second
+    # solve for what is left over removes its bias.
+    ridged = matrix + np.diag(matrix.diagonal() * _TOLERANCE)
+    effects = np.linalg.solve(ridged, totals)
+    effects += np.linalg.solve(ridged, totals - matrix @ effects)
 
     solution = cells.sparkSession.createDataFrame(pa.table({"id": level_ids, "effect": effects}))
     return levels.join(solution, F.xxhash64("factor", "level") == F.col("id")).drop("id")

@@ -27,9 +27,14 @@ class ProfitModel:
 
     @classmethod
     def fit(cls, sales: DataFrame) -> "ProfitModel":
-        """Least squares through the origin, from one grouped pass over sales with a known profit."""
+        """Least squares through the origin, from one grouped pass over sales with a known profit.
+
+        A margin or a rate beyond 100% is a slip of the pen and teaches the model nothing.
+        """
         margins = sales.selectExpr(
-            "product", "try_divide(profit, amount) AS margin", "IF(amount = 0, NULL, rate) AS rate"
+            "product",
+            "IF(abs(profit) <= abs(amount), try_divide(profit, amount), NULL) AS margin",
+            "IF(margin IS NOT NULL AND abs(rate) <= 1, rate, NULL) AS rate",
         )
         sums = (
             "count(margin) AS n",

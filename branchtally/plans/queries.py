@@ -135,8 +135,7 @@ def fact_restatement(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Carry the customer updates into a stored fact table, and list the sales that change segment, flag or city."""
     warehouse = Warehouse.open(spark, data_dir)
     store = FactStore(warehouse, store_dir or scratch_folder(spark, "store"))
-    if not store.fact.labels():
-        store.fact.commit(warehouse.fact, "full-build")
+    store.load({} if store.loaded_batches() else {"all-sales": warehouse.raw("raw_sales")})
     return store.restate(warehouse.raw("customer_updates"))
 
 

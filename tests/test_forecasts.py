@@ -91,6 +91,13 @@ def test_a_prediction_does_not_see_its_own_week_or_later_ones(spark):
     assert [row.predicted_profit for row in after[:6]] == approx([row.predicted_profit for row in before[:6]], rel=1e-4)
 
 
+def test_one_freak_sale_does_not_spoil_the_learned_forecast(spark):
+    profits = {branch: list(np.random.default_rng(branch).uniform(0, 200, 120)) for branch in range(60)}
+    profits[0][60] = 1e9
+    found = learned.learned_forecasts(weekly_series(spark, profits)).toArrow().to_pandas()
+    assert ((found.predicted_profit - found.profit) ** 2).mean() < ((found.baseline - found.profit) ** 2).mean()
+
+
 @pytest.mark.parametrize("profit", [0, 5])
 def test_constant_profit_is_learned(spark, profit):
     found = learned.learned_forecasts(weekly_series(spark, {1: [profit] * 18})).collect()

@@ -102,11 +102,13 @@ def test_estimated_profit_copes_with_gaps_and_ignores_held_out_sales(spark):
         (3, early, None, -1000.0, None, None),
     ]
     training = [(4, early, "cdt", 100.0, 0.1, 5.0), (5, early, "cdt", 0.0, 0.3, 0.0)]
+    slips = [(6, early, "cdt", 1.0, 0.1, 5e6)]
 
     def predictions(rows):
         return [row.predicted_profit for row in sorted(profit.estimate_profits(frame(spark, rows, schema)).collect())]
 
     assert predictions(held_out + training) == approx([100, 100, -50, 5, 0])
+    assert predictions(held_out + training + slips) == approx([100, 100, -50, 5, 0, 0.05])
     assert predictions(held_out + training[1:]) == [0, 0, 0, 0]
     assert predictions(held_out) == [None] * 3
 

@@ -64,6 +64,7 @@ CASES = {
     ),
     "billions": (labels.billions_label, "double", {1.25e9: "$1.25B", 0.125e9: "$0.12B", None: None}),
     "whole money": (labels.whole_money_label, "double", {1250000.9: "$1,250,000", -0.5: "$0", -1999.9: "$-1,999"}),
+    "plain number": (labels.number_label, "double", {2.36979773664e10: "23,697,977,366.4", 0.12344: "0.1234"}),
     "count": (labels.count_label, "long", {1234567: "1,234,567", 0: "0"}),
     "rate": (
         labels.rate_label,
