@@ -18,6 +18,7 @@ from branchtally.plans.warehouse import Warehouse
 from branchtally.schemas import SALE_CELLS
 from branchtally.sources import deliveries
 from branchtally.sources.database import Database, embedded_database
+from branchtally.sources.exports import describe_export
 from branchtally.sources.scratch import materialize, scratch_folder
 from branchtally.sources.tables import read_source, replace_table
 
@@ -83,7 +84,7 @@ def etl_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or scratch_folder(spark, "export")
     tables = Warehouse.open(spark, data_dir).tables()
     etl.export_tables(tables, output_dir)
-    return union_all(etl.describe_export(spark, output_dir, name, table.schema) for name, table in tables.items())
+    return union_all(describe_export(spark, output_dir, name, table.schema) for name, table in tables.items())
 
 
 def etl_database_load(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:

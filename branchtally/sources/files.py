@@ -48,7 +48,7 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
-def first_line(spark: SparkSession, path: str) -> bytes | None:
+def first_line(spark: SparkSession, path: str) -> bytes:
     """The first non-empty line of a file, which may be compressed; nothing beyond it is read."""
     system, location = _resolve(spark, path)
     java_io = spark._jvm.java.io
@@ -56,7 +56,7 @@ def first_line(spark: SparkSession, path: str) -> bytes | None:
     stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
     reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "ISO-8859-1"))
     try:
-        return next((line.encode("latin-1") for line in iter(reader.readLine, None) if line), None)
+        return next((line.encode("latin-1") for line in iter(reader.readLine, None) if line), b"")
     finally:
         reader.close()
 

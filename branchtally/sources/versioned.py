@@ -36,7 +36,7 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the new content of their partitions, or of the whole table if it has none."""
-        version = f"{len(self._markers()) + 1:06d}.{uuid.uuid4().hex[:12]}"
+        version = f"{_latest(self._markers()) + 1:06d}.{uuid.uuid4().hex[:12]}"
         if self.partition:
             writer = rows.withColumn("_part", F.expr(self.partition)).write.partitionBy("_part")
         else:
@@ -64,7 +64,7 @@ class VersionedTable:
         current = set(self._folders(markers).values())
         replaced = [path for marker in markers for path in self._folders([marker]).values() if path not in current]
         committed = {marker.partition("-")[0] for marker in markers}
-        attempts = [name for name in self._numbered(self.path) if _number(name) <= len(markers)]
+        attempts = [name for name in self._numbered(self.path) if _number(name) <= _latest(markers)]
         return [*replaced, *[f"{self.path}/{name}" for name in attempts if name not in committed]]
 
     def _markers(self) -> list[str]:
@@ -88,3 +88,7 @@ class VersionedTable:
 
 def _number(name: str) -> int:
     return int(name.partition(".")[0])
+
+
+def _latest(markers: list[str]) -> int:
+    return _number(markers[-1]) if markers else 0

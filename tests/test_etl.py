@@ -19,8 +19,9 @@ from branchtally.reports import pages
 from branchtally.reports.selection import Selection
 from branchtally.schemas import FACT
 from branchtally.sources import SourceError
-from branchtally.sources.csv_files import land_source, write_export
+from branchtally.sources.csv_sources import land_source
 from branchtally.sources.database import Database, embedded_database
+from branchtally.sources.exports import describe_export, write_export
 from tests.support import assert_same_rows, plan_of, tuples
 
 SOURCES = {
@@ -185,6 +186,14 @@ def test_the_export_opens_in_other_tools_and_reads_back(spark, fact, warehouse_d
     assert_same_rows(tuples(read_exported_fact(spark, warehouse_dir).drop("month_name")), tuples(fact))
 
 
+def test_the_description_of_an_export_comes_from_its_files(spark, tmp_path):
+    table = spark.range(3).selectExpr("id AS line_no", "IF(id > 0, 'añ', NULL) AS name")
+    write_export(table, str(tmp_path), "names")
+    assert describe_export(spark, str(tmp_path), "names", table.schema).first()[1:] == ("line_no,name", 3, 5, 4, True)
+    (tmp_path / "names.csv" / "unmarked.csv").write_text("line_no,name\n7,x\n")
+    assert describe_export(spark, str(tmp_path), "names", table.schema).first()[1:] == ("line_no,name", 4, 7, 5, False)
+
+
 def test_a_missing_or_narrow_export_is_refused(spark, fact, tmp_path):
     with pytest.raises(SourceError, match="does not exist"):
         read_exported_fact(spark, str(tmp_path))
