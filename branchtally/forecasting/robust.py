@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from branchtally.forecasting.series import WeeklySeries
 
+# The helpers below travel with their task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BISECTIONS = 64

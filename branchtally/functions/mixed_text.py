@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from branchtally.functions.text import WINDOWS_1252_EXTRAS
 
+# The helpers below travel with their task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SPANISH_LETTERS = "áéíóúüñÁÉÍÓÚÜÑ"

@@ -7,6 +7,7 @@ from branchtally.functions.arithmetic import total
 from branchtally.operators.columns import union_all
 from branchtally.operators.ranking import top_rows
 from branchtally.plans.cleaning import CUSTOMER_COLUMNS, cleaned
+from branchtally.sources.scratch import materialize
 from branchtally.sources.versioned import VersionedTable
 
 _VALUES = tuple(name for name in CUSTOMER_COLUMNS if name != "customer_id")
@@ -17,6 +18,11 @@ def clean_updates(customer_updates: DataFrame) -> DataFrame:
     return customer_updates.where("id IS NOT NULL").select(*cleaned(CUSTOMER_COLUMNS), "changed_at", "update_no")
 
 
+def _newest(versions: DataFrame) -> DataFrame:
+    newest_first = [F.desc_nulls_last("changed_at"), F.desc_nulls_last("update_no")]
+    return top_rows(versions, newest_first, 1, by=["customer_id"]).drop("rank")
+
+
 class CustomerStore:
     """The stored customer dimension.
 
@@ -36,11 +42,14 @@ class CustomerStore:
             self.table.commit(records, "start")
 
     def upsert(self, customer_updates: DataFrame) -> None:
-        """Replace each customer's record by the newest version, stored or delivered; add unknown customers."""
-        updates = clean_updates(customer_updates)
-        versions = self.table.read(self.table.partitions_of(updates)).unionByName(updates)
-        newest_first = [F.desc_nulls_last("changed_at"), F.desc_nulls_last("update_no")]
-        self.table.commit(top_rows(versions, newest_first, 1, by=["customer_id"]).drop("rank"), "upsert")
+        """Replace each customer's record by the newest version, stored or delivered; add unknown customers.
+
+        Only the updated customers are ranked. With a small delivery, the others pass through unshuffled.
+        """
+        updates = materialize(_newest(clean_updates(customer_updates)), "updates")
+        stored, updated = self.table.read(self.table.partitions_of(updates)), updates.select("customer_id")
+        winners = _newest(stored.join(updated, "customer_id", "left_semi").unionByName(updates))
+        self.table.commit(stored.join(updated, "customer_id", "left_anti").unionByName(winners), "upsert")
 
     def changes(self) -> DataFrame:
         """Every current record, with the ``action`` that leads to it from the starting point."""

@@ -6,6 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from branchtally.catalog import QUERIES
+from branchtally.plans.warehouse import Warehouse
+from branchtally.reports.baskets import product_cross_holding
+from branchtally.reports.selection import shown_customers
 from branchtally.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from branchtally.statements import statement
 from tests.support import assert_same_table, plan_of, run_sql
@@ -23,6 +26,12 @@ def test_results_are_the_same_when_nothing_is_small(spark, settings, odd_dir, na
         assert_same_table(QUERIES[name](spark, odd_dir), run_sql(statement(name), odd_dir))
 
 
+def test_wide_baskets_give_the_same_pairs_when_cut_into_chunks(spark, odd_dir):
+    warehouse = Warehouse.open(spark, odd_dir)
+    pairs = product_cross_holding(warehouse.sales, shown_customers(warehouse.located_customers), chunk_size=3)
+    assert_same_table(pairs, run_sql(statement("product_cross_holding"), odd_dir))
+
+
 @pytest.mark.parametrize(
     "name",
     ["star_join", "dashboard_filter", "csv_ingest", "source_profile", "profit_by_segment_at_sale", "forecast_backtest"],

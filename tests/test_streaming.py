@@ -38,6 +38,15 @@ def test_resuming_loses_and_recounts_nothing(spark, odd_dir, tmp_path, stream):
     assert_same_table(stream(spark, str(feed), str(job)), run_sql(statement(stream.__name__), odd_dir))
 
 
+def test_a_flood_of_copies_is_merged_before_it_reaches_the_state(spark, tmp_path):
+    first, *_ = odd_sources.tables()["raw_sales"]
+    write_source(tmp_path, "raw_sales", [(line, odd_sources.BUSY_CUSTOMER, *first[2:]) for line in range(30_000)])
+    live = jobs.weekly_forecast(stream_source(spark, str(tmp_path), "raw_sales"), Sink(f"{tmp_path}/job"))
+    live.finish()
+    state = next(step for step in live.streams[0].recentProgress[0].stateOperators if step.operatorName == "dedupe")
+    assert state.numRowsUpdated == 1 and state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
     sales = odd_sources.tables()["raw_sales"]
     write_source(tmp_path, "raw_sales", sales[:500], part="first")
