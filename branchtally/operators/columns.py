@@ -1,8 +1,9 @@
 """Naming, mapping and adding columns."""
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import cache, reduce
+from functools import lru_cache, reduce
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -13,9 +14,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-@cache
 def cell(name: str, *steps: Callable[[Column], Column]) -> Column:
     """Column ``name`` after ``steps``. The expressions are long and every job needs them, so they are built once."""
+    return _build_cell(SparkContext.getOrCreate(), name, steps)
+
+
+@lru_cache(maxsize=1024)
+def _build_cell(context: SparkContext, name: str, steps: tuple) -> Column:
+    """``context`` is only a part of the cache key: an expression does not outlive the JVM that holds it."""
     return reduce(lambda value, step: step(value), steps, F.col(quoted(name)))
 
 

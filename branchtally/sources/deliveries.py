@@ -1,7 +1,7 @@
 """Sales files that arrive as rows of bytes, each with its own encoding and header.
 
 Spark's CSV reader takes paths and one header for all of them, so these files are cut into records and
-fields by two regular expressions instead. That needs no shuffle and works on streams as well.
+fields by two regular expressions instead. That stays in the JVM and works on streams as well.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,10 @@ from branchtally.schemas import KEY, SALE_CELLS, SOURCES
 
 # A quote opens only at the start of a field; anywhere else, or never closed, it is an ordinary character.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A\xef\xbb\xbf)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# The first alternative is a shortcut for the usual record, which has no quotes.
+_RECORD = rf'\G(?:\A\xef\xbb\xbf)?+([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
+
+_LARGE_FILE_BYTES = 1024**2
 
 
 def deliveries_in(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -52,19 +55,16 @@ def open_files(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def file_records(deliveries: DataFrame) -> DataFrame:
+def file_records(deliveries: DataFrame, large_file_bytes: int = _LARGE_FILE_BYTES) -> DataFrame:
     """One row per data record, and one per refused file.
 
     ``problem`` is null for a record that can be loaded, and otherwise ``empty`` or ``missing_columns`` for a
-    whole file or ``overlong`` for a record with more fields than its header.
+    whole file or ``overlong`` for a record with more fields than its header. The records of a large file are
+    dealt out to all tasks before anything more is done with them.
     """
-    places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in SALE_CELLS])
-    per_file = open_files(deliveries).select(
-        "file_id", "file_name", "status", "records", F.size("header").alias("width"), places.alias("places")
-    )
-    records = per_file.selectExpr(
-        "* EXCEPT (records)", "posexplode_outer(IF(status = 'ok', records, NULL)) AS (index, record)"
-    ).where("record IS NOT NULL OR status <> 'ok'")
+    is_large = F.octet_length("csv_bytes") > large_file_bytes
+    dealt_out = _cut_into_records(deliveries.where(is_large)).repartition("file_id", "index")
+    records = _cut_into_records(deliveries.where(~is_large)).unionByName(dealt_out)
     return with_settled_columns(records, {"fields": split_fields(F.col("record"))}).selectExpr(
         "file_id",
         "file_name",
@@ -92,5 +92,14 @@ def refused(records: DataFrame) -> DataFrame:
     )
 
 
+def _cut_into_records(deliveries: DataFrame) -> DataFrame:
+    """Each record with its file's ``width`` and the ``places`` of the sales columns in it."""
+    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in SALE_CELLS)
+    layout = {"width": F.size("header"), "places": F.expr(f"array({places})")}
+    per_file = open_files(deliveries).withColumns(layout).select("file_id", "file_name", "status", "records", *layout)
+    numbered = "posexplode_outer(IF(status = 'ok', records, NULL)) AS (index, record)"
+    return per_file.selectExpr("* EXCEPT (records)", numbered).where("record IS NOT NULL OR status <> 'ok'")
+
+
 def _repaired_key(text: Column) -> Column:
     return to_key(repair_text(text), PLAIN_KEY)

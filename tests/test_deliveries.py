@@ -6,17 +6,20 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from branchtally.plans.queries import csv_ingest
 from branchtally.quality.queries import csv_file_validation
 from branchtally.schemas import SALE_CELLS, SOURCES
-from branchtally.sources.deliveries import deliveries_in
+from branchtally.sources.deliveries import accepted_sales, deliveries_in, file_records
+from branchtally.sources.tables import read_source
 from branchtally.statements import statement
 from branchtally.streaming.jobs import load_files
 from branchtally.streaming.queries import stream_file_load
 from branchtally.streaming.sinks import Sink
 from tests import odd_sources
-from tests.support import assert_same_rows, assert_same_table, run_sql, tuples, write_source
+from tests.support import assert_same_rows, assert_same_table, frame, run_sql, tuples, write_source
 from tests.test_text import repair_by_hand
 
 csv.field_size_limit(10**7)
@@ -52,6 +55,11 @@ def test_ingest(spark, data_dir):
     assert_same_rows(tuples(csv_ingest(spark, data_dir)), ingested_by_hand(data_dir))
 
 
+def test_large_files_give_the_same_records_when_dealt_out(spark, odd_dir):
+    records = file_records(read_source(spark, odd_dir, "sales_files"), large_file_bytes=100)
+    assert_same_rows(tuples(accepted_sales(records)), ingested_by_hand(odd_dir))
+
+
 def test_what_cannot_be_loaded_is_set_aside(spark, odd_dir, tmp_path):
     for _ in range(2):
         csv_ingest(spark, odd_dir, str(tmp_path))
@@ -106,3 +114,20 @@ def test_the_stream_resumes_and_ignores_resent_files(spark, odd_dir, tmp_path):
     assert_same_table(stored, clean_sales_by_hand(odd_dir, tmp_path))
     refused = spark.read.parquet(str(tmp_path / "job" / "refused" / "table"))
     assert {row.reason for row in refused.collect()} == {"empty", "missing_columns", "overlong"}
+
+
+_CELLS = st.lists(st.text(',"\r\n \\a1é', max_size=4), min_size=2, max_size=8)
+
+
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.lists(_CELLS, min_size=40, max_size=40), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+def test_written_records_come_back_cell_for_cell(spark, records, quoting):
+    written = io.StringIO()
+    csv.writer(written, quoting=quoting).writerows([SALE_CELLS, *records])
+    content = written.getvalue().encode("latin-1")
+    files = frame(spark, [(1, "lote.csv", content)], "file_id long, file_name string, csv_bytes binary")
+    assert sorted(tuples(accepted_sales(file_records(files)).select("record_no", *SALE_CELLS[1:-1]))) == [
+        (number, *[cell or None for cell in (record + [""] * 7)[1:6]])
+        for number, record in enumerate(records, start=1)
+        if len(record) <= 7
+    ]
