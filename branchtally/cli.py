@@ -103,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("warehouse", help="the folder for the Parquet tables and CSV exports")
     etl.add_argument("--jdbc-url", help="also replace the tables in this database")
     etl.add_argument("--jdbc-properties", type=Path, help="a JSON file of JDBC options, such as user and password")
-    etl.add_argument("--no-line-breaks", action="store_true", help="no cell has a line break, so files can be split")
+    etl.add_argument("--no-line-breaks", action="store_true", help="promise that no cell has one; reads faster")
     etl.add_argument("--mend-text", action="store_true", help="also mend half-garbled text, entities and ligatures")
     etl.set_defaults(run=_etl)
 

@@ -31,24 +31,26 @@ def with_position(report: DataFrame, name: str, order: Order, by: Sequence[str]
 def number_rows(table: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 in each group by a distributed sort, and add the ``group_size``. Groups are not null."""
     ranges = table.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    return number_runs(ranges.withColumn("_range", F.spark_partition_id()), name, ["_range"], by).drop("_range")
+    placed = ranges.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    return number_runs(placed, name, ["_range"], by).drop("_range")
 
 
 def number_runs(table: DataFrame, name: str, run: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Number rows that already lie in order within runs, such as sorted ranges or the splits of a file.
+    """Turn each row's ``_place`` within its run, such as a sorted range or a split of a file, into a number from 1.
 
-    A run is a stretch of one partition, and runs follow each other in the order of their ``run`` columns.
-    Places within a run are stored, so that a retried task cannot change them, and then shifted by the
-    length of the runs before it. Only one row per run passes through a window.
+    Runs follow each other in the order of their ``run`` columns. Places are stored, so that a retried task
+    cannot change them, and then shifted by the length of the runs before. A window sees one row per run.
     """
-    placed = materialize(table.withColumn("_place", F.monotonically_increasing_id()), "runs")
-    runs = placed.groupBy(*by, *run).agg(F.count("*").alias("_length"), F.max("_place").alias("_last"))
-    group = Window.partitionBy(*by)
+    placed = materialize(table, "runs")
+    extent = F.expr("max(_place) - min(_place) + 1 AS _length"), F.expr("max(_place) AS _last")
+    runs, group = placed.groupBy(*by, *run).agg(*extent), Window.partitionBy(*by)
     shifts = runs.select(
         *by,
         *run,
         (F.sum("_length").over(group.orderBy(*run)) - F.col("_last")).alias("_shift"),
         F.sum("_length").over(group).alias("group_size"),
     )
+    # Stored, the shifts have a known size, and the rows need not be shuffled to meet them.
+    shifted = placed.join(materialize(shifts, "run-shifts"), [*by, *run])
     number = (F.col("_place") + F.col("_shift")).alias(name)
-    return placed.join(shifts, [*by, *run]).select(*map(quoted, table.columns), number, "group_size")
+    return shifted.select(*map(quoted, table.columns), number, "group_size").drop("_place")

@@ -1,6 +1,6 @@
 """Size checks that let an operator choose a plan before it runs any job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def input_bytes(table: DataFrame) -> int:
@@ -14,26 +14,31 @@ def input_bytes(table: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(table) <= _settings(table).autoBroadcastJoinThreshold()
+    return input_bytes(table) <= _settings(table.sparkSession).autoBroadcastJoinThreshold()
 
 
 def fits_one_task(table: DataFrame) -> bool:
-    """Whether all of the input is within one task's share, ``spark.sql.files.maxPartitionBytes``."""
-    return input_bytes(table) <= _settings(table).filesMaxPartitionBytes()
+    """Whether all of the input is within one task's share."""
+    return input_bytes(table) <= task_bytes(table.sparkSession)
+
+
+def task_bytes(spark: SparkSession) -> int:
+    """The input that one task is meant to read, ``spark.sql.files.maxPartitionBytes``."""
+    return _settings(spark).filesMaxPartitionBytes()
 
 
 def use_all_cores(table: DataFrame, row_id: str) -> DataFrame:
     """Deal out a table with costly rows whose scan would leave most cores idle. A larger one is not shuffled."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    smallest_split = _settings(table).filesOpenCostInBytes()
+    smallest_split = _settings(table.sparkSession).filesOpenCostInBytes()
     splits = input_bytes(table) / max(smallest_split, 1)
     return table.repartition(cores, row_id) if 1 < splits < cores / 2 else table
 
 
 def shuffle_width(table: DataFrame) -> int:
     """The number of partitions that a shuffle starts with."""
-    return _settings(table).numShufflePartitions()
+    return _settings(table.sparkSession).numShufflePartitions()
 
 
-def _settings(table: DataFrame):
-    return table.sparkSession._jsparkSession.sessionState().conf()
+def _settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().conf()

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     system, location = _resolve(spark, folder)
