@@ -1,5 +1,8 @@
 """Repairing and normalising text cells with Spark's built-in expressions."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,6 +56,11 @@ def missing_as_null(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
+def may_be_damaged(text: Column) -> Column:
+    """A cheap test. Where it is false, ``repair_text`` returns the value as it is, or null for a missing token."""
+    return text.rlike(_MAY_BE_DAMAGED)
+
+
 def _decode_once(text: Column) -> Column:
     as_latin1 = F.translate(text, "".join(WINDOWS_1252_EXTRAS), "".join(WINDOWS_1252_EXTRAS.values()))
     decoded = F.try_validate_utf8(F.encode(as_latin1, "ISO-8859-1").cast("string"))
@@ -73,7 +81,7 @@ def repair_text(text: Column) -> Column:
     """
     passes = F.sequence(F.lit(1), F.log2(F.length(text) + 1).cast("int"))
     decoded = F.aggregate(passes, text, lambda value, _: _decode_once(value), _tidy)
-    return F.when(text.rlike(_MAY_BE_DAMAGED), _null_once(decoded)).otherwise(missing_as_null(text))
+    return F.when(may_be_damaged(text), _null_once(decoded)).otherwise(missing_as_null(text))
 
 
 def correct_spellings(text: Column) -> Column:
@@ -85,6 +93,11 @@ def correct_spellings(text: Column) -> Column:
     return text
 
 
+def has_known_misspelling(text: Column) -> Column:
+    """Whether one of the corrections matches."""
+    return reduce(or_, [*map(text.contains, LITERAL_CORRECTIONS), *map(text.rlike, PATTERN_CORRECTIONS)])
+
+
 def fold_text(text: Column) -> Column:
     """Strip outer Unicode white space, which ``trim`` would leave, and lower-case."""
     return F.lower(F.btrim(text, F.lit(_WHITE_SPACE)))

@@ -120,8 +120,5 @@ def _extras(raw: DataFrame, source: str, *text_steps: Callable[[Column], Column]
     declared = {*SOURCES[source].names, *ARRIVAL_COLUMNS}
     taken = {*FACT.names, *BRANCH_COLUMNS}
     text = text_columns(raw)
-    return {
-        f"{source}_{name}" if name in taken else name: (name, *text_steps) if name in text else (name,)
-        for name in raw.columns
-        if name not in declared
-    }
+    extras = {name: (name, *text_steps) if name in text else (name,) for name in raw.columns if name not in declared}
+    return {f"{source}_{name}" if name in taken else name: recipe for name, recipe in extras.items()}

@@ -34,18 +34,22 @@ class Warehouse:
 
     @cached_property
     def sales(self) -> DataFrame:
+        """The clean sales."""
         return cleaning.clean_sales(self.raw("raw_sales"))
 
     @cached_property
     def customers(self) -> DataFrame:
+        """The customer dimension."""
         return cleaning.clean_customers(self.raw("raw_customers"))
 
     @cached_property
     def cities(self) -> DataFrame:
+        """The city dimension."""
         return cleaning.clean_cities(self.raw("raw_cities"))
 
     @cached_property
     def branches(self) -> DataFrame:
+        """The branch dimension."""
         return cleaning.clean_branches(self.raw("raw_branches"))
 
     @cached_property
@@ -126,5 +130,5 @@ class Warehouse:
 
 def _attributes(dimension: DataFrame, name: str, sales: DataFrame) -> DataFrame:
     """A dimension ready to be joined: a column that the sales already have gets the dimension's name in front."""
-    clashes = set(dimension.columns) & set(sales.columns) - {"line_no", f"{name}_id"}
+    clashes = (set(dimension.columns) & set(sales.columns)) - {"line_no", f"{name}_id"}
     return dimension.drop("line_no").withColumnsRenamed({column: f"{name}_{column}" for column in clashes})

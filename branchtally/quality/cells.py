@@ -2,11 +2,17 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.functions.mixed_text import may_need_mending, mend_text
-from branchtally.functions.text import correct_spellings, repair_text
+from branchtally.functions.text import (
+    MISSING_TOKENS,
+    correct_spellings,
+    has_known_misspelling,
+    may_be_damaged,
+    repair_text,
+)
 from branchtally.operators.columns import cell, quoted, text_columns, union_all, with_settled_columns
 from branchtally.schemas import ARRIVAL_COLUMNS
 
@@ -15,20 +21,21 @@ _PLACE = ("table_name", "line_no", "column_name")
 
 def repaired_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every text cell that repair changes or recognises as missing."""
-    cells = _cells(tables, text_columns).withColumnRenamed("value", "old_value").where("old_value IS NOT NULL")
-    return _changed(with_settled_columns(cells, {"new_value": cell("old_value", repair_text)}))
+    cells = _repaired(tables, lambda value: value.isin(*MISSING_TOKENS))
+    return _changed(cells, "value", "repaired")
 
 
 def corrected_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every repaired text cell that holds a known corrupt spelling."""
-    return _changed(_repaired(tables).withColumn("new_value", cell("old_value", correct_spellings)))
+    cells = _repaired(tables, has_known_misspelling)
+    return _changed(cells.withColumn("corrected", cell("repaired", correct_spellings)), "repaired", "corrected")
 
 
 def mended_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every text cell that is still damaged after repair, with its mended value."""
-    suspects = _repaired(tables).where(may_need_mending(F.col("old_value")))
-    mended = with_settled_columns(suspects, {"mended": mend_text(F.col("old_value"))})
-    return _changed(mended.withColumn("new_value", cell("mended", repair_text)))
+    suspects = _repaired(tables, lambda value: value.contains("&")).where(may_need_mending(F.col("repaired")))
+    mended = with_settled_columns(suspects, {"mended": mend_text(F.col("repaired"))})
+    return _changed(mended.withColumn("mended", cell("mended", repair_text)), "repaired", "mended")
 
 
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,9 +78,12 @@ def _cells(tables: Mapping[str, DataFrame], choose: Callable[[DataFrame], list[s
     return union_all(unpivot(name, table) for name, table in tables.items())
 
 
-def _repaired(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return with_settled_columns(_cells(tables, text_columns), {"old_value": cell("value", repair_text)})
+def _repaired(tables: Mapping[str, DataFrame], also_wanted: Callable[[Column], Column]) -> DataFrame:
+    """The text cells that may be damaged or are ``also_wanted``, each as ``value`` and as ``repaired``."""
+    value = F.col("value")
+    cells = _cells(tables, text_columns).where(may_be_damaged(value) | also_wanted(value))
+    return with_settled_columns(cells, {"repaired": cell("value", repair_text)})
 
 
-def _changed(cells: DataFrame) -> DataFrame:
-    return cells.where("NOT old_value <=> new_value").select(*_PLACE, "old_value", "new_value")
+def _changed(cells: DataFrame, old: str, new: str) -> DataFrame:
+    return cells.where(f"NOT {old} <=> {new}").selectExpr(*_PLACE, f"{old} AS old_value", f"{new} AS new_value")

@@ -207,8 +207,11 @@ def _totals(fact: DataFrame, selections: Selections, measures: Sequence[str], *k
     """Stored subtotals per selection and set of keys. With several sets, a row is null in the keys of the others."""
     sales = selections.narrow(fact)
     keys = [key for key_set in key_sets for key in key_set]
-    groupings = [list(dict.fromkeys([*FILTER_COLUMNS, *key_set])) for key_set in (*key_sets, keys)]
-    grouped = sales.groupingSets(groupings[:-1], *groupings[-1]) if len(key_sets) > 1 else sales.groupBy(*groupings[0])
+
+    def with_filters(names: Sequence[str]) -> list[str]:
+        return [*FILTER_COLUMNS, *[name for name in names if name not in FILTER_COLUMNS]]
+
+    grouped = sales.groupingSets([with_filters(key_set) for key_set in key_sets], *with_filters(keys))
     cells = selections.assign(grouped.agg(*subtotal_columns(sales, measures)))
     return materialize(subtotals(cells, [*selections.keys, *keys], measures), "page-totals")
 
