@@ -29,8 +29,12 @@ def with_position(report: DataFrame, name: str, order: Order, by: Sequence[str]
 
 
 def number_rows(table: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 1 in each group by a distributed sort, and add the ``group_size``. Groups are not null."""
-    ranges = table.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    """Number rows from 1 in each group by a distributed sort, and add the ``group_size``. Groups are not null.
+
+    The rows are stored first. A sum that is computed again after a failure can differ in its last digit, and
+    would then fall into another range than before.
+    """
+    ranges = materialize(table, "unsorted").repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     placed = ranges.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     return number_runs(placed, name, ["_range"], by).drop("_range")
 
