@@ -7,17 +7,16 @@ WITH RECURSIVE texts AS (
 ), decodings (raw, depth, text) AS (
     SELECT raw, 0, raw FROM texts WHERE raw IS NOT NULL
     UNION ALL
-    SELECT raw, depth + 1, decoded
+    SELECT raw, depth + 1, try(decode(unhex(array_to_string([printf('%02x', code) FOR code IN codes], ''))))
     FROM (
-        SELECT raw, depth, text,
-            translate(text, '€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ', array_to_string(
-                [chr(code::INT) FOR code IN range(128, 160) IF code NOT IN (129, 141, 143, 144, 157)], '')) AS narrow,
-            [unicode(letter) FOR letter IN string_split(narrow, '')] AS codes,
-            try(decode(unhex(array_to_string([printf('%02x', code) FOR code IN codes], '')))) AS decoded
+        -- Windows-1252 from byte 128 on. Its five unused bytes repeat the first character, so they are never found.
+        SELECT raw, depth,
+            [coalesce(127 + nullif(instr('€€‚ƒ„…†‡ˆ‰Š‹Œ€Ž€€‘’“”•–—˜™š›œ€žŸ', letter), 0), unicode(letter))
+                FOR letter IN string_split(text, '')] AS codes
         FROM decodings
         WHERE regexp_matches(text, '[^\x00-\x7f]{2}')
     )
-    WHERE list_max(codes) < 256 AND decoded IS NOT NULL
+    WHERE list_max(codes) < 256
 ), missing_tokens AS (
     SELECT unnest(['', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan',
         '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN']) AS token
