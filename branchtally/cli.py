@@ -19,7 +19,10 @@ from branchtally.reports.selection import Selection, filter_options
 from branchtally.session import start_session
 from branchtally.sources import SourceError
 from branchtally.sources.database import Database
+from branchtally.sources.deliveries import deliveries_in
 from branchtally.sources.tables import replace_table
+from branchtally.streaming.jobs import load_files
+from branchtally.streaming.sinks import Sink
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -69,6 +72,12 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver({arguments.name: catalog.QUERIES[arguments.name](spark, arguments.data, **folder)}, arguments)
 
 
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    inbox = deliveries_in(spark, arguments.inbox, streaming=True)
+    sales = load_files(inbox, Sink(arguments.store, arguments.interval)).finish()
+    print(f"{sales.count()} sales are stored.")
+
+
 def _fact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return (read_exported_fact if arguments.from_csv else read_fact)(spark, arguments.warehouse)
 
@@ -127,5 +136,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--store", help="where the query keeps its own tables or stream state between runs")
     query.set_defaults(run=_query)
 
+    watch = commands.add_parser("watch", help="load the sales files of a drop folder, storing each sale once")
+    watch.add_argument("inbox", help="the folder that the CSV files are delivered to")
+    watch.add_argument("store", help="the folder for the sales, the refused records and the job's state")
+    watch.add_argument("--interval", help="keep running and look this often, for example '1 minute'")
+    watch.set_defaults(run=_watch)
+
     commands.add_parser("list", help="name and describe every query")
     return parser

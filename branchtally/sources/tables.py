@@ -26,7 +26,8 @@ def stream_source(spark: SparkSession, data_dir: str, name: str, **options: str)
 def replace_table(table: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``table`` as ``<folder>/<name>`` in place of any earlier or half-written one, and scan it."""
     path = f"{folder}/{name}"
-    table.write.options(**MARK_SUCCESS).parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer = table.write.options(**MARK_SUCCESS, partitionOverwriteMode="static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return table.sparkSession.read.schema(table.schema).parquet(path).select(*map(quoted, table.columns))
 
 

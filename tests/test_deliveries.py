@@ -9,15 +9,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from branchtally.cli import main
 from branchtally.plans.queries import csv_ingest
 from branchtally.quality.queries import csv_file_validation
 from branchtally.schemas import SALE_CELLS, SOURCES
-from branchtally.sources.deliveries import accepted_sales, deliveries_in, file_records
+from branchtally.sources.deliveries import accepted_sales, file_records
 from branchtally.sources.tables import read_source
 from branchtally.statements import statement
-from branchtally.streaming.jobs import load_files
 from branchtally.streaming.queries import stream_file_load
-from branchtally.streaming.sinks import Sink
 from tests import odd_sources
 from tests.support import assert_same_rows, assert_same_table, frame, run_sql, tuples, write_source
 from tests.test_text import repair_by_hand
@@ -102,8 +101,8 @@ def test_files_can_come_from_a_drop_folder(spark, odd_dir, tmp_path):
     (tmp_path / "drop").mkdir()
     for number, content in enumerate(odd_sources.FILES):
         (tmp_path / "drop" / f"lote_{number}.csv").write_bytes(content)
-    live = load_files(deliveries_in(spark, str(tmp_path / "drop"), streaming=True), Sink(str(tmp_path / "job")))
-    assert_same_table(live.finish(), clean_sales_by_hand(odd_dir, tmp_path))
+    main(["watch", str(tmp_path / "drop"), str(tmp_path / "job")])
+    assert_same_table(spark.read.parquet(str(tmp_path / "job" / "table")), clean_sales_by_hand(odd_dir, tmp_path))
 
 
 def test_the_stream_resumes_and_ignores_resent_files(spark, odd_dir, tmp_path):
