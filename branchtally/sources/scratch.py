@@ -5,36 +5,79 @@ executor, later passes read only the columns they need, and the planner knows it
 """
 
 import tempfile
-import uuid
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from branchtally.sources import files
+from branchtally.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_settings_lock = threading.Lock()
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
+    """The folder that the cluster names. Only a session on a single machine may do without one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="branchtally-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    folder = f"{_checkpoint_root(spark).rstrip('/')}/branchtally-{label}-{uuid.uuid4().hex}"
-    files.create_temporary_folder(spark, folder)
-    return folder
+    return TemporaryFolder(spark, _checkpoint_root(spark), label).path
 
 
 def materialize(table: DataFrame, label: str) -> DataFrame:
-    """Compute ``table`` now and return a scan of the stored result."""
-    spark = table.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    """Compute ``table`` now and return a scan of the stored result, which lasts as long as the application."""
+    return Scratch().store(table, label)
+
+
+class Scratch:
+    """The intermediate tables of one job. Used as a context, it removes them when the job is done."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.free(*self._folders)
+
+    def store(self, table: DataFrame, label: str) -> DataFrame:
+        """Compute ``table`` now and return a scan of the stored result."""
+        spark = table.sparkSession
+        folder = TemporaryFolder(spark, _checkpoint_root(spark), label)
+        table.write.parquet(f"{folder.path}/rows")
+        stored = spark.read.schema(table.schema).parquet(f"{folder.path}/rows")
+        self._folders[stored] = folder
+        return stored
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that were stored here and will not be read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, not at some later garbage collection.
+
+    A job that stores every step then needs disk for its largest step only. A cluster's own setting comes first.
+    """
+    with _settings_lock:
+        unset = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        if unset:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
