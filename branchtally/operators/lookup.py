@@ -31,11 +31,10 @@ def lookup(
     left, right = rows, dimension.withColumnRenamed(key, "_key")
     matches = f"{key} <=> _key" if match_nulls else f"{key} = _key"
     if not fits_broadcast(dimension):
-        hot, salts = _hot_keys(sample_of(rows) if key_sample is None else key_sample, key)
-        if hot:
-            hashes = ", ".join(f"{value}L" for value in hot)
-            salt = f"IF(xxhash64({key}) IN ({hashes}), pmod(hash({spread_by}), {salts}), 0)"
-            copies = f"sequence(0, IF(xxhash64(_key) IN ({hashes}), {salts - 1}, 0))"
+        if hot := _hot_keys(sample_of(rows) if key_sample is None else key_sample, key):
+            pieces = "map(" + ", ".join(f"{value}L, {count}" for value, count in hot.items()) + ")"
+            salt = f"coalesce(pmod(hash({spread_by}), {pieces}[xxhash64({key})]), 0)"
+            copies = f"sequence(0, coalesce({pieces}[xxhash64(_key)] - 1, 0))"
             left, right = left.withColumn("_salt", F.expr(salt)), right.withColumn("_copy", F.explode(F.expr(copies)))
             matches += " AND _salt = _copy"
     return left.join(right, F.expr(matches), "left").drop("_key", "_salt", "_copy")
@@ -46,16 +45,16 @@ def sample_of(rows: DataFrame) -> DataFrame:
     return rows.sample(_SAMPLE_FRACTION, seed=0)
 
 
-def _hot_keys(sample: DataFrame, key: str) -> tuple[list[int], int]:
-    """The hashes of the keys that would fill half a partition or more, and how many pieces the largest needs.
+def _hot_keys(sample: DataFrame, key: str) -> dict[int, int]:
+    """The hashes of the keys that would fill half a partition or more, each with the number of pieces it needs.
 
     There cannot be more of them than twice the number of partitions.
     """
     if sample.isStreaming:
-        return [], 1
+        return {}
     width = shuffle_width(sample)
     counts = sample.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
     largest = dict(counts.orderBy(F.desc("count"), "hash").limit(2 * width + 1).collect())
     average_partition = largest.pop(None, 0) / width
-    hot = [value for value, rows in largest.items() if rows >= average_partition / 2]
-    return hot, math.ceil(largest[hot[0]] / average_partition / _PIECE) if hot else 1
+    shares = {value: rows / average_partition for value, rows in largest.items()}
+    return {value: math.ceil(share / _PIECE) for value, share in shares.items() if share >= 1 / 2}
