@@ -1,38 +1,41 @@
 """Splitting the rate into the effects of product, segment and branch by least squares.
 
-Sales are first summed per combination of the three, which is all that the fit needs. A model with few levels
-is then solved in one step from its normal equations; one with many is fitted by distributed backfitting.
+Sales are first summed per pair of levels, which gives the sparse normal equations. These are solved by conjugate
+gradients, preconditioned with each level's number of sales, in the form that needs one matrix product and one
+round of sums per step (Chronopoulos and Gear, 1989). The matrix and all vectors are tables, so any number of levels
+is solved the same way, and branches that sell almost nothing but one product take no more steps than others.
 """
 
-from itertools import combinations
+from itertools import product
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.operators.columns import union_all
-from branchtally.sources.scratch import materialize
+from branchtally.sources.scratch import Scratch, materialize
 
 FACTORS = ("product", "segment", "branch")
 
-_DIRECT_LEVELS = 3000
-_TOLERANCE = 1e-8
-_MAX_SWEEPS = 1000
+# The largest mean residual that any level may keep, unless the rates are so large that doubles cannot show it.
+_TOLERANCE = 5e-8
+_PRECISION = 1e-13
 
 
-def rate_effects(sales: DataFrame, direct_levels: int = _DIRECT_LEVELS) -> DataFrame:
+def rate_effects(sales: DataFrame) -> DataFrame:
     """The sales, mean rate and effect of every level of every factor.
 
     Segment and branch effects average zero over the sales, so the products carry the overall level.
     """
     rated = sales.selectExpr("product", "segment", "string(branch_id) AS branch", "rate").dropna(subset=list(FACTORS))
     cells = rated.groupBy(*FACTORS).agg(F.count("rate").alias("n"), F.sum("rate").alias("rates")).where("n > 0")
-    cells = materialize(cells, "rate-cells")
-    levels = cells.unpivot(["n", "rates"], list(FACTORS), "factor", "level").groupBy("factor", "level")
-    levels = levels.agg(F.sum("n").alias("n_sales"), F.expr("sum(rates) / sum(n) AS mean_rate"))
+    with Scratch() as scratch:
+        cells = scratch.store(cells, "rate-cells")
+        levels = cells.unpivot(["n", "rates"], list(FACTORS), "factor", "level").groupBy("factor", "level")
+        levels = levels.agg(F.sum("n").alias("n_sales"), F.expr("sum(rates) / sum(n) AS mean_rate"))
+        levels = levels.withColumn("id", F.xxhash64("factor", "level"))
+        solution = _solve(scratch.store(_normal_matrix(cells), "rate-pairs"), levels, scratch)
+        fitted = materialize(levels.join(solution, "id").drop("id"), "rate-effects")
 
-    fitted = _solve(cells, levels) if levels.count() <= direct_levels else _backfit(cells, levels)
     means = dict(fitted.groupBy("factor").agg(F.expr("sum(effect * n_sales) / sum(n_sales)")).collect())
     segment, branch = means.get("segment", 0.0), means.get("branch", 0.0)
     shifts = {"product": segment + branch, "segment": -segment, "branch": -branch}
@@ -40,46 +43,49 @@ def rate_effects(sales: DataFrame, direct_levels: int = _DIRECT_LEVELS) -> DataF
     return fitted.withColumn("effect", F.col("effect") + shift)
 
 
-def _solve(cells: DataFrame, levels: DataFrame) -> DataFrame:
-    """Spark sums the normal equations, whose size depends on the number of levels alone."""
+def _normal_matrix(cells: DataFrame) -> DataFrame:
+    """The number ``n`` of sales that have both the level ``id`` and the level ``other``."""
     ids = [f"xxhash64('{factor}', {factor})" for factor in FACTORS]
-    entries = [f"{row}, {column}" for row, column in [*zip(ids, ids), *combinations(ids, 2)]]
-    sums = cells.selectExpr("n", "rates", f"stack({len(entries)}, {', '.join(entries)}) AS (row, column)")
-    sums = sums.groupBy("row", "column").agg(F.sum("n").alias("n"), F.sum("rates").alias("rates")).toArrow()
-    rows, columns, counts, rates = (sums[name].to_numpy() for name in ("row", "column", "n", "rates"))
-
-    level_ids = np.unique(rows)
-    rows, columns = np.searchsorted(level_ids, rows), np.searchsorted(level_ids, columns)
-    matrix, totals = np.zeros((len(level_ids), len(level_ids))), np.zeros(len(level_ids))
-    matrix[rows, columns] = matrix[columns, rows] = counts
-    totals[rows[rows == columns]] = rates[rows == columns]
-    # Effects are determined only up to shifts between factors. A slight ridge picks one solution, and a second
-    # solve for what is left over removes its bias.
-    ridged = matrix + np.diag(matrix.diagonal() * _TOLERANCE)
-    effects = np.linalg.solve(ridged, totals)
-    effects += np.linalg.solve(ridged, totals - matrix @ effects)
-
-    solution = cells.sparkSession.createDataFrame(pa.table({"id": level_ids, "effect": effects}))
-    return levels.join(solution, F.xxhash64("factor", "level") == F.col("id")).drop("id")
-
-
-def _backfit(cells: DataFrame, levels: DataFrame) -> DataFrame:
-    """Move each level's mean residual into its effect, factor by factor, until a sweep moves nothing."""
-    cells = cells.withColumns({f"{factor}_effect": F.lit(0.0) for factor in FACTORS})
-    fitted = " + ".join(f"{factor}_effect" for factor in FACTORS)
-    for _ in range(_MAX_SWEEPS):
-        largest = 0.0
-        for factor in FACTORS:
-            steps = cells.groupBy(factor).agg(F.expr(f"sum(rates - n * ({fitted})) / sum(n) AS step"))
-            largest = max(largest, steps.agg(F.max(F.abs("step"))).first()[0])
-            moved = cells.join(steps, factor).withColumn(f"{factor}_effect", F.expr(f"{factor}_effect + step"))
-            cells = materialize(moved.drop("step"), "rate-cells")
-        if largest < _TOLERANCE:
-            effects = union_all(
-                cells.groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("level")).agg(
-                    F.max(f"{factor}_effect").alias("effect")
-                )
-                for factor in FACTORS
-            )
-            return levels.join(effects, ["factor", "level"])
-    raise RuntimeError(f"The rate effects did not settle within {_MAX_SWEEPS} sweeps.")
+    pairs = ", ".join(f"{row}, {column}" for row, column in product(ids, ids))
+    entries = cells.selectExpr("n", f"stack({len(ids) ** 2}, {pairs}) AS (id, other)")
+    return entries.groupBy("id", "other").agg(F.sum("n").alias("n"))
+
+
+def _solve(matrix: DataFrame, levels: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each level's ``effect``, with which the mean ``residual`` of every level is zero."""
+    zeros = [f"0D AS {name}" for name in ("effect", "direction", "direction_image")]
+    vectors = levels.selectExpr("id", "n_sales", "mean_rate AS residual", *zeros)
+    stored, tolerance, last, steps = [], None, None, 0
+    while True:
+        state = scratch.store(_with_image(vectors, matrix), "rate-solver")
+        scratch.free(*stored)
+        stored = [state]
+        sums = "count(*)", "max(abs(residual))", "sum(n_sales * residual * residual)", "sum(residual * image)"
+        n_levels, largest, energy, curvature = state.selectExpr(*sums).first()
+        tolerance = tolerance or max(_TOLERANCE, _PRECISION * (largest or 0))
+        if not n_levels or largest <= tolerance:
+            return state.select("id", "effect")
+        # Without rounding, the method ends within one step per level.
+        if (steps := steps + 1) > 10 * n_levels:
+            raise ArithmeticError("The rates are beyond what doubles can fit.")
+
+        kept = energy / last[0] if last else 0.0
+        length = energy / (curvature - (kept * energy / last[1] if last else 0.0))
+        last = energy, length
+        direction = F.col("residual") + kept * F.col("direction")
+        image = F.col("image") + kept * F.col("direction_image")
+        vectors = state.withColumns(
+            {
+                "effect": F.col("effect") + length * direction,
+                "residual": F.col("residual") - length * image / F.col("n_sales"),
+                "direction": direction,
+                "direction_image": image,
+            }
+        ).drop("image")
+
+
+def _with_image(vectors: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Add the matrix times the ``residual``."""
+    terms = matrix.join(vectors.selectExpr("id AS other", "residual"), "other").selectExpr("id", "n * residual AS image")
+    both = union_all([vectors, terms])
+    return both.groupBy("id").agg(*[F.sum(name).alias(name) for name in both.columns[1:]])

@@ -94,7 +94,7 @@ def _refine(points: DataFrame, axes: Sequence[str], centres: Centres, k: int, to
             return previous
         else:
             previous, centres = [centres[cluster.cluster] for cluster in clusters], means
-    return centres
+    raise ArithmeticError(f"The clusters did not settle within {_MAX_PASSES} passes; allow a larger tolerance.")
 
 
 def _describe_clusters(points: DataFrame, axes: Sequence[str], centres: Centres, previous: Centres) -> list[Row]:

@@ -35,8 +35,8 @@ def test_empty_sources_give_no_rows(spark, empty_dir, name):
     assert getattr(queries, name)(spark, empty_dir).isEmpty()
 
 
-def assert_least_squares(found: pd.DataFrame, data_dir) -> None:
-    sales = joined_sales(data_dir).dropna(subset=["rate", *effects.FACTORS])
+def assert_least_squares(found: pd.DataFrame, sales: pd.DataFrame) -> None:
+    sales = sales.dropna(subset=["rate", *effects.FACTORS])
     levels = {factor: rows.set_index("level").sort_index() for factor, rows in found.groupby("factor")}
     residual = sales.rate - sum(sales[factor].map(levels[factor].effect) for factor in effects.FACTORS)
     for factor, fitted in levels.items():
@@ -47,13 +47,24 @@ def assert_least_squares(found: pd.DataFrame, data_dir) -> None:
 
 
 def test_rate_effects(spark, data_dir):
-    assert_least_squares(local(queries.rate_effects(spark, data_dir)), data_dir)
+    assert_least_squares(local(queries.rate_effects(spark, data_dir)), joined_sales(data_dir))
 
 
-def test_rate_effects_with_too_many_levels_to_solve_directly(spark, odd_dir):
-    warehouse = Warehouse.open(spark, odd_dir)
-    found = effects.rate_effects(warehouse.with_customer(warehouse.sales), direct_levels=3)
-    assert_least_squares(local(found), odd_dir)
+def test_rate_effects_of_thousands_of_branches_that_sell_nearly_one_product_each(spark):
+    sales = spark.range(3200 * 50).selectExpr(
+        "id % 3200 AS branch_id",
+        "string(branch_id) AS branch",
+        "string((branch_id + int(id % 1009 = 0)) % 4) AS product",
+        "string(pmod(hash(id), 3)) AS segment",
+        "int(product) / 10 + pmod(hash(branch_id), 50) / 1000 + pmod(hash(id, 1), 50) / 1000 AS rate",
+    )
+    assert_least_squares(local(effects.rate_effects(sales)), local(sales))
+
+
+def test_clusters_that_do_not_settle_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        kmeans.with_clusters(spark.range(50).selectExpr("double(id) AS x"), ["x"])
 
 
 def test_clusters_are_settled_and_tight(spark, data_dir):
