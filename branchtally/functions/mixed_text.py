@@ -1,7 +1,7 @@
-"""Repairing damage that affects only a part of a value.
+"""Repairing damage that whole-value decoding misses, and folding spellings.
 
-Spark has no expressions for Unicode composition, HTML entities or legacy code pages, so this is a small
-Arrow UDF. Filter with ``may_need_mending`` first, and only the few suspect cells leave the JVM.
+Spark has no expressions for Unicode composition, HTML entities or legacy code pages, so these are small
+Arrow UDFs. Filter with ``may_need_mending`` first, and only the suspect cells leave the JVM.
 """
 
 import html
@@ -9,50 +9,64 @@ import html.entities
 import re
 import sys
 import unicodedata
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from branchtally.functions.text import WINDOWS_1252_EXTRAS
+from branchtally.functions.text import WINDOWS_1252_EXTRAS, may_be_damaged
 
 # The helpers below travel with their task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SPANISH_LETTERS = "áéíóúüñÁÉÍÓÚÜÑ"
-_OTHER_CODE_PAGES = ("mac_roman", "cp437", "cp850", "cp1250", "cp1251", "iso8859_2")
-
-# How each Spanish letter looks when its UTF-8 bytes are read in another code page: '√©' for 'é'.
-_MISREAD_LETTERS = {
-    misread: letter
-    for page in _OTHER_CODE_PAGES
-    for letter in _SPANISH_LETTERS
-    if len(misread := letter.encode().decode(page, "ignore")) == 2
-}
-_MISREAD = "|".join(_MISREAD_LETTERS)
+# The byte behind each character of the code pages that UTF-8 is mistaken for. The first also covers Latin-1.
+_WESTERN, *_OTHER_PAGES = (
+    {bytes([byte]).decode(page, "ignore") or chr(byte): byte for byte in range(0x80, 0x100)}
+    for page in ("cp1252", "mac_roman", "cp437", "cp1251", "cp850", "cp1250", "iso8859_2")
+)
+_WESTERN |= {chr(byte): byte for byte in range(0x100)}
 
 _CONTINUATION = rf"[\x80-\xbf{''.join(WINDOWS_1252_EXTRAS)}]"
 _GARBLED_CHARACTER = re.compile(
     rf"[\xc2-\xdf]{_CONTINUATION}|[\xe0-\xef]{_CONTINUATION}{{2}}|[\xf0-\xf4]{_CONTINUATION}{{3}}"
 )
-_MISREAD_IN_WORD = re.compile(rf"(?<=[A-Za-z])(?:{_MISREAD})|(?:{_MISREAD})(?=[A-Za-z])")
+_NON_ASCII_RUN = re.compile(r"[^\x00-\x7f]{2,}")
 _ENTITY = re.compile(r"&(#[0-9]{1,7};|#[xX][0-9A-Fa-f]{1,6};|[A-Za-z][A-Za-z0-9]{1,31};)")
 _LIGATURE_OR_WIDE = re.compile(r"[\u0132\u0133\ufb00-\ufb06\uff01-\uff5e]")
+# Sound Cyrillic can pass for garbled Latin letters, but garbled text is not capitalised like a word.
+_CYRILLIC_WORD = re.compile(r"(?<![A-Za-z0-9.])«?(?:[\u0400-\u042f]?[\u0430-\u045f]+|[\u0400-\u042f]+)»?(?![A-Za-z])")
 
-# What a garbled character may turn into: Latin letters, accents, punctuation, symbols and emoji.
+# What garbled text may turn into: Latin letters, accents, punctuation, symbols, emoji, or a Greek or Cyrillic word.
 # Sound text such as 'JOSÉ»' is also a valid byte pair, but for a letter that no source here uses.
 _PLAUSIBLE = re.compile(
-    r"[\x80-\u017f\u0192\u02c6\u02dc\u0300-\u0327"
-    r"\u2000-\u27bf\ufb00-\ufb06\ufe0f\ufeff-\uff5e\ufffd\U0001f000-\U0001faff]"
+    r"[\x80-\u017f\u0192\u02c6\u02dc\u0300-\u0328\u2000-\u24ff\u2600-\u27bf"
+    r"\ufb00-\ufb06\ufe0f\ufeff-\uff5e\ufffd\U0001f000-\U0001faff]+"
+    r"|[\u0300-\u0328\u0386-\u03ce]{3,}|[\u0300-\u0328\u0400-\u045f]{3,}"
 )
-_AS_LATIN1 = str.maketrans(WINDOWS_1252_EXTRAS)
 _AS_WINDOWS_1252 = str.maketrans({control: character for character, control in WINDOWS_1252_EXTRAS.items()})
 
 
-def _decode_character(match: re.Match) -> str:
-    decoded = match[0].translate(_AS_LATIN1).encode("latin-1").decode("utf-8", "ignore")
-    return decoded if _PLAUSIBLE.fullmatch(decoded) else match[0]
+def _read_as_utf8(text: str, page: dict[str, int]) -> str | None:
+    try:
+        return bytes(page[character] for character in text).decode()
+    except (KeyError, UnicodeDecodeError):
+        return None
+
+
+def _plausible_reading(run: str) -> str | None:
+    """What a run of characters stands for, if one code page or several in turn lead back to something plausible."""
+    for page in (_WESTERN, *_OTHER_PAGES):
+        if decoded := _read_as_utf8(run, page):
+            if reading := _plausible_reading(decoded) or (decoded if _PLAUSIBLE.fullmatch(decoded) else None):
+                return reading
+    return None
+
+
+def _decode_run(match: re.Match) -> str:
+    word = _CYRILLIC_WORD.match(match.string, match.start())
+    return match[0] if word and word.end() == match.end() else _plausible_reading(match[0]) or match[0]
 
 
 def _decode_entity(match: re.Match) -> str:
@@ -60,27 +74,48 @@ def _decode_entity(match: re.Match) -> str:
 
 
 def _mend(text: str) -> str:
-    before = None
-    while text != before:
-        before = text
-        text = _ENTITY.sub(_decode_entity, text)
-        text = _GARBLED_CHARACTER.sub(_decode_character, text)
-        text = _MISREAD_IN_WORD.sub(lambda match: _MISREAD_LETTERS[match[0]], text)
-        text = _LIGATURE_OR_WIDE.sub(lambda match: unicodedata.normalize("NFKC", match[0]), text)
-        text = unicodedata.normalize("NFC", text.translate(_AS_WINDOWS_1252))
+    """Each kind of damage is undone before the next is looked for, because garbled text may resemble any of them."""
+    steps = (
+        lambda value: _ENTITY.sub(_decode_entity, value),
+        lambda value: _NON_ASCII_RUN.sub(_decode_run, value),
+        lambda value: _GARBLED_CHARACTER.sub(_decode_run, value),
+        lambda value: _LIGATURE_OR_WIDE.sub(lambda match: unicodedata.normalize("NFKC", match[0]), value),
+        lambda value: unicodedata.normalize("NFC", value.translate(_AS_WINDOWS_1252)),
+    )
+    while not text.isascii() and (decoded := _read_as_utf8(text, _WESTERN)):
+        text = decoded
+    while (mended := next((result for step in steps if (result := step(text)) != text), None)) is not None:
+        text = mended
     return text
 
 
+def _fold(text: str) -> str:
+    decomposed = unicodedata.normalize("NFD", text.lower())
+    return " ".join("".join(letter for letter in decomposed if unicodedata.category(letter) != "Mn").split())
+
+
+def _per_distinct_value(change: Callable[[str], str], text: Column) -> Column:
+    @F.arrow_udf("string")
+    def changed(values: pa.Array) -> pa.Array:
+        encoded = values.dictionary_encode()
+        return pa.array(map(change, encoded.dictionary.to_pylist()), pa.string()).take(encoded.indices)
+
+    return changed(text)
+
+
 def may_need_mending(text: Column) -> Column:
     """True for every value that ``mend_text`` would change, and for few others."""
-    return text.rlike(r"[^\x00-\x7f\xa0-\xff]|[\xc2-\xf4][\xa0-\xbf]|&#?\w+;")
+    return may_be_damaged(text) | (text.contains("&") & text.contains(";"))
 
 
 def mend_text(text: Column) -> Column:
-    """Decode garbled characters, other code pages and HTML entities; expand ligatures; compose accents."""
+    """Decode garbled words, other code pages and HTML entities; expand ligatures; compose accents.
+
+    Apply it before ``repair_text``, whose straightening of quotes would destroy some garbled characters.
+    """
+    return _per_distinct_value(_mend, text)
 
-    @F.arrow_udf("string")
-    def mend(values: pa.Array) -> pa.Array:
-        return pa.array([value and _mend(value) for value in values.to_pylist()], pa.string())
 
-    return mend(text)
+def fold_spelling(text: Column) -> Column:
+    """Lower case without accents, and with single spaces between the words."""
+    return _per_distinct_value(_fold, text)

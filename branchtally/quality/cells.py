@@ -33,8 +33,8 @@ def corrected_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def mended_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every text cell that is still damaged after repair, with its mended value."""
-    suspects = _repaired(tables, lambda value: value.contains("&")).where(may_need_mending(F.col("repaired")))
-    mended = with_settled_columns(suspects, {"mended": mend_text(F.col("repaired"))})
+    suspects = _repaired(tables, may_need_mending)
+    mended = with_settled_columns(suspects, {"mended": mend_text(F.col("value"))})
     return _changed(mended.withColumn("mended", cell("mended", repair_text)), "repaired", "mended")
 
 

@@ -84,12 +84,19 @@ def test_mending(spark):
         garble("Ibagué", code_page="mac_roman"): "Ibagué",
         garble("Nariño", code_page="cp437"): "Nariño",
         garble("Álvaro", code_page="cp1251"): "Álvaro",
+        "S√£o Gon√ßalo": "São Gonçalo",
+        "D‚ÄôAngelo": "D’Angelo",
+        "N┬║ 5": "Nº 5",
+        "¬øQu√©?": "¿Qué?",
+        garble(garble("Łódź…", code_page="mac_roman"), code_page="cp437"): "Łódź…",
+        garble("1.ª 🌿", code_page="cp1251"): "1.ª 🌿",
         "Pe&ntilde;a &amp;amp; Jos&#233; &#xE9;": "Peña & José é",
         "\x80 5 \x96 cuota": "€ 5 – cuota",
         "oﬁcina ＣＤＴ": "oficina CDT",
         "Jose\N{COMBINING ACUTE ACCENT} y " + garble("Pen\N{COMBINING TILDE}a"): "José y Peña",
     }
     sound = ["«JOSÉ»", "AT&T; R&D", "a&notable;", "¿Qué? ½ m²", "Привет", "NIÑO\xa0", "", None]
+    sound += ["IRMÃOS", "√2 ≈ 1.4", "Вікторія", "Её", "Βασίλης"]
     check(spark, mend_text, {**damaged, **{text: text for text in sound}})
     assert all(evaluate(spark, may_need_mending, list(damaged)))
 
