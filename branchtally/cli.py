@@ -42,8 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _etl(spark: SparkSession, arguments: argparse.Namespace) -> None:
     properties = json.loads(arguments.jdbc_properties.read_text()) if arguments.jdbc_properties else {}
     database = Database(arguments.jdbc_url, properties) if arguments.jdbc_url else None
-    options = {"line_breaks": not arguments.no_line_breaks, "mend": arguments.mend_text}
-    run_etl(spark, arguments.sources, arguments.warehouse, database, **options)
+    run_etl(spark, arguments.sources, arguments.warehouse, database, mend=arguments.mend_text)
 
 
 def _page(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -112,7 +111,6 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("warehouse", help="the folder for the Parquet tables and CSV exports")
     etl.add_argument("--jdbc-url", help="also replace the tables in this database")
     etl.add_argument("--jdbc-properties", type=Path, help="a JSON file of JDBC options, such as user and password")
-    etl.add_argument("--no-line-breaks", action="store_true", help="promise that no cell has one; reads faster")
     etl.add_argument("--mend-text", action="store_true", help="also mend half-garbled text, entities and ligatures")
     etl.set_defaults(run=_etl)
 
@@ -133,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[delivering], help="run one query on Parquet sources")
     query.add_argument("data", help="the folder with raw_sales.parquet and the other source tables")
     query.add_argument("name", choices=catalog.QUERIES, metavar="name", help="see the list command")
-    query.add_argument("--store", help="where the query keeps its own tables or stream state between runs")
+    query.add_argument("--store", help="where the query keeps its tables or stream state; for a page, the warehouse")
     query.set_defaults(run=_query)
 
     watch = commands.add_parser("watch", help="load the sales files of a drop folder, storing each sale once")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from branchtally.operators.columns import quoted
 from branchtally.operators.sizes import fits_one_task
-from branchtally.sources.scratch import materialize
+from branchtally.sources.scratch import Scratch, materialize
 
 Order = Sequence[Column | str]
 
@@ -22,7 +22,12 @@ def top_rows(table: DataFrame, order: Order, limit: int, by: Sequence[str] = ())
 
 
 def with_position(report: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Number a report's rows from 1 in each group: by a plain window if its whole input fits one task."""
+    """Number a report's rows from 1 in each group: by a plain window if it fits one task.
+
+    Unless its input already shows that, the report is stored and measured itself.
+    """
+    if not fits_one_task(report):
+        report = materialize(report, "report")
     if fits_one_task(report):
         return report.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return number_rows(report, name, order, by).withColumn(name, F.col(name).cast("int")).drop("group_size")
@@ -34,18 +39,22 @@ def number_rows(table: DataFrame, name: str, order: Order, by: Sequence[str] = (
     The rows are stored first. A sum that is computed again after a failure can differ in its last digit, and
     would then fall into another range than before.
     """
-    ranges = materialize(table, "unsorted").repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    placed = ranges.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    return number_runs(placed, name, ["_range"], by).drop("_range")
+    with Scratch() as scratch:
+        ranges = scratch.store(table, "unsorted").repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+        placed = ranges.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        return number_runs(placed, name, ["_range"], by).drop("_range")
 
 
-def number_runs(table: DataFrame, name: str, run: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def number_runs(
+    table: DataFrame, name: str, run: Sequence[str], by: Sequence[str] = (), scratch: Scratch | None = None
+) -> DataFrame:
     """Turn each row's ``_place`` within its run, such as a sorted range or a split of a file, into a number from 1.
 
     Runs follow each other in the order of their ``run`` columns. Places are stored, so that a retried task
     cannot change them, and then shifted by the length of the runs before. A window sees one row per run.
     """
-    placed = materialize(table, "runs")
+    scratch = scratch or Scratch()
+    placed = scratch.store(table, "runs")
     extent = F.expr("max(_place) - min(_place) + 1 AS _length"), F.expr("max(_place) AS _last")
     runs, group = placed.groupBy(*by, *run).agg(*extent), Window.partitionBy(*by)
     shifts = runs.select(
@@ -55,6 +64,6 @@ def number_runs(table: DataFrame, name: str, run: Sequence[str], by: Sequence[st
         F.sum("_length").over(group).alias("group_size"),
     )
     # Stored, the shifts have a known size, and the rows need not be shuffled to meet them.
-    shifted = placed.join(materialize(shifts, "run-shifts"), [*by, *run])
+    shifted = placed.join(scratch.store(shifts, "run-shifts"), [*by, *run])
     number = (F.col("_place") + F.col("_shift")).alias(name)
     return shifted.select(*map(quoted, table.columns), number, "group_size").drop("_place")

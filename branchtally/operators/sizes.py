@@ -18,21 +18,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def fits_one_task(table: DataFrame) -> bool:
-    """Whether all of the input is within one task's share."""
-    return input_bytes(table) <= task_bytes(table.sparkSession)
-
-
-def task_bytes(spark: SparkSession) -> int:
-    """The input that one task is meant to read, ``spark.sql.files.maxPartitionBytes``."""
-    return _settings(spark).filesMaxPartitionBytes()
-
-
-def use_all_cores(table: DataFrame, row_id: str) -> DataFrame:
-    """Deal out a table with costly rows whose scan would leave most cores idle. A larger one is not shuffled."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    smallest_split = _settings(table.sparkSession).filesOpenCostInBytes()
-    splits = input_bytes(table) / max(smallest_split, 1)
-    return table.repartition(cores, row_id) if 1 < splits < cores / 2 else table
+    """Whether all of the input is within one task's share, ``spark.sql.files.maxPartitionBytes``."""
+    return input_bytes(table) <= _settings(table.sparkSession).filesMaxPartitionBytes()
 
 
 def shuffle_width(table: DataFrame) -> int:

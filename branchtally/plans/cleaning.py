@@ -13,7 +13,6 @@ from branchtally.functions.parsing import to_datetime, to_flag, to_number
 from branchtally.functions.text import correct_spellings, normalize_text, repair_text
 from branchtally.operators.columns import cell, map_text_columns, quoted, text_columns, with_settled_columns
 from branchtally.operators.dedup import drop_repeats, keep_first
-from branchtally.operators.sizes import use_all_cores
 from branchtally.schemas import ARRIVAL_COLUMNS, FACT, SOURCES
 
 _NAME = (repair_text, correct_spellings)
@@ -56,16 +55,15 @@ def cleaned(columns: Mapping[str, tuple]) -> list[Column]:
 
 
 def mended(raw: DataFrame) -> DataFrame:
-    """A stored raw table with partly damaged text mended. Only the rows with a suspect cell pass through Python."""
-    repaired = map_text_columns(raw, repair_text)
+    """A stored raw table with its damaged text mended. Only the rows with a suspect cell pass through Python."""
     is_suspect = may_need_mending(F.concat_ws(" ", *map(quoted, text_columns(raw))))
-    suspects = repaired.where(is_suspect).withColumns({name: mend_text(cell(name)) for name in text_columns(raw)})
-    return repaired.where(~is_suspect).unionByName(suspects)
+    suspects = raw.where(is_suspect).withColumns({name: mend_text(cell(name)) for name in text_columns(raw)})
+    return raw.where(~is_suspect).unionByName(suspects)
 
 
 def repaired_records(raw_sales: DataFrame) -> DataFrame:
     """Sales records in the form in which they are compared: ``line_no`` and their cells, with text repaired."""
-    return map_text_columns(use_all_cores(raw_sales.drop("received_at"), "line_no"), repair_text)
+    return map_text_columns(raw_sales.drop("received_at"), repair_text)
 
 
 def distinct_records(raw_sales: DataFrame) -> DataFrame:
@@ -91,6 +89,12 @@ def spelled_sales(records: DataFrame) -> DataFrame:
     return usable_sales(records.withColumn("spelling", F.struct(*map(quoted, text_columns(records)))))
 
 
+def digested_sales(records: DataFrame) -> DataFrame:
+    """The clean sales among repaired records, each with a ``digest`` of its cells by which a later copy is known."""
+    cells = F.struct(*map(quoted, sorted(set(records.columns) - {"line_no"})))
+    return usable_sales(drop_repeats(records, "line_no").withColumn("digest", F.unhex(F.sha2(F.to_json(cells), 256))))
+
+
 def clean_sales(raw_sales: DataFrame) -> DataFrame:
     """One typed row per usable sale."""
     return usable_sales(distinct_records(raw_sales))

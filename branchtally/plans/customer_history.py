@@ -10,6 +10,8 @@ from branchtally.plans.cleaning import CUSTOMER_COLUMNS, cleaned
 from branchtally.sources.scratch import materialize
 from branchtally.sources.versioned import VersionedTable
 
+BUCKETS = 8
+
 _VALUES = tuple(name for name in CUSTOMER_COLUMNS if name != "customer_id")
 
 
@@ -27,16 +29,16 @@ class CustomerStore:
     """The stored customer dimension.
 
     Each record remembers the update it came from, so late and replayed updates cannot overwrite newer ones.
-    Records lie in buckets by id, and an upsert rewrites only the buckets that it touches. The number of
-    buckets must stay the same for the life of the table.
+    Records lie in buckets by id, and an upsert rewrites only the buckets that it touches. Choose many more
+    buckets than a delivery has updates; the table keeps the number that it was created with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self.table = VersionedTable(spark, path, partition=f"pmod(hash(customer_id), {buckets})")
 
     def start_from(self, customers: DataFrame) -> None:
         """Store the clean customers as the starting point, unless there already is one."""
-        if not self.table.labels():
+        if not self.table.version:
             no_update = ("CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "CAST(NULL AS BIGINT) AS update_no")
             records = customers.where("customer_id IS NOT NULL").selectExpr(*CUSTOMER_COLUMNS, *no_update)
             self.table.commit(records, "start")

@@ -12,11 +12,17 @@ from branchtally.operators.lookup import lookup, sample_of
 from branchtally.operators.quantiles import exact_quantiles
 from branchtally.schemas import FACT
 from branchtally.session import run_together
+from branchtally.sources import SourceError, files
 from branchtally.sources.scratch import materialize
-from branchtally.sources.tables import replace_table, require_finished
+from branchtally.sources.tables import replace_table, require_columns, require_finished
 
 FACT_TABLE = "hechos_ventas"
 
+# What a fact table that was built from delivered files has in place of ``line_no``.
+FILE_KEY = ("file_id", "record_no")
+# The entry of an extra column's metadata that says what its source calls it.
+HEADER_NAME = "header"
+
 
 def with_sale_attributes(sales: DataFrame) -> DataFrame:
     """Add the derived columns that depend on the sale alone: product type and calendar fields."""
@@ -74,8 +80,22 @@ def store_fact(fact: DataFrame, warehouse_dir: str) -> DataFrame:
     return replace_table(fact, warehouse_dir, FACT_TABLE, partition_by=["year"])
 
 
-def read_fact(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """The stored fact table under its declared schema."""
+def read_fact(spark: SparkSession, warehouse_dir: str, extras: bool = False) -> DataFrame:
+    """The stored fact table, checked against its declared schema; with ``extras``, its passed-through columns too."""
     path = f"{warehouse_dir}/{FACT_TABLE}"
     require_finished(spark, path)
-    return spark.read.schema(FACT).parquet(path).select(*FACT.names)
+    declared = spark.read.schema(FACT).parquet(path)
+    fact = spark.read.parquet(path) if files.stored_columns(declared) else declared
+    if "line_no" not in fact.columns and set(FILE_KEY) <= set(fact.columns):
+        fact = fact.withColumn("line_no", F.struct(*FILE_KEY)).drop(*FILE_KEY)
+    require_columns(path, fact.columns, FACT.names)
+    if mistyped := [field.name for field in FACT.fields[1:] if fact.schema[field.name].dataType != field.dataType]:
+        raise SourceError(f"{path} has other types than declared in the columns {', '.join(mistyped)}.")
+    return fact.select(*FACT.names, *map(quoted, extra_columns(fact).values() if extras else ()))
+
+
+def extra_columns(fact: DataFrame) -> dict[str, str]:
+    """The passed-through columns of a fact table, by the names that their sources have for them."""
+    declared = {*FACT.names, *(() if "line_no" in fact.columns else FILE_KEY)}
+    extras = [field for field in fact.schema if field.name not in declared]
+    return {field.metadata.get(HEADER_NAME, field.name): field.name for field in extras}

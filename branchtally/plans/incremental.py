@@ -1,19 +1,17 @@
 """Keeping a stored fact table current as sales arrive in batches and as customers change."""
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchtally.functions.parsing import to_datetime
-from branchtally.functions.text import repair_text
-from branchtally.operators.columns import cell
-from branchtally.operators.dedup import drop_repeats
 from branchtally.operators.lookup import lookup
-from branchtally.plans.cleaning import repaired_records, spelled_sales
-from branchtally.plans.customer_history import CustomerStore
+from branchtally.plans.cleaning import digested_sales, repaired_records
+from branchtally.plans.customer_history import BUCKETS, CustomerStore
+from branchtally.plans.fact import Benchmarks
 from branchtally.plans.warehouse import Warehouse
-from branchtally.sources.scratch import materialize
+from branchtally.sources.scratch import Scratch, materialize
 from branchtally.sources.versioned import VersionedTable
 
 # What a sale takes from its customer, and those of them whose change a restatement lists.
@@ -22,32 +20,57 @@ LISTED_ATTRIBUTES = ("segment", "is_strategic", "city_id")
 
 
 class FactStore:
-    """A stored fact table that always equals what a full rebuild would give.
+    """A stored fact table that equals a full rebuild after every batch.
 
-    ``sales`` holds the clean sales by quarter, and its commit labels are the record of which batches are
-    loaded. ``customers`` holds the customer dimension once it has had updates. ``fact`` is what reports read.
-    Every step ends in one commit, so after a stop the same call simply carries on.
+    ``fact`` is what reports read. Each of its sales carries the ``digest`` by which a later copy is known, and its
+    commit labels record which batches are loaded. ``customers`` holds the customer dimension once it has had
+    updates, in ``customer_buckets`` parts. Every step ends in one commit, so after a stop the same call carries on.
     """
 
-    def __init__(self, warehouse: Warehouse, folder: str):
-        spark = warehouse.spark
+    def __init__(self, warehouse: Warehouse, folder: str, customer_buckets: int = BUCKETS):
         self.warehouse = warehouse
-        self.sales = VersionedTable(spark, f"{folder}/sales", partition="year(sale_date) * 10 + quarter(sale_date)")
-        self.customers = CustomerStore(spark, f"{folder}/customers")
-        self.fact = VersionedTable(spark, f"{folder}/fact", partition="year")
+        self.customers = CustomerStore(warehouse.spark, f"{folder}/customers", customer_buckets)
+        self.fact = VersionedTable(warehouse.spark, f"{folder}/fact", partition="year")
+
+    def read(self) -> DataFrame:
+        """The fact table."""
+        return self.fact.read().drop("digest")
 
     def loaded_batches(self) -> list[str]:
-        """The names of the batches merged so far, in order."""
-        return self.sales.labels()
+        """The names of the batches that ``load`` has merged so far, in order."""
+        return [label.rpartition("@")[0] for label in self.fact.labels() if "@" in label]
 
     def load(self, batches: Mapping[str, DataFrame]) -> None:
-        """Merge the named batches of raw sales that are not loaded yet, then bring the fact table up to date."""
+        """Merge each batch of raw sales, unless one with the same name and the same records is loaded already."""
+        loaded = self.fact.labels()
         for name, raw_sales in batches.items():
-            if name not in self.loaded_batches():
-                self._merge(name, raw_sales)
-        state = f"after-{len(self.loaded_batches())}-batches"
-        if self.loaded_batches() and state not in self.fact.labels():
-            self.fact.commit(self._current_fact(), state)
+            if (label := f"{name}@{_fingerprint(raw_sales)}") not in loaded:
+                self.merge(repaired_records(raw_sales), label)
+
+    def merge(self, records: DataFrame, label: str) -> None:
+        """Commit the sales among repaired ``records`` that are new, or have a lower line than their stored copy.
+
+        Only those are joined to the dimensions. They move the quartiles and product means, so the stored sales
+        get new tiers and rate differences. A batch that brings nothing rewrites nothing.
+        """
+        with Scratch() as scratch:
+            sales = scratch.store(digested_sales(records), "batch")
+            if not self.fact.version:
+                self.fact.commit(Benchmarks.of(sales).enrich(self._dimensions.star_join(sales)), label)
+                return
+            stored = self.fact.read()
+            known = stored.selectExpr("digest", "line_no AS _stored_line").join(sales, "digest", "left_semi")
+            news = sales.join(known, "digest", "left").where("_stored_line IS NULL OR line_no < _stored_line")
+            news = scratch.store(news, "new-sales")
+            if news.isEmpty():
+                self.fact.commit(stored.limit(0), label)
+                return
+            measured = ["product", "amount", "rate"]
+            benchmarks = Benchmarks.of(stored.select(measured).union(news.where("_stored_line IS NULL").select(measured)))
+            displaced = scratch.store(news.where("_stored_line IS NOT NULL").select("digest"), "displaced")
+            joined = self._dimensions.star_join(news.drop("_stored_line"))
+            kept = stored.join(displaced, "digest", "left_anti")
+            self.fact.commit(benchmarks.enrich(kept.unionByName(joined, allowMissingColumns=True)), label)
 
     def restate(self, customer_updates: DataFrame) -> DataFrame:
         """Upsert the customers, give their stored sales the new attributes, and list those that change in a report.
@@ -56,34 +79,35 @@ class FactStore:
         """
         self.customers.start_from(self.warehouse.customers)
         self.customers.upsert(customer_updates)
+        vars(self).pop("_dimensions", None)
         updated = self.customers.table.read().where("update_no IS NOT NULL")
         located = self.warehouse.using(customers=updated).located_customers
-        current = materialize(located.select("customer_id", F.struct(*CUSTOMER_ATTRIBUTES).alias("new")), "customers")
+        with Scratch() as scratch:
+            current = scratch.store(located.select("customer_id", F.struct(*CUSTOMER_ATTRIBUTES).alias("new")), "updated")
+            stale = materialize(lookup(self.fact.read(), current, "customer_id").where(_changes(CUSTOMER_ATTRIBUTES)), "stale")
 
-        stale = lookup(self.fact.read(), current, "customer_id").where(_changes(CUSTOMER_ATTRIBUTES))
         if years := self.fact.partitions_of(stale):
-            attributes = {name: F.expr(f"IF(new IS NULL, {name}, new.{name})") for name in CUSTOMER_ATTRIBUTES}
-            restated = lookup(self.fact.read(years), current, "customer_id").withColumns(attributes)
-            self.fact.commit(restated.drop("new"), "restatement")
+            stored = self.fact.read(years)
+            restated = stale.withColumns({name: F.col("new")[name] for name in CUSTOMER_ATTRIBUTES}).drop("new")
+            self.fact.commit(restated.unionByName(stored.join(stale, "line_no", "left_anti")), "restatement")
 
         pairs = [(f"{name} AS old_{name}", f"new.{name} AS new_{name}") for name in (*LISTED_ATTRIBUTES, "region")]
         listed = stale.where(_changes(LISTED_ATTRIBUTES))
         return listed.selectExpr("line_no", "customer_id", "profit", *[column for pair in pairs for column in pair])
 
-    def _merge(self, name: str, raw_sales: DataFrame) -> None:
-        """Only the batch is cleaned. Copies share their date, so only its own quarters are read and rewritten."""
-        sales = spelled_sales(repaired_records(raw_sales))
-        if self.loaded_batches():
-            dates = raw_sales.select(cell("fecha", repair_text, to_datetime).alias("sale_date"))
-            sales = sales.unionByName(self.sales.read(self.sales.partitions_of(dates)))
-        self.sales.commit(drop_repeats(sales, "line_no"), name)
-
-    def _current_fact(self) -> DataFrame:
-        """New sales move the quartiles and product means of old ones, so every row is derived anew."""
-        tables = {"stored_sales": self.sales.read().drop("spelling")}
-        if self.customers.table.labels():
-            tables["customers"] = self.customers.table.read().drop("changed_at", "update_no")
-        return self.warehouse.using(**tables).fact
+    @cached_property
+    def _dimensions(self) -> Warehouse:
+        """The warehouse with its current dimensions, computed once for all batches."""
+        if not self.customers.table.version:
+            return self.warehouse.with_stored_dimensions()
+        customers = self.customers.table.read().drop("changed_at", "update_no")
+        return self.warehouse.using(customers=customers).with_stored_dimensions()
+
+
+def _fingerprint(records: DataFrame) -> str:
+    """The same for the same records in any order."""
+    count, total = records.selectExpr("count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38)))").first()
+    return f"{count}:{total}"
 
 
 def _changes(attributes: tuple[str, ...]) -> Column:

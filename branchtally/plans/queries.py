@@ -11,11 +11,12 @@ from branchtally.functions.periods import calendar_parts
 from branchtally.functions.text import repair_text
 from branchtally.operators.columns import cell, union_all
 from branchtally.plans import customer_history, etl
-from branchtally.plans.cleaning import SALE_COLUMNS, distinct_records
+from branchtally.plans.cleaning import SALE_COLUMNS, distinct_records, mended
+from branchtally.plans.delivered import load_deliveries, with_extras_listed
 from branchtally.plans.fact import FACT_TABLE
 from branchtally.plans.incremental import FactStore, batches_by_arrival_year
 from branchtally.plans.warehouse import Warehouse
-from branchtally.schemas import SALE_CELLS
+from branchtally.schemas import RAW_TABLES, SALE_CELLS
 from branchtally.sources import deliveries
 from branchtally.sources.database import Database, embedded_database
 from branchtally.sources.exports import describe_export
@@ -82,8 +83,9 @@ def etl_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the fact table and the dimensions as CSV, and report what the files then hold."""
     output_dir = output_dir or scratch_folder(spark, "export")
-    tables = Warehouse.open(spark, data_dir).tables()
-    etl.export_tables(tables, output_dir)
+    with Warehouse.open(spark, data_dir) as warehouse:
+        tables = warehouse.tables()
+        etl.export_tables(tables, output_dir)
     return union_all(describe_export(spark, output_dir, name, table.schema) for name, table in tables.items())
 
 
@@ -95,49 +97,67 @@ def etl_database_load(spark: SparkSession, data_dir: str, database: Database | N
     if database is None:
         with embedded_database(spark) as embedded:
             return materialize(etl_database_load(spark, data_dir, embedded), "load-report")
-    tables = Warehouse.open(spark, data_dir).tables()
-    etl.load_tables(tables, database)
+    with Warehouse.open(spark, data_dir) as warehouse:
+        tables = warehouse.tables()
+        # The load has few connections, and would otherwise run the joins in as few tasks.
+        tables[FACT_TABLE] = warehouse.scratch.store(tables[FACT_TABLE], "fact")
+        etl.load_tables(tables, database)
     return union_all(etl.describe_columns(database.read_table(spark, name), name) for name in tables)
 
 
 def dashboard_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the fact table as CSV and read it back, typed and with month names."""
     output_dir = output_dir or scratch_folder(spark, "export")
-    etl.export_tables({FACT_TABLE: Warehouse.open(spark, data_dir).fact}, output_dir)
+    with Warehouse.open(spark, data_dir) as warehouse:
+        etl.export_tables({FACT_TABLE: warehouse.fact}, output_dir)
     return etl.read_exported_fact(spark, output_dir)
 
 
-def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None, mend: bool = False) -> DataFrame:
     """The records of all delivered sales files. What cannot be loaded is stored as ``refused_deliveries``."""
-    records = deliveries.file_records(read_source(spark, data_dir, "sales_files"))
+    records = materialize(deliveries.file_records(read_source(spark, data_dir, "sales_files")), "records")
     replace_table(deliveries.refused(records), output_dir or scratch_folder(spark, "ingest"), "refused_deliveries")
-    return deliveries.accepted_sales(records)
+    return deliveries.accepted_sales(records, prepare=mended if mend else None)
 
 
-def incremental_fact_load(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def etl_delivered_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build the warehouse from the delivered sales files, and return its fact table with the extra cells listed."""
+    dimensions = {name: read_source(spark, data_dir, name) for name in RAW_TABLES if name != "raw_sales"}
+    sales_files = read_source(spark, data_dir, "sales_files")
+    result = load_deliveries(sales_files, dimensions, warehouse_dir or scratch_folder(spark, "warehouse"))
+    return with_extras_listed(result.fact)
+
+
+def incremental_fact_load(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, mend: bool = False
+) -> DataFrame:
     """Load the sales into a stored fact table one year of arrival at a time, and return that table."""
-    warehouse = Warehouse.open(spark, data_dir)
-    raw_sales = warehouse.raw("raw_sales")
-    store = FactStore(warehouse, store_dir or scratch_folder(spark, "store"))
-    store.load(batches_by_arrival_year(raw_sales) or {"empty": raw_sales})
-    return store.fact.read()
+    with Warehouse.open(spark, data_dir, mend) as warehouse:
+        raw_sales = warehouse.raw("raw_sales")
+        store = FactStore(warehouse, store_dir or scratch_folder(spark, "store"))
+        store.load(batches_by_arrival_year(raw_sales) or {"empty": raw_sales})
+    return store.read()
 
 
-def customer_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def customer_upsert(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, buckets: int = customer_history.BUCKETS
+) -> DataFrame:
     """Merge the customer updates into a stored customer dimension, and say what happened to each customer."""
     warehouse = Warehouse.open(spark, data_dir)
-    customers = FactStore(warehouse, store_dir or scratch_folder(spark, "store")).customers
+    customers = FactStore(warehouse, store_dir or scratch_folder(spark, "store"), buckets).customers
     customers.start_from(warehouse.customers)
     customers.upsert(warehouse.raw("customer_updates"))
     return customers.changes()
 
 
-def fact_restatement(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def fact_restatement(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, buckets: int = customer_history.BUCKETS
+) -> DataFrame:
     """Carry the customer updates into a stored fact table, and list the sales that change segment, flag or city."""
-    warehouse = Warehouse.open(spark, data_dir)
-    store = FactStore(warehouse, store_dir or scratch_folder(spark, "store"))
-    store.load({} if store.loaded_batches() else {"all-sales": warehouse.raw("raw_sales")})
-    return store.restate(warehouse.raw("customer_updates"))
+    with Warehouse.open(spark, data_dir) as warehouse:
+        store = FactStore(warehouse, store_dir or scratch_folder(spark, "store"), buckets)
+        store.load({} if store.fact.version else {"all-sales": warehouse.raw("raw_sales")})
+        return store.restate(warehouse.raw("customer_updates"))
 
 
 def profit_by_segment_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,23 +9,34 @@ from branchtally.operators.lookup import lookup, sample_of
 from branchtally.plans import cleaning
 from branchtally.plans.fact import FACT_TABLE, Benchmarks, with_sale_attributes
 from branchtally.session import run_together
-from branchtally.sources.scratch import materialize
+from branchtally.sources.scratch import Scratch
 from branchtally.sources.tables import read_source
 
 DIMENSIONS = ("customers", "cities", "branches")
 
 
 class Warehouse:
-    """The clean tables, their joins and the fact table. A source is opened only once something needs it."""
+    """The clean tables, their joins and the fact table. A source is opened only once something needs it.
+
+    Used as a context, it removes its intermediate tables at the end. Store whatever is needed after that.
+    """
 
     def __init__(self, spark: SparkSession, read_raw: Callable[[str], DataFrame]):
         self.spark = spark
         self.raw = cache(read_raw)
+        self.scratch = Scratch()
+
+    def __enter__(self) -> "Warehouse":
+        return self
+
+    def __exit__(self, *outcome) -> None:
+        self.scratch.__exit__(*outcome)
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
-        """Over the Parquet sources in ``data_dir``."""
-        return cls(spark, partial(read_source, spark, data_dir))
+    def open(cls, spark: SparkSession, data_dir: str, mend: bool = False) -> "Warehouse":
+        """Over the Parquet sources in ``data_dir``. ``mend`` also repairs text that is only partly garbled."""
+        read = partial(read_source, spark, data_dir)
+        return cls(spark, (lambda name: cleaning.mended(read(name))) if mend else read)
 
     @classmethod
     def of(cls, sources: Mapping[str, DataFrame]) -> "Warehouse":
@@ -55,7 +66,7 @@ class Warehouse:
     @cached_property
     def stored_sales(self) -> DataFrame:
         """The clean sales, computed once for jobs that pass over them several times."""
-        return materialize(self.sales, "sales")
+        return self.scratch.store(self.sales, "sales")
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -76,12 +87,12 @@ class Warehouse:
     def using(self, **tables: DataFrame) -> "Warehouse":
         """The same warehouse, except that the given clean tables, such as ``customers``, are taken as they are."""
         other = Warehouse(self.spark, self.raw)
-        vars(other).update(tables)
+        vars(other).update(tables, scratch=self.scratch)
         return other
 
     def with_stored_dimensions(self, names: Sequence[str] = DIMENSIONS) -> "Warehouse":
         """Compute the dimensions now, for jobs that use them more than once or join them to batch after batch."""
-        jobs = {name: partial(materialize, getattr(self, name), name) for name in names}
+        jobs = {name: partial(self.scratch.store, getattr(self, name), name) for name in names}
         return self.using(**run_together(self.spark, jobs))
 
     def tables(self) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ from branchtally.plans.cleaning import BRANCH_COLUMNS, CITY_COLUMNS, CUSTOMER_CO
 from branchtally.plans.warehouse import Warehouse
 from branchtally.quality import cells, records
 from branchtally.schemas import RAW_TABLES
+from branchtally.sources import deliveries
 from branchtally.sources.scratch import scratch_folder
 from branchtally.sources.tables import read_source, replace_table
 
@@ -37,6 +38,31 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.validate_files(read_source(spark, data_dir, "sales_files"))
 
 
+def malformed_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Replace the quarantine table ``malformed_records`` with what cannot be read safely from the delivered files.
+
+    With ``strict``, the first such file or record stops the job instead.
+    """
+    parsed = deliveries.file_records(read_source(spark, data_dir, "sales_files"), skip_blank=True)
+    if strict:
+        deliveries.require_well_formed(parsed)
+    output_dir = output_dir or scratch_folder(spark, "quarantine")
+    return replace_table(deliveries.malformed(parsed), output_dir, "malformed_records")
+
+
+def double_counted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that reports count twice because a resent record spelled a date, number or product differently."""
+    return records.double_counted_sales(read_source(spark, data_dir, "raw_sales"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that split one product, segment, place, branch or manager into several report rows."""
+    warehouse = Warehouse.open(spark, data_dir)
+    return records.spelling_variants(warehouse.star_join(warehouse.sales))
+
+
 def rejected_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the quarantine table ``rejected_sales`` with the records that cleaning drops, and list them."""
     rejected = records.rejected_records(read_source(spark, data_dir, "raw_sales"))

@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchtally.functions.arithmetic import total
+from branchtally.functions.classes import CREDIT_PRODUCTS
+from branchtally.functions.mixed_text import fold_spelling
 from branchtally.functions.parsing import to_datetime, to_number
 from branchtally.functions.text import repair_text
 from branchtally.operators.columns import cell, quoted, text_columns, union_all, with_settled_columns
 from branchtally.operators.lookup import lookup, sample_of
-from branchtally.plans.cleaning import cleaned
+from branchtally.plans.cleaning import SALE_COLUMNS, cleaned, distinct_records, spelled_sales
 from branchtally.schemas import ARRIVAL_COLUMNS, SALE_CELLS
 from branchtally.sources import deliveries
+from branchtally.sources.csv_grammar import split_fields
 from branchtally.sources.scratch import materialize
 
+NAME_COLUMNS = ("product", "segment", "region", "department", "city", "branch", "manager")
+
 
 def validate_files(sales_files: DataFrame) -> DataFrame:
     """Per delivered file: whether its header fits, how ragged its records are, and which file it is a copy of.
 
     Copies are found by SHA-256, so no file's content is shuffled.
     """
-    surplus = F.transform("records", lambda record: F.size(deliveries.split_fields(record)) - F.size("header"))
+    surplus = F.transform("records", lambda record: F.size(split_fields(record)) - F.size("header"))
     extras = F.filter("header", lambda name: ~name.isin(*SALE_CELLS))
     opened = deliveries.open_files(sales_files)
     checked = opened.withColumns({"surplus": F.when(F.col("status") == "ok", surplus), "extras": extras}).selectExpr(
@@ -69,6 +74,35 @@ def rejected_records(raw_sales: DataFrame) -> DataFrame:
     )
 
 
+def double_counted_sales(raw_sales: DataFrame) -> DataFrame:
+    """The clean sales that equal an earlier one in every value, with the source columns that are spelled otherwise."""
+    sales = materialize(spelled_sales(distinct_records(raw_sales)), "sales").withColumn("values", F.struct(*SALE_COLUMNS))
+    groups = sales.groupBy("values").agg(F.min(F.struct("line_no", "spelling")).alias("first"), F.count("*").alias("n"))
+    doubles = lookup(sales, materialize(groups.where("n > 1"), "originals"), "values").where("line_no > first.line_no")
+    spelled = sales.schema["spelling"].dataType.names
+    differing = ", ".join(f"IF(spelling.{name} <=> first.spelling.{name}, NULL, '{name}')" for name in spelled)
+    listed = "customer_id", "branch_id", "sale_date", "amount", "profit"
+    return doubles.selectExpr(
+        "line_no", "first.line_no AS first_line_no", *listed, f"concat_ws(',', {differing}) AS differing"
+    )
+
+
+def spelling_variants(sales: DataFrame) -> DataFrame:
+    """The names that differ from another of their column only in case, accents or spacing, with their business.
+
+    A product is ``mistyped``, and listed in any case, if such a difference makes a credit count as an investment.
+    """
+    cells = sales.unpivot("profit", list(NAME_COLUMNS), "column_name", "value").where("value IS NOT NULL")
+    values = cells.groupBy("column_name", "value").agg(F.count("*").alias("n_sales"), total("profit").alias("profit"))
+    values = materialize(values.withColumn("folded", fold_spelling(F.col("value"))), "spellings")
+    usual = F.expr("min_by(value, struct(-n_sales, value)) AS usual_value")
+    groups = values.groupBy("column_name", "folded").agg(usual, F.count("*").alias("spellings"))
+    looks_like_credit = F.col("folded").isin(*CREDIT_PRODUCTS) & ~F.col("value").isin(*CREDIT_PRODUCTS)
+    judged = values.withColumn("mistyped", (F.col("column_name") == "product") & looks_like_credit)
+    variants = judged.join(groups, ["column_name", "folded"]).where("mistyped OR spellings > 1")
+    return variants.select("column_name", "value", "folded", "usual_value", "mistyped", "n_sales", "profit")
+
+
 def key_conflicts(raw: DataFrame, columns: Mapping[str, tuple]) -> DataFrame:
     """The repeated keys of a raw dimension, with the clean columns on which their records disagree.
 

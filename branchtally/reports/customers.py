@@ -13,6 +13,7 @@ from branchtally.functions.labels import rate_label
 from branchtally.operators.ranking import number_rows, top_rows, with_position
 from branchtally.reports.charts import PROFIT_BY_SEGMENT, RATE_DIFF_BY_SEGMENT
 from branchtally.reports.measures import measure_columns, subtotal_columns, summarize
+from branchtally.sources.scratch import materialize
 
 TOP = 10
 TOP_SALE_COLUMNS = ("line_no", "customer_id", "product", "segment", "amount", "profit", "rate")
@@ -77,3 +78,26 @@ def profit_concentration(sales: DataFrame, customers: DataFrame) -> DataFrame:
     everyone = hundred_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.try_divide(F.sum("profit").over(hundred_rows), F.sum("profit").over(everyone))
     return percentiles.withColumn("cumulative_share", share)
+
+
+def customer_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each cohort, a segment's first-time buyers of one quarter, in every quarter up to the latest with any sale."""
+    visits = summarize(sales.withColumn("period", F.expr("year * 4 + quarter - 1")), ["customer_id", "period"], ["profit"])
+    visits = visits.join(customers, "customer_id")
+    visits = visits.withColumn("first", F.min("period").over(Window.partitionBy("customer_id")))
+    keys = ["segment", "first", "period"]
+    active = materialize(visits.groupBy(keys).agg(F.count("*").alias("n_active"), F.sum("profit").alias("profit")), "cohorts")
+
+    latest = F.lit(active.agg(F.max("period")).first()[0]).cast("int")
+    cohorts = active.where("period = first").selectExpr("segment", "first", "n_active AS cohort_size")
+    quarters = cohorts.withColumn("period", F.explode(F.sequence("first", latest))).join(active, keys, "left").fillna(0)
+    return quarters.selectExpr(
+        "segment",
+        "make_date(int(first DIV 4), first % 4 * 3 + 1, 1) AS cohort_start",
+        "period - first AS quarters_since",
+        "cohort_size",
+        "n_active",
+        "n_active / cohort_size AS retention",
+        "profit",
+        "sum(profit) OVER (PARTITION BY segment, first ORDER BY period) / cohort_size AS profit_per_customer",
+    )

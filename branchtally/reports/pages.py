@@ -186,9 +186,10 @@ def branches_page(fact: DataFrame, selections: Selections = Selection()) -> Page
 def forecast_page(fact: DataFrame) -> Page:
     """The three forecast cards, the weekly history with its projection, and the base weeks. No selection applies."""
     weeks = materialize(weekly.complete_weeks(weekly.weekly_totals(fact)), "weeks")
+    figures = "n_sales", "profit", "amount", "trend", "in_base"
     panels = {
         "cards": Panel(weekly.forecast_summary(weeks), (), ("moving_average", "change_pct", "trend_forecast")),
-        "series": Panel(weekly.history_with_projection(weeks), ("week", "kind"), ("profit", "trend"), ("week",)),
+        "series": Panel(weekly.history_with_projection(weeks), ("week", "kind"), figures, ("week",), topic="week"),
         "base_weeks": Panel(weekly.base_weeks(weeks), ("week",), ("n_sales", "profit", "amount"), ("week",)),
     }
     return Page((), panels)

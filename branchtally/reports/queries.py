@@ -2,6 +2,8 @@
 
 Each builds just as much of the fact table as it needs. Unless it says otherwise, a report covers the sales
 that the dashboard shows before anything is chosen: those whose customer has a region and a segment.
+
+Those with a ``warehouse_dir`` read the fact table that is stored there, and build one only if they are given none.
 """
 
 from collections.abc import Callable
@@ -9,11 +11,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from branchtally.plans.fact import read_fact, store_fact, with_sale_attributes
+from branchtally.plans.queries import etl_delivered_files
 from branchtally.plans.warehouse import Warehouse
 from branchtally.reports import (
     baskets,
     branches,
     customers,
+    dashboard,
     estimates,
     geography,
     pages,
@@ -118,6 +122,11 @@ def profit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.profit_concentration(*_sales_and_customers(Warehouse.open(spark, data_dir)))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each quarter's first-time buyers buy again in the later quarters, and what they bring, per segment."""
+    return customers.customer_retention(*_sales_and_customers(Warehouse.open(spark, data_dir)))
+
+
 def geography_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions, departments and cities by the profit that their customers bring."""
     return geography.geography_ranking(shown_sales(spark, data_dir))
@@ -182,53 +191,78 @@ def dashboard_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataF
     return estimates.dashboard_sample(sales, seed)
 
 
-def page_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_executive_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The figures of the executive page for every saved selection."""
-    return _saved_pages(spark, data_dir, pages.executive_summary_page)
+    return _saved_pages(spark, data_dir, warehouse_dir, pages.executive_summary_page)
 
 
-def page_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The figures of the products page for every saved selection."""
-    return _saved_pages(spark, data_dir, pages.products_page)
+    return _saved_pages(spark, data_dir, warehouse_dir, pages.products_page)
 
 
-def page_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_customers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The figures of the customers page for every saved selection."""
-    return _saved_pages(spark, data_dir, pages.customers_page)
+    return _saved_pages(spark, data_dir, warehouse_dir, pages.customers_page)
 
 
-def page_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_geography(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The figures of the geography page for every saved selection."""
-    return _saved_pages(spark, data_dir, pages.geography_page)
+    return _saved_pages(spark, data_dir, warehouse_dir, pages.geography_page)
 
 
-def page_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_branches(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The figures of the branches page for every saved selection."""
-    return _saved_pages(spark, data_dir, pages.branches_page)
+    return _saved_pages(spark, data_dir, warehouse_dir, pages.branches_page)
 
 
-def page_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_forecast(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The weekly history of all sales with its trend line, base weeks and projection."""
-    return pages.forecast_page(_stored_fact(spark, data_dir)).tables()["series"]
+    return pages.forecast_page(_stored_fact(spark, data_dir, warehouse_dir)).tables()["series"]
+
+
+def dashboard_from_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The figures of all six pages for every saved selection, from one state of the stored fact table."""
+    warehouse_dir = warehouse_dir or _new_warehouse(spark, data_dir)
+    return dashboard.Dashboard.open(spark, warehouse_dir, _saved_selections(spark, data_dir)).long_form()
 
 
-def publish_reports(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """Build the fact table, replace all standard reports in ``report_dir``, and list what was published."""
-    return publish.publish_reports(_stored_fact(spark, data_dir), report_dir or scratch_folder(spark, "reports"))
+def extra_column_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The sales of every saved selection by the extra columns of the delivered files, such as a sales channel."""
+    if warehouse_dir is None:
+        warehouse_dir = scratch_folder(spark, "warehouse")
+        etl_delivered_files(spark, data_dir, warehouse_dir)
+    fact = read_fact(spark, warehouse_dir, extras=True)
+    return dashboard.extra_column_report(fact, _saved_selections(spark, data_dir))
+
+
+def publish_reports(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Replace all standard reports in ``report_dir`` from one state of the fact table, and list what was published."""
+    fact = _stored_fact(spark, data_dir, warehouse_dir)
+    return publish.publish_reports(fact, report_dir or scratch_folder(spark, "reports"))
 
 
 def _saved_selections(spark: SparkSession, data_dir: str) -> SavedSelections:
     return SavedSelections(read_source(spark, data_dir, "saved_filters"))
 
 
-def _saved_pages(spark: SparkSession, data_dir: str, page: Callable[..., pages.Page]) -> DataFrame:
-    return page(_stored_fact(spark, data_dir), _saved_selections(spark, data_dir)).long_form()
+def _saved_pages(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, page: Callable[..., pages.Page]
+) -> DataFrame:
+    return page(_stored_fact(spark, data_dir, warehouse_dir), _saved_selections(spark, data_dir)).long_form()
+
+
+def _stored_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    return read_fact(spark, warehouse_dir or _new_warehouse(spark, data_dir))
 
 
-def _stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def _new_warehouse(spark: SparkSession, data_dir: str) -> str:
     warehouse_dir = scratch_folder(spark, "warehouse")
-    store_fact(Warehouse.open(spark, data_dir).fact, warehouse_dir)
-    return read_fact(spark, warehouse_dir)
+    with Warehouse.open(spark, data_dir) as warehouse:
+        store_fact(warehouse.fact, warehouse_dir)
+    return warehouse_dir
 
 
 def _sales_and_customers(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:

@@ -55,6 +55,10 @@ SOURCES = {
     ),
 }
 
+# What an older system exports: the same records, and a clerk's remarks on each customer.
+SOURCES["legacy_sales"] = SOURCES["raw_sales"]
+SOURCES["legacy_customers"] = StructType([*SOURCES["raw_customers"], StructField("observaciones", TEXT)])
+
 # The sources of the fact table.
 RAW_TABLES = ("raw_sales", "raw_customers", "raw_cities", "raw_branches")
 

@@ -1,7 +1,9 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +24,7 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
 }
+_SETTINGS_LOCK = Lock()
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,6 +36,20 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Fill in a tuning setting for a while, if the session leaves it open."""
+    with _SETTINGS_LOCK:
+        is_open = spark.conf.get(name, None) is None
+        if is_open:
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent jobs at once, so that small ones do not leave the cluster idle in turn."""
     with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:

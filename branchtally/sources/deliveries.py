@@ -1,9 +1,11 @@
 """Sales files that arrive as rows of bytes, each with its own encoding and header.
 
 Spark's CSV reader takes paths and one header for all of them, so these files are cut into records and
-fields by two regular expressions instead. That stays in the JVM and works on streams as well.
+fields by the expressions of ``csv_grammar`` instead. That stays in the JVM.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,8 @@ from branchtally.functions.parsing import PLAIN_KEY, to_key
 from branchtally.functions.text import fold_text, repair_text
 from branchtally.operators.columns import cell, with_settled_columns
 from branchtally.schemas import KEY, SALE_CELLS, SOURCES
-
-# A quote opens only at the start of a field; anywhere else, or never closed, it is an ordinary character.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-# The first alternative is a shortcut for the usual record, which has no quotes.
-_RECORD = rf'\G(?:\A\xef\xbb\xbf)?+([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
-
-_LARGE_FILE_BYTES = 1024**2
+from branchtally.sources import SourceError
+from branchtally.sources.csv_grammar import is_blank, split_fields, split_records
 
 
 def deliveries_in(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -32,74 +29,108 @@ def deliveries_in(spark: SparkSession, folder: str, streaming: bool = False) ->
     )
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of one record, still with their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, r'(?s)^"(.*)"', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
+def open_files(deliveries: DataFrame, skip_blank: bool = False) -> DataFrame:
+    """Add each file's ``header_text``, its ``header`` names, those ``missing``, its ``status`` and its ``records``.
 
-def open_files(deliveries: DataFrame) -> DataFrame:
-    """Add each file's ``header`` names, the sales columns ``missing`` from it, its ``status`` and its ``records``."""
-    lines = F.array_remove(F.regexp_extract_all(F.decode("csv_bytes", "ISO-8859-1"), F.lit(_RECORD), 1), "")
-    header = F.transform(split_fields(F.get("_lines", 0)), lambda name: fold_text(_unquote(name)))
-    headed = with_settled_columns(with_settled_columns(deliveries, {"_lines": lines}), {"header": header})
+    Empty lines are no records, and with ``skip_blank`` neither are lines of spaces and tabs.
+    """
+    lines = split_records(F.decode("csv_bytes", "ISO-8859-1"))
+    lines = F.filter(lines, lambda line: ~is_blank(line)) if skip_blank else lines
+    header = F.when(F.size("_lines") > 0, F.coalesce(split_fields(F.get("_lines", 0)), F.array()))
+    headed = with_settled_columns(deliveries, {"_lines": lines})
+    headed = with_settled_columns(headed, {"header": F.transform(header, fold_text)})
     return headed.withColumn("missing", F.array_except(F.lit(list(SALE_CELLS)), "header")).selectExpr(
         "* EXCEPT (_lines)",
         "CASE WHEN header IS NULL THEN 'empty' WHEN size(missing) > 0 THEN 'missing_columns' ELSE 'ok' END AS status",
+        "get(_lines, 0) AS header_text",
         "slice(_lines, 2, size(_lines)) AS records",
     )
 
 
-def file_records(deliveries: DataFrame, large_file_bytes: int = _LARGE_FILE_BYTES) -> DataFrame:
-    """One row per data record, and one per refused file.
+def file_records(deliveries: DataFrame, skip_blank: bool = False) -> DataFrame:
+    """One row per data record, and one per refused file. Store them to feed several outputs from one parse.
 
-    ``problem`` is null for a record that can be loaded, and otherwise ``empty`` or ``missing_columns`` for a
-    whole file or ``overlong`` for a record with more fields than its header. The records of a large file are
-    dealt out to all tasks before anything more is done with them.
+    ``problem`` is null for a record that can be loaded. It is ``empty`` or ``missing_columns`` for a whole file,
+    and ``broken_quote`` or ``overlong``, more fields than the header, for a record. Only these keep their text.
     """
-    is_large = F.octet_length("csv_bytes") > large_file_bytes
-    dealt_out = _cut_into_records(deliveries.where(is_large)).repartition("file_id", "index")
-    records = _cut_into_records(deliveries.where(~is_large)).unionByName(dealt_out)
-    return with_settled_columns(records, {"fields": split_fields(F.col("record"))}).selectExpr(
+    records = with_settled_columns(_cut_into_records(deliveries, skip_blank), {"fields": split_fields(F.col("record"))})
+    problem = F.when(F.col("status") != "ok", F.col("status")).when(F.col("fields").isNull(), "broken_quote")
+    return records.withColumn("problem", problem.when(F.size("fields") > F.col("width"), "overlong")).selectExpr(
         "file_id",
         "file_name",
         "index + 1L AS record_no",
-        "CASE WHEN status <> 'ok' THEN status WHEN size(fields) > width THEN 'overlong' END AS problem",
-        "record",
+        "problem",
+        "IF(problem IS NULL, NULL, record) AS record",
+        "refused_header",
         "fields",
         "places",
+        "extra_places",
     )
 
 
-def accepted_sales(records: DataFrame) -> DataFrame:
-    """The seven sales cells of each loadable record, repaired, with keys typed; a short record ends in nulls."""
-    fields = [f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(SALE_CELLS)]
-    cells = records.where("problem IS NULL").selectExpr("file_id", "record_no", *fields)
+def accepted_sales(
+    records: DataFrame, extras: bool = False, prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The seven sales cells of each loadable record, repaired, with keys typed; a short record ends in nulls.
+
+    ``extras`` adds the names and values of its other filled cells, sorted. ``prepare`` gets the cells as text first.
+    """
+    fields = [F.expr(f"get(fields, places[{index}]) AS {name}") for index, name in enumerate(SALE_CELLS)]
+    cells = records.where("problem IS NULL").select("file_id", "record_no", *fields, *([_extras()] if extras else []))
     is_key = {field.name: field.dataType == KEY for field in SOURCES["raw_sales"]}
-    read = [cell(name, _unquote, _repaired_key if is_key[name] else repair_text).alias(name) for name in SALE_CELLS]
-    return cells.select("file_id", "record_no", *read)
+    read = {name: cell(name, _repaired_key if is_key[name] else repair_text) for name in SALE_CELLS}
+    return (prepare(cells) if prepare else cells).withColumns(read)
 
 
 def refused(records: DataFrame) -> DataFrame:
-    """The refused files and overlong records, with the reason."""
+    """The refused files and records, with the reason."""
     return records.where("problem IS NOT NULL").selectExpr(
         "file_id", "file_name", "record_no", "problem AS reason", "record"
     )
 
 
-def _cut_into_records(deliveries: DataFrame) -> DataFrame:
-    """Each record with its file's ``width`` and the ``places`` of the sales columns in it."""
-    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in SALE_CELLS)
-    layout = {"width": F.size("header"), "places": F.expr(f"array({places})")}
-    per_file = open_files(deliveries).withColumns(layout).select("file_id", "file_name", "status", "records", *layout)
+def malformed(records: DataFrame) -> DataFrame:
+    """The same with the text of each: a refused file is listed by its header, as record 0."""
+    return records.where("problem IS NOT NULL").selectExpr(
+        "file_id",
+        "coalesce(record_no, 0) AS record_no",
+        "IF(record_no IS NULL, 'bad_header', problem) AS reason",
+        "coalesce(record, refused_header) AS raw_text",
+    )
+
+
+def require_well_formed(records: DataFrame) -> None:
+    """Stop at the first refused file or record."""
+    if first := refused(records).orderBy("file_id", "record_no").first():
+        raise SourceError(f"File {first.file_id} ({first.file_name}), record {first.record_no or 0}: {first.reason}.")
+
+
+def _cut_into_records(deliveries: DataFrame, skip_blank: bool) -> DataFrame:
+    """Each record with its file's ``width``, the ``places`` of the sales columns and the ``extra_places``."""
+    declared = ", ".join(f"'{name}'" for name in SALE_CELLS)
+    place = "int(array_position(header, name)) - 1"
+    others = f"array_except(header, array('', {declared}))"
+    per_file = open_files(deliveries, skip_blank).selectExpr(
+        "file_id",
+        "file_name",
+        "status",
+        "records",
+        "size(header) AS width",
+        "IF(status = 'ok', NULL, header_text) AS refused_header",
+        f"transform(array({declared}), name -> {place}) AS places",
+        f"IF(status = 'ok', transform({others}, name -> struct(name, {place} AS place)), NULL) AS extra_places",
+    )
     numbered = "posexplode_outer(IF(status = 'ok', records, NULL)) AS (index, record)"
     return per_file.selectExpr("* EXCEPT (records)", numbered).where("record IS NOT NULL OR status <> 'ok'")
 
 
+def _extras() -> Column:
+    def named_value(extra: Column) -> Column:
+        return F.struct(extra["name"].alias("name"), repair_text(F.get("fields", extra["place"])).alias("value"))
+
+    filled = F.filter(F.transform("extra_places", named_value), lambda extra: extra["value"].isNotNull())
+    return F.sort_array(filled).alias("extras")
+
+
 def _repaired_key(text: Column) -> Column:
     return to_key(repair_text(text), PLAIN_KEY)

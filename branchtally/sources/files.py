@@ -4,7 +4,7 @@ import posixpath
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -18,12 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getLen()
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     system, location = _resolve(spark, folder)
@@ -32,17 +26,23 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name in one step. That name must be free."""
+    system, location = _resolve(spark, path)
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def publish_line(spark: SparkSession, path: str, line: str) -> None:
     """Create a one-line file that appears either whole or not at all."""
-    system, location = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(line.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    publish(spark, draft, path)
 
 
 class TemporaryFolder:
@@ -62,15 +62,28 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
-def first_line(spark: SparkSession, path: str) -> bytes:
-    """The first non-empty line of a file, which may be compressed; nothing beyond it is read."""
+def first_line(spark: SparkSession, path: str) -> str:
+    """The line that ``publish_line`` wrote."""
     system, location = _resolve(spark, path)
     java_io = spark._jvm.java.io
-    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
-    stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
-    reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "ISO-8859-1"))
+    reader = java_io.BufferedReader(java_io.InputStreamReader(system.open(location), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
+def stored_columns(scan: DataFrame) -> list[str] | None:
+    """The columns that the first file of a Parquet scan really has, read without a job; ``None`` without files."""
+    spark, paths = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(paths):
+        return None
+    apache = spark._jvm.org.apache
+    location = apache.hadoop.fs.Path(spark._jvm.java.net.URI(paths[0]))
+    file = apache.parquet.hadoop.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    reader = apache.parquet.hadoop.ParquetFileReader.open(file)
     try:
-        return next((line.encode("latin-1") for line in iter(reader.readLine, None) if line), b"")
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
     finally:
         reader.close()
 

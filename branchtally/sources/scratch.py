@@ -5,17 +5,14 @@ executor, later passes read only the columns they need, and the planner knows it
 """
 
 import tempfile
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from branchtally.session import default_setting
 from branchtally.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_settings_lock = threading.Lock()
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -66,18 +63,9 @@ class Scratch:
             self._folders.pop(table).remove()
 
 
-@contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager:
     """Have Spark drop each query's shuffle files when it ends, not at some later garbage collection.
 
     A job that stores every step then needs disk for its largest step only. A cluster's own setting comes first.
     """
-    with _settings_lock:
-        unset = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
-        if unset:
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        if unset:
-            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+    return default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

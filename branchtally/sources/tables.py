@@ -1,6 +1,6 @@
 """Parquet tables: the landed sources and the tables that jobs publish."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,10 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The source table ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return spark.read.schema(SOURCES[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    source = spark.read.schema(SOURCES[name]).parquet(path)
+    require_columns(path, files.stored_columns(source) or source.columns, source.columns)
+    return source
 
 
 def stream_source(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
@@ -37,3 +40,9 @@ def require_finished(spark: SparkSession, path: str) -> None:
         raise SourceError(f"{path} does not exist; run the job that writes it first.")
     if not files.exists(spark, f"{path}/_SUCCESS"):
         raise SourceError(f"{path} is incomplete; run the job that writes it again.")
+
+
+def require_columns(path: str, found: Collection[str], declared: Sequence[str]) -> None:
+    """Refuse a table that lacks a declared column, which Spark would silently read as null."""
+    if missing := [name for name in declared if name not in map(str.lower, found)]:
+        raise SourceError(f"{path} lacks the columns {', '.join(missing)}.")

@@ -1,19 +1,13 @@
-"""A Parquet table that a job can change while reading it.
+"""Parquet tables that a job can change while reading them.
 
-Overwriting a folder that is being read destroys it, and a stop in mid-write loses the old rows. So each
-change is written to a new numbered folder and counts only once its marker, which holds the schema, exists::
-
-    <path>/000002.<attempt>/_part=20241/*.parquet
-    <path>/_commits/000002.<attempt>-<label>
-
-A table has one writer at a time. Nothing is deleted; ``superseded`` lists what a retention job may remove.
+Overwriting a folder that is being read destroys it, and a stop in mid-write loses the old rows. So each change is
+written to a new folder and counts only once a single, atomic step has published it. Nothing is deleted.
 """
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,73 +16,108 @@ from pyspark.sql.types import StructType
 from branchtally.sources import SourceError, files
 
 
-@dataclass(frozen=True)
 class VersionedTable:
-    """``partition``, if given, is a SQL expression with few integer values."""
+    """A table whose commits replace whole partitions, as it was when opened plus the commits made through it.
 
-    spark: SparkSession
-    path: str
-    partition: str | None = None
+    A commit's marker is named by its number alone and lists the current folder of every partition::
+
+        <path>/000002.<attempt>/_part=20241/*.parquet
+        <path>/_commits/000002
+
+    ``partition`` is a SQL expression with few integer values. A table keeps the one that it was created with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
+        self.spark, self.path = spark, path
+        self.version = self._latest_version()
+        self.partition = self._marker(self.version)["partition"] if self.version else partition
 
     def labels(self) -> list[str]:
         """The labels of all commits, oldest first."""
-        return [unquote(marker.partition("-")[2]) for marker in self._markers()]
+        return [self._marker(version)["label"] for version in range(1, self.version + 1)]
+
+    def last_label(self) -> str | None:
+        """The label of the newest commit, if there is one."""
+        return self._marker(self.version)["label"] if self.version else None
 
     def commit(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows`` the new content of their partitions, or of the whole table if it has none."""
-        version = f"{_latest(self._markers()) + 1:06d}.{uuid.uuid4().hex[:12]}"
+        """Make ``rows`` the new content of their partitions, or of the whole table if it has none.
+
+        Raises ``FileExistsError``, and changes nothing, if another writer has committed since this one opened it.
+        """
+        folder = f"{self.version + 1:06d}.{uuid.uuid4().hex[:12]}"
         if self.partition:
-            writer = rows.withColumn("_part", F.expr(self.partition)).write.partitionBy("_part")
+            rows.withColumn("_part", F.expr(self.partition)).write.parquet(f"{self.path}/{folder}", partitionBy="_part")
+            written = [name for name in files.names_in(self.spark, f"{self.path}/{folder}") if name.startswith("_part=")]
         else:
-            writer = rows.write
-        writer.parquet(f"{self.path}/{version}")
-        marker = f"{self.path}/_commits/{version}-{quote(label, safe='')}"
-        files.publish_line(self.spark, marker, rows.schema.json())
+            rows.write.parquet(f"{self.path}/{folder}")
+            written = [""]
+        folders = (self._marker(self.version)["folders"] if self.version else {}) | dict.fromkeys(written, folder)
+        marker = {"label": label, "partition": self.partition, "schema": rows.schema.jsonValue(), "folders": folders}
+        files.publish_line(self.spark, self._marker_path(self.version + 1), json.dumps(marker))
+        self.version += 1
 
     def read(self, partitions: Collection[int] | None = None, commits: int | None = None) -> DataFrame:
         """The current rows, optionally of some partitions only or as they were after the first ``commits``."""
-        markers = self._markers()[:commits]
-        if not markers:
+        if not self.version:
             raise SourceError(f"{self.path} has not been written yet.")
-        schema = StructType.fromJson(json.loads(files.first_line(self.spark, f"{self.path}/_commits/{markers[-1]}")))
-        folders = [path for part, path in self._folders(markers).items() if partitions is None or part in partitions]
-        return self.spark.read.schema(schema).parquet(*folders)
+        marker = self._marker(commits or self.version)
+        wanted = marker["folders"].keys() if partitions is None else {f"_part={part}" for part in partitions}
+        paths = [f"{self.path}/{folder}/{part}" for part, folder in marker["folders"].items() if part in wanted]
+        return self.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` fall into."""
         return {row[0] for row in rows.selectExpr(self.partition).distinct().collect()} - {None}
 
     def superseded(self) -> list[str]:
-        """The folders that the current table does not read: replaced ones, and those of commits that never finished."""
-        markers = self._markers()
-        current = set(self._folders(markers).values())
-        replaced = [path for marker in markers for path in self._folders([marker]).values() if path not in current]
-        committed = {marker.partition("-")[0] for marker in markers}
-        attempts = [name for name in self._numbered(self.path) if _number(name) <= _latest(markers)]
-        return [*replaced, *[f"{self.path}/{name}" for name in attempts if name not in committed]]
-
-    def _markers(self) -> list[str]:
-        return self._numbered(f"{self.path}/_commits")
-
-    def _numbered(self, folder: str) -> list[str]:
-        return sorted((name for name in files.names_in(self.spark, folder) if name[0].isdigit()), key=_number)
-
-    def _folders(self, markers: list[str]) -> dict[int | None, str]:
-        """The newest folder of each partition."""
-        versions = [f"{self.path}/{marker.partition('-')[0]}" for marker in markers]
-        if not self.partition:
-            return {None: version for version in versions[-1:]}
-        return {
-            int(name.removeprefix("_part=")): f"{version}/{name}"
-            for version in versions
-            for name in files.names_in(self.spark, version)
-            if name.startswith("_part=")
-        }
-
-
-def _number(name: str) -> int:
-    return int(name.partition(".")[0])
-
-
-def _latest(markers: list[str]) -> int:
-    return _number(markers[-1]) if markers else 0
+        """What a retention job may remove: replaced partitions, and the folders of commits that never finished."""
+        current = self._marker(self.version)["folders"] if self.version else {}
+        unused = []
+        for folder in files.names_in(self.spark, self.path):
+            if folder in current.values():
+                parts = files.names_in(self.spark, f"{self.path}/{folder}")
+                unused += [f"{folder}/{part}" for part in parts if current.get(part, folder) != folder]
+            elif folder[0].isdigit() and int(folder.partition(".")[0]) <= self.version:
+                unused.append(folder)
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def _marker_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version:06d}"
+
+    def _marker(self, version: int) -> dict:
+        return json.loads(files.first_line(self.spark, self._marker_path(version)))
+
+    def _latest_version(self) -> int:
+        """Numbers have no gaps, so the last is found by doubling and halving a step, without listing them all."""
+        version, step = 0, 1
+        while step:
+            if files.exists(self.spark, self._marker_path(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """A table that only grows, by one folder ``batch=<number>`` at a time. Any Parquet reader can open it."""
+
+    spark: SparkSession
+    path: str
+
+    def has(self, batch: int) -> bool:
+        """Whether this batch is stored."""
+        return files.exists(self.spark, f"{self.path}/batch={batch}")
+
+    def append(self, rows: DataFrame, batch: int, partition_by: Sequence[str] = ()) -> None:
+        """Store a batch, unless a run that stopped has done so already."""
+        if not self.has(batch):
+            draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+            rows.write.parquet(draft, partitionBy=list(partition_by))
+            files.publish(self.spark, draft, f"{self.path}/batch={batch}")
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The rows of all stored batches."""
+        paths = [self.path] if files.exists(self.spark, self.path) else []
+        return self.spark.read.schema(schema).parquet(*paths).drop("batch")

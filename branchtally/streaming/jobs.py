@@ -4,57 +4,87 @@ None uses a watermark: a sale counts however late it comes, and a copy is recogn
 original. The results therefore equal those of the batch jobs, whatever the order and size of the batches.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from branchtally.forecasting import BASE_WEEKS
 from branchtally.functions.parsing import to_datetime, to_number
 from branchtally.functions.periods import week_start
-from branchtally.operators.columns import cell
-from branchtally.operators.dedup import drop_repeats, first_arrivals
+from branchtally.operators.columns import cell, union_all
+from branchtally.operators.dedup import drop_repeats
 from branchtally.operators.ranking import top_rows
-from branchtally.plans.cleaning import repaired_records, spelled_sales, usable_sales
+from branchtally.plans.cleaning import SALE_COLUMNS, mended, repaired_records, spelled_sales, usable_sales
 from branchtally.plans.fact import with_sale_attributes
 from branchtally.plans.warehouse import Warehouse
 from branchtally.reports.customers import TOP, most_profitable_first
-from branchtally.reports.measures import summarize
+from branchtally.reports.measures import measure_columns, subtotal_columns, subtotals
 from branchtally.reports.selection import shown
+from branchtally.schemas import FACT
 from branchtally.sources import deliveries
-from branchtally.streaming.sinks import LiveTable, Sink
+from branchtally.sources.scratch import Scratch
+from branchtally.sources.versioned import BatchLog, VersionedTable
+from branchtally.streaming.new_sales import deliver_new_sales
+from branchtally.streaming.sinks import LiveTable, Sink, no_rows
+
+Transform = Callable[[DataFrame], DataFrame]
 
 LATE_AFTER_DAYS = 7
 
 
-def load_files(sales_files: DataFrame, sink: Sink) -> LiveTable:
+def load_files(sales_files: DataFrame, sink: Sink, mend: bool = False) -> LiveTable:
     """Append each clean sale of the delivered files once. What cannot be loaded goes to ``refused/table``."""
-    records = deliveries.file_records(sales_files)
-    accepted = deliveries.accepted_sales(records).drop("file_id").withColumnRenamed("record_no", "line_no")
-    sales = sink.append(_new_sales(accepted).drop("line_no"))
-    refused = replace(sink, folder=f"{sink.folder}/refused").append(deliveries.refused(records))
-    return LiveTable([*sales.streams, *refused.streams], sales.read)
+
+    def accepted(records: DataFrame) -> DataFrame:
+        sales = deliveries.accepted_sales(records, prepare=mended if mend else None)
+        return sales.drop("file_id").withColumnRenamed("record_no", "line_no")
+
+    def store(files: DataFrame, number: int) -> None:
+        with Scratch() as scratch:
+            records = scratch.store(deliveries.file_records(files), "records")
+            BatchLog(spark, f"{sink.folder}/refused/table").append(deliveries.refused(records), number)
+            deliver_new_sales(accepted(records), number, sink.folder, lambda new: log.append(new.drop("line_no"), number))
+
+    spark = sales_files.sparkSession
+    log = BatchLog(spark, sink.table_path)
+    return LiveTable(sink.start(sales_files, store), lambda: log.read(StructType([FACT[name] for name in SALE_COLUMNS])))
 
 
 def append_fact(raw_sales: DataFrame, sink: Sink, warehouse: Warehouse) -> LiveTable:
     """Append each sale once, with all fact columns that do not depend on sales yet to come."""
-    joined = warehouse.star_join(_new_sales(repaired_records(raw_sales)))
-    return sink.append(with_sale_attributes(joined).drop("line_no"))
+
+    def joined(sales: DataFrame) -> DataFrame:
+        return with_sale_attributes(warehouse.star_join(sales)).drop("line_no")
+
+    def store(batch: DataFrame, number: int) -> None:
+        deliver_new_sales(repaired_records(batch), number, sink.folder, lambda new: log.append(joined(new), number))
+
+    log = BatchLog(raw_sales.sparkSession, sink.table_path)
+    return LiveTable(sink.start(raw_sales, store), lambda: log.read(joined(_no_sales(raw_sales)).schema))
 
 
 def branch_scorecard(raw_sales: DataFrame, sink: Sink, warehouse: Warehouse) -> LiveTable:
-    """Keep the monthly figures of every branch and manager; a late sale corrects its own month."""
-    sales = shown(with_sale_attributes(warehouse.star_join(_new_sales(repaired_records(raw_sales)))))
-    keys = ["year", "month", "branch", "manager"]
-    return sink.upsert(summarize(sales, keys, ["n_sales", "amount", "profit", "mean_rate"]), keys)
+    """Keep the monthly figures of every branch and manager. A batch rewrites only the months that it has sales in."""
+
+    def shown_sales(sales: DataFrame) -> DataFrame:
+        return shown(with_sale_attributes(warehouse.star_join(sales))).dropna(subset=["branch", "manager"])
+
+    keys, measures = ["year", "month", "branch", "manager"], ["n_sales", "amount", "profit", "mean_rate"]
+    return _running_totals(raw_sales, sink, shown_sales, keys, measures, partition="year * 100 + month")
 
 
 def weekly_forecast(raw_sales: DataFrame, sink: Sink) -> LiveTable:
     """Keep the weekly totals of credit and of investment, and the forecast that each complete week leads to."""
-    sales = with_sale_attributes(_new_sales(repaired_records(raw_sales)))
-    weeks = sales.withColumn("week_start", week_start(F.col("sale_date")))
-    totals = summarize(weeks, ["product_type", "week_start"], ["n_sales", "amount", "profit"])
-    return sink.refresh(totals, _with_forecasts)
+
+    def with_week(sales: DataFrame) -> DataFrame:
+        return with_sale_attributes(sales).withColumn("week_start", week_start(F.col("sale_date")))
+
+    keys, measures = ["product_type", "week_start"], ["n_sales", "amount", "profit"]
+    return _running_totals(raw_sales, sink, with_week, keys, measures, derive=_with_forecasts)
 
 
 def top_sales(raw_sales: DataFrame, sink: Sink, warehouse: Warehouse, limit: int = TOP) -> LiveTable:
@@ -94,9 +124,46 @@ def feed_monitor(raw_sales: DataFrame, sink: Sink) -> LiveTable:
     return sink.upsert(checks.groupBy("received_day").agg(*map(F.expr, figures)), ["received_day"])
 
 
-def _new_sales(records: DataFrame) -> DataFrame:
-    """The clean sales among a stream of repaired records, each the first time that it is seen."""
-    return usable_sales(first_arrivals(records, "line_no"))
+def _running_totals(
+    raw_sales: DataFrame,
+    sink: Sink,
+    prepare: Transform,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    partition: str | None = None,
+    derive: Transform = lambda totals: totals,
+) -> LiveTable:
+    """Keep ``measures`` of the prepared sales by ``keys``, beside the subtotals that each batch is added to."""
+
+    def summed(parts: Sequence[DataFrame]) -> DataFrame:
+        rows = union_all(parts)
+        return derive(rows.groupBy(*keys).agg(*measure_columns(rows, measures), *subtotal_columns(rows, measures)))
+
+    def add(sales: DataFrame, label: str) -> None:
+        table = VersionedTable(sales.sparkSession, sink.table_path, partition)
+        if table.last_label() == label:
+            return
+        with Scratch() as scratch:
+            parts = [subtotals(prepare(sales), keys, measures)]
+            if table.version:
+                added = scratch.store(parts[0], "added")
+                parts = [added, table.read(table.partitions_of(added) if partition else None)]
+            totals = summed(parts)
+            table.commit(totals.repartition(F.expr(partition)) if partition else totals, label)
+
+    def store(batch: DataFrame, number: int) -> None:
+        deliver_new_sales(repaired_records(batch), number, sink.folder, partial(add, label=f"batch-{number}"))
+
+    def read() -> DataFrame:
+        table = VersionedTable(raw_sales.sparkSession, sink.table_path)
+        totals = table.read() if table.version else summed([subtotals(prepare(_no_sales(raw_sales)), keys, measures)])
+        return totals.select(*[name for name in totals.columns if not name.startswith("_")])
+
+    return LiveTable(sink.start(raw_sales, store), read)
+
+
+def _no_sales(raw_sales: DataFrame) -> DataFrame:
+    return usable_sales(no_rows(raw_sales.sparkSession, raw_sales.schema))
 
 
 def _with_forecasts(totals: DataFrame) -> DataFrame:

@@ -1,49 +1,55 @@
 """The streaming jobs, ready to run on a folder of Parquet sources.
 
 Each catches up with the files that are there and returns its stored result. Given the same ``job_dir``, the
-next call reads only the files that have arrived since.
+next call reads only the files that have arrived since. ``mend`` also repairs text that is only partly garbled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from branchtally.operators.sizes import input_bytes
+from branchtally.plans.cleaning import mended
+from branchtally.plans.feeds import MendedStore
 from branchtally.plans.warehouse import Warehouse
 from branchtally.sources.scratch import scratch_folder
 from branchtally.sources.tables import read_source, stream_source
 from branchtally.streaming import jobs
-from branchtally.streaming.sinks import Sink
+from branchtally.streaming.sinks import LiveTable, Sink
 
 # A long backlog is worked off in several batches, so that a stop loses little work.
 _BATCH_BYTES_PER_PARTITION = 128 * 1024**2
 _BACKLOG_BYTES_PER_PARTITION = 4 * 1024**3
 
 
-def stream_file_load(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_file_load(spark: SparkSession, data_dir: str, job_dir: str | None = None, mend: bool = False) -> DataFrame:
     """The clean sales of all delivered files, each stored once however often it is sent."""
-    return jobs.load_files(*_feed_and_sink(spark, data_dir, job_dir, "sales_files")).finish()
+    return jobs.load_files(*_feed_and_sink(spark, data_dir, job_dir, source="sales_files"), mend).finish()
 
 
-def stream_fact_append(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_fact_append(spark: SparkSession, data_dir: str, job_dir: str | None = None, mend: bool = False) -> DataFrame:
     """The live fact table."""
-    warehouse = Warehouse.open(spark, data_dir).with_stored_dimensions()
-    return jobs.append_fact(*_feed_and_sink(spark, data_dir, job_dir), warehouse).finish()
+    with Warehouse.open(spark, data_dir, mend).with_stored_dimensions() as warehouse:
+        return jobs.append_fact(*_feed_and_sink(spark, data_dir, job_dir, mend), warehouse).finish()
 
 
-def stream_branch_scorecard(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_branch_scorecard(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, mend: bool = False
+) -> DataFrame:
     """The live monthly scorecard of branches and managers."""
-    warehouse = Warehouse.open(spark, data_dir).with_stored_dimensions()
-    return jobs.branch_scorecard(*_feed_and_sink(spark, data_dir, job_dir), warehouse).finish()
+    with Warehouse.open(spark, data_dir, mend).with_stored_dimensions() as warehouse:
+        return jobs.branch_scorecard(*_feed_and_sink(spark, data_dir, job_dir, mend), warehouse).finish()
 
 
-def stream_weekly_forecast(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_weekly_forecast(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, mend: bool = False
+) -> DataFrame:
     """The live weekly totals and forecasts of credit and of investment."""
-    return jobs.weekly_forecast(*_feed_and_sink(spark, data_dir, job_dir)).finish()
+    return jobs.weekly_forecast(*_feed_and_sink(spark, data_dir, job_dir, mend)).finish()
 
 
-def stream_top_sales(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_top_sales(spark: SparkSession, data_dir: str, job_dir: str | None = None, mend: bool = False) -> DataFrame:
     """The live list of each region's ten most profitable sales."""
-    warehouse = Warehouse.open(spark, data_dir).with_stored_dimensions(["customers", "cities"])
-    return jobs.top_sales(*_feed_and_sink(spark, data_dir, job_dir), warehouse).finish()
+    with Warehouse.open(spark, data_dir, mend).with_stored_dimensions(["customers", "cities"]) as warehouse:
+        return jobs.top_sales(*_feed_and_sink(spark, data_dir, job_dir, mend), warehouse).finish()
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
@@ -51,10 +57,18 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str, job_dir: str | None
     return jobs.feed_monitor(*_feed_and_sink(spark, data_dir, job_dir)).finish()
 
 
+def mended_warehouse_load(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """One fact table from the current sales, the legacy batches and the file stream, with all their text mended."""
+    sales_files, sink = _feed_and_sink(spark, data_dir, job_dir, source="sales_files")
+    store = MendedStore(Warehouse.open(spark, data_dir), sink.folder)
+    store.load_tables()
+    return LiveTable(sink.start(sales_files, store.load_delivery), store.read).finish()
+
+
 def _feed_and_sink(
-    spark: SparkSession, data_dir: str, job_dir: str | None, source: str = "raw_sales"
+    spark: SparkSession, data_dir: str, job_dir: str | None, mend: bool = False, source: str = "raw_sales"
 ) -> tuple[DataFrame, Sink]:
     backlog = input_bytes(read_source(spark, data_dir, source))
     partitions = max(spark.sparkContext.defaultParallelism, backlog // _BACKLOG_BYTES_PER_PARTITION)
     feed = stream_source(spark, data_dir, source, maxBytesPerTrigger=str(partitions * _BATCH_BYTES_PER_PARTITION))
-    return feed, Sink(job_dir or scratch_folder(spark, "stream"), state_partitions=partitions)
+    return mended(feed) if mend else feed, Sink(job_dir or scratch_folder(spark, "stream"), partitions=partitions)

@@ -1,77 +1,72 @@
 """Starting a stream into a stored table, so that it resumes after a stop without losing or repeating rows.
 
-Each job owns one folder, with its progress and state in ``checkpoint`` and its result in ``table``.
+Each job owns one folder, with its progress in ``checkpoint`` and its result in ``table``.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from branchtally.operators.columns import union_all
 from branchtally.operators.dedup import keep_first
+from branchtally.session import default_setting
 from branchtally.sources.versioned import VersionedTable
 
-Transform = Callable[[DataFrame], DataFrame]
-
-# A copy of a sale may come at any time, so every sale is remembered: on disk, not on the executors' heaps.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_SETTINGS_LOCK = Lock()
-
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The running streams of a job, and ``read`` for its result as stored so far."""
+    """The running stream of a job, and ``read`` for its result as stored so far."""
 
-    streams: Sequence[StreamingQuery]
+    stream: StreamingQuery
     read: Callable[[], DataFrame]
 
     def finish(self) -> DataFrame:
-        """Wait until the streams end, and return the stored result."""
+        """Wait until the stream ends, and return the stored result."""
         try:
-            for stream in self.streams:
-                stream.awaitTermination()
+            self.stream.awaitTermination()
         finally:
             self.stop()
         return self.read()
 
     def stop(self) -> None:
-        """Stop the streams. Starting the job on the same folder carries on from here."""
-        for stream in self.streams:
-            stream.stop()
+        """Stop the stream. Starting the job on the same folder carries on from here."""
+        self.stream.stop()
 
 
 @dataclass(frozen=True)
 class Sink:
     """Where a job stores its result, and how it runs.
 
-    With an ``interval`` such as ``"1 minute"`` it keeps running; without, it catches up and ends. Its state is
-    split once and for all at the first start: as ``spark.sql.shuffle.partitions`` says if the session sets that,
-    and otherwise into ``state_partitions``.
+    With an ``interval`` such as ``"1 minute"`` it keeps running; without, it catches up and ends. Its batches are
+    shuffled as ``spark.sql.shuffle.partitions`` says if the session sets that, and otherwise into ``partitions``.
     """
 
     folder: str
     interval: str | None = None
-    state_partitions: int = 200
+    partitions: int = 200
+
+    @property
+    def table_path(self) -> str:
+        """Where the result is."""
+        return f"{self.folder}/table"
+
+    def start(self, rows: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+        """Have ``store`` called with each batch and its number. After a stop, the last batch may come again."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode(mode).foreachBatch(store).trigger(**trigger)
+        with default_setting(rows.sparkSession, "spark.sql.shuffle.partitions", str(self.partitions)):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def append(self, rows: DataFrame) -> LiveTable:
-        """Append rows to a Parquet table, exactly once through the file sink's own log."""
-        path = f"{self.folder}/table"
-        stream = self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))
-        return LiveTable([stream], lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    def stored(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The result of a job that commits versions of it; no rows before the first."""
+        table = VersionedTable(spark, self.table_path)
+        return table.read() if table.version else no_rows(spark, schema)
 
     def upsert(self, totals: DataFrame, keys: Sequence[str]) -> LiveTable:
-        """Store a streaming aggregate by replacing the rows that each batch changes."""
+        """Store a small streaming aggregate by replacing the rows that each batch changes."""
 
         def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
             both = stored.selectExpr("*", "1 AS _age").unionByName(changed.selectExpr("*", "0 AS _age"))
@@ -79,55 +74,23 @@ class Sink:
 
         return self._commit_batches(totals, "update", totals.schema, merge)
 
-    def refresh(self, totals: DataFrame, derive: Transform) -> LiveTable:
-        """Store ``derive`` of the whole of a small streaming aggregate, for figures that need windows."""
-        return self._commit_batches(totals, "complete", _schema_after(derive, totals), lambda _, whole: derive(whole))
-
-    def reduce(self, rows: DataFrame, condense: Transform) -> LiveTable:
+    def reduce(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> LiveTable:
         """Store ``condense`` of the stored rows and each batch together. It must ignore rows that it sees twice."""
-        schema = _schema_after(condense, rows)
+        schema = condense(no_rows(rows.sparkSession, rows.schema)).schema
         return self._commit_batches(rows, "append", schema, lambda stored, batch: condense(union_all([batch, stored])))
 
     def _commit_batches(
         self, rows: DataFrame, mode: str, schema: StructType, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> LiveTable:
         """Replace the table by ``combine(stored, batch)``. A batch that is replayed after a stop changes nothing."""
-        path = f"{self.folder}/table"
 
-        def stored(spark: SparkSession) -> DataFrame:
-            table = VersionedTable(spark, path)
-            return table.read() if table.labels() else _no_rows(spark, schema)
-
-        def commit(batch: DataFrame, batch_id: int) -> None:
+        def commit(batch: DataFrame, number: int) -> None:
             spark = batch.sparkSession
-            VersionedTable(spark, path).commit(combine(stored(spark), batch), f"batch-{batch_id}")
+            VersionedTable(spark, self.table_path).commit(combine(self.stored(spark, schema), batch), f"batch-{number}")
 
-        stream = self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(commit))
-        return LiveTable([stream], lambda: stored(rows.sparkSession))
+        return LiveTable(self.start(rows, commit, mode), lambda: self.stored(rows.sparkSession, schema))
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.state_partitions)}):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
-
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table."""
     return spark.createDataFrame([], schema).limit(0)
-
-
-def _schema_after(transform: Transform, stream: DataFrame) -> StructType:
-    return transform(_no_rows(stream.sparkSession, stream.schema)).schema
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just while a starting stream copies them."""
-    with _SETTINGS_LOCK:
-        added = settings.keys() - spark.conf.getAll.keys()
-        for name in added:
-            spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in added:
-                spark.conf.unset(name)

@@ -140,6 +140,8 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
             [(key, pick(NAMES[2:]), pick([*city_ids, 404]), pick(NAMES)) for key in branch_ids * 2]
         ),
         "customer_updates": [*updates, *updates[::4], (99, moments[-1], *customers[-1])],
+        "legacy_sales": [],
+        "legacy_customers": [],
         "saved_filters": SAVED_FILTERS,
         "sales_files": [(50 - number, f"lote_{number}.csv", start, content) for number, content in enumerate(FILES)],
     }

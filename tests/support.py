@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Callable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -55,9 +53,7 @@ def evaluate(
 
 def plan_of(table: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(StringIO()) as printed:
-        table.explain("formatted")
-    return printed.getvalue()
+    return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
 
 
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:

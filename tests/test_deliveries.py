@@ -14,7 +14,6 @@ from branchtally.plans.queries import csv_ingest
 from branchtally.quality.queries import csv_file_validation
 from branchtally.schemas import SALE_CELLS, SOURCES
 from branchtally.sources.deliveries import accepted_sales, file_records
-from branchtally.sources.tables import read_source
 from branchtally.statements import statement
 from branchtally.streaming.queries import stream_file_load
 from tests import odd_sources
@@ -54,11 +53,6 @@ def test_ingest(spark, data_dir):
     assert_same_rows(tuples(csv_ingest(spark, data_dir)), ingested_by_hand(data_dir))
 
 
-def test_large_files_give_the_same_records_when_dealt_out(spark, odd_dir):
-    records = file_records(read_source(spark, odd_dir, "sales_files"), large_file_bytes=100)
-    assert_same_rows(tuples(accepted_sales(records)), ingested_by_hand(odd_dir))
-
-
 def test_what_cannot_be_loaded_is_set_aside(spark, odd_dir, tmp_path):
     for _ in range(2):
         csv_ingest(spark, odd_dir, str(tmp_path))
@@ -102,7 +96,8 @@ def test_files_can_come_from_a_drop_folder(spark, odd_dir, tmp_path):
     for number, content in enumerate(odd_sources.FILES):
         (tmp_path / "drop" / f"lote_{number}.csv").write_bytes(content)
     main(["watch", str(tmp_path / "drop"), str(tmp_path / "job")])
-    assert_same_table(spark.read.parquet(str(tmp_path / "job" / "table")), clean_sales_by_hand(odd_dir, tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "job" / "table")).drop("batch")
+    assert_same_table(stored, clean_sales_by_hand(odd_dir, tmp_path))
 
 
 def test_the_stream_resumes_and_ignores_resent_files(spark, odd_dir, tmp_path):

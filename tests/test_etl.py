@@ -13,16 +13,19 @@ from pyspark.sql import DataFrameWriter
 from pytest import approx
 
 from branchtally.cli import main
+from branchtally.plans.cleaning import clean_sales
 from branchtally.plans.etl import read_exported_fact, run_etl
-from branchtally.plans.fact import read_fact
+from branchtally.plans.fact import read_fact, store_fact
 from branchtally.reports import pages
+from branchtally.reports.queries import page_geography
 from branchtally.reports.selection import Selection
 from branchtally.schemas import FACT
 from branchtally.sources import SourceError
 from branchtally.sources.csv_sources import land_source
 from branchtally.sources.database import Database, embedded_database
 from branchtally.sources.exports import describe_export, write_export
-from tests.support import assert_same_rows, plan_of, tuples
+from branchtally.sources.tables import read_source
+from tests.support import assert_same_rows, plan_of, tuples, write_source
 
 SOURCES = {
     "clientes.csv": """ID , Segmento,Cliente_Estrategico,Ciudad
@@ -247,6 +250,28 @@ def test_split_sources_with_extra_columns_replace_what_a_stopped_run_left(spark,
     assert not list((tmp_path / "out").rglob("part-stale"))
 
 
+def test_sales_that_differ_only_in_an_extra_column_both_stay(spark, tmp_path):
+    header, sale = SOURCES["ventas.csv"].splitlines()[:2]
+    sources = write_sources(tmp_path, {"ventas.csv": f"{header},canal\n{sale},web\n{sale},app\n{sale},web\n"})
+    sales = clean_sales(land_source(spark, sources, "raw_sales"))
+    assert sorted(tuples(sales.select("line_no", "canal"))) == [(1, "web"), (2, "app")]
+
+
+def test_a_stored_table_that_lacks_a_declared_column_is_refused(spark, fact, tmp_path):
+    store_fact(fact.drop("region", "amount"), str(tmp_path))
+    with pytest.raises(SourceError, match="lacks the columns amount, region"):
+        read_fact(spark, str(tmp_path))
+    spark.range(1).toDF("line_no").write.parquet(str(tmp_path / "raw_cities.parquet"))
+    with pytest.raises(SourceError, match="lacks the columns id_ciudad"):
+        read_source(spark, str(tmp_path), "raw_cities")
+
+
+def test_pages_need_only_the_warehouse(spark, result, warehouse_dir, tmp_path):
+    write_source(tmp_path, "saved_filters", [(7, None, ["Centro"], None, None)])
+    figures = page_geography(spark, str(tmp_path), warehouse_dir).where("panel = 'city'")
+    assert tuples(figures) == [(7, "city", "Bogotá", "", "profit", 80)]
+
+
 def test_mending_is_an_option_of_the_job(spark, tmp_path):
     cities = "id_ciudad,ciudad,departamento,region\n10,Peña y PeÃ±ol,Nari&ntilde;o,Centro\n20,Ibagué,NA,Sur\n"
     sources = write_sources(tmp_path / "in", {"ciudades.csv": cities})
@@ -266,7 +291,7 @@ def test_records_keep_file_order_across_splits_and_compressed_files(spark, setti
     (tmp_path / "ciudades.csv" / "1.csv.gz").write_bytes(gzip.compress(cities(range(1, 100))))
     (tmp_path / "ciudades.csv" / "2.csv").write_bytes(cities(range(100, 3000)))
     with settings({"spark.sql.files.maxPartitionBytes": "4096"}):
-        landed = land_source(spark, str(tmp_path), "raw_cities", line_breaks=False)
+        landed = land_source(spark, str(tmp_path), "raw_cities")
     assert sorted(tuples(landed.select("line_no", "id_ciudad"))) == [(key, key) for key in range(1, 3000)]
 
 

@@ -1,5 +1,6 @@
 """Stored tables end in the same state however their input is cut up, replayed or interrupted."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,8 @@ from branchtally.plans.warehouse import Warehouse
 from branchtally.sources import files
 from branchtally.sources.versioned import VersionedTable
 from branchtally.statements import statement
-from tests.support import assert_same_rows, assert_same_table, run_sql, tuples
+from tests import odd_sources
+from tests.support import assert_same_rows, assert_same_table, run_sql, tuples, write_source
 
 
 class Stopped(Exception):
@@ -23,7 +25,7 @@ def stop_before_commit(monkeypatch, label: str) -> None:
     publish_line = files.publish_line
 
     def stop_or_publish(spark, path, line):
-        if path.endswith(label):
+        if json.loads(line)["label"].startswith(label):
             monkeypatch.undo()
             raise Stopped(path)
         publish_line(spark, path, line)
@@ -48,24 +50,49 @@ def test_a_commit_replaces_only_its_partitions_and_a_stopped_one_nothing(spark,
     assert spark.read.parquet(abandoned).count() == 30
 
 
-@pytest.mark.parametrize("stop_at", ["middle", "after-3-batches"])
-def test_batches_end_where_a_rebuild_does(spark, odd_dir, tmp_path, monkeypatch, stop_at):
-    warehouse = Warehouse.open(spark, odd_dir)
-    raw = warehouse.raw("raw_sales")
-    batches = {
-        "late lines": raw.where("line_no > 6e11"),
-        "middle": raw.where("line_no BETWEEN 1e11 AND 7e11"),
-        "early lines": raw.where("line_no < 1e11"),
-    }
-    stop_before_commit(monkeypatch, stop_at)
-    with pytest.raises(Stopped):
-        FactStore(warehouse, str(tmp_path)).load(batches)
-
-    store = FactStore(warehouse, str(tmp_path))
-    for _ in range(2):
+def test_a_second_writer_is_refused(spark, tmp_path):
+    first, second = (VersionedTable(spark, str(tmp_path)) for _ in range(2))
+    first.commit(spark.range(1), "first")
+    with pytest.raises(FileExistsError):
+        second.commit(spark.range(2), "second")
+    assert tuples(VersionedTable(spark, str(tmp_path)).read()) == [(0,)]
+
+
+def test_the_table_equals_a_rebuild_after_each_batch_also_across_a_stop(spark, odd_dir, tmp_path, monkeypatch):
+    warehouse, folder, tables = Warehouse.open(spark, odd_dir), str(tmp_path / "store"), odd_sources.tables()
+    for name, rows in tables.items():
+        write_source(tmp_path, name, rows)
+    batches = {}
+    for name, low, high in [("late lines", 6e11, 1e12), ("middle", 1e11, 7e11), ("early lines", 0, 1e11)]:
+        batches[name] = warehouse.raw("raw_sales").where(f"line_no BETWEEN {low} AND {high}")
+        if name == "middle":
+            stop_before_commit(monkeypatch, name)
+            with pytest.raises(Stopped):
+                FactStore(warehouse, folder).load(batches)
+        store = FactStore(warehouse, folder)
         store.load(batches)
-    assert store.loaded_batches() == list(batches) and len(store.fact.labels()) == 1
-    assert_same_table(store.fact.read(), run_sql(statement("enriched_fact"), odd_dir))
+        write_source(tmp_path, "raw_sales", [sale for sale in tables["raw_sales"] if sale[0] >= low])
+        assert_same_table(store.read(), run_sql(statement("enriched_fact"), tmp_path))
+
+    written = set(Path(folder).rglob("*"))
+    store.load(batches)
+    assert store.loaded_batches() == list(batches) and set(Path(folder).rglob("*")) == written
+
+
+def test_a_later_sale_of_a_loaded_year_is_not_lost(spark, tmp_path):
+    tables = odd_sources.tables()
+    received_at = tables.pop("raw_sales")[0][-1]
+    for name, rows in tables.items():
+        write_source(tmp_path, name, rows)
+    for line in (1, 2):
+        write_source(tmp_path, "raw_sales", [(line, 1, "3/1/2024", "cdt", str(line), "1", "1", 1, received_at)], f"{line}")
+        assert queries.incremental_fact_load(spark, str(tmp_path), str(tmp_path / "store")).count() == line
+
+
+def test_the_number_of_customer_buckets_stays_with_the_table(spark, odd_dir, tmp_path):
+    warehouse = Warehouse.open(spark, odd_dir)
+    FactStore(warehouse, str(tmp_path), customer_buckets=2).customers.start_from(warehouse.customers)
+    assert FactStore(warehouse, str(tmp_path)).customers.table.partitions_of(warehouse.customers) == {0, 1}
 
 
 def test_late_and_replayed_updates_overwrite_nothing_newer(spark, odd_dir, tmp_path):
@@ -91,11 +118,11 @@ def test_restating_stores_the_new_attributes_once_and_later_batches_keep_them(sp
     assert queries.fact_restatement(spark, odd_dir, str(tmp_path)).count() > 0
     warehouse = Warehouse.open(spark, odd_dir)
     store = FactStore(warehouse, str(tmp_path))
-    assert_same_table(store.fact.read(), expected)
+    assert_same_table(store.read(), expected)
 
     written = set(Path(store.fact.path).rglob("*"))
     assert_same_rows(tuples(queries.fact_restatement(spark, odd_dir, str(tmp_path))), [])
     assert set(Path(store.fact.path).rglob("*")) == written
 
     store.load({"all again": warehouse.raw("raw_sales")})
-    assert_same_table(store.fact.read(), expected)
+    assert_same_table(store.read(), expected)

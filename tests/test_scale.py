@@ -1,6 +1,7 @@
 """What must hold on a cluster: sound plans, equal results on the paths for large data, and shared scratch space."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +10,7 @@ from branchtally.catalog import QUERIES
 from branchtally.plans.warehouse import Warehouse
 from branchtally.reports.baskets import product_cross_holding
 from branchtally.reports.selection import shown_customers
+from branchtally.sources.database import Database
 from branchtally.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from branchtally.statements import statement
 from tests.support import assert_same_table, plan_of, run_sql
@@ -61,10 +63,41 @@ def test_the_top_ten_need_no_sort(spark, small_dir):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["top_sales"](spark, small_dir))
 
 
+def test_delivered_files_are_parsed_once(spark, small_dir, stored_plans):
+    for name in ("csv_ingest", "stream_file_load"):
+        stored_plans.clear()
+        last = plan_of(QUERIES[name](spark, small_dir))
+        assert len(re.findall(r"decode\(csv_bytes", "".join([*stored_plans, last]))) == 1
+
+
+def test_stale_sales_are_looked_for_once(spark, small_dir, stored_plans):
+    listed = plan_of(QUERIES["fact_restatement"](spark, small_dir))
+    assert sum("<=> new#" in plan for plan in stored_plans) == 1 and "Join" not in listed
+
+
+def test_the_database_is_loaded_from_stored_tables(spark, small_dir, monkeypatch):
+    plans, load = [], Database.replace_table
+    monkeypatch.setattr(Database, "replace_table", lambda *call: plans.append(plan_of(call[1])) or load(*call))
+    QUERIES["etl_database_load"](spark, small_dir)
+    assert len(plans) == 4 and not re.search("Join|Exchange", "".join(plans))
+
+
+def test_a_small_report_of_large_input_needs_no_range_sort(spark, settings, small_dir, stored_plans):
+    with settings({"spark.sql.files.maxPartitionBytes": "65536"}):
+        QUERIES["product_ranking"](spark, small_dir)
+    assert len(stored_plans) == 1 and "rangepartitioning" not in stored_plans[0]
+
+
+def test_a_page_keeps_no_copy_of_the_sales_beside_the_fact_table(spark, small_dir):
+    root = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(root.glob("*-sales-*"))
+    QUERIES["page_forecast"](spark, small_dir)
+    assert set(root.glob("*-sales-*")) == before
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     stored = materialize(spark.range(3), "numbers")
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert all(root.removeprefix("file:") in file for file in stored.inputFiles())
+    assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in stored.inputFiles())
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():

@@ -1,8 +1,12 @@
 """A stream that is fed in pieces, stopped and made to replay a batch ends where the batch statement does."""
 
+import re
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from branchtally.sources.tables import stream_source
+from branchtally.sources.versioned import BatchLog
 from branchtally.statements import statement
 from branchtally.streaming import jobs, queries
 from branchtally.streaming.sinks import Sink
@@ -38,13 +42,29 @@ def test_resuming_loses_and_recounts_nothing(spark, odd_dir, tmp_path, stream):
     assert_same_table(stream(spark, str(feed), str(job)), run_sql(statement(stream.__name__), odd_dir))
 
 
-def test_a_flood_of_copies_is_merged_before_it_reaches_the_state(spark, tmp_path):
-    first, *_ = odd_sources.tables()["raw_sales"]
-    write_source(tmp_path, "raw_sales", [(line, odd_sources.BUSY_CUSTOMER, *first[2:]) for line in range(30_000)])
-    live = jobs.weekly_forecast(stream_source(spark, str(tmp_path), "raw_sales"), Sink(f"{tmp_path}/job"))
-    live.finish()
-    state = next(step for step in live.streams[0].recentProgress[0].stateOperators if step.operatorName == "dedupe")
-    assert state.numRowsUpdated == 1 and state.customMetrics["numDroppedDuplicateRows"] < 10
+def test_a_flood_of_copies_is_merged_before_the_shuffle_and_only_sales_are_remembered(spark, tmp_path, stored_plans):
+    arrived = odd_sources.tables()["raw_sales"][0][-1]
+    days = ["3/1/2024"] * 30_000 + [f"no date {number}" for number in range(50)]
+    write_source(tmp_path, "raw_sales", [(line, 1, day, "cdt", "5", "1", "1", 1, arrived) for line, day in enumerate(days)])
+    assert queries.stream_weekly_forecast(spark, str(tmp_path), f"{tmp_path}/job").first().n_sales == 1
+    assert [len(row.digest) for row in spark.read.parquet(f"{tmp_path}/job/seen").collect()] == [32]
+    assert "partial_min(line_no" in stored_plans[0] and not re.search("Python|Arrow", "".join(stored_plans))
+
+
+def test_a_late_sale_rewrites_only_its_month_and_counts_once_across_a_stop(spark, tmp_path, monkeypatch):
+    tables, feed, job = odd_sources.tables(), str(tmp_path), tmp_path / "job"
+    for name, rows in {**tables, "raw_branches": [(1, 1, "Norte", 1, "Ana")]}.items():
+        write_source(tmp_path, name, rows, part="first")
+    before = sum(row.n_sales for row in queries.stream_branch_scorecard(spark, feed, str(job)).collect())
+
+    late = (0, odd_sources.BUSY_CUSTOMER, "9/2/2024", "cdt", "77", "7", "0.7", 1, tables["raw_sales"][0][-1])
+    write_source(tmp_path, "raw_sales", [late], part="second")
+    with monkeypatch.context() as stop, pytest.raises(StreamingQueryException):
+        # The job dies after it has added the sale to the scorecard, but before it remembers that sale.
+        stop.delattr(BatchLog, "append")
+        queries.stream_branch_scorecard(spark, feed, str(job))
+    assert sum(row.n_sales for row in queries.stream_branch_scorecard(spark, feed, str(job)).collect()) == before + 1
+    assert [part.name for part in (job / "table").glob("00000[2-9]*/_part=*")] == ["_part=202402"]
 
 
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
@@ -54,11 +74,11 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark
     feed = stream_source(spark, str(tmp_path), "raw_sales")
     live = jobs.feed_monitor(feed, Sink(f"{tmp_path}/job", interval="100 milliseconds"))
     try:
-        live.streams[0].processAllAvailable()
+        live.stream.processAllAvailable()
         assert sum(day.n_rows for day in live.read().collect()) == 500
         write_source(tmp_path, "raw_sales", sales[500:], part="_arriving")
         (tmp_path / "raw_sales.parquet" / "_arriving.parquet").rename(tmp_path / "raw_sales.parquet" / "second.parquet")
-        live.streams[0].processAllAvailable()
+        live.stream.processAllAvailable()
     finally:
         live.stop()
     assert_same_table(live.read(), run_sql(statement("stream_feed_monitor"), odd_dir))
