@@ -81,13 +81,17 @@ def _runs(active: DataFrame, capacity: int) -> list[_Run]:
 
 
 def _bins_to_open(runs: list[_Run], capacity: int) -> int:
-    """How many more bins the longer half of the waiting sizes needs for certain, by their volume or their number."""
+    """How many more bins the waiting items need for certain, by their volume or by their number.
+
+    Items over half a bin are served first, and then those over a quarter, so that shorter ones try their gaps.
+    """
     gaps, waiting = Counter(), Counter()
     for run in runs:
         (gaps if run.kind == _GAP else waiting)[run.size] += run.count
     sizes = sorted(waiting, reverse=True)
+    served_above = max(bound for bound in (capacity / 2, capacity / 4, 0) if bound < sizes[0])
     needed = items = volume = 0
-    for size in (size for size in sizes if 2 * size > sizes[0]):
+    for size in (size for size in sizes if size > served_above):
         items, volume = items + waiting[size], volume + waiting[size] * size
         room = sum(gap * count for gap, count in gaps.items() if gap >= size)
         places = sum(gap // size * count for gap, count in gaps.items())
