@@ -5,8 +5,8 @@ holder and with the holder just before it, which finds both the original and the
 too many holders to sort in one task, so they are paired with the first only. No line is left out, and there are at
 most two pairs per line and document.
 
-Each pair is aligned by patience diff, and the common blocks are deleted from the later document. Pairs are found
-and aligned on 64-bit line hashes; the texts are needed only to apply the result.
+Each pair is aligned by patience diff, and the common blocks, moved ones too, are deleted from the later document.
+Pairs are found and aligned on 64-bit line hashes; the texts are needed only to apply the result.
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from branchtally.llm.alignment import PatienceDiff
 from branchtally.llm.corpus import KEY, counting, document_key, let, text_or_empty, whole_row
+from branchtally.operators.lookup import lookup
 from branchtally.sources.scratch import Scratch, materialize
 
 _GUESTS_PER_ROW = 64
@@ -81,7 +82,8 @@ def _overlapping_pairs(outlines: DataFrame, rare_holders: int, scratch: Scratch)
     evidence = F.array_append(F.array_remove(F.array_distinct("hashes"), F.xxhash64(F.lit(""))), F.xxhash64("hashes"))
     holdings = outlines.select("doc", F.explode(evidence).alias("line"))
     lines = holdings.groupBy("line").agg(F.count("*").alias("holders"), F.min("doc").alias("first_holder"))
-    shared = scratch.store(holdings.join(lines.where("holders > 1"), "line"), "shared-lines")
+    lines = scratch.store(lines.where("holders > 1"), "shared-lines")
+    shared = scratch.store(lookup(holdings, lines, "line", spread_by="doc").where("holders > 1"), "holdings")
 
     previous = F.lag("doc").over(Window.partitionBy("line").orderBy("doc"))
     neighbours = shared.where(F.col("holders") <= rare_holders).select("doc", previous)
@@ -97,7 +99,8 @@ def _visits(pairs: DataFrame, outlines: DataFrame, scratch: Scratch) -> DataFram
     roles = f"IF({later_hosts}, later, earlier) AS host", f"IF({later_hosts}, earlier, later) AS doc"
     pairs = scratch.store(pairs.selectExpr(*roles).distinct(), "document-pairs")
     parts = pairs.groupBy("host").agg(F.ceil(F.count("*") / _GUESTS_PER_ROW).alias("parts"))
-    guests = pairs.join(parts, "host").join(outlines, "doc")
+    parts = scratch.store(parts.where("parts > 1"), "busy-hosts")
+    guests = lookup(pairs, parts, "host", spread_by="doc").join(outlines, "doc")
     parties = guests.groupBy("host", F.pmod(F.xxhash64("doc"), F.col("parts")))
     parties = parties.agg(F.collect_list(F.struct("doc", "hashes", "lengths")).alias("guests"))
     return parties.join(outlines.selectExpr("doc AS host", "hashes"), "host").select("host", "hashes", "guests")
@@ -109,7 +112,8 @@ def _align(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         for host, hashes, guests in zip(batch["host"].to_pylist(), batch["hashes"], batch["guests"]):
             diff, host_key = PatienceDiff(hashes.values.to_numpy().tolist()), _key_of(host)
             for guest in guests.as_py():
-                for guest_start, host_start, length in diff.common_blocks(guest["hashes"]):
+                aligned = diff.common_blocks(guest["hashes"])
+                for guest_start, host_start, length in [*aligned, *diff.moved_blocks(guest["hashes"], aligned)]:
                     if sum(guest["lengths"][guest_start : guest_start + length]) >= min_block_chars:
                         later, start = max((host_key, host_start), (_key_of(guest["doc"]), guest_start))
                         deletions.update((*later, line) for line in range(start, start + length))
