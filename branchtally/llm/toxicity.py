@@ -34,13 +34,15 @@ class Training:
     The sample has at most ``max_positives`` and ``max_unlabelled`` distinct texts, chosen by hash. The model uses
     the ``max_terms`` terms that point to toxicity most clearly, among those in ``min_support`` examples or more.
     Only the numbers of these terms per sampled text leave the executors. ``sparsity`` scales an L1 penalty.
+    Each step hides the share ``dropout`` of the terms, so that the model cannot lean on a few that fit by chance.
     """
 
     max_positives: int = 10_000
     max_unlabelled: int = 30_000
     max_terms: int = 2_000
     min_support: int = 3
-    sparsity: float = 0.005
+    sparsity: float = 0.003
+    dropout: float = 0.4
     steps: int = 400
     learning_rate: float = 0.1
 
@@ -110,15 +112,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "scor
 def minimize_risk(
     positives: Presence, unlabelled: Presence, n_terms: int, prior: float, training: Training
 ) -> np.ndarray:
-    """Descend the non-negative risk by Adam. Where the risk on clean text is below zero, climb back instead."""
+    """Descend the non-negative risk by Adam. A risk on clean text that is below zero counts as zero."""
     parameters = np.append(np.zeros(n_terms), math.log(prior / (1 - prior)))
     penalty = training.sparsity * prior / math.sqrt(positives.n_texts)
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
+    chance = np.random.default_rng(0)
     for step in range(1, training.steps + 1):
-        on_positives, positive_slope = positives.mean_score(parameters)
-        on_unlabelled, unlabelled_slope = unlabelled.mean_score(parameters)
+        shown = np.append(chance.random(n_terms) >= training.dropout, True)
+        on_positives, positive_slope = positives.mean_score(parameters * shown)
+        on_unlabelled, unlabelled_slope = unlabelled.mean_score(parameters * shown)
         clean_risk, clean_slope = on_unlabelled - prior * on_positives, unlabelled_slope - prior * positive_slope
-        gradient = clean_slope - prior * positive_slope if clean_risk >= 0 else -clean_slope
+        gradient = (clean_slope * (clean_risk >= 0) - prior * positive_slope) * shown
         gradient[:-1] += penalty
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.999 * energy + 0.001 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-12)

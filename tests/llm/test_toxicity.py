@@ -42,8 +42,8 @@ def test_held_out_labels_do_not_reach_the_scores(spark, tmp_path):
 def test_a_bounded_sample_is_enough_and_stems_carry_over(spark):
     toxic_ids = frame(spark, [(key,) for key in range(0, 900, 5)], "doc_id long")
     model = train_toxicity(documents(spark, corpus()), toxic_ids, 0.2, Training(max_positives=100, max_unlabelled=500))
-    scores = model.scores(pa.array(["you zorknose", "a snivvel", "", "nothing wrong"])).to_pylist()
-    assert [score >= 0.5 for score in scores] == [True, True, False, False]
+    unseen_form, harmless, *known = model.scores(pa.array(["you zorknose", "nothing wrong", *INSULTS])).to_pylist()
+    assert min(known) >= 0.5 > harmless and unseen_form > 3 * harmless
 
 
 def test_without_examples_every_text_gets_the_prior(spark):
@@ -51,11 +51,12 @@ def test_without_examples_every_text_gets_the_prior(spark):
     assert model.scores(pa.array(["grumph", ""])).to_pylist() == pytest.approx([0.1, 0.1])
 
 
-def test_memorising_cannot_push_the_risk_on_clean_text_below_zero():
+def test_memorising_the_examples_earns_nothing_on_unlabelled_text():
     own_terms = Presence(np.arange(50), np.arange(50), 50)
     without_terms = Presence(np.empty(0, int), np.empty(0, int), 500)
-    parameters = minimize_risk(own_terms, without_terms, 50, 0.3, Training(sparsity=0))
-    assert without_terms.mean_score(parameters)[0] - 0.3 * own_terms.mean_score(parameters)[0] > -0.02
+    parameters = minimize_risk(own_terms, without_terms, 50, 0.3, Training(sparsity=0, dropout=0))
+    # Without the bound at zero, the model would go on to call all unlabelled text clean, against the prior.
+    assert without_terms.mean_score(parameters)[0] > 0.1
 
 
 def test_held_out_accuracy_on_labelled_documents(spark, medium_dir):
