@@ -3,7 +3,7 @@
 Sales are first summed per pair of levels, which gives the sparse normal equations. These are solved by conjugate
 gradients, preconditioned with each level's number of sales, in the form that needs one matrix product and one
 round of sums per step (Chronopoulos and Gear, 1989). The matrix and all vectors are tables, so any number of levels
-is solved the same way, and branches that sell almost nothing but one product take no more steps than others.
+is solved the same way, and branches that sell almost nothing but one product add only a few steps.
 """
 
 from itertools import product
@@ -86,6 +86,6 @@ def _solve(matrix: DataFrame, levels: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _with_image(vectors: DataFrame, matrix: DataFrame) -> DataFrame:
     """Add the matrix times the ``residual``."""
-    terms = matrix.join(vectors.selectExpr("id AS other", "residual"), "other").selectExpr("id", "n * residual AS image")
-    both = union_all([vectors, terms])
+    terms = matrix.join(vectors.selectExpr("id AS other", "residual"), "other")
+    both = union_all([vectors, terms.selectExpr("id", "n * residual AS image")])
     return both.groupBy("id").agg(*[F.sum(name).alias(name) for name in both.columns[1:]])

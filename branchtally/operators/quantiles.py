@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchtally.operators.sizes import fits_broadcast, shuffle_width
 from branchtally.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -89,8 +90,19 @@ def _first_brackets(bands: DataFrame, by: Sequence[str], probabilities: Mapping[
     return _slot_holding("_rank", placed.selectExpr("*", f"explode(array_distinct(array({ranks}))) AS _rank"), by)
 
 
+def _with_brackets(values: DataFrame, brackets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """If the brackets are too many to broadcast, the few of the largest groups still are, so no hot key is shuffled."""
+    keys = [*by, "_band"]
+    if not by or fits_broadcast(brackets):
+        return values.join(F.broadcast(brackets), keys)
+    groups = brackets.select(*by, "n").distinct().orderBy(F.desc("n"), *by)
+    largest = F.broadcast(groups.limit(2 * shuffle_width(values)).select(*by))
+    hot = values.join(F.broadcast(brackets.join(largest, list(by), "left_semi")), keys)
+    return hot.unionByName(values.join(largest, list(by), "left_anti").join(brackets, keys))
+
+
 def _narrow(values: DataFrame, brackets: DataFrame, by: Sequence[str], slots: int) -> DataFrame:
-    inside = values.join(brackets, [*by, "_band"]).where("_value BETWEEN _low AND _high")
+    inside = _with_brackets(values, brackets, by).where("_value BETWEEN _low AND _high")
     slot = f"IF(_size <= {slots} OR _low = _high, _value, floor((_value - _low) / (_high - _low) * {slots})) AS _slot"
     histogram = _count(inside.selectExpr("*", slot), [*by, "n", "_rank", "_band", "_skip", "_slot"])
     return _slot_holding("_skip", histogram.withColumn("_before", _values_before([*by, "_rank"], "_slot")), by)

@@ -33,7 +33,8 @@ def load_deliveries(sales_files: DataFrame, dimensions: Mapping[str, DataFrame],
         replace_table(deliveries.malformed(records), warehouse_dir, "malformed_records")
         read, refused = records.where("record_no IS NOT NULL").agg(F.count("*"), F.count("problem")).first()
     stored = tables[FACT_TABLE].count()
-    return EtlResult.logged(tables, {"read": read, "refused": refused, "dropped": read - refused - stored, "stored": stored})
+    counts = {"read": read, "refused": refused, "dropped": read - refused - stored, "stored": stored}
+    return EtlResult.logged(tables, counts)
 
 
 def with_extras_listed(fact: DataFrame) -> DataFrame:

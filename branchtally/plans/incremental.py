@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchtally.operators.columns import union_all
 from branchtally.operators.lookup import lookup
 from branchtally.plans.cleaning import digested_sales, repaired_records
 from branchtally.plans.customer_history import BUCKETS, CustomerStore
@@ -65,12 +66,11 @@ class FactStore:
             if news.isEmpty():
                 self.fact.commit(stored.limit(0), label)
                 return
-            measured = ["product", "amount", "rate"]
-            benchmarks = Benchmarks.of(stored.select(measured).union(news.where("_stored_line IS NULL").select(measured)))
+            benchmarks = Benchmarks.of(union_all([stored, news.where("_stored_line IS NULL")]))
             displaced = scratch.store(news.where("_stored_line IS NOT NULL").select("digest"), "displaced")
             joined = self._dimensions.star_join(news.drop("_stored_line"))
             kept = stored.join(displaced, "digest", "left_anti")
-            self.fact.commit(benchmarks.enrich(kept.unionByName(joined, allowMissingColumns=True)), label)
+            self.fact.commit(benchmarks.enrich(union_all([kept, joined])), label)
 
     def restate(self, customer_updates: DataFrame) -> DataFrame:
         """Upsert the customers, give their stored sales the new attributes, and list those that change in a report.
@@ -82,9 +82,10 @@ class FactStore:
         vars(self).pop("_dimensions", None)
         updated = self.customers.table.read().where("update_no IS NOT NULL")
         located = self.warehouse.using(customers=updated).located_customers
+        current = located.select("customer_id", F.struct(*CUSTOMER_ATTRIBUTES).alias("new"))
         with Scratch() as scratch:
-            current = scratch.store(located.select("customer_id", F.struct(*CUSTOMER_ATTRIBUTES).alias("new")), "updated")
-            stale = materialize(lookup(self.fact.read(), current, "customer_id").where(_changes(CUSTOMER_ATTRIBUTES)), "stale")
+            compared = lookup(self.fact.read(), scratch.store(current, "updated"), "customer_id")
+            stale = materialize(compared.where(_changes(CUSTOMER_ATTRIBUTES)), "stale")
 
         if years := self.fact.partitions_of(stale):
             stored = self.fact.read(years)

@@ -76,7 +76,8 @@ def rejected_records(raw_sales: DataFrame) -> DataFrame:
 
 def double_counted_sales(raw_sales: DataFrame) -> DataFrame:
     """The clean sales that equal an earlier one in every value, with the source columns that are spelled otherwise."""
-    sales = materialize(spelled_sales(distinct_records(raw_sales)), "sales").withColumn("values", F.struct(*SALE_COLUMNS))
+    sales = materialize(spelled_sales(distinct_records(raw_sales)), "sales")
+    sales = sales.withColumn("values", F.struct(*SALE_COLUMNS))
     groups = sales.groupBy("values").agg(F.min(F.struct("line_no", "spelling")).alias("first"), F.count("*").alias("n"))
     doubles = lookup(sales, materialize(groups.where("n > 1"), "originals"), "values").where("line_no > first.line_no")
     spelled = sales.schema["spelling"].dataType.names

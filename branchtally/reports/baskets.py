@@ -5,18 +5,20 @@ one basket, and nearly all customers share a few hundred baskets. The rare accou
 cut into chunks, so that no row and no task holds all of its pairs.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchtally.operators.columns import union_all
-from branchtally.sources.scratch import materialize
+from branchtally.operators.lookup import lookup
+from branchtally.sources.scratch import Scratch, materialize
 
 _CHUNK_SIZE = 128
 
 
 def product_cross_holding(sales: DataFrame, customers: DataFrame, chunk_size: int = _CHUNK_SIZE) -> DataFrame:
     """Per segment and ordered pair of products: how many customers hold both, the attach rate and the lift."""
-    baskets = materialize(_baskets(sales, customers, chunk_size), "baskets")
+    with Scratch() as scratch:
+        baskets = materialize(_baskets(sales, customers, chunk_size, scratch), "baskets")
 
     held = baskets.selectExpr("*", "posexplode(products) AS (place, product)")
     holders = held.groupBy("segment", "product").agg(
@@ -40,16 +42,16 @@ def product_cross_holding(sales: DataFrame, customers: DataFrame, chunk_size: in
     )
 
 
-def _baskets(sales: DataFrame, customers: DataFrame, chunk_size: int) -> DataFrame:
-    """Sets of ``products`` and how many ``customers`` hold each. Chunks of a wide set name their ``owner``."""
-    holdings = sales.select("customer_id", "product").dropna().distinct().join(customers, "customer_id")
-    basket = Window.partitionBy("customer_id")
-    chunked = holdings.withColumns(
-        {
-            "chunk": F.floor((F.row_number().over(basket.orderBy("product")) - 1) / chunk_size),
-            "n_chunks": F.ceil(F.count("*").over(basket) / chunk_size),
-        }
-    )
+def _baskets(sales: DataFrame, customers: DataFrame, chunk_size: int, scratch: Scratch) -> DataFrame:
+    """Sets of ``products`` and how many ``customers`` hold each. Chunks of a wide set name their ``owner``.
+
+    Products are dealt to chunks by hash, in such a way that chunk 0 always has the first of them.
+    """
+    holdings = scratch.store(sales.select("customer_id", "product").dropna().distinct(), "holdings")
+    sizes = F.ceil(F.count("*") / chunk_size).alias("n_chunks"), F.min("product").alias("first_product")
+    holders = scratch.store(holdings.groupBy("customer_id").agg(*sizes).join(customers, "customer_id"), "holders")
+    chunked = lookup(holdings, holders, "customer_id", spread_by="product").where("n_chunks > 0")
+    chunked = chunked.withColumn("chunk", F.expr("pmod(bigint(hash(product)) - hash(first_product), n_chunks)"))
     chunks = chunked.groupBy("customer_id", "segment", "n_chunks", "chunk").agg(
         F.sort_array(F.collect_list("product")).alias("products")
     )

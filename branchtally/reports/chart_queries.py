@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from branchtally.reports import charts
-from branchtally.reports.inputs import shown_branch_sales, shown_rate_diffs, shown_sales, shown_tiers
+from branchtally.reports.inputs import (
+    shown_branch_sales,
+    shown_customer_totals,
+    shown_rate_diffs,
+    shown_sales,
+    shown_tiers,
+)
 
 
 def profit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +44,7 @@ def amount_by_type_and_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per customer segment, highest first."""
-    return charts.PROFIT_BY_SEGMENT.table(shown_sales(spark, data_dir))
+    return charts.PROFIT_BY_SEGMENT.table(shown_customer_totals(spark, data_dir))
 
 
 def rate_diff_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,27 +59,27 @@ def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of sales to strategic and to other customers, most frequent first."""
-    return charts.STRATEGIC_DISTRIBUTION.table(shown_sales(spark, data_dir))
+    return charts.STRATEGIC_DISTRIBUTION.table(shown_customer_totals(spark, data_dir))
 
 
 def profit_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per home region, highest first."""
-    return charts.PROFIT_BY_REGION.table(shown_sales(spark, data_dir))
+    return charts.PROFIT_BY_REGION.table(shown_customer_totals(spark, data_dir))
 
 
 def profit_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per home department, lowest first."""
-    return charts.PROFIT_BY_DEPARTMENT.table(shown_sales(spark, data_dir))
+    return charts.PROFIT_BY_DEPARTMENT.table(shown_customer_totals(spark, data_dir))
 
 
 def profit_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per home city, highest first."""
-    return charts.PROFIT_BY_CITY.table(shown_sales(spark, data_dir))
+    return charts.PROFIT_BY_CITY.table(shown_customer_totals(spark, data_dir))
 
 
 def profit_by_region_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per home region and customer segment."""
-    return charts.PROFIT_BY_REGION_AND_SEGMENT.table(shown_sales(spark, data_dir))
+    return charts.PROFIT_BY_REGION_AND_SEGMENT.table(shown_customer_totals(spark, data_dir))
 
 
 def rate_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:

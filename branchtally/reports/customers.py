@@ -82,11 +82,12 @@ def profit_concentration(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def customer_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Each cohort, a segment's first-time buyers of one quarter, in every quarter up to the latest with any sale."""
-    visits = summarize(sales.withColumn("period", F.expr("year * 4 + quarter - 1")), ["customer_id", "period"], ["profit"])
-    visits = visits.join(customers, "customer_id")
+    dated = sales.withColumn("period", F.expr("year * 4 + quarter - 1"))
+    visits = summarize(dated, ["customer_id", "period"], ["profit"]).join(customers, "customer_id")
     visits = visits.withColumn("first", F.min("period").over(Window.partitionBy("customer_id")))
     keys = ["segment", "first", "period"]
-    active = materialize(visits.groupBy(keys).agg(F.count("*").alias("n_active"), F.sum("profit").alias("profit")), "cohorts")
+    active = visits.groupBy(keys).agg(F.count("*").alias("n_active"), F.sum("profit").alias("profit"))
+    active = materialize(active, "cohorts")
 
     latest = F.lit(active.agg(F.max("period")).first()[0]).cast("int")
     cohorts = active.where("period = first").selectExpr("segment", "first", "n_active AS cohort_size")

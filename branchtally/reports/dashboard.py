@@ -46,8 +46,8 @@ class Dashboard:
 def extra_column_report(fact: DataFrame, selections: Selections = Selection()) -> DataFrame:
     """The selected sales by each value of each extra column, with their share of all the selection's sales."""
     by, keys, measures = selections.keys, ["column_name", "value"], ["n_sales", "amount", "profit", "mean_rate"]
-    sales = selections.narrow(fact)
-    pairs = [F.struct(F.lit(name), F.col(quoted(column)).cast("string")) for name, column in extra_columns(fact).items()]
+    sales, extras = selections.narrow(fact), extra_columns(fact)
+    pairs = [F.struct(F.lit(name), F.col(quoted(column)).cast("string")) for name, column in extras.items()]
     pairs = F.array(*pairs).cast("array<struct<column_name: string, value: string>>")
     cells = sales.select(*FILTER_COLUMNS, "amount", "profit", "rate", F.inline(pairs)).where("value IS NOT NULL")
     report = summarize(selections.assign(subtotals(cells, [*FILTER_COLUMNS, *keys], measures)), [*by, *keys], measures)

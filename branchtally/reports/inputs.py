@@ -1,9 +1,11 @@
 """The shown sales straight from the sources, with only as much of the fact table built as a report needs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from branchtally.plans.fact import product_mean_rates, tier_edges, with_amount_tier, with_rate_diff
 from branchtally.plans.warehouse import Warehouse
+from branchtally.reports.measures import subtotals
 from branchtally.reports.selection import FILTER_COLUMNS, shown
 from branchtally.sources.scratch import materialize
 
@@ -13,6 +15,14 @@ def shown_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown(Warehouse.open(spark, data_dir).located_sales)
 
 
+def shown_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Their subtotals per customer, for reports by customer attributes. Only these are joined, not every sale."""
+    warehouse = Warehouse.open(spark, data_dir)
+    totals = subtotals(warehouse.sales, ["customer_id"], ["amount", "profit", "mean_rate"])
+    customers = warehouse.located_customers.dropna(subset=["region", "segment"])
+    return totals.join(customers, "customer_id").withColumn("_flags", F.expr("is_strategic * _sales"))
+
+
 def shown_branch_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """With branch and manager as well."""
     warehouse = Warehouse.open(spark, data_dir)

@@ -55,7 +55,8 @@ def with_headings(table: DataFrame, panel: str) -> DataFrame:
 class Panel:
     """One table of a page: its rows, the columns that name a row, those that hold its figures, and its order.
 
-    ``topic`` lets several panels on the same subject share a name in the page's long form.
+    ``topic`` lets several panels on the same subject share a name in the page's long form. A panel that only repeats
+    figures of another names no ``measures``, and is left out there.
     """
 
     rows: DataFrame
@@ -86,7 +87,8 @@ class Page:
 
     def long_form(self) -> DataFrame:
         """All figures in one table, a row for each panel, label, sublabel and measure."""
-        return union_all(self._unpivot(panel.topic or name, panel) for name, panel in self.panels.items())
+        panels = [(panel.topic or name, panel) for name, panel in self.panels.items() if panel.measures]
+        return union_all(self._unpivot(name, panel) for name, panel in panels)
 
     def _unpivot(self, name: str, panel: Panel) -> DataFrame:
         label, sublabel = [*panel.labels, "''", "''"][:2]
@@ -190,7 +192,7 @@ def forecast_page(fact: DataFrame) -> Page:
     panels = {
         "cards": Panel(weekly.forecast_summary(weeks), (), ("moving_average", "change_pct", "trend_forecast")),
         "series": Panel(weekly.history_with_projection(weeks), ("week", "kind"), figures, ("week",), topic="week"),
-        "base_weeks": Panel(weekly.base_weeks(weeks), ("week",), ("n_sales", "profit", "amount"), ("week",)),
+        "base_weeks": Panel(weekly.base_weeks(weeks), ("week",), (), ("week",)),
     }
     return Page((), panels)
 

@@ -26,7 +26,13 @@ from branchtally.reports import (
     selection,
     summary,
 )
-from branchtally.reports.inputs import shown_branch_sales, shown_rate_diffs, shown_sales, stored_columns
+from branchtally.reports.inputs import (
+    shown_branch_sales,
+    shown_customer_totals,
+    shown_rate_diffs,
+    shown_sales,
+    stored_columns,
+)
 from branchtally.reports.selection import FILTER_COLUMNS, SavedSelections, shown_customers
 from branchtally.sources.scratch import materialize, scratch_folder
 from branchtally.sources.tables import read_source, replace_table
@@ -45,7 +51,7 @@ def dashboard_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit, amount, mean rate and strategic sales, with their labels."""
-    return summary.kpi_cards(shown_sales(spark, data_dir))
+    return summary.kpi_cards(shown_customer_totals(spark, data_dir))
 
 
 def amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,18 +129,18 @@ def profit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each quarter's first-time buyers buy again in the later quarters, and what they bring, per segment."""
+    """How many of each quarter's first-time buyers buy again later, and what they bring, per segment."""
     return customers.customer_retention(*_sales_and_customers(Warehouse.open(spark, data_dir)))
 
 
 def geography_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions, departments and cities by the profit that their customers bring."""
-    return geography.geography_ranking(shown_sales(spark, data_dir))
+    return geography.geography_ranking(shown_customer_totals(spark, data_dir))
 
 
 def geography_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit from the whole bank down to each city."""
-    return geography.geography_drilldown(shown_sales(spark, data_dir))
+    return geography.geography_drilldown(shown_customer_totals(spark, data_dir))
 
 
 def region_flows(spark: SparkSession, data_dir: str) -> DataFrame:

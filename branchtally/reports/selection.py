@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from branchtally.operators.columns import union_all
 from branchtally.operators.ranking import with_position
+from branchtally.operators.sizes import fits_broadcast, shuffle_width
 
 FILTER_COLUMNS = ("year", "region", "segment", "product_type")
 
@@ -71,6 +72,12 @@ class SavedSelections:
             " AND (sel_years IS NULL OR array_contains(sel_years, year))"
             " AND (sel_types IS NULL OR array_contains(sel_types, product_type))"
         )
+        if not fits_broadcast(self.table):
+            # There are few keys and every row has the key (any, any), so all of them are salted.
+            width = shuffle_width(rows)
+            probes = probes.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(width)))
+            index = index.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+            matches &= F.col("_salt") == F.col("_copy")
         return probes.join(index, matches).select("filter_id", *rows.columns)
 
     def pad(self, rows: DataFrame) -> DataFrame:

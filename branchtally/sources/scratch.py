@@ -31,9 +31,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return TemporaryFolder(spark, _checkpoint_root(spark), label).path
 
 
-def materialize(table: DataFrame, label: str) -> DataFrame:
+def materialize(table: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``table`` now and return a scan of the stored result, which lasts as long as the application."""
-    return Scratch().store(table, label)
+    return Scratch().store(table, label, compression)
 
 
 class Scratch:
@@ -48,11 +48,11 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self.free(*self._folders)
 
-    def store(self, table: DataFrame, label: str) -> DataFrame:
-        """Compute ``table`` now and return a scan of the stored result."""
+    def store(self, table: DataFrame, label: str, compression: str | None = None) -> DataFrame:
+        """Compute ``table`` now and return a scan of the stored result. ``compression`` overrides the session's."""
         spark = table.sparkSession
         folder = TemporaryFolder(spark, _checkpoint_root(spark), label)
-        table.write.parquet(f"{folder.path}/rows")
+        table.write.parquet(f"{folder.path}/rows", compression=compression)
         stored = spark.read.schema(table.schema).parquet(f"{folder.path}/rows")
         self._folders[stored] = folder
         return stored

@@ -46,11 +46,12 @@ class VersionedTable:
         Raises ``FileExistsError``, and changes nothing, if another writer has committed since this one opened it.
         """
         folder = f"{self.version + 1:06d}.{uuid.uuid4().hex[:12]}"
+        path = f"{self.path}/{folder}"
         if self.partition:
-            rows.withColumn("_part", F.expr(self.partition)).write.parquet(f"{self.path}/{folder}", partitionBy="_part")
-            written = [name for name in files.names_in(self.spark, f"{self.path}/{folder}") if name.startswith("_part=")]
+            rows.withColumn("_part", F.expr(self.partition)).write.parquet(path, partitionBy="_part")
+            written = [name for name in files.names_in(self.spark, path) if name.startswith("_part=")]
         else:
-            rows.write.parquet(f"{self.path}/{folder}")
+            rows.write.parquet(path)
             written = [""]
         folders = (self._marker(self.version)["folders"] if self.version else {}) | dict.fromkeys(written, folder)
         marker = {"label": label, "partition": self.partition, "schema": rows.schema.jsonValue(), "folders": folders}

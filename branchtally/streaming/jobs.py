@@ -38,20 +38,18 @@ LATE_AFTER_DAYS = 7
 
 def load_files(sales_files: DataFrame, sink: Sink, mend: bool = False) -> LiveTable:
     """Append each clean sale of the delivered files once. What cannot be loaded goes to ``refused/table``."""
-
-    def accepted(records: DataFrame) -> DataFrame:
-        sales = deliveries.accepted_sales(records, prepare=mended if mend else None)
-        return sales.drop("file_id").withColumnRenamed("record_no", "line_no")
+    spark, schema = sales_files.sparkSession, StructType([FACT[name] for name in SALE_COLUMNS])
+    log = BatchLog(spark, sink.table_path)
 
     def store(files: DataFrame, number: int) -> None:
         with Scratch() as scratch:
             records = scratch.store(deliveries.file_records(files), "records")
             BatchLog(spark, f"{sink.folder}/refused/table").append(deliveries.refused(records), number)
-            deliver_new_sales(accepted(records), number, sink.folder, lambda new: log.append(new.drop("line_no"), number))
+            sales = deliveries.accepted_sales(records, prepare=mended if mend else None)
+            sales = sales.drop("file_id").withColumnRenamed("record_no", "line_no")
+            deliver_new_sales(sales, number, sink.folder, lambda new: log.append(new.drop("line_no"), number))
 
-    spark = sales_files.sparkSession
-    log = BatchLog(spark, sink.table_path)
-    return LiveTable(sink.start(sales_files, store), lambda: log.read(StructType([FACT[name] for name in SALE_COLUMNS])))
+    return LiveTable(sink.start(sales_files, store), lambda: log.read(schema))
 
 
 def append_fact(raw_sales: DataFrame, sink: Sink, warehouse: Warehouse) -> LiveTable:

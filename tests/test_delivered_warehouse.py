@@ -72,7 +72,8 @@ def test_extra_columns_reach_the_warehouse_and_their_report(spark, data_dir, tmp
     ]
     values = [("canal", "Bogotá\r\nweb"), ("canal", "app"), ("year", "bisiesto")]
     expected = [(*value, 1, 100.0, 10.0, 0.1, 0.25) for value in values]
-    assert_same_rows(tuples(queries.extra_column_report(spark, data_dir, str(tmp_path))), [(1, *row) for row in expected])
+    saved = queries.extra_column_report(spark, data_dir, str(tmp_path))
+    assert_same_rows(tuples(saved), [(1, *row) for row in expected])
     assert_same_rows(tuples(dashboard.extra_column_report(read_fact(spark, str(tmp_path), extras=True))), expected)
 
 

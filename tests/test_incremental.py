@@ -85,7 +85,8 @@ def test_a_later_sale_of_a_loaded_year_is_not_lost(spark, tmp_path):
     for name, rows in tables.items():
         write_source(tmp_path, name, rows)
     for line in (1, 2):
-        write_source(tmp_path, "raw_sales", [(line, 1, "3/1/2024", "cdt", str(line), "1", "1", 1, received_at)], f"{line}")
+        sale = line, 1, "3/1/2024", "cdt", str(line), "1", "1", 1, received_at
+        write_source(tmp_path, "raw_sales", [sale], part=str(line))
         assert queries.incremental_fact_load(spark, str(tmp_path), str(tmp_path / "store")).count() == line
 
 

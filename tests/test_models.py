@@ -9,7 +9,6 @@ from pytest import approx
 
 from branchtally.models import effects, kmeans, profit, queries
 from branchtally.models.habits import HABITS
-from branchtally.plans.warehouse import Warehouse
 from branchtally.statements import statement
 from tests.support import frame, run_sql
 

@@ -21,7 +21,16 @@ LARGE_DATA = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.max
 
 @pytest.mark.parametrize(
     "name",
-    ["enriched_fact", "rejected_sales", "product_ranking", "filter_options", "branch_rank_by_quarter", "region_flows"],
+    [
+        "enriched_fact",
+        "rejected_sales",
+        "product_ranking",
+        "filter_options",
+        "branch_rank_by_quarter",
+        "region_flows",
+        "dashboard_filter",
+        "tiers_within_product",
+    ],
 )
 def test_results_are_the_same_when_nothing_is_small(spark, settings, odd_dir, name):
     with settings(LARGE_DATA):

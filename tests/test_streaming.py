@@ -45,7 +45,8 @@ def test_resuming_loses_and_recounts_nothing(spark, odd_dir, tmp_path, stream):
 def test_a_flood_of_copies_is_merged_before_the_shuffle_and_only_sales_are_remembered(spark, tmp_path, stored_plans):
     arrived = odd_sources.tables()["raw_sales"][0][-1]
     days = ["3/1/2024"] * 30_000 + [f"no date {number}" for number in range(50)]
-    write_source(tmp_path, "raw_sales", [(line, 1, day, "cdt", "5", "1", "1", 1, arrived) for line, day in enumerate(days)])
+    records = [(line, 1, day, "cdt", "5", "1", "1", 1, arrived) for line, day in enumerate(days)]
+    write_source(tmp_path, "raw_sales", records)
     assert queries.stream_weekly_forecast(spark, str(tmp_path), f"{tmp_path}/job").first().n_sales == 1
     assert [len(row.digest) for row in spark.read.parquet(f"{tmp_path}/job/seen").collect()] == [32]
     assert "partial_min(line_no" in stored_plans[0] and not re.search("Python|Arrow", "".join(stored_plans))

@@ -201,7 +201,8 @@ def test_figures_worked_by_hand(spark, bank_dir, name):
 
 def test_a_rate_is_an_outlier_beyond_three_deviations(spark, tmp_path):
     rates = enumerate(["0.26"] + ["0.1"] * 15)
-    write_source(tmp_path, "raw_sales", [(line, line, "3/1/2024", "cdt", "1", "1", rate, 1, None) for line, rate in rates])
+    sales = [(line, line, "3/1/2024", "cdt", "1", "1", rate, 1, None) for line, rate in rates]
+    write_source(tmp_path, "raw_sales", sales)
     found = QUERIES["rate_outliers"](spark, str(tmp_path)).select("line_no", "rate_diff", "z_score")
     assert_same_rows(tuples(found), [(0, 0.15, 0.15 / 0.04)])
 
