@@ -32,16 +32,18 @@ class Training:
     """How the classifier is fitted.
 
     The sample has at most ``max_positives`` and ``max_unlabelled`` distinct texts, chosen by hash. The model uses
-    the ``max_terms`` terms that point to toxicity most clearly, among those in ``min_support`` examples or more.
-    Only the numbers of these terms per sampled text leave the executors. ``sparsity`` scales an L1 penalty.
-    Each step hides the share ``dropout`` of the terms, so that the model cannot lean on a few that fit by chance.
+    the ``max_terms`` terms with the most evidence, at least ``min_evidence``: the log-likelihood by which a term's
+    examples favour toxic over unlabelled text. Only the numbers of these terms per text leave the executors.
+
+    ``sparsity`` scales an L1 penalty. Each step hides the share ``dropout`` of the terms, so that the model cannot
+    lean on a few that fit by chance.
     """
 
     max_positives: int = 10_000
     max_unlabelled: int = 30_000
     max_terms: int = 2_000
-    min_support: int = 3
-    sparsity: float = 0.003
+    min_evidence: float = 7.0
+    sparsity: float = 0.007
     dropout: float = 0.4
     steps: int = 400
     learning_rate: float = 0.1
@@ -151,10 +153,10 @@ def _telling_terms(sample: DataFrame, prior: float, training: Training) -> tuple
         counts = sample.where(side).select("text").mapInArrow(_count_terms, "term string, texts long")
         return counts.groupBy("term").agg(F.sum("texts").alias(name))
 
-    counts = holders("toxic", "positives").where(F.col("positives") >= training.min_support)
-    counts = counts.join(holders("NOT toxic", "unlabelled"), "term", "left").fillna(0)
+    counts = holders("toxic", "positives").join(holders("NOT toxic", "unlabelled"), "term", "left").fillna(0)
     lift = (F.col("positives") / sizes[True]) / ((F.col("unlabelled") + 2) / sizes[False])
-    best = counts.where(prior * lift >= 0.5).orderBy(F.desc(F.col("positives") * F.log(lift)), "term")
+    evidence = F.col("positives") * F.log(lift)
+    best = counts.where((prior * lift >= 0.5) & (evidence >= training.min_evidence)).orderBy(evidence.desc(), "term")
     return tuple(row.term for row in best.limit(training.max_terms).collect())
 
 
