@@ -13,6 +13,7 @@ Names have 64 bits. Among n candidates, a given window is taken for another with
 
 import math
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -74,13 +75,21 @@ def drop_repeated_spans(
     return _cut(documents, window, first_length, block_bytes).select("row.*")
 
 
+def repeat_profile(documents: DataFrame, first_length: int = 5) -> dict[int, int]:
+    """How many windows repeat at each doubled length, up to the first at which none does. It helps to pick a window."""
+    with Scratch() as scratch:
+        return {
+            length: (survivors.agg(F.sum(F.octet_length("low"))).first()[0] or 0) // 2
+            for length, survivors in _levels(documents, first_length, sys.maxsize, arrays.BLOCK_BYTES, scratch)
+        }
+
+
 def _cut(documents: DataFrame, window: int, first_length: int, block_bytes: int) -> DataFrame:
-    if min(window, first_length) < 1:
-        raise ValueError("A window needs at least one word.")
-    texts = documents.select(*document_key(), text_or_empty().alias("text"))
-    slices = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
-    slices = max(slices, 4 * documents.sparkSession.sparkContext.defaultParallelism)
-    spans = _find_spans(texts, _Level(min(first_length, window), window, slices), block_bytes)
+    with Scratch() as scratch:
+        *_, (_, survivors) = _levels(documents, first_length, window, block_bytes, scratch)
+        schema = f"id_order long, text_hash long, spans {_SPANS}"
+        spans = survivors.groupBy("block").applyInArrow(lambda block: _merge_windows(block, window), schema)
+        spans = materialize(spans.dropDuplicates(KEY), "spans")
 
     @F.arrow_udf("string")
     def without(text: pa.Array, cuts: pa.Array) -> pa.Array:
@@ -91,20 +100,26 @@ def _cut(documents: DataFrame, window: int, first_length: int, block_bytes: int)
     return rows.withColumn("row", F.col("row").withField("text", F.coalesce(shortened, "row.text")))
 
 
-def _find_spans(texts: DataFrame, level: _Level, block_bytes: int) -> DataFrame:
-    """Double the windows until they are long enough or none survives, and list the documents that have some."""
+def _levels(
+    documents: DataFrame, first_length: int, goal: int, block_bytes: int, scratch: Scratch
+) -> Iterator[tuple[int, DataFrame]]:
+    """Each length with its surviving windows, until none survives or the ``goal`` is reached. Only the last stays."""
+    if min(first_length, goal) < 1:
+        raise ValueError("A window needs at least one word.")
+    spark, texts = documents.sparkSession, documents.select(*document_key(), text_or_empty().alias("text"))
+    slices = math.ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
+    level = _Level(min(first_length, goal), goal, max(slices, 4 * spark.sparkContext.defaultParallelism))
     # Sorted, a repeated task forms the same blocks, and an earlier position in a block is earlier in the corpus.
     parcels = texts.sortWithinPartitions(*KEY).mapInArrow(partial(_first_windows, level, block_bytes), _PARCELS)
-    with Scratch() as scratch, prompt_shuffle_cleanup(texts.sparkSession):
-        survivors = scratch.store(_compared(parcels, level), "windows")
-        while not level.is_last and not survivors.where("directory IS NULL").isEmpty():
-            parcels = _extended(survivors, level)
-            shorter, level = survivors, level.doubled()
+    shorter = []
+    while True:
+        with prompt_shuffle_cleanup(spark):
             survivors = scratch.store(_compared(parcels, level), "windows")
-            scratch.free(shorter)
-        schema = f"id_order long, text_hash long, spans {_SPANS}"
-        spans = survivors.groupBy("block").applyInArrow(lambda block: _merge_windows(block, level.goal), schema)
-        return materialize(spans.dropDuplicates(KEY), "spans")
+        scratch.free(*shorter)
+        yield level.length, survivors
+        if level.is_last or survivors.where("directory IS NULL").isEmpty():
+            return
+        parcels, shorter, level = _extended(survivors, level), [survivors], level.doubled()
 
 
 def _compared(parcels: DataFrame, level: _Level) -> DataFrame:

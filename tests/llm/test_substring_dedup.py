@@ -5,7 +5,7 @@ import random
 import pytest
 
 from branchtally.llm.queries import substring_dedup
-from branchtally.llm.substring_dedup import repeated_spans
+from branchtally.llm.substring_dedup import repeat_profile, repeated_spans
 from tests.llm.corpora import ODD_ROWS, documents, prose, stated_result, words
 from tests.support import assert_same_rows, assert_same_table, tuples
 
@@ -26,7 +26,7 @@ def kept_by_hand(rows: list[tuple], window: int) -> list[tuple]:
 def test_spans_equal_those_by_hand(spark, window, first_length, block_bytes):
     chance, passage = random.Random(window), words(prose("passage", 60))
     rows = [(key, " ".join(chance.choices("ab", [5, 1], k=key))) for key in range(70)]
-    rows += [(100 + size, f"{prose(size, 9)} {' '.join(passage[:size])}\n{prose(-size - 0.5, 3)}") for size in range(60)]
+    rows += [(100 + size, f"{prose(size, 9)} {' '.join(passage[:size])}\n{prose(99 + size, 3)}") for size in range(60)]
     rows += [(200, " ".join(passage[:10])), (201, " ".join(passage[10:20])), (9999, prose("long", 70_000)[-900:])]
     rows += [row for row in ODD_ROWS if window > 1 or row[0] != 9007]
     found = [
@@ -47,5 +47,10 @@ def test_doubling_ends_early_when_nothing_repeats(spark):
     assert sorted(tuples(repeated_spans(documents(spark, rows)))) == [(key, [], text) for key, text in rows]
 
 
+def test_doubling_goes_on_until_no_window_survives(spark):
+    rows = [(seed, f"{prose(seed, 30)} {prose('passage', 50)}") for seed in range(2)]
+    assert repeat_profile(documents(spark, rows), first_length=10) == {10: 2 * 41, 20: 2 * 31, 40: 2 * 11, 80: 0}
+
+
 def test_the_query_agrees_with_its_statement(spark, medium_dir):
     assert_same_table(substring_dedup(spark, medium_dir), stated_result("substring_dedup", medium_dir))
