@@ -15,6 +15,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORD_BYTES = 32
 # Bytes that cannot begin a white-space character in UTF-8.
 _STARTS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
@@ -76,7 +77,7 @@ class Encoder:
         return np.concatenate([np.empty(0, TOKEN_ID), *ids]), arrays.offsets_of(np.fromiter(map(len, ids), np.int64))
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        """A binary cell of ids for each distinct word. The words that have gone unused longest are forgotten."""
+        """A binary cell of ids for each distinct word. Long words and those unused for longest are forgotten."""
         places = pc.index_in(self._words, words)
         known = places.drop_null().to_numpy()
         is_new = np.ones(len(words), bool)
@@ -89,8 +90,11 @@ class Encoder:
             arrays.to_binary(*self._encode_whole(words.take(opening))),
         ]
         ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([known, inner, opening])))
-        self._words = pa.concat_arrays([words, self._words.filter(places.is_null())])[:_REMEMBERED_WORDS]
-        self._word_ids = pa.concat_arrays([ids, self._word_ids.filter(places.is_null())])[:_REMEMBERED_WORDS]
+        is_short = pc.less_equal(pc.binary_length(words), _REMEMBERED_WORD_BYTES)
+        self._words, self._word_ids = (
+            pa.concat_arrays([recent.filter(is_short), older.filter(places.is_null())])[:_REMEMBERED_WORDS]
+            for recent, older in ((words, self._words), (ids, self._word_ids))
+        )
         return ids
 
     def _encode_in_rows(self, words: pa.Array) -> pa.Array:
