@@ -45,7 +45,8 @@ def best_fit(items: DataFrame, capacity: int) -> DataFrame:
 
     Bins are numbered from 0 and filled from offset 0 without holes. Of equal sizes, the smaller id goes first.
     """
-    rows = items.selectExpr(f"{_WAITING} AS kind", "bigint(size)", "id", "bigint(NULL) AS bin", "bigint(NULL) AS offset")
+    unplaced = "bigint(NULL) AS bin", "bigint(NULL) AS offset"
+    rows = items.selectExpr(f"{_WAITING} AS kind", "bigint(size) AS size", "id", *unplaced)
     placed, n_bins = [], 0
     with Scratch() as scratch:
         while True:

@@ -100,7 +100,8 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat = ChatFormat(
     """
     turn = F.struct(id_order("turn"), text_or_empty("role").alias("role"), text_or_empty().alias("text"))
     in_order = F.transform(F.sort_array(F.collect_list(turn)), lambda row: F.struct(row["role"], row["text"]))
-    conversations = turns.groupBy("conv_id").agg(in_order.cast("array<struct<role: string, text: string>>").alias("turns"))
+    in_order = in_order.cast("array<struct<role: string, text: string>>")
+    conversations = turns.groupBy("conv_id").agg(in_order.alias("turns"))
     with Scratch() as scratch:
         conversations = scratch.store(conversations.withColumn("path_id", F.sha2(F.to_json("turns"), 256)), "chats")
         distinct = scratch.store(conversations.select("path_id", "turns").dropDuplicates(["path_id"]), "distinct-chats")

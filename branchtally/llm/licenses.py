@@ -98,7 +98,8 @@ def _signature(text: Column, known: Column) -> Column:
         headless = F.concat(F.lit(_UNKNOWN), code_of(F.substr(sentence, F.instr(sentence, "\n"))))
         by_line = F.array_join(F.transform(F.split(sentence, "\n"), code_of), "")
         of_parts = F.when(sentence.contains("\n"), F.coalesce(headless, by_line))
-        return let(F.coalesce(code_of(sentence), of_parts), lambda found: F.when(found != "", found).otherwise(_UNKNOWN))
+        codes = F.coalesce(code_of(sentence), of_parts)
+        return let(codes, lambda found: F.when(found != "", found).otherwise(_UNKNOWN))
 
     sentences = F.transform(F.split(text, _SENTENCE_END), lambda sentence: F.btrim(sentence, F.lit(" \t\r\n")))
     return F.array_join(F.transform(F.filter(sentences, lambda sentence: sentence.rlike(r"\p{L}")), codes_of), "")

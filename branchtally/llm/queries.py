@@ -88,7 +88,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences and the sentences that show them, as comma-separated names, and their category."""
     found = scan_licenses(read_table(spark, data_dir))
-    return found.select("doc_id", *[F.array_join(name, ",").alias(name) for name in ("licenses", "sentences")], "category")
+    listed = [F.array_join(name, ",").alias(name) for name in ("licenses", "sentences")]
+    return found.select("doc_id", *listed, "category")
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:

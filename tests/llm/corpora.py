@@ -41,7 +41,7 @@ ODD_ROWS = [
     (9001, None),
     (9002, ""),
     (9003, " \t\r\n\x0b\x0c"),
-    (9004, "no\xa0break wide \x1cfile\x85next \x00 🌿 ñ"),
+    (9004, "no\xa0break\u2003wide \x1cfile\x85next \x00 🌿 ñ"),
     (9005, prose("long", 70_000)),
     (9006, prose("twice", 60)),
     (9006, prose("twice", 60)),

@@ -26,7 +26,8 @@ def rows_of(conversations: list[list[str]]) -> list[tuple]:
     ]
 
 
-_HOSTILE = st.lists(st.sampled_from([*TEMPLATE.controls, "\\", "<", "[", "/s>", "INST]", "\n", "é"]), max_size=6).map("".join)
+_FRAGMENTS = st.sampled_from([*TEMPLATE.controls, "\\", "<", "[", "/s>", "INST]", "\n", "é"])
+_HOSTILE = st.lists(_FRAGMENTS, max_size=6).map("".join)
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
@@ -55,8 +56,8 @@ def test_digests_agree_with_their_statement(spark, medium_dir, tmp_path):
 
 
 def test_shared_turns_are_stored_once_depth_first_and_seen_only_by_descendants(spark):
-    chance = random.Random(0)
-    conversations = [["Hello", *chance.choices(["yes", "no way", "maybe so"], k=chance.randrange(5))] for _ in range(60)]
+    chance, answers = random.Random(0), ["yes", "no way", "maybe so"]
+    conversations = [["Hello", *chance.choices(answers, k=chance.randrange(5))] for _ in range(60)]
     forest = format_conversations(frame(spark, rows_of(conversations), TURNS), ChatFormat(conversations_per_tree=100))
     (tree,) = forest.trees.collect()
     prefixes = {tuple(texts[:size]) for texts in conversations for size in range(1, len(texts) + 1)}

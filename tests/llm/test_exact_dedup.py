@@ -40,7 +40,7 @@ def test_groups_depend_on_neither_the_tree_nor_the_digest(spark, match, fan_in):
 
 
 def test_each_level_is_one_parallel_sorted_merge(spark):
-    entries = spark.range(99).selectExpr("id % 9 AS run", "id % 5 AS text_key", "id AS doc_id", "id AS entry", "1 AS length")
-    plan = plan_of(merge_runs(entries, 3))
+    columns = "id % 9 AS run", "id % 5 AS text_key", "id AS doc_id", "id AS entry", "1 AS length"
+    plan = plan_of(merge_runs(spark.range(99).selectExpr(*columns), 3))
     assert plan.count("Arguments: hashpartitioning") == 2
     assert "SortAggregate" in plan and "HashAggregate" not in plan and "SinglePartition" not in plan

@@ -25,10 +25,11 @@ CASES = [
     (header("mit-grant", "One.", "Two.", "mit-condition"), ["MIT"], "permissive"),
     (header("mit-grant", "One.", "Two.", "Three.", "mit-condition"), [], None),
     (header(*BSD, "bsd-warranty"), ["BSD-2-Clause"], "permissive"),
-    (header("rights-reserved", *BSD, ENDORSEMENT, "bsd-warranty"), ["All-Rights-Reserved", "BSD-3-Clause"], "permissive"),
+    (header(*BSD, ENDORSEMENT, "bsd-warranty"), ["BSD-3-Clause"], "permissive"),
+    (header("rights-reserved", "isc-grant"), ["All-Rights-Reserved", "ISC"], "permissive"),
     ("© 2024 Example Works, all rights reserved", ["All-Rights-Reserved"], "proprietary"),
     ("// SPDX-License-Identifier: GPL-2.0-or-later\r\nint main() {}", ["GPL-2.0"], "copyleft"),
-    ("menu | home\nRELEASED UNDER THE MIT LICENCE. Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"], "restricted"),
+    ("menu\nRELEASED UNDER THE MIT LICENCE. Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0", "MIT"], "restricted"),
     (f"{prose('long', 70_000)}\nThis work is licensed under the GNU GPL v3.", ["GPL-3.0"], "copyleft"),
     ("This work is not licensed under the MIT License. We discussed the Apache License, Version 2.0.", [], None),
 ]

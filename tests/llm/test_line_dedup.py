@@ -52,7 +52,8 @@ def test_first_occurrences_stay_and_copies_vanish(spark, medium_dir):
     cleaned = {row.doc_id: row.text for row in line_dedup(spark, medium_dir).collect()}
     seen_lines, seen_texts, copied, left = set(), set(), 0, 0
     for row in pq.read_table(f"{medium_dir}/documents.parquet").sort_by("doc_id").to_pylist():
-        before, after = ({line.strip() for line in text.split("\n")} - {""} for text in (row["text"], cleaned[row["doc_id"]]))
+        texts = row["text"], cleaned[row["doc_id"]]
+        before, after = ({line.strip() for line in text.split("\n")} - {""} for text in texts)
         assert before - seen_lines <= after <= before
         assert not (after and row["text"] in seen_texts and len(row["text"]) > 60)
         long_copies = {line for line in before & seen_lines if len(line) >= 50}

@@ -36,7 +36,7 @@ def test_the_query_meets_its_targets(spark, medium_dir):
 
 @pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
 def test_odd_sources_get_their_targets_and_rows_their_copies(spark, settings, broadcast_bytes):
-    names = ["hot"] * 4 + ["Z", "é", "￿", "🌿", "", None]
+    names = ["hot"] * 4 + ["Z", "é", "\uffff", "🌿", "", None]
     rows = [(key, "word " * (key % 23), names[key % 10]) for key in range(1500)]
     rows += [(key, text and text[:300], "odd") for key, text in ODD_ROWS] + [(2000, None, "wordless")]
     sizes = Counter()

@@ -43,7 +43,7 @@ def encoded(encoder: tokens.Encoder, texts: list[str]) -> list[list[int]]:
     return [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
 
 
-_FRAGMENTS = st.sampled_from([*" \n\t\xa0\x85 　'sa1.é中🌿", "  ", " the", "'ll", "<|endoftext|>"])
+_FRAGMENTS = st.sampled_from([*" \n\t\xa0\x85\u2003\u3000'sa1.é中🌿", "  ", " the", "'ll", "<|endoftext|>"])
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -60,7 +60,8 @@ def test_forgetting_words_changes_no_ids(encoder, encode, monkeypatch):
 
 def test_other_kinds_of_tokenizer_get_whole_texts():
     other = tokens.Encoder(definition("word_bpe_49k.json"))
-    assert encoded(other, ["Two  Words", ""]) == [other.tokenizer.encode("Two  Words", add_special_tokens=False).ids, []]
+    expected = other.tokenizer.encode("Two  Words", add_special_tokens=False).ids
+    assert encoded(other, ["Two  Words", ""]) == [expected, []]
 
 
 def assert_gapless(places: list[tuple], capacity: int) -> int:

@@ -18,7 +18,7 @@ from branchtally.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpora import ODD_ROWS, edited, prose, write_table
 from tests.support import frame, plan_of
 
-DOCUMENTS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+DOCUMENTS = {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string()), "n_chars": pa.int64()}
 
 # Names that the operators use for their own working columns, and some that need quoting.
 CLASHING = (
@@ -100,7 +100,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, mo
     assert Counter(row.doc_id for row in packed if row.piece == 0) == copies
 
 
-@pytest.mark.parametrize("query", [queries.quality_rules, queries.license_scan, queries.source_mixing, queries.exact_dedup])
-def test_built_in_operators_run_no_python_in_any_step(spark, small_dir, stored_plans, query):
-    last = plan_of(query(spark, small_dir))
+@pytest.mark.parametrize("name", ["quality_rules", "license_scan", "source_mixing", "exact_dedup"])
+def test_built_in_operators_run_no_python_in_any_step(spark, small_dir, stored_plans, name):
+    last = plan_of(getattr(queries, name)(spark, small_dir))
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", "".join([*stored_plans, last]))

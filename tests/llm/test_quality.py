@@ -25,8 +25,8 @@ def counts_by_hand(text: str | None) -> tuple:
 
 
 def test_counts_equal_those_by_hand(spark, tmp_path):
-    chance = random.Random(1)
-    jumbles = ["".join(chance.choices(["a ", "b\n", "#🌿 ", "\n", "\r\n"], [9, 3, 1, 1, 1], k=size)) for size in range(120)]
+    chance, pieces = random.Random(1), ["a ", "b\n", "#🌿 ", "\n", "\r\n"]
+    jumbles = ["".join(chance.choices(pieces, [9, 3, 1, 1, 1], k=size)) for size in range(120)]
     rows = [*enumerate(jumbles), *ODD_ROWS]
     found = tuples(quality_rules(spark, write_documents(tmp_path, rows)))
     assert_same_rows([row[:7] for row in found], [(key, *counts_by_hand(text)) for key, text in rows])
@@ -47,7 +47,8 @@ def test_the_model_recovers_accuracies_without_labels():
 
 def test_one_bad_vote_is_outweighed_but_junk_goes(spark):
     chorus = prose("song", 240) + "\nLa la." * 3 + "\nOh no.\nNo oh." * 2 + "\nYes." * 7 + "\nLa la." * 2
-    junk = [prose("a", 90).upper().replace(" ", "!! "), prose("b", 90).replace(" ", " | "), "#$% ".join(words(prose("c", 90)))]
+    junk = [prose("a", 90).upper().replace(" ", "!! "), prose("b", 90).replace(" ", " | ")]
+    junk.append("#$% ".join(words(prose("c", 90))))
     rows = [*enumerate(prose(seed, 150) for seed in range(40)), (40, chorus), *enumerate(junk * 2, start=41)]
     found = {row.doc_id: row for row in assess_quality(documents(spark, rows)).collect()}
     assert BAD in found[40].votes
