@@ -2,8 +2,12 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the source tables. All
 but the last return the columns that they were given. Odd rows are treated as each stage's operator describes.
+
+    spark-submit corpus_pipeline.py <folder with documents.parquet> <new folder for the sequences>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +15,10 @@ from branchtally.llm.corpus import WORD
 from branchtally.llm.line_dedup import drop_copied_lines
 from branchtally.llm.mixing import mix_sources
 from branchtally.llm.near_dedup import drop_near_duplicates
-from branchtally.llm.packing import pack_pieces, token_pieces
+from branchtally.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from branchtally.llm.quality import drop_low_quality
 from branchtally.llm.queries import STANDARD_MIX, read_table
+from branchtally.session import start_session
 from branchtally.sources.scratch import Scratch, materialize
 
 
@@ -64,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.free(*stored)
             stored = [docs]
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline and store one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    assemble_sequences(run(start_session(), arguments.tables)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
