@@ -159,6 +159,8 @@ EXPECTED = {
         "column_name value folded usual_value mistyped n_sales profit",
         ("product", "Libranza", "libranza", "Libranza", True, 1, 60),
         ("product", "libranza", "libranza", "Libranza", False, 1, 30),
+        ("manager", "Rodríguez", "rodriguez", "Rodríguez", False, 4, 50),
+        ("manager", "Rodriguez", "rodriguez", "Rodríguez", False, 3, 85),
     ],
 }
 PARTS = {
