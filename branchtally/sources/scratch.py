@@ -5,7 +5,9 @@ executor, later passes read only the columns they need, and the planner knows it
 """
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,8 @@ from branchtally.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RESULTS: ContextVar["Scratch | None"] = ContextVar("results", default=None)
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a session on a single machine may do without one."""
@@ -32,8 +36,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(table: DataFrame, label: str, compression: str | None = None) -> DataFrame:
-    """Compute ``table`` now and return a scan of the stored result, which lasts as long as the application."""
-    return Scratch().store(table, label, compression)
+    """Compute ``table`` now and return a scan of the stored result, which is kept in ``results_scratch``."""
+    return results_scratch().store(table, label, compression)
+
+
+def results_scratch() -> "Scratch":
+    """For tables that a lazy result reads. They last to the end of ``temporary_results``, or of the application."""
+    return _RESULTS.get() or Scratch()
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove at the end the tables behind all results computed inside. Store elsewhere what is needed later."""
+    with Scratch() as scratch:
+        before = _RESULTS.set(scratch)
+        try:
+            yield
+        finally:
+            _RESULTS.reset(before)
 
 
 class Scratch:

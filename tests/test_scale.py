@@ -11,7 +11,7 @@ from branchtally.plans.warehouse import Warehouse
 from branchtally.reports.baskets import product_cross_holding
 from branchtally.reports.selection import shown_customers
 from branchtally.sources.database import Database
-from branchtally.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from branchtally.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, temporary_results
 from branchtally.statements import statement
 from tests.support import assert_same_table, plan_of, run_sql
 
@@ -109,6 +109,14 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in stored.inputFiles())
 
 
+def test_temporary_results_are_removed_and_others_stay(spark):
+    root = Path(spark.conf.get(CHECKPOINT_SETTING))
+    with temporary_results():
+        materialize(spark.range(3), "short-lived")
+    materialize(spark.range(3), "long-lived")
+    assert not list(root.glob("*-short-lived-*")) and list(root.glob("*-long-lived-*"))
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
