@@ -19,7 +19,7 @@ from branchtally.llm.packing import assemble_sequences, pack_pieces, token_piece
 from branchtally.llm.quality import drop_low_quality
 from branchtally.llm.queries import STANDARD_MIX, read_table
 from branchtally.session import start_session
-from branchtally.sources.scratch import Scratch, materialize
+from branchtally.sources.scratch import results_scratch, temporary_results
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,14 +61,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet, and removed once the next one is."""
-    *document_stages, (last_name, last_stage) = STAGES
-    docs, stored = read_table(spark, sf_dir), []
-    with Scratch() as scratch:
-        for name, stage in document_stages:
-            docs = scratch.store(stage(spark, docs, sf_dir), name)
-            scratch.free(*stored)
-            stored = [docs]
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+    docs, outputs, earlier = read_table(spark, sf_dir), results_scratch(), []
+    for name, stage in STAGES:
+        with temporary_results():
+            docs = outputs.store(stage(spark, docs, sf_dir), name)
+        outputs.free(*earlier)
+        earlier = [docs]
+    return docs
 
 
 def main() -> None:
