@@ -2,7 +2,7 @@
 
 Sales are first summed per pair of levels, which gives the sparse normal equations. These are solved by conjugate
 gradients, preconditioned with each level's number of sales, in the form that needs one matrix product and one
-round of sums per step (Chronopoulos and Gear, 1989). The matrix and all vectors are tables, so any number of levels
+set of sums per step (Chronopoulos and Gear, 1989). The matrix and all vectors are tables, so any number of levels
 is solved the same way, and branches that sell almost nothing but one product add only a few steps.
 """
 

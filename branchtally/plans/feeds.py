@@ -24,19 +24,19 @@ class MendedStore:
     def __init__(self, landed: Warehouse, folder: str):
         self._landed, self._folder = landed, folder
         legacy_customers = landed.raw("legacy_customers").select(SOURCES["raw_customers"].names)
-        sources = {
-            "raw_sales": _placed(landed.raw("raw_sales"), FEEDS.index("raw_sales")),
+        dimensions = {
             "raw_customers": _placed(legacy_customers, 0).unionByName(_placed(landed.raw("raw_customers"), 1)),
             "raw_cities": landed.raw("raw_cities"),
             "raw_branches": landed.raw("raw_branches"),
         }
-        self._store = FactStore(Warehouse.of({name: mended(table) for name, table in sources.items()}), folder)
+        sources = {"raw_sales": landed.raw("raw_sales"), **{name: mended(table) for name, table in dimensions.items()}}
+        self._store = FactStore(Warehouse.of(sources), folder)
 
     def load_tables(self) -> None:
         """Merge the current system's sales at once, and the older one's by year of arrival."""
-        legacy = batches_by_arrival_year(_placed(self._landed.raw("legacy_sales"), FEEDS.index("legacy_sales")))
-        batches = {f"legacy_sales {year}": mended(batch) for year, batch in legacy.items()}
-        self._store.load({"raw_sales": self._store.warehouse.raw("raw_sales"), **batches})
+        current, legacy = (_placed(self._landed.raw(name), feed) for feed, name in enumerate(FEEDS[:2]))
+        batches = {f"legacy_sales {year}": batch for year, batch in batches_by_arrival_year(legacy).items()}
+        self._store.load({"raw_sales": current, **batches}, mend=True)
 
     def load_delivery(self, sales_files: DataFrame, number: int) -> None:
         """Merge one batch of a stream of files. What cannot be loaded is appended to ``refused``."""

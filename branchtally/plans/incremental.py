@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from branchtally.operators.columns import union_all
 from branchtally.operators.lookup import lookup
-from branchtally.plans.cleaning import digested_sales, repaired_records
+from branchtally.plans.cleaning import digested_sales, mended, repaired_records
 from branchtally.plans.customer_history import BUCKETS, CustomerStore
 from branchtally.plans.fact import Benchmarks
 from branchtally.plans.warehouse import Warehouse
@@ -41,12 +41,12 @@ class FactStore:
         """The names of the batches that ``load`` has merged so far, in order."""
         return [label.rpartition("@")[0] for label in self.fact.labels() if "@" in label]
 
-    def load(self, batches: Mapping[str, DataFrame]) -> None:
+    def load(self, batches: Mapping[str, DataFrame], mend: bool = False) -> None:
         """Merge each batch of raw sales, unless one with the same name and the same records is loaded already."""
         loaded = self.fact.labels()
         for name, raw_sales in batches.items():
             if (label := f"{name}@{_fingerprint(raw_sales)}") not in loaded:
-                self.merge(repaired_records(raw_sales), label)
+                self.merge(repaired_records(mended(raw_sales) if mend else raw_sales), label)
 
     def merge(self, records: DataFrame, label: str) -> None:
         """Commit the sales among repaired ``records`` that are new, or have a lower line than their stored copy.

@@ -133,9 +133,9 @@ def incremental_fact_load(
 ) -> DataFrame:
     """Load the sales into a stored fact table one year of arrival at a time, and return that table."""
     with Warehouse.open(spark, data_dir, mend) as warehouse:
-        raw_sales = warehouse.raw("raw_sales")
+        raw_sales = read_source(spark, data_dir, "raw_sales")
         store = FactStore(warehouse, store_dir or scratch_folder(spark, "store"))
-        store.load(batches_by_arrival_year(raw_sales) or {"empty": raw_sales})
+        store.load(batches_by_arrival_year(raw_sales) or {"empty": raw_sales}, mend)
     return store.read()
 
 

@@ -2,17 +2,23 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
+from branchtally.functions.mixed_text import _mend
 from branchtally.plans.delivered import load_deliveries, with_extras_listed
 from branchtally.plans.fact import read_fact
+from branchtally.plans.queries import etl_delivered_files
 from branchtally.quality.queries import malformed_records
 from branchtally.reports import dashboard, queries
 from branchtally.schemas import RAW_TABLES, SALE_CELLS, SOURCES
 from branchtally.sources import SourceError
 from branchtally.sources.tables import read_source
+from branchtally.statements import statement
 from branchtally.streaming.queries import mended_warehouse_load
-from tests.support import assert_same_rows, tuples, write_source
+from tests.support import assert_same_rows, run_sql, tuples, write_source
+from tests.test_deliveries import ingested_by_hand, parsed_files
+from tests.test_text import repair_by_hand
 
 HEADER = ",".join(SALE_CELLS)
 NOW = datetime(2024, 2, 1)
@@ -90,3 +96,44 @@ def test_differently_garbled_copies_count_once_across_feeds_and_reruns(spark, da
         ("raw_sales", 7, 0, "cdt", "Ana D'Angelo", "élite", "Bajo"),
     ]
     assert spark.read.parquet(str(tmp_path / "refused")).count() == 5
+
+
+def source_rows(data_dir: str, name: str) -> list[tuple]:
+    return sorted(tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist())
+
+
+def stated_fact(folder, sales: list[tuple], dimensions: dict[str, list[tuple]]) -> list[tuple]:
+    """The fact table by its SQL statement, from the seven cells of each sale. Its line_no is the sale's index."""
+    tables = {**dimensions, "raw_sales": [(index, *cells, None) for index, cells in enumerate(sales)]}
+    for name in SOURCES:
+        write_source(folder, name, tables.get(name, []))
+    return [tuple(row.values()) for row in run_sql(statement("enriched_fact"), folder).to_pylist()]
+
+
+def test_the_delivered_warehouse_agrees_with_reading_the_files_by_hand(spark, medium_dir, tmp_path):
+    extras = {}
+    for file, header, records in parsed_files(medium_dir):
+        for number, record in enumerate(records, start=1):
+            cells = [(name, repair_by_hand(cell)) for name, cell in zip(header, record) if name not in SALE_CELLS]
+            extras[file["file_id"], number] = "|".join(f"{name}={cell}" for name, cell in sorted(cells) if cell)
+    records, variants = sorted(ingested_by_hand(medium_dir)), sorted(set(extras.values()))
+    # The statement knows no extra columns, so records that differ in one get differently padded dates.
+    sales = [(row[2], row[3] and row[3] + " " * variants.index(extras[row[:2]]), *row[4:]) for row in records]
+    fact = stated_fact(tmp_path, sales, {name: source_rows(medium_dir, name) for name in RAW_TABLES[1:]})
+    expected = [(*records[index][:2], *values, extras[records[index][:2]]) for index, *values in fact]
+    assert_same_rows(tuples(etl_delivered_files(spark, medium_dir)), expected)
+
+
+def test_the_mended_warehouse_agrees_with_one_rebuild_from_all_feeds(spark, small_dir, tmp_path):
+    def mend(row: tuple) -> tuple:
+        return tuple(_mend(cell) if isinstance(cell, str) else cell for cell in row)
+
+    feeds = ("raw_sales", "legacy_sales")
+    records = [(feed, row[0], 0, *row[1:8]) for feed in feeds for row in source_rows(small_dir, feed)]
+    records += [("sales_files", *row) for row in sorted(ingested_by_hand(small_dir))]
+    customers = [*source_rows(small_dir, "legacy_customers"), *source_rows(small_dir, "raw_customers")]
+    dimensions = {name: [*map(mend, source_rows(small_dir, name))] for name in RAW_TABLES[2:]}
+    dimensions["raw_customers"] = [(index, *mend(row[1:6])) for index, row in enumerate(customers)]
+    fact = stated_fact(tmp_path, [mend(row[3:]) for row in records], dimensions)
+    expected = [(*records[index][:3], *values) for index, *values in fact]
+    assert_same_rows(tuples(mended_warehouse_load(spark, small_dir)), expected)
