@@ -1,11 +1,11 @@
 """Exact deduplication by a tree-merge of sorted digest runs, in built-in operations only.
 
-Every input partition starts as one run of digests. In each round, ``fan_in`` neighbouring runs exchange their
+Every input partition starts as one run of digests. On each level, ``fan_in`` neighbouring runs exchange their
 entries and merge them in digest order, as in a binomial tree of that degree. Only the best entry of each text
 moves on, so a text with millions of copies never brings more than ``fan_in`` entries to a merge.
 
 A plain tree would end with all digests in one task. Here each merged run is shared out among tasks by digest, so
-that the last round is as parallel as the first.
+that the last level is as parallel as the first.
 
 Entries merge only if they also agree on a witness of their text, which is checked at every level. Texts
 themselves are not shuffled to find the copies, unless they are made the witness.
@@ -90,7 +90,7 @@ def _verdicts(documents: DataFrame, match: ExactMatch, fan_in: int, *carried: Co
 def merge_runs(entries: DataFrame, fan_in: int) -> DataFrame:
     """Merge the numbered runs into one, which has each ``text_key`` with its ``best`` entry and its ``copies``.
 
-    Spark takes the minimum of a struct by sorting. So in every round each sender sorts and thins out its run,
+    Spark takes the minimum of a struct by sorting. So on every level each sender sorts and thins out its run,
     and each receiver sweeps its share of the senders' runs in digest order.
     """
     merit = F.struct((-F.col("length")).alias("shortness"), id_order().alias("id_order"), "entry", "doc_id")
