@@ -62,7 +62,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     that is null or not between 1 and ``capacity`` is refused. Only the lengths take part in the supersteps; the
     other columns are stored once and joined to their places at the end.
     """
-    numbered = materialize(pieces.select(whole_row(pieces), F.monotonically_increasing_id().alias("id")), "pieces")
+    numbered = pieces.select(whole_row(pieces), F.monotonically_increasing_id().alias("id"))
+    # Token ids repeat too little for Snappy, but an entropy coder shrinks them well.
+    numbered = materialize(numbered, "pieces", compression="zstd")
     placed = numbered.join(best_fit(numbered.select("id", F.col("row.length").alias("size")), capacity), "id")
     row = F.col("row").withField("sequence_id", F.col("bin")).withField("offset", F.col("offset"))
     return placed.select(row.alias("row")).select("row.*")
