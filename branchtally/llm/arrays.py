@@ -21,6 +21,8 @@ def in_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES)
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         for first, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // block_bytes)):
             yield batch.slice(first, end - first)
+    # The worker process stays for later tasks, and need not keep this one's memory while it waits.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
