@@ -11,6 +11,7 @@ of which there are at most 3 to the power of the number of rules.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,6 +88,7 @@ class LabelModel:
             if math.dist(before._parameters(), model._parameters()) < 1e-6:
                 return model
 
+    @cached_property
     def weights(self) -> list[dict[int, float]]:
         """What each vote of each rule adds to the log-odds that a document is good."""
         return [
@@ -96,13 +98,13 @@ class LabelModel:
 
     def probability(self, votes: Sequence[int]) -> float:
         """The probability that a document with these votes is good."""
-        odds = self.prior / (1 - self.prior) * math.exp(sum(by[vote] for by, vote in zip(self.weights(), votes)))
+        odds = self.prior / (1 - self.prior) * math.exp(sum(by[vote] for by, vote in zip(self.weights, votes)))
         return odds / (1 + odds)
 
     def probability_column(self, votes: Column) -> Column:
         """``probability`` for a column of vote arrays."""
         log_odds = F.lit(math.log(self.prior / (1 - self.prior)))
-        for rule, weight in enumerate(self.weights()):
+        for rule, weight in enumerate(self.weights):
             log_odds += F.lit([weight[BAD], weight[ABSTAIN], weight[GOOD]])[votes[rule] - BAD]
         return 1 / (1 + F.exp(-log_odds))
 
@@ -113,7 +115,7 @@ class LabelModel:
 def _accuracies(
     documents: Mapping[tuple[int, ...], float], truth: int, presumed: Sequence[float], presumed_votes: float
 ) -> tuple[float, ...]:
-    """Each rule's share of right votes, given how many documents of class ``truth`` each pattern is expected to have."""
+    """Each rule's share of right votes, given each pattern's expected number of documents of class ``truth``."""
 
     def accuracy(rule: int) -> float:
         right = sum(count for votes, count in documents.items() if votes[rule] == truth)
@@ -155,10 +157,10 @@ def text_signals(text: Column) -> Column:
     ``n_prose_pairs`` counts the plain words that are followed by a different plain word.
     """
 
-    def count_of(characters: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, characters, ""))
+    def signals(words: Column, plain: Column, lines: Column, marks: Column) -> Column:
+        def count_of(characters: str) -> Column:
+            return F.length(marks) - F.length(F.regexp_replace(marks, f"{characters}+", ""))
 
-    def signals(words: Column, plain: Column, lines: Column) -> Column:
         word_chars = F.length(F.array_join(words, ""))
         counts = {
             "n_words": F.size(words),
@@ -169,7 +171,7 @@ def text_signals(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_letters": word_chars - count_of(r"[^\p{L}\x20\x09-\x0D]"),
             "n_capitals": count_of(r"\p{Lu}"),
-            "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
+            "n_exclamations": count_of("!"),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_plain_words": F.size(F.array_remove(plain, False)),
             "n_prose_pairs": F.size(
@@ -179,17 +181,21 @@ def text_signals(text: Column) -> Column:
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
     def with_words(words: Column) -> Column:
-        is_plain = F.transform(words, lambda word: word.rlike(_PLAIN_WORD))
-        filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-        return let(is_plain, lambda plain: let(filled_lines, lambda lines: signals(words, plain, lines)))
+        parts = {
+            "plain": F.transform(words, lambda word: word.rlike(_PLAIN_WORD)),
+            "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+            # Without lower-case letters and spaces, little is left in which to count the other characters.
+            "marks": F.regexp_replace(text, r"[\p{Ll} ]++", ""),
+        }
+        together = F.struct(*[part.alias(name) for name, part in parts.items()])
+        return let(together, lambda known: signals(words, *[known[name] for name in parts]))
 
     return let(words_of(text), with_words)
 
 
 def _repeat_words(words: Column) -> Column:
-    """Most texts show by their hashes that no window repeats. The others have their windows sorted and compared."""
+    """Most texts show by checksums that no window repeats. The others have their windows sorted and compared."""
     starts = counting(1, F.size(words) - (REPEAT_WINDOW - 1))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
 
     def window(start: Column) -> Column:
         return F.struct(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
@@ -205,4 +211,18 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     exact = let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
-    return F.when(F.size(F.array_distinct(hashes)) == F.size(starts), 0).otherwise(exact)
+    distinct_checksums = F.size(F.array_distinct(_window_checksums(words))) - 1
+    return F.when(distinct_checksums > F.size(words) - REPEAT_WINDOW, 0).otherwise(exact)
+
+
+def _window_checksums(words: Column) -> Column:
+    """A checksum of the eight words from each word on, made by doubling; null for the last seven."""
+
+    def doubled(sums: Column, width: int, shift: int) -> Column:
+        later = F.slice(sums, width + 1, F.size(sums))
+        return F.zip_with(sums, later, lambda left, right: F.shiftleft(left, shift).bitwiseXOR(right))
+
+    checksums = F.transform(words, lambda word: F.crc32(word))
+    for width, shift in ((1, 1), (2, 7), (4, 24)):
+        checksums = let(checksums, partial(doubled, width=width, shift=shift))
+    return checksums
