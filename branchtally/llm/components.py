@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchtally.operators.lookup import lookup, sample_of
 from branchtally.sources.scratch import Scratch
 
 
@@ -11,24 +12,21 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     That smallest node has no row of its own. In each pass a node takes its smallest neighbour as parent, moves on
     to its grandparent, and hands its other links to the parents (Liu and Tarjan, 2019). Chains halve from pass to
-    pass. Only minima and equality joins are used, so no task has to hold all the links of one node.
+    pass. Only minima and salted joins are used, so no task has to hold all the links of one node.
     """
     edges = scratch.store(_downwards(links), "links")
     while True:
-        parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
+        smallest = F.min("root").alias("parent"), F.count("*").alias("links")
+        parents = scratch.store(edges.groupBy("node").agg(*smallest), "parents")
+        inner_nodes = parents.join(parents.selectExpr("parent AS node").distinct(), "node", "left_semi")
+        if parents.where("links > 1").isEmpty() and inner_nodes.isEmpty():
+            return edges
+        moved = lookup(edges, parents, "node", spread_by="root")
         above = parents.selectExpr("node AS root", "parent AS above")
-        moved = edges.join(parents, "node").join(above, "root", "left")
-        moved = moved.selectExpr(
-            "IF(root = parent, node, parent) AS node",
-            "coalesce(above, root) AS root",
-            "root != parent OR above IS NOT NULL AS changed",
-        )
-        with Scratch() as step:
-            moved = step.store(moved, "moved-links")
-            if moved.where("changed").isEmpty():
-                return edges
-            scratch.free(edges)
-            edges = scratch.store(_downwards(moved), "links")
+        moved = lookup(moved, above, "root", spread_by="node", key_sample=sample_of(edges))
+        moved = moved.selectExpr("IF(root = parent, node, parent) AS node", "coalesce(above, root) AS root")
+        before, edges = edges, scratch.store(_downwards(moved), "links")
+        scratch.free(before, parents)
 
 
 def _downwards(links: DataFrame) -> DataFrame:

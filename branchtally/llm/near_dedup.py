@@ -4,12 +4,11 @@ Exact copies become one *node* first. Each bucket of nodes with an equal sketch
 as *hub*, and the buckets of one hub form a *cell*. A cell that fits a task is solved there, whole.
 
 A crowded cell is cut into blocks that each get a copy of the hub, which connects a large family of near copies in
-linear time. What is left is exact too. A node can have a further link only if most of its shingles also occur
-outside its class, which rules out settled families and texts that merely share a passage. The few nodes that pass
-are compared with the rest of their cell, block by block. No candidate is dropped, and no table of pairs is made.
+linear time. What is left is exact too. A prefix filter deals the members of crowded cells into new, much smaller
+cells, and in each of these the nodes outside its largest class are compared with all others, block by block. No
+candidate is dropped, and no table of pairs is made.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,11 +21,10 @@ from branchtally.llm import arrays
 from branchtally.llm.components import connected_components
 from branchtally.llm.corpus import counting, id_order, text_or_empty, whole_row
 from branchtally.llm.order_minhash import OrderMinHash
+from branchtally.llm.prefix_filter import BLOCK_SHINGLES, prefix_groups
 from branchtally.operators.lookup import lookup
 from branchtally.sources.scratch import Scratch, materialize, prompt_shuffle_cleanup
 
-_BLOCK_SHINGLES = 250_000
-
 
 def near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHash(), block_texts: int = 96) -> DataFrame:
     """Per input row: ``doc_id``, ``class_id``, ``class_size`` and ``kept``.
@@ -91,22 +89,27 @@ def _classes(documents: DataFrame, rows: DataFrame, method: OrderMinHash, block_
 
         grouped = _with_roots(nodes.select("node", "digest", "earliest", "copies"), stars)
         classes = grouped.groupBy("root").agg(F.min("earliest").alias("keeper"), F.sum("copies").alias("class_size"))
-        classes = grouped.join(classes.where("class_size > 1"), "root")
+        classes = _attach(grouped, classes.where("class_size > 1"), "root", scratch).where("class_size > 1")
         return materialize(classes.select("digest", "keeper", "class_size"), "classes")
 
 
+def _attach(nodes: DataFrame, summary: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """Give nodes the summary of their group. One family may be a third of the corpus, so large groups are salted."""
+    return lookup(nodes, scratch.store(summary, key), key, spread_by="node")
+
+
 def _cells(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``node`` and ``length`` of the members of each ``hub``'s cell, the hub among them.
+    """The ``node`` and ``length`` of the members of each ``cell``, which is named after its hub, one of them.
 
     The text that a family was copied from lies in more of its large buckets than any copy, so it becomes the hub.
     """
     entries = nodes.select("node", "length", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = scratch.store(entries.join(sizes, "bucket"), "buckets")
+    shared = scratch.store(_attach(entries, sizes, "bucket", scratch).where("size > 1"), "buckets")
     own = Window.partitionBy("node")
     centrality = F.struct(F.sum("size").over(own), F.bit_xor("bucket").over(own), "node")
-    hubs = shared.withColumn("centrality", centrality).groupBy("bucket").agg(F.max("centrality")["node"].alias("hub"))
-    return shared.join(hubs, "bucket").select("hub", "node", "length").distinct()
+    hubs = shared.withColumn("centrality", centrality).groupBy("bucket").agg(F.max("centrality")["node"].alias("cell"))
+    return _attach(shared, hubs, "bucket", scratch).select("cell", "node", "length").distinct()
 
 
 def _texts_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -120,42 +123,50 @@ def _with_roots(table: DataFrame, stars: DataFrame) -> DataFrame:
     return table.join(stars, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _verify(members: DataFrame, texts: DataFrame, method: OrderMinHash, block_texts: int, scratch: Scratch) -> DataFrame:
+def _verify(
+    members: DataFrame, texts: DataFrame, method: OrderMinHash, block_texts: int, scratch: Scratch
+) -> DataFrame:
     """The connected components of the similar pairs within cells."""
-    around_hubs = members.withColumns({"root": F.col("node"), "probe": F.col("node") == F.col("hub")})
-    stars = connected_components(_link(around_hubs, texts, method, block_texts), scratch)
+    members = members.withColumns({"root": F.col("node"), "probe": F.expr("node = cell")})
+    members = _with_grid(members, block_texts, scratch)
+    stars = connected_components(_link(members, texts, method), scratch)
 
-    crowded = members.groupBy("hub").agg(_blocks(F.lit(True), block_texts).alias("blocks")).where("blocks > 1")
-    crowd = scratch.store(_with_roots(members.join(crowded, "hub", "left_semi"), stars), "crowded-cells")
+    crowd = members.where("columns > 1").select("node", "length").distinct()
     if crowd.isEmpty():
         return stars
-    unsettled = _unsettled(crowd.select("node", "root", "length").distinct().join(texts, "node"), method, scratch)
-    crowd = scratch.store(crowd.join(unsettled, "node", "left_semi"), "unsettled")
-    if crowd.isEmpty():
+    crowd = prefix_groups(_with_roots(crowd, stars).join(texts, "node"), method, scratch)
+    crowd = scratch.store(crowd.withColumnRenamed("group", "cell"), "prefix-groups")
+    cores = crowd.groupBy("cell", "root").count().groupBy("cell").agg(F.expr("max_by(root, (count, root)) AS core"))
+    crowd = _attach(crowd, cores, "cell", scratch).withColumn("probe", F.expr("root != core"))
+    if crowd.where("probe").isEmpty():
         return stars
-    cores = crowd.groupBy("hub", "root").count().groupBy("hub").agg(F.expr("max_by(root, (count, root)) AS core"))
-    around_cores = scratch.store(crowd.join(cores, "hub").withColumn("probe", F.expr("root != core")), "probes")
-    return connected_components(stars.unionByName(_link(around_cores, texts, method, block_texts)), scratch)
+    links = _link(_with_grid(crowd, block_texts, scratch), texts, method)
+    return connected_components(stars.unionByName(links), scratch)
 
 
-def _blocks(counted: Column, block_texts: int) -> Column:
-    """Into how many blocks the ``counted`` members of a cell have to be cut."""
-    texts, shingles = F.count_if(counted), F.sum(F.when(counted, F.col("length")))
-    return F.ceil(F.greatest(texts / block_texts, shingles / _BLOCK_SHINGLES)).cast("int")
+def _with_grid(members: DataFrame, block_texts: int, scratch: Scratch) -> DataFrame:
+    """Add into how many blocks a cell's probes (``rows``) and all its members (``columns``) are cut."""
 
+    def blocks(counted: Column) -> Column:
+        texts, shingles = F.count_if(counted), F.sum(F.when(counted, F.col("length")))
+        return F.ceil(F.greatest(texts / block_texts, shingles / BLOCK_SHINGLES)).cast("int")
 
-def _link(members: DataFrame, texts: DataFrame, method: OrderMinHash, block_texts: int) -> DataFrame:
+    grids = members.groupBy("cell").agg(blocks(F.col("probe")).alias("rows"), blocks(F.lit(True)).alias("columns"))
+    members = _attach(members, grids.where("rows != 1 OR columns != 1"), "cell", scratch)
+    return members.fillna(1, ["rows", "columns"]).where("rows > 0")
+
+
+def _link(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """Compare each cell's probes with all its members, and return links between their classes.
 
     A tile brings one block of probes and one block of members together.
     """
-    blocks = _blocks(F.col("probe"), block_texts).alias("rows"), _blocks(F.lit(True), block_texts).alias("columns")
-    placed = members.join(members.groupBy("hub").agg(*blocks).where("rows > 0"), "hub").join(texts, "node")
+    placed = members.join(texts, "node")
     own_row, own_column = (F.pmod(F.hash("node"), F.col(side)) for side in ("rows", "columns"))
     as_member = F.transform(counting(0, F.col("rows")), lambda row: F.array(row, own_column))
     visited = F.array_remove(counting(0, F.when(F.col("probe"), F.col("columns"))), own_column)
     as_probe = F.transform(visited, lambda column: F.array(own_row, column))
-    tiles = placed.select("hub", F.explode(F.concat(as_member, as_probe)).alias("tile"), "root", "probe", "text")
+    tiles = placed.select("cell", F.explode(F.concat(as_member, as_probe)).alias("tile"), "root", "probe", "text")
 
     def link_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("probe", "descending")])
@@ -163,52 +174,4 @@ def _link(members: DataFrame, texts: DataFrame, method: OrderMinHash, block_text
         after = method.merge_classes(method.shingles(tile["text"]), before)
         return pa.table({"node": before[before != after], "root": after[before != after]})
 
-    return tiles.groupBy("hub", "tile").applyInArrow(link_tile, "node long, root long")
-
-
-def _unsettled(texts: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
-    """The nodes that share enough shingles with other classes to be similar to a member of one.
-
-    Blocks of texts tell slices of the hash space which classes hold each shingle, at most two per shingle, and
-    learn in return which shingles are held by more than one.
-    """
-    texts = scratch.store(texts, "crowd")
-    parts = math.ceil(texts.agg(F.sum("length")).first()[0] / _BLOCK_SHINGLES)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(parts))).groupBy("block")
-
-    def report(block: pa.Table) -> pa.Table:
-        shingles = method.shingles(block["text"])
-        roots = np.repeat(block["root"].to_numpy(), shingles.counts)
-        held = _extreme_roots(shingles.labelled, roots, roots)[1:]
-        slices = (held[0] % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(slices)
-        bounds = arrays.run_bounds(slices[order])
-        cells = [arrays.to_binary(values[order], bounds) for values in held]
-        sender = np.full(len(bounds) - 1, block["block"][0].as_py())
-        return pa.table([slices[order][bounds[:-1]], sender, *cells], ["slice", "sender", "shingles", "low", "high"])
-
-    def answer(reports: pa.Table) -> pa.Table:
-        shingles, bounds = arrays.from_binary(reports["shingles"], np.uint64)
-        low, high = (arrays.from_binary(reports[name], np.int64)[0] for name in ("low", "high"))
-        numbers, _, low, high = _extreme_roots(shingles, low, high)
-        contested = (low != high)[numbers]
-        cells = arrays.to_binary(shingles[contested], arrays.offsets_of(contested)[bounds])
-        return pa.table({"sender": reports["sender"], "contested": cells})
-
-    def sift(block: pa.Table, answers: pa.Table) -> pa.Table:
-        shingles = method.shingles(block["text"])
-        contested = np.isin(shingles.labelled, arrays.from_binary(answers["contested"], np.uint64)[0])
-        return block.select(["node"]).filter(shingles.count_per_text(contested) >= method.matches_needed(shingles.counts))
-
-    reports = blocks.applyInArrow(report, "slice long, sender long, shingles binary, low binary, high binary")
-    answers = scratch.store(reports.groupBy("slice").applyInArrow(answer, "sender long, contested binary"), "contested")
-    return blocks.cogroup(answers.groupBy("sender")).applyInArrow(sift, "node long")
-
-
-def _extreme_roots(shingles: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each entry's number among the distinct shingles, then those shingles with their lowest and highest root."""
-    distinct, numbers = np.unique(shingles, return_inverse=True)
-    lowest, highest = np.full(len(distinct), np.iinfo(np.int64).max), np.full(len(distinct), -1)
-    np.minimum.at(lowest, numbers, low)
-    np.maximum.at(highest, numbers, high)
-    return numbers, distinct, lowest, highest
+    return tiles.groupBy("cell", "tile").applyInArrow(link_tile, "node long, root long")

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from branchtally.llm import near_dedup
+from branchtally.llm import near_dedup, prefix_filter
 from branchtally.llm.alignment import within_edits
 from branchtally.llm.components import connected_components
 from branchtally.llm.order_minhash import OrderMinHash
@@ -70,13 +70,30 @@ def test_classes_equal_those_of_all_pairs(spark, block_texts):
 def test_a_crowded_cell_loses_no_link_that_avoids_its_hub(spark):
     texts = [prose(seed, 80) for seed in range(30)]
     texts += [edited(text, 0, 1) for text in texts[1:11]]
-    members = frame(spark, [(0, node, 76) for node in range(40)], "hub long, node long, length long")
+    members = frame(spark, [(0, node, 76) for node in range(40)], "cell long, node long, length long")
     with Scratch() as scratch:
         nodes = frame(spark, list(enumerate(texts)), "node long, text string")
         stars = near_dedup._verify(members, nodes, OrderMinHash(), 3, scratch)
         assert sorted(tuples(stars)) == [(29 + node, node) for node in range(1, 11)]
 
 
+def test_prefix_groups_keep_every_similar_pair_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "BLOCK_SHINGLES", 5000)
+    copies = [edited(prose("family", 100), seed, 6) for seed in range(100)]
+    texts = [*copies, *[edited(text, 100 + seed, 1 + seed % 5) for seed, text in enumerate(copies)]]
+    rows = [(node, node, len(words(text)) - 4, text) for node, text in enumerate(texts)]
+    with Scratch() as scratch:
+        nodes = frame(spark, rows, "node long, root long, length long, text string")
+        members = sorted(tuples(prefix_filter.prefix_groups(nodes, OrderMinHash(), scratch).select("group", "node")))
+    groups = [[node for _, node in group] for _, group in groupby(members, key=lambda member: member[0])]
+    compared = {pair for group in groups for pair in combinations(group, 2)}
+
+    bags = [Counter(zip(*[words(text.lower())[shift:] for shift in range(5)])) for text in texts]
+    pairs = combinations(enumerate(bags), 2)
+    similar = {(i, j) for (i, a), (j, b) in pairs if 5 * (a & b).total() >= 4 * max(a.total(), b.total())}
+    assert len(similar) > 50 and similar <= compared and len(compared) < 0.05 * 200 * 199 / 2
+
+
 def test_very_long_texts_are_compared_to_their_end():
     text = prose("long", 60_000)
     method = OrderMinHash()
