@@ -7,7 +7,7 @@ may attend to besides itself.
 
 A third of all conversations may open with the same turn, and neither a task nor a training step could hold that
 tree. So the sorted conversations are numbered by a distributed sort and cut into trees of bounded size, which
-keeps the longest shared prefixes together. Equal conversations are merged first and cost nothing.
+keeps the longest shared prefixes together. Equal conversations are merged before they reach their tree.
 """
 
 from collections.abc import Iterator
@@ -27,7 +27,7 @@ from branchtally.llm.corpus import id_order, text_or_empty
 from branchtally.llm.tokens import SharedTokenizer
 from branchtally.operators.lookup import lookup
 from branchtally.operators.ranking import number_rows
-from branchtally.sources.scratch import Scratch, materialize
+from branchtally.sources.scratch import Scratch, materialize, prompt_shuffle_cleanup, temporary_results
 
 _INTERVAL = [("start", pa.int32()), ("end", pa.int32())]
 _NODE = pa.struct([*_INTERVAL, ("parent", pa.int32()), ("ancestors", pa.list_(pa.struct(_INTERVAL)))])
@@ -81,13 +81,16 @@ class ChatForest:
     format: ChatFormat
 
     def read_back(self) -> DataFrame:
-        """Decode each conversation from the tokens that its last turn attends to.
+        """Decode each distinct conversation from the tokens that its last turn attends to.
 
-        Per conversation: ``conv_id``, ``tree_id``, the ``formatted`` text, the ``turns`` parsed from that, and the
-        unescaped ``loss_text`` under the mask.
+        Per ``path_id``: its ``tree_id``, the ``formatted`` text, the ``turns`` parsed from that, and the unescaped
+        ``loss_text`` under the mask.
         """
         tokenizer = SharedTokenizer(self.trees.sparkSession, self.format.vocabulary)
-        paths = self.trees.mapInArrow(partial(_read_trees, tokenizer, self.format.template), from_arrow_schema(_PATHS))
+        return self.trees.mapInArrow(partial(_read_trees, tokenizer, self.format.template), from_arrow_schema(_PATHS))
+
+    def per_conversation(self, paths: DataFrame) -> DataFrame:
+        """A table with one row per ``path_id`` as one with a row per ``conv_id``."""
         return lookup(self.members, materialize(paths, "chat-paths"), "path_id", spread_by="conv_id").drop("path_id")
 
 
@@ -102,22 +105,25 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat = ChatFormat(
     in_order = F.transform(F.sort_array(F.collect_list(turn)), lambda row: F.struct(row["role"], row["text"]))
     in_order = in_order.cast("array<struct<role: string, text: string>>")
     conversations = turns.groupBy("conv_id").agg(in_order.alias("turns"))
-    with Scratch() as scratch:
-        conversations = scratch.store(conversations.withColumn("path_id", F.sha2(F.to_json("turns"), 256)), "chats")
-        distinct = scratch.store(conversations.select("path_id", "turns").dropDuplicates(["path_id"]), "distinct-chats")
-        members = F.sort_array(F.collect_list(F.struct("place", "path_id", "turns"))).alias("conversations")
-        groups = distinct.join(_tree_places(distinct, chat_format.conversations_per_tree), "path_id")
-        groups = groups.groupBy("opening", "part").agg(members).select("conversations")
+    path = F.transform("turns", lambda said: F.xxhash64(said))
+    conversations = conversations.withColumns({"path": path, "path_id": F.sha2(F.to_json("turns"), 256)})
+    with Scratch() as scratch, prompt_shuffle_cleanup(turns.sparkSession):
+        conversations = scratch.store(conversations, "chats", "zstd").withColumn("opening", F.col("path")[0])
+        parts = _later_parts(conversations, chat_format.conversations_per_tree, scratch)
+        leaves = F.sort_array(F.collect_set(F.struct("path", "path_id", "turns"))).alias("conversations")
+        groups = lookup(conversations, parts, "path_id", spread_by="conv_id").groupBy("opening", "part").agg(leaves)
         build = partial(_build_trees, SharedTokenizer(turns.sparkSession, chat_format.vocabulary), chat_format)
-        trees = materialize(groups.mapInArrow(build, from_arrow_schema(_TREES)), "chat-trees")
+        trees = materialize(groups.mapInArrow(build, from_arrow_schema(_TREES)), "chat-trees", "zstd")
         return ChatForest(trees, materialize(conversations.select("conv_id", "path_id"), "chat-members"), chat_format)
 
 
-def _tree_places(conversations: DataFrame, per_tree: int) -> DataFrame:
-    """Each path's depth-first ``place`` among those with its ``opening``, and the ``part`` that this puts it in."""
-    paths = conversations.select("path_id", F.transform("turns", lambda turn: F.xxhash64(turn)).alias("path"))
-    placed = number_rows(paths.withColumn("opening", F.col("path")[0]), "place", ["path", "path_id"], by=["opening"])
-    return placed.select("path_id", "opening", "place", F.expr(f"(place - 1) DIV {per_tree}").alias("part"))
+def _later_parts(conversations: DataFrame, per_tree: int, scratch: Scratch) -> DataFrame:
+    """The ``part`` of each ``path_id`` for which, depth-first, the first tree of its opening has no room."""
+    paths = conversations.select("opening", "path", "path_id").distinct()
+    with temporary_results():
+        placed = number_rows(paths, "place", ["path", "path_id"], by=["opening"])
+        parts = placed.selectExpr("path_id", f"(place - 1) DIV {per_tree} AS part")
+        return scratch.store(parts.where("part > 0"), "tree-parts")
 
 
 class _PrefixTree:

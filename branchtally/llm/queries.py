@@ -62,15 +62,16 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and give digests with which the result can be checked against them."""
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    conversations = format_conversations(turns).read_back()
-    return conversations.select(
-        "conv_id",
+    forest = format_conversations(turns)
+    digests = forest.read_back().select(
+        "path_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("loss_text").cast("long").alias("loss_chars"),
         F.sha2("loss_text", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+    return forest.per_conversation(digests)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

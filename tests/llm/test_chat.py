@@ -79,5 +79,5 @@ def test_a_common_opening_is_cut_into_bounded_trees_and_copies_cost_nothing(spar
     conversations = [["Hello", f"answer {key}"] for key in range(25)] + [["Hello", "answer 0"]] * 200 + [["Other"]]
     forest = format_conversations(frame(spark, rows_of(conversations), TURNS), ChatFormat(conversations_per_tree=10))
     assert sorted(len(tree.nodes) for tree in forest.trees.collect()) == [1, 6, 11, 11]
-    found = {row.conv_id: [turn.text for turn in row.turns] for row in forest.read_back().collect()}
-    assert found == dict(enumerate(conversations))
+    found = forest.per_conversation(forest.read_back()).collect()
+    assert {row.conv_id: [turn.text for turn in row.turns] for row in found} == dict(enumerate(conversations))
