@@ -7,6 +7,9 @@ most two pairs per line and document.
 
 Each pair is aligned by patience diff, and the common blocks, moved ones too, are deleted from the later document.
 Pairs are found and aligned on 64-bit line hashes; the texts are needed only to apply the result.
+
+Short matches that cannot be chance, boilerplate lines and whole documents, need no alignment: they go from every
+holder but the first.
 """
 
 from collections.abc import Iterator
@@ -17,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchtally.llm.alignment import PatienceDiff
-from branchtally.llm.corpus import KEY, counting, document_key, let, text_or_empty, whole_row
+from branchtally.llm.corpus import KEY, SPACE, counting, document_key, let, text_or_empty, whole_row
 from branchtally.operators.lookup import lookup
 from branchtally.sources.scratch import Scratch, materialize
 
@@ -30,8 +33,9 @@ def copied_lines(documents: DataFrame, min_block_chars: int = 50, rare_holders:
     """Per input row: ``doc_id``, the ``deleted_lines`` counted from 0, and the ``text`` without them.
 
     Lines end at ``\\n`` and are compared without the white space around them. A line is rare if at most
-    ``rare_holders`` documents have it. An aligned block goes only if it has ``min_block_chars`` characters, so a
-    short line that two documents share by chance stays. So do repeats within one document.
+    ``rare_holders`` documents have it. A common block goes if it has ``min_block_chars`` characters. However short,
+    so does a line of several words that is not rare, and a whole copy of an earlier document that is not blank. Other
+    short matches may be chance, and stay. So do repeats within one document.
 
     A null text stays null, and a text that loses every line becomes empty. Rows with the same id and text are one
     document and get the same result; different texts under one id are ordered by hash.
@@ -48,8 +52,10 @@ def drop_copied_lines(documents: DataFrame, min_block_chars: int = 50, rare_hold
 def _cut(documents: DataFrame, min_block_chars: int, rare_holders: int) -> DataFrame:
     with Scratch() as scratch:
         outlines = scratch.store(_outlines(documents), "line-hashes")
-        visits = _visits(_overlapping_pairs(outlines, rare_holders, scratch), outlines, scratch)
+        shared = _shared_lines(outlines, scratch)
+        visits = _visits(_overlapping_pairs(shared, rare_holders), outlines, scratch)
         lines = visits.mapInArrow(partial(_align, min_block_chars), "id_order long, text_hash long, line int")
+        lines = lines.union(_short_copies(outlines, shared, min_block_chars, rare_holders))
         deleted = F.sort_array(F.collect_set("line")).alias("deleted")
         deletions = materialize(lines.groupBy(*KEY).agg(deleted), "deleted-lines")
 
@@ -63,28 +69,47 @@ def _cut(documents: DataFrame, min_block_chars: int, rare_holders: int) -> DataF
 
 
 def _outlines(documents: DataFrame) -> DataFrame:
-    """Each distinct document as ``doc``, which sorts from early to late, with its line ``hashes`` and ``lengths``."""
+    """Each distinct document as ``doc``, which sorts from early to late, with its line ``hashes`` and ``lengths``.
+
+    ``phrases`` says of each line whether it has several words.
+    """
 
     def outline(lines: Column) -> Column:
         return F.struct(
             F.struct(*document_key(), F.size(lines).alias("n_lines")).alias("doc"),
             F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
             F.transform(lines, lambda line: F.length(line)).alias("lengths"),
+            F.transform(lines, lambda line: line.rlike(SPACE)).alias("phrases"),
         )
 
     trimmed = F.transform(F.split(text_or_empty(), "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     return documents.select(F.inline(F.array(let(trimmed, outline)))).dropDuplicates(["doc"])
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_holders: int, scratch: Scratch) -> DataFrame:
-    """Pairs of a ``later`` and an ``earlier`` document, some of them more than once."""
+def _shared_lines(outlines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``doc`` with each ``line`` that others have too, its number of ``holders`` and its ``first_holder``."""
     # The whole text counts as one more line, so that copies find each other even if all their lines are common.
     evidence = F.array_append(F.array_remove(F.array_distinct("hashes"), F.xxhash64(F.lit(""))), F.xxhash64("hashes"))
     holdings = outlines.select("doc", F.explode(evidence).alias("line"))
     lines = holdings.groupBy("line").agg(F.count("*").alias("holders"), F.min("doc").alias("first_holder"))
     lines = scratch.store(lines.where("holders > 1"), "shared-lines")
-    shared = scratch.store(lookup(holdings, lines, "line", spread_by="doc").where("holders > 1"), "holdings")
+    return scratch.store(lookup(holdings, lines, "line", spread_by="doc").where("holders > 1"), "holdings")
 
+
+def _short_copies(outlines: DataFrame, shared: DataFrame, min_block_chars: int, rare_holders: int) -> DataFrame:
+    """The document key and place of each later copy of a short boilerplate line, or line of a short copied document."""
+    lines = outlines.select("doc", F.posexplode(F.arrays_zip("hashes", "lengths", "phrases")).alias("place", "own"))
+    phrases = lines.where(F.col("own.phrases") & (F.col("own.lengths") < min_block_chars))
+    phrases = phrases.select("doc", "place", F.col("own.hashes").alias("line"), F.lit(rare_holders).alias("allowed"))
+    chars = F.aggregate("lengths", F.lit(0), lambda total, length: total + length)
+    texts = outlines.where(chars.between(1, min_block_chars - 1)).select("doc", F.xxhash64("hashes").alias("line"))
+    texts = texts.select("doc", F.explode(counting(0, F.col("doc.n_lines"))), "line", F.lit(1))
+    copies = phrases.union(texts).join(shared.where("doc != first_holder"), ["doc", "line"])
+    return copies.where("holders > allowed").select("doc.id_order", "doc.text_hash", "place")
+
+
+def _overlapping_pairs(shared: DataFrame, rare_holders: int) -> DataFrame:
+    """Pairs of a ``later`` and an ``earlier`` document, some of them more than once."""
     previous = F.lag("doc").over(Window.partitionBy("line").orderBy("doc"))
     neighbours = shared.where(F.col("holders") <= rare_holders).select("doc", previous)
     return shared.select("doc", "first_holder").union(neighbours).toDF("later", "earlier").where("later != earlier")

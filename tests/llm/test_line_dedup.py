@@ -1,5 +1,7 @@
 """Pairwise line alignment on planted overlaps, and what must hold for any corpus."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -63,6 +65,29 @@ def test_first_occurrences_stay_and_copies_vanish(spark, medium_dir):
     assert copied > 100 and left <= 0.01 * copied
 
 
+def test_short_matches_go_unless_they_can_be_chance(spark):
+    cases = {
+        0: (["Share this page", prose(0, 9), "Yes."], []),
+        **{key: (["Yes.", prose(key, 9), "Share this page", "Share this page"], [2, 3]) for key in range(1, 33)},
+        40: (["Good morning", "Hi"], []),
+        41: ([" Good morning", "Hi"], [0, 1]),
+        42: (["Good morning", A], []),
+    }
+    found = copied_lines(documents(spark, [(key, "\n".join(lines)) for key, (lines, _) in cases.items()])).collect()
+    assert {row.doc_id: row.deleted_lines for row in found} == {key: gone for key, (_, gone) in cases.items()}
+
+
+def test_short_boilerplate_stays_in_one_document(spark, medium_dir):
+    def holders(texts):
+        return Counter(line for text in texts for line in {line.strip() for line in text.split("\n")})
+
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    before = holders(row.text for row in docs.collect())
+    after = holders(row.text for row in copied_lines(docs).collect())
+    boilerplate = [line for line, count in before.items() if count > 32 and len(line.split()) > 1]
+    assert {after[line] for line in boilerplate if len(line) < 50} == {1}
+
+
 def test_patience_anchors_on_unique_lines_and_keeps_their_order():
     assert PatienceDiff([1, 0, 2, 0, 3, 9]).common_blocks([8, 3, 1, 0, 2, 7]) == [(2, 0, 3)]
 
