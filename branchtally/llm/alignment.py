@@ -1,15 +1,17 @@
 """Aligning two sequences of hashes: within a band of edits, or by patience diff."""
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 _LOOKAHEAD = np.arange(64)
 _UNREACHED = np.full(2, -2)
+# Runs of lines are hashed as polynomials, modulo the largest prime that a signed 64-bit integer holds.
+_BASE, _PRIME = 0x3F58476D1CE4E5B9, 2**63 - 25
 
 
 def within_edits(left: np.ndarray, right: np.ndarray, budget: int) -> bool:
@@ -47,6 +49,30 @@ def _slide(left: np.ndarray, right: np.ndarray, diagonals: np.ndarray, reach: np
         moving = moving[unbroken]
 
 
+def shortest_runs(lines: Sequence[int], lengths: Sequence[int], min_chars: int) -> dict[int, list[range]]:
+    """By hash, the places of the shortest runs that reach ``min_chars`` from each line, forwards and backwards.
+
+    These runs cover every block of that size without leaving it, and are the same wherever the block stands. A run of
+    one line has that line's hash. Hashing a run does not read its lines again, however many blank ones it has.
+    """
+    chars, spans = [0, *accumulate(lengths)], set()
+    runs: dict[int, list[range]] = {}
+    for place, length in enumerate(lengths):
+        if length >= min_chars:
+            runs.setdefault(lines[place], []).append(range(place, place + 1))
+            continue
+        if (end := bisect_left(chars, chars[place] + min_chars)) < len(chars):
+            spans.add((place, end))
+        if (start := bisect_right(chars, chars[place + 1] - min_chars) - 1) >= 0:
+            spans.add((start, place + 1))
+    if spans:
+        prefixes = list(accumulate(lines, lambda prefix, line: (prefix * _BASE + line) % _PRIME, initial=0))
+        for start, end in spans:
+            run = (prefixes[end] - prefixes[start] * pow(_BASE, end - start, _PRIME)) % _PRIME
+            runs.setdefault(run, []).append(range(start, end))
+    return runs
+
+
 class CommonBlock(NamedTuple):
     """``length`` consecutive lines that are aligned, and where they start on either side."""
 

@@ -2,8 +2,9 @@
 
 Documents that share a rare line probably overlap. Each holder of a rare line is paired with the line's first
 holder and with the holder just before it, which finds both the original and the latest revision. A common line has
-too many holders to sort in one task, so they are paired with the first only. No line is left out, and there are at
-most two pairs per line and document.
+too many holders to sort in one task, so they are paired with the first only. That alone would miss a block of short
+lines that first appeared apart. So the shortest runs of lines that are long enough to be deleted count as lines too,
+and lead to their own first holder. The number of pairs stays linear in the number of lines.
 
 Each pair is aligned by patience diff, and the common blocks, moved ones too, are deleted from the later document.
 Pairs are found and aligned on 64-bit line hashes; the texts are needed only to apply the result.
@@ -18,8 +19,9 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
-from branchtally.llm.alignment import PatienceDiff
+from branchtally.llm.alignment import PatienceDiff, shortest_runs
 from branchtally.llm.corpus import KEY, SPACE, counting, document_key, let, text_or_empty, whole_row
 from branchtally.operators.lookup import lookup
 from branchtally.sources.scratch import Scratch, materialize
@@ -51,7 +53,7 @@ def drop_copied_lines(documents: DataFrame, min_block_chars: int = 50, rare_hold
 
 def _cut(documents: DataFrame, min_block_chars: int, rare_holders: int) -> DataFrame:
     with Scratch() as scratch:
-        outlines = scratch.store(_outlines(documents), "line-hashes")
+        outlines = scratch.store(_outlines(documents, min_block_chars), "line-hashes")
         shared = _shared_lines(outlines, scratch)
         visits = _visits(_overlapping_pairs(shared, rare_holders), outlines, scratch)
         lines = visits.mapInArrow(partial(_align, min_block_chars), "id_order long, text_hash long, line int")
@@ -68,10 +70,10 @@ def _cut(documents: DataFrame, min_block_chars: int, rare_holders: int) -> DataF
     return rows.withColumn("row", F.col("row").withField("text", text))
 
 
-def _outlines(documents: DataFrame) -> DataFrame:
+def _outlines(documents: DataFrame, min_block_chars: int) -> DataFrame:
     """Each distinct document as ``doc``, which sorts from early to late, with its line ``hashes`` and ``lengths``.
 
-    ``phrases`` says of each line whether it has several words.
+    ``phrases`` says of each line whether it has several words. ``runs`` are the ``shortest_runs`` of several lines.
     """
 
     def outline(lines: Column) -> Column:
@@ -83,14 +85,25 @@ def _outlines(documents: DataFrame) -> DataFrame:
         )
 
     trimmed = F.transform(F.split(text_or_empty(), "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-    return documents.select(F.inline(F.array(let(trimmed, outline)))).dropDuplicates(["doc"])
+    outlines = documents.select(F.inline(F.array(let(trimmed, outline)))).dropDuplicates(["doc"])
+    schema = StructType([*outlines.schema]).add("runs", ArrayType(LongType()))
+    return outlines.mapInArrow(partial(_with_runs, min_block_chars), schema)
+
+
+def _with_runs(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        runs = []
+        for hashes, lengths in zip(batch["hashes"], batch["lengths"]):
+            found = shortest_runs(_numbers(hashes), _numbers(lengths), min_block_chars)
+            runs.append([run for run, places in found.items() if len(places[0]) > 1])
+        yield batch.append_column("runs", pa.array(runs, pa.list_(pa.int64())))
 
 
 def _shared_lines(outlines: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``doc`` with each ``line`` that others have too, its number of ``holders`` and its ``first_holder``."""
     # The whole text counts as one more line, so that copies find each other even if all their lines are common.
     evidence = F.array_append(F.array_remove(F.array_distinct("hashes"), F.xxhash64(F.lit(""))), F.xxhash64("hashes"))
-    holdings = outlines.select("doc", F.explode(evidence).alias("line"))
+    holdings = outlines.select("doc", F.explode(F.concat(evidence, "runs")).alias("line"))
     lines = holdings.groupBy("line").agg(F.count("*").alias("holders"), F.min("doc").alias("first_holder"))
     lines = scratch.store(lines.where("holders > 1"), "shared-lines")
     return scratch.store(lookup(holdings, lines, "line", spread_by="doc").where("holders > 1"), "holdings")
@@ -135,7 +148,7 @@ def _align(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in batches:
         deletions = set()
         for host, hashes, guests in zip(batch["host"].to_pylist(), batch["hashes"], batch["guests"]):
-            diff, host_key = PatienceDiff(hashes.values.to_numpy().tolist()), _key_of(host)
+            diff, host_key = PatienceDiff(_numbers(hashes)), _key_of(host)
             for guest in guests.as_py():
                 aligned = diff.common_blocks(guest["hashes"])
                 for guest_start, host_start, length in [*aligned, *diff.moved_blocks(guest["hashes"], aligned)]:
@@ -146,5 +159,9 @@ def _align(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             yield pa.record_batch([list(column) for column in zip(*deletions)], _DELETIONS)
 
 
+def _numbers(cell: pa.ListScalar) -> list[int]:
+    return cell.values.to_numpy().tolist()
+
+
 def _key_of(doc: dict) -> tuple[int, int]:
     return doc["id_order"], doc["text_hash"]

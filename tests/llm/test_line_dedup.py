@@ -50,6 +50,17 @@ def test_a_rare_line_also_leads_to_the_latest_revision(spark):
     assert found == {1: [], 2: [], 3: [], 4: [1, 2]}
 
 
+def test_a_block_of_lines_that_first_appeared_apart_goes_at_any_number_of_holders(spark):
+    cases = []
+    for holders in (2, 31, 32, 70):
+        halves = [f"{half}-of-{holders}".ljust(30, "-") for half in ("top", "bottom")]
+        cases += [([half], []) for half in halves]
+        cases += [([prose(holders, 9), *halves], []), (halves[::-1], [])]
+        cases += [([prose(f"{holders} {copy}", 9), *halves], [1, 2]) for copy in range(1, holders)]
+    found = copied_lines(documents(spark, [(key, "\n".join(lines)) for key, (lines, _) in enumerate(cases)]))
+    assert [row.deleted_lines for row in sorted(found.collect())] == [gone for _, gone in cases]
+
+
 def test_first_occurrences_stay_and_copies_vanish(spark, medium_dir):
     cleaned = {row.doc_id: row.text for row in line_dedup(spark, medium_dir).collect()}
     seen_lines, seen_texts, copied, left = set(), set(), 0, 0
