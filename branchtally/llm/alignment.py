@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
@@ -73,6 +73,14 @@ def shortest_runs(lines: Sequence[int], lengths: Sequence[int], min_chars: int)
     return runs
 
 
+def covered_places(spans: Iterable[range]) -> Iterator[int]:
+    """Each place in any of the spans, visited once however much they overlap."""
+    reached = 0
+    for span in sorted(spans, key=lambda span: span.start):
+        yield from range(max(reached, span.start), span.stop)
+        reached = max(reached, span.stop)
+
+
 class CommonBlock(NamedTuple):
     """``length`` consecutive lines that are aligned, and where they start on either side."""
 
@@ -99,21 +107,6 @@ class PatienceDiff:
             blocks.append(CommonBlock(*matches[0], len(matches)))
         return blocks
 
-    def moved_blocks(self, guest: Sequence[int], aligned: Sequence[CommonBlock]) -> list[CommonBlock]:
-        """What the host has of the rest of the guest: blocks that cross the ``aligned`` ones or have no unique line."""
-        blocks, place = [], 0
-        for end, _, aligned_length in [*aligned, CommonBlock(len(guest), 0, 0)]:
-            while place < end:
-                length = 1
-                if places := self._places.get(guest[place]):
-                    longest = min(end - place, len(self._host) - places[0])
-                    while length < longest and guest[place + length] == self._host[places[0] + length]:
-                        length += 1
-                    blocks.append(CommonBlock(place, places[0], length))
-                place += length
-            place += aligned_length
-        return blocks
-
     def _matches(self, guest: Sequence[int]) -> list[tuple[int, int]]:
         """Match equal heads and tails, then as many lines unique to both sides as keep their order, and recur."""
         matches, regions = [], [(0, len(guest), 0, len(self._host))]

@@ -6,7 +6,8 @@ too many holders to sort in one task, so they are paired with the first only. Th
 lines that first appeared apart. So the shortest runs of lines that are long enough to be deleted count as lines too,
 and lead to their own first holder. The number of pairs stays linear in the number of lines.
 
-Each pair is aligned by patience diff, and the common blocks, moved ones too, are deleted from the later document.
+Each pair is aligned by patience diff, and the common blocks are deleted from the later document. An alignment keeps
+order and uses each line once, so moved and repeated blocks are found by their runs, at every place where they stand.
 Pairs are found and aligned on 64-bit line hashes; the texts are needed only to apply the result.
 
 Short matches that cannot be chance, boilerplate lines and whole documents, need no alignment: they go from every
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from branchtally.llm.alignment import PatienceDiff, shortest_runs
+from branchtally.llm.alignment import PatienceDiff, covered_places, shortest_runs
 from branchtally.llm.corpus import KEY, SPACE, counting, document_key, let, text_or_empty, whole_row
 from branchtally.operators.lookup import lookup
 from branchtally.sources.scratch import Scratch, materialize
@@ -141,24 +142,39 @@ def _visits(pairs: DataFrame, outlines: DataFrame, scratch: Scratch) -> DataFram
     guests = lookup(pairs, parts, "host", spread_by="doc").join(outlines, "doc")
     parties = guests.groupBy("host", F.pmod(F.xxhash64("doc"), F.col("parts")))
     parties = parties.agg(F.collect_list(F.struct("doc", "hashes", "lengths")).alias("guests"))
-    return parties.join(outlines.selectExpr("doc AS host", "hashes"), "host").select("host", "hashes", "guests")
+    hosts = outlines.selectExpr("doc AS host", "hashes", "lengths")
+    return parties.join(hosts, "host").select(*hosts.columns, "guests")
 
 
 def _align(min_block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         deletions = set()
-        for host, hashes, guests in zip(batch["host"].to_pylist(), batch["hashes"], batch["guests"]):
-            diff, host_key = PatienceDiff(_numbers(hashes)), _key_of(host)
-            for guest in guests.as_py():
-                aligned = diff.common_blocks(guest["hashes"])
-                for guest_start, host_start, length in [*aligned, *diff.moved_blocks(guest["hashes"], aligned)]:
-                    if sum(guest["lengths"][guest_start : guest_start + length]) >= min_block_chars:
-                        later, start = max((host_key, host_start), (_key_of(guest["doc"]), guest_start))
-                        deletions.update((*later, line) for line in range(start, start + length))
+        for host, hashes, lengths, guests in zip(*batch.columns):
+            outline = {"doc": host.as_py(), "hashes": _numbers(hashes), "lengths": _numbers(lengths)}
+            deletions.update(_copies(outline, guests.as_py(), min_block_chars))
         if deletions:
             yield pa.record_batch([list(column) for column in zip(*deletions)], _DELETIONS)
 
 
+def _copies(host: dict, guests: list[dict], min_block_chars: int) -> Iterator[tuple[int, int, int]]:
+    """The document key and place of each line that the later one of the host and a guest has from the other."""
+    host_key, diff = _key_of(host["doc"]), PatienceDiff(host["hashes"])
+    host_runs, copied_by_host = shortest_runs(host["hashes"], host["lengths"], min_block_chars), set()
+    for guest in guests:
+        guest_key = _key_of(guest["doc"])
+        for guest_start, host_start, length in diff.common_blocks(guest["hashes"]):
+            if sum(guest["lengths"][guest_start : guest_start + length]) >= min_block_chars:
+                later, start = max((host_key, host_start), (guest_key, guest_start))
+                yield from ((*later, line) for line in range(start, start + length))
+        runs = shortest_runs(guest["hashes"], guest["lengths"], min_block_chars)
+        common = [run for run in runs if run in host_runs]
+        if guest_key < host_key:
+            copied_by_host.update(common)
+        else:
+            yield from ((*guest_key, line) for line in covered_places(span for run in common for span in runs[run]))
+    yield from ((*host_key, line) for line in covered_places(span for run in copied_by_host for span in host_runs[run]))
+
+
 def _numbers(cell: pa.ListScalar) -> list[int]:
     return cell.values.to_numpy().tolist()
 

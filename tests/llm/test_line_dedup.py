@@ -1,6 +1,8 @@
 """Pairwise line alignment on planted overlaps, and what must hold for any corpus."""
 
+import random
 from collections import Counter
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
@@ -61,6 +63,31 @@ def test_a_block_of_lines_that_first_appeared_apart_goes_at_any_number_of_holder
     assert [row.deleted_lines for row in sorted(found.collect())] == [gone for _, gone in cases]
 
 
+def test_every_occurrence_goes_whichever_document_is_longer(spark):
+    cases = []
+    for own_lines in (0, 20):
+        block = [f"{half}-of-{own_lines}".ljust(30, "-") for half in ("top", "bottom")]
+        line, own = prose(own_lines, 12), [prose(f"{own_lines} {place}", 9) for place in range(own_lines + 2)]
+        cases += [([block[0], line, *own[2:], *block], [])]
+        cases += [([*block, own[0], line, line, own[1], *block], [0, 1, 3, 4, 6, 7])]
+    found = copied_lines(documents(spark, [(key, "\n".join(lines)) for key, (lines, _) in enumerate(cases)]))
+    assert [row.deleted_lines for row in sorted(found.collect())] == [gone for _, gone in cases]
+
+
+def test_deletions_equal_those_of_comparing_all_blocks(spark):
+    chance, rows, expected, seen = random.Random(0), [], {}, set()
+    choices = ["x" * length for length in (0, 1, 7, 12, 18, 24, 25, 26, 49, 50)]
+    for key in range(300):
+        lines = chance.choices(choices, k=chance.randrange(25))
+        lines.insert(chance.randint(0, len(lines)), str(key))
+        blocks = [(start, tuple(lines[start:end])) for start, end in combinations(range(len(lines) + 1), 2)]
+        copied = [(start, block) for start, block in blocks if block in seen and len("".join(block)) >= 50]
+        expected[key] = sorted({start + step for start, block in copied for step in range(len(block))})
+        seen.update(block for _, block in blocks)
+        rows.append((key, "\n".join(lines)))
+    assert {row.doc_id: row.deleted_lines for row in copied_lines(documents(spark, rows)).collect()} == expected
+
+
 def test_first_occurrences_stay_and_copies_vanish(spark, medium_dir):
     cleaned = {row.doc_id: row.text for row in line_dedup(spark, medium_dir).collect()}
     seen_lines, seen_texts, copied, left = set(), set(), 0, 0
@@ -73,7 +100,7 @@ def test_first_occurrences_stay_and_copies_vanish(spark, medium_dir):
         copied, left = copied + len(long_copies), left + len(long_copies & after)
         seen_lines |= before
         seen_texts.add(row["text"])
-    assert copied > 100 and left <= 0.01 * copied
+    assert copied > 100 and left == 0
 
 
 def test_short_matches_go_unless_they_can_be_chance(spark):
