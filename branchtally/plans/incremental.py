@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 
 from branchtally.operators.columns import union_all
 from branchtally.operators.lookup import lookup
-from branchtally.plans.cleaning import digested_sales, mended, repaired_records
+from branchtally.operators.sieve import sieve
+from branchtally.operators.sizes import bounded_tasks, input_bytes
+from branchtally.plans.cleaning import mended, record_digest, repaired_records
 from branchtally.plans.customer_history import BUCKETS, CustomerStore
 from branchtally.plans.fact import Benchmarks
 from branchtally.plans.warehouse import Warehouse
-from branchtally.sources.scratch import Scratch, materialize
+from branchtally.sources.scratch import DENSE, Scratch, materialize
 from branchtally.sources.versioned import VersionedTable
 
 # What a sale takes from its customer, and those of them whose change a restatement lists.
 CUSTOMER_ATTRIBUTES = ("customer_name", "segment", "is_strategic", "city_id", "city", "department", "region")
 LISTED_ATTRIBUTES = ("segment", "is_strategic", "city_id")
 
+# What copies of a sale agree in. The digest only has to tell apart the sales of one customer, time and amount.
+_IDENTITY = ["customer_id", "sale_date", "amount", "digest"]
+_DIGEST_BYTES = 8
+
 
 class FactStore:
     """A stored fact table that equals a full rebuild after every batch.
@@ -51,51 +57,65 @@ class FactStore:
     def merge(self, records: DataFrame, label: str) -> None:
         """Commit the sales among repaired ``records`` that are new, or have a lower line than their stored copy.
 
-        Only those are joined to the dimensions. They move the quartiles and product means, so the stored sales
+        They move the quartiles and product means, so the stored sales
         get new tiers and rate differences. A batch that brings nothing rewrites nothing.
         """
-        with Scratch() as scratch:
-            sales = scratch.store(digested_sales(records), "batch")
+        size = input_bytes(records) + self._stored_bytes()
+        with bounded_tasks(self.warehouse.spark, size), Scratch() as scratch:
+            sales = self._dimensions.customer_sales(records, digest=record_digest(records).substr(1, _DIGEST_BYTES))
+            sales = scratch.store(sales, "batch", DENSE)
             if not self.fact.version:
-                self.fact.commit(Benchmarks.of(sales).enrich(self._dimensions.star_join(sales)), label)
+                self.fact.commit(Benchmarks.of(sales).enrich(self._dimensions.with_places(sales)), label)
                 return
-            stored = self.fact.read()
-            known = stored.selectExpr("digest", "line_no AS _stored_line").join(sales, "digest", "left_semi")
-            news = sales.join(known, "digest", "left").where("_stored_line IS NULL OR line_no < _stored_line")
+            stored = self._stored()
+            known = stored.selectExpr(*_IDENTITY, "line_no AS _stored_line").join(sales, "digest", "left_semi")
+            news = sales.join(known, _IDENTITY, "left").where("_stored_line IS NULL OR line_no < _stored_line")
             news = scratch.store(news, "new-sales")
             if news.isEmpty():
                 self.fact.commit(stored.limit(0), label)
                 return
             benchmarks = Benchmarks.of(union_all([stored, news.where("_stored_line IS NULL")]))
-            displaced = scratch.store(news.where("_stored_line IS NOT NULL").select("digest"), "displaced")
-            joined = self._dimensions.star_join(news.drop("_stored_line"))
-            kept = stored.join(displaced, "digest", "left_anti")
+            displaced = scratch.store(news.where("_stored_line IS NOT NULL").select(*_IDENTITY), "displaced")
+            joined = self._dimensions.with_places(news.drop("_stored_line"))
+            kept = stored.join(displaced, _IDENTITY, "left_anti")
             self.fact.commit(benchmarks.enrich(union_all([kept, joined])), label)
 
     def restate(self, customer_updates: DataFrame) -> DataFrame:
         """Upsert the customers, give their stored sales the new attributes, and list those that change in a report.
 
-        Only the years with a stale sale are rewritten, so restating twice leaves the fact table alone.
+        Only the years with a stale sale are rewritten, so restating twice leaves the fact table alone. The sales
+        of customers without an update are copied over unshuffled.
         """
-        self.customers.start_from(self.warehouse.customers)
-        self.customers.upsert(customer_updates)
-        vars(self).pop("_dimensions", None)
-        updated = self.customers.table.read().where("update_no IS NOT NULL")
-        located = self.warehouse.using(customers=updated).located_customers
-        current = located.select("customer_id", F.struct(*CUSTOMER_ATTRIBUTES).alias("new"))
-        with Scratch() as scratch:
-            compared = lookup(self.fact.read(), scratch.store(current, "updated"), "customer_id")
-            stale = materialize(compared.where(_changes(CUSTOMER_ATTRIBUTES)), "stale")
-
-        if years := self.fact.partitions_of(stale):
-            stored = self.fact.read(years)
-            restated = stale.withColumns({name: F.col("new")[name] for name in CUSTOMER_ATTRIBUTES}).drop("new")
-            self.fact.commit(restated.unionByName(stored.join(stale, "line_no", "left_anti")), "restatement")
+        size = input_bytes(customer_updates) + self._stored_bytes()
+        with bounded_tasks(self.warehouse.spark, size), Scratch() as scratch:
+            self.customers.start_from(self.warehouse.customers)
+            self.customers.upsert(customer_updates)
+            vars(self).pop("_dimensions", None)
+            updated = self.customers.table.read().where("update_no IS NOT NULL")
+            located = self.warehouse.using(customers=updated).located_customers
+            current = located.select("customer_id", F.struct(*CUSTOMER_ATTRIBUTES).alias("new"))
+            current = scratch.store(current, "updated")
+
+            touched, untouched = sieve(self.fact.read(), current, ["customer_id"])
+            compared = lookup(touched, current, "customer_id").withColumn("_stale", _changes(CUSTOMER_ATTRIBUTES))
+            compared = materialize(compared, "compared", DENSE)
+            stale = compared.where("_stale")
+            if years := self.fact.partitions_of(stale):
+                attributes = {name: F.expr(f"IF(_stale, new.{name}, {name})") for name in CUSTOMER_ATTRIBUTES}
+                restated = compared.withColumns(attributes).drop("new", "_stale").unionByName(untouched)
+                self.fact.commit(restated.where(F.col("year").isin(years)), "restatement")
 
         pairs = [(f"{name} AS old_{name}", f"new.{name} AS new_{name}") for name in (*LISTED_ATTRIBUTES, "region")]
         listed = stale.where(_changes(LISTED_ATTRIBUTES))
         return listed.selectExpr("line_no", "customer_id", "profit", *[column for pair in pairs for column in pair])
 
+    def _stored(self) -> DataFrame:
+        """The stored rows. A table that was written with whole digests is compared by their first bytes."""
+        return self.fact.read().withColumn("digest", F.col("digest").substr(1, _DIGEST_BYTES))
+
+    def _stored_bytes(self) -> int:
+        return input_bytes(self.fact.read()) if self.fact.version else 0
+
     @cached_property
     def _dimensions(self) -> Warehouse:
         """The warehouse with its current dimensions, computed once for all batches."""

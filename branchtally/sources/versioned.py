@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from branchtally.sources import SourceError, files
+from branchtally.sources.scratch import DENSE
 
 
 class VersionedTable:
@@ -48,7 +49,7 @@ class VersionedTable:
         folder = f"{self.version + 1:06d}.{uuid.uuid4().hex[:12]}"
         path = f"{self.path}/{folder}"
         if self.partition:
-            rows.withColumn("_part", F.expr(self.partition)).write.parquet(path, partitionBy="_part")
+            rows.withColumn("_part", F.expr(self.partition)).write.parquet(path, partitionBy="_part", compression=DENSE)
             written = [name for name in files.names_in(self.spark, path) if name.startswith("_part=")]
         else:
             rows.write.parquet(path)
