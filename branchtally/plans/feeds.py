@@ -19,7 +19,10 @@ FEEDS = ("raw_sales", "legacy_sales", "sales_files")
 
 
 class MendedStore:
-    """A ``FactStore`` in ``folder`` that takes all three feeds, in any order and any number of times."""
+    """A ``FactStore`` in ``folder`` that takes all three feeds, in any order and any number of times.
+
+    Several loads in a row can pass ``refresh=False`` and share one ``refresh`` after the last.
+    """
 
     def __init__(self, landed: Warehouse, folder: str):
         self._landed, self._folder = landed, folder
@@ -32,19 +35,24 @@ class MendedStore:
         sources = {"raw_sales": landed.raw("raw_sales"), **{name: mended(table) for name, table in dimensions.items()}}
         self._store = FactStore(Warehouse.of(sources), folder)
 
-    def load_tables(self) -> None:
+    def load_tables(self, refresh: bool = True) -> None:
         """Merge the current system's sales at once, and the older one's by year of arrival."""
         current, legacy = (_placed(self._landed.raw(name), feed) for feed, name in enumerate(FEEDS[:2]))
         batches = {f"legacy_sales {year}": batch for year, batch in batches_by_arrival_year(legacy).items()}
-        self._store.load({"raw_sales": current, **batches}, mend=True)
+        self._store.load({"raw_sales": current, **batches}, mend=True, refresh=refresh)
 
-    def load_delivery(self, sales_files: DataFrame, number: int) -> None:
+    def load_delivery(self, sales_files: DataFrame, number: int, refresh: bool = True) -> None:
         """Merge one batch of a stream of files. What cannot be loaded is appended to ``refused``."""
         with Scratch() as scratch:
             records = scratch.store(deliveries.file_records(sales_files), "records")
             BatchLog(records.sparkSession, f"{self._folder}/refused").append(deliveries.refused(records), number)
             sales = deliveries.accepted_sales(records, prepare=mended).withColumnRenamed("file_id", "line_no")
-            self._store.merge(_placed(sales, FEEDS.index("sales_files"), "record_no"), f"sales_files {number}")
+            self._store.merge(_placed(sales, FEEDS.index("sales_files"), "record_no"), f"sales_files {number}", refresh)
+
+    def refresh(self) -> DataFrame:
+        """Bring the stored tiers and rate differences up to date, and return the stored sales."""
+        self._store.refresh()
+        return self.read()
 
     def read(self) -> DataFrame:
         """The stored sales, each with its ``feed``, ``source_no`` and ``record_no``."""

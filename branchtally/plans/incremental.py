@@ -12,9 +12,9 @@ from branchtally.operators.sieve import sieve
 from branchtally.operators.sizes import bounded_tasks, input_bytes
 from branchtally.plans.cleaning import mended, record_digest, repaired_records
 from branchtally.plans.customer_history import BUCKETS, CustomerStore
-from branchtally.plans.fact import Benchmarks
+from branchtally.plans.fact import Benchmarks, with_sale_attributes
 from branchtally.plans.warehouse import Warehouse
-from branchtally.sources.scratch import DENSE, Scratch, materialize
+from branchtally.sources.scratch import DENSE, Scratch, materialize, results_scratch
 from branchtally.sources.versioned import VersionedTable
 
 # What a sale takes from its customer, and those of them whose change a restatement lists.
@@ -29,7 +29,7 @@ _DIGEST_BYTES = 8
 class FactStore:
     """A stored fact table that equals a full rebuild after every batch.
 
-    ``fact`` is what reports read. Each of its sales carries the ``digest`` by which a later copy is known, and its
+    ``fact`` holds the sales. Each of them carries the ``digest`` by which a later copy is known, and its
     commit labels record which batches are loaded. ``customers`` holds the customer dimension once it has had
     updates, in ``customer_buckets`` parts. Every step ends in one commit, so after a stop the same call carries on.
     """
@@ -40,25 +40,31 @@ class FactStore:
         self.fact = VersionedTable(warehouse.spark, f"{folder}/fact", partition="year")
 
     def read(self) -> DataFrame:
-        """The fact table."""
-        return self.fact.read().drop("digest")
+        """The fact table. While a ``refresh`` is due, its tiers and rate differences are worked out on the way."""
+        fact = self._remeasured(results_scratch()) if self.fact.has_appended_rows() else self.fact.read()
+        return fact.drop("digest")
 
     def loaded_batches(self) -> list[str]:
         """The names of the batches that ``load`` has merged so far, in order."""
         return [label.rpartition("@")[0] for label in self.fact.labels() if "@" in label]
 
-    def load(self, batches: Mapping[str, DataFrame], mend: bool = False) -> None:
-        """Merge each batch of raw sales, unless one with the same name and the same records is loaded already."""
+    def load(self, batches: Mapping[str, DataFrame], mend: bool = False, refresh: bool = True) -> None:
+        """Merge each batch of raw sales, unless one with the same name and the same records is loaded already.
+
+        The stored sales are refreshed after the last. A caller with more to merge may put that off.
+        """
         loaded = self.fact.labels()
         for name, raw_sales in batches.items():
             if (label := f"{name}@{_fingerprint(raw_sales)}") not in loaded:
-                self.merge(repaired_records(mended(raw_sales) if mend else raw_sales), label)
+                self.merge(repaired_records(mended(raw_sales) if mend else raw_sales), label, refresh=False)
+        if refresh:
+            self.refresh()
 
-    def merge(self, records: DataFrame, label: str) -> None:
+    def merge(self, records: DataFrame, label: str, refresh: bool = True) -> None:
         """Commit the sales among repaired ``records`` that are new, or have a lower line than their stored copy.
 
-        They move the quartiles and product means, so the stored sales
-        get new tiers and rate differences. A batch that brings nothing rewrites nothing.
+        They are added beside the stored sales, each naming the line that it displaces, if any. A batch that
+        brings nothing rewrites nothing.
         """
         size = input_bytes(records) + self._stored_bytes()
         with bounded_tasks(self.warehouse.spark, size), Scratch() as scratch:
@@ -68,17 +74,21 @@ class FactStore:
                 self.fact.commit(Benchmarks.of(sales).enrich(self._dimensions.with_places(sales)), label)
                 return
             stored = self._stored()
-            known = stored.selectExpr(*_IDENTITY, "line_no AS _stored_line").join(sales, "digest", "left_semi")
-            news = sales.join(known, _IDENTITY, "left").where("_stored_line IS NULL OR line_no < _stored_line")
-            news = scratch.store(news, "new-sales")
-            if news.isEmpty():
-                self.fact.commit(stored.limit(0), label)
-                return
-            benchmarks = Benchmarks.of(union_all([stored, news.where("_stored_line IS NULL")]))
-            displaced = scratch.store(news.where("_stored_line IS NOT NULL").select(*_IDENTITY), "displaced")
-            joined = self._dimensions.with_places(news.drop("_stored_line"))
-            kept = stored.join(displaced, _IDENTITY, "left_anti")
-            self.fact.commit(benchmarks.enrich(union_all([kept, joined])), label)
+            similar, _ = sieve(stored.select(*_IDENTITY, "line_no"), sales, ["digest"])
+            known = similar.join(sales, "digest", "left_semi").groupBy(*_IDENTITY)
+            known = scratch.store(known.agg(F.min("line_no").alias("_displaces")), "known-sales")
+            resent, unseen = sieve(sales, known, ["digest"])
+            earlier = resent.join(known, _IDENTITY, "left").where("_displaces IS NULL OR line_no < _displaces")
+            news = with_sale_attributes(self._dimensions.with_places(union_all([unseen, earlier])))
+            self.fact.append(union_all([stored.limit(0), news]), label)
+        if refresh:
+            self.refresh()
+
+    def refresh(self) -> None:
+        """Store the tiers and rate differences that follow from the sales added since the last refresh, if any."""
+        if self.fact.has_appended_rows():
+            with bounded_tasks(self.warehouse.spark, self._stored_bytes()), Scratch() as scratch:
+                self.fact.commit(self._remeasured(scratch), "refresh")
 
     def restate(self, customer_updates: DataFrame) -> DataFrame:
         """Upsert the customers, give their stored sales the new attributes, and list those that change in a report.
@@ -86,6 +96,7 @@ class FactStore:
         Only the years with a stale sale are rewritten, so restating twice leaves the fact table alone. The sales
         of customers without an update are copied over unshuffled.
         """
+        self.refresh()
         size = input_bytes(customer_updates) + self._stored_bytes()
         with bounded_tasks(self.warehouse.spark, size), Scratch() as scratch:
             self.customers.start_from(self.warehouse.customers)
@@ -109,6 +120,15 @@ class FactStore:
         listed = stale.where(_changes(LISTED_ATTRIBUTES))
         return listed.selectExpr("line_no", "customer_id", "profit", *[column for pair in pairs for column in pair])
 
+    def _remeasured(self, scratch: Scratch) -> DataFrame:
+        """The stored sales without displaced copies, measured against the quartiles and product means of them all."""
+        stored, place = self._stored(), [*_IDENTITY, "line_no"]
+        displaced = stored.where("_displaces IS NOT NULL").selectExpr(*_IDENTITY, "_displaces AS line_no")
+        displaced = scratch.store(displaced, "displaced")
+        doubtful, kept = sieve(stored.drop("_displaces"), displaced, place)
+        sales = kept.unionByName(doubtful.join(displaced, place, "left_anti"))
+        return Benchmarks.of(stored.where("_displaces IS NULL")).enrich(sales)
+
     def _stored(self) -> DataFrame:
         """The stored rows. A table that was written with whole digests is compared by their first bytes."""
         return self.fact.read().withColumn("digest", F.col("digest").substr(1, _DIGEST_BYTES))

@@ -18,9 +18,9 @@ from branchtally.sources.scratch import DENSE
 
 
 class VersionedTable:
-    """A table whose commits replace whole partitions, as it was when opened plus the commits made through it.
+    """A table whose commits replace or add to partitions, as it was when opened plus the commits made through it.
 
-    A commit's marker is named by its number alone and lists the current folder of every partition::
+    A commit's marker is named by its number alone and lists the current folders of every partition::
 
         <path>/000002.<attempt>/_part=20241/*.parquet
         <path>/_commits/000002
@@ -46,27 +46,31 @@ class VersionedTable:
 
         Raises ``FileExistsError``, and changes nothing, if another writer has committed since this one opened it.
         """
-        folder = f"{self.version + 1:06d}.{uuid.uuid4().hex[:12]}"
-        path = f"{self.path}/{folder}"
-        if self.partition:
-            rows.withColumn("_part", F.expr(self.partition)).write.parquet(path, partitionBy="_part", compression=DENSE)
-            written = [name for name in files.names_in(self.spark, path) if name.startswith("_part=")]
-        else:
-            rows.write.parquet(path)
-            written = [""]
-        folders = (self._marker(self.version)["folders"] if self.version else {}) | dict.fromkeys(written, folder)
-        marker = {"label": label, "partition": self.partition, "schema": rows.schema.jsonValue(), "folders": folders}
-        files.publish_line(self.spark, self._marker_path(self.version + 1), json.dumps(marker))
-        self.version += 1
+        folder, written = self._write(rows)
+        folders, appended = self._contents(self.version)
+        kept = [(part, addition) for part, addition in appended if part not in written]
+        self._publish(rows, label, folders | dict.fromkeys(written, folder), kept)
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Like ``commit``, but the stored rows stay. They read as null in any column that only ``rows`` have."""
+        folder, written = self._write(rows)
+        folders, appended = self._contents(self.version)
+        shape = self.read() if self.version and not written else rows
+        self._publish(shape, label, folders, [*appended, *[(part, folder) for part in written]])
+
+    def has_appended_rows(self) -> bool:
+        """Whether any partition has been added to since it was last replaced."""
+        return bool(self._contents(self.version)[1])
 
     def read(self, partitions: Collection[int] | None = None, commits: int | None = None) -> DataFrame:
         """The current rows, optionally of some partitions only or as they were after the first ``commits``."""
         if not self.version:
             raise SourceError(f"{self.path} has not been written yet.")
-        marker = self._marker(commits or self.version)
-        wanted = marker["folders"].keys() if partitions is None else {f"_part={part}" for part in partitions}
-        paths = [f"{self.path}/{folder}/{part}" for part, folder in marker["folders"].items() if part in wanted]
-        return self.spark.read.schema(StructType.fromJson(marker["schema"])).parquet(*paths)
+        version = commits or self.version
+        pieces = self._pieces(version)
+        wanted = dict(pieces) if partitions is None else {f"_part={part}" for part in partitions}
+        paths = [f"{self.path}/{folder}/{part}" for part, folder in pieces if part in wanted]
+        return self.spark.read.schema(StructType.fromJson(self._marker(version)["schema"])).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` fall into."""
@@ -74,16 +78,42 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """What a retention job may remove: replaced partitions, and the folders of commits that never finished."""
-        current = self._marker(self.version)["folders"] if self.version else {}
+        current = set(self._pieces(self.version))
+        partitions, used = {part for part, _ in current}, {folder for _, folder in current}
         unused = []
         for folder in files.names_in(self.spark, self.path):
-            if folder in current.values():
+            if folder in used:
                 parts = files.names_in(self.spark, f"{self.path}/{folder}")
-                unused += [f"{folder}/{part}" for part in parts if current.get(part, folder) != folder]
+                unused += [f"{folder}/{part}" for part in parts if part in partitions and (part, folder) not in current]
             elif folder[0].isdigit() and int(folder.partition(".")[0]) <= self.version:
                 unused.append(folder)
         return [f"{self.path}/{folder}" for folder in unused]
 
+    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write the rows of the next commit, and return their new folder with its partitions."""
+        folder = f"{self.version + 1:06d}.{uuid.uuid4().hex[:12]}"
+        path = f"{self.path}/{folder}"
+        if not self.partition:
+            rows.write.parquet(path)
+            return folder, [""]
+        rows.withColumn("_part", F.expr(self.partition)).write.parquet(path, partitionBy="_part", compression=DENSE)
+        return folder, [name for name in files.names_in(self.spark, path) if name.startswith("_part=")]
+
+    def _publish(self, rows: DataFrame, label: str, folders: dict[str, str], appended: list[tuple[str, str]]) -> None:
+        marker = {"label": label, "partition": self.partition, "schema": rows.schema.jsonValue()}
+        marker |= {"folders": folders, "appended": appended}
+        files.publish_line(self.spark, self._marker_path(self.version + 1), json.dumps(marker))
+        self.version += 1
+
+    def _contents(self, version: int) -> tuple[dict[str, str], list[tuple[str, str]]]:
+        """The folder that last replaced each partition, and the partition and folder of each addition since."""
+        marker = self._marker(version) if version else {"folders": {}}
+        return marker["folders"], [tuple(piece) for piece in marker.get("appended", [])]
+
+    def _pieces(self, version: int) -> list[tuple[str, str]]:
+        folders, appended = self._contents(version)
+        return [*folders.items(), *appended]
+
     def _marker_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:06d}"
 

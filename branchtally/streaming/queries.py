@@ -4,6 +4,8 @@ Each catches up with the files that are there and returns its stored result. Giv
 next call reads only the files that have arrived since. ``mend`` also repairs text that is only partly garbled.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from branchtally.operators.sizes import input_bytes
@@ -61,8 +63,8 @@ def mended_warehouse_load(spark: SparkSession, data_dir: str, job_dir: str | Non
     """One fact table from the current sales, the legacy batches and the file stream, with all their text mended."""
     sales_files, sink = _feed_and_sink(spark, data_dir, job_dir, source="sales_files")
     store = MendedStore(Warehouse.open(spark, data_dir), sink.folder)
-    store.load_tables()
-    return LiveTable(sink.start(sales_files, store.load_delivery), store.read).finish()
+    store.load_tables(refresh=False)
+    return LiveTable(sink.start(sales_files, partial(store.load_delivery, refresh=False)), store.refresh).finish()
 
 
 def _feed_and_sink(

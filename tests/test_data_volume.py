@@ -102,3 +102,10 @@ def test_overlapping_task_bounds_leave_the_session_as_it_was(spark):
         first.__exit__(None, None, None)
         assert shuffle_width(spark.range(1)) == 1024
     assert spark.conf.getAll == before
+
+
+def test_small_feeds_do_not_each_rewrite_the_mended_warehouse(spark, data_dir):
+    with counted(spark) as counts:
+        fact = QUERIES["mended_warehouse_load"](spark, data_dir)
+    assert fact.count() == (SALES + 100) * 99 // 100
+    assert counts.shuffled < 2 * SALES and SALES < counts.wrote < 3.5 * SALES
