@@ -15,10 +15,10 @@ from pyspark.sql.types import StructType
 from branchtally.forecasting import BASE_WEEKS
 from branchtally.functions.parsing import to_datetime, to_number
 from branchtally.functions.periods import week_start
-from branchtally.operators.columns import cell, union_all
+from branchtally.operators.columns import cell, quoted, text_columns, union_all
 from branchtally.operators.dedup import drop_repeats
 from branchtally.operators.ranking import top_rows
-from branchtally.plans.cleaning import SALE_COLUMNS, mended, repaired_records, spelled_sales, usable_sales
+from branchtally.plans.cleaning import SALE_COLUMNS, mended, repaired_records, usable_sales
 from branchtally.plans.fact import with_sale_attributes
 from branchtally.plans.warehouse import Warehouse
 from branchtally.reports.customers import TOP, most_profitable_first
@@ -91,14 +91,21 @@ def top_sales(raw_sales: DataFrame, sink: Sink, warehouse: Warehouse, limit: int
     The stored lists are the only state. A copy of a listed sale is recognised by its spelling, and a copy of any
     other sale can enter the list only if its own line number earns the place.
     """
-    located = warehouse.with_city(warehouse.with_customer(spelled_sales(repaired_records(raw_sales))))
     listed = ("line_no", "customer_id", "product", "segment", "amount", "profit")
-    candidates = shown(with_sale_attributes(located)).select("region", *listed, "branch_id", "spelling")
+
+    def ranked(sales: DataFrame) -> DataFrame:
+        return top_rows(sales, most_profitable_first(), limit, by=["region"])
+
+    def candidates(batch: DataFrame) -> DataFrame:
+        records = repaired_records(batch)
+        sales = warehouse.customer_sales(records, spelling=F.struct(*map(quoted, text_columns(records))))
+        located = shown(with_sale_attributes(warehouse.with_city(sales)))
+        return ranked(located.select("region", *listed, "branch_id", "spelling"))
 
     def best(sales: DataFrame) -> DataFrame:
-        return top_rows(drop_repeats(sales.drop("rank"), "line_no"), most_profitable_first(), limit, by=["region"])
+        return ranked(drop_repeats(sales.drop("rank"), "line_no"))
 
-    lists = sink.reduce(candidates, best)
+    lists = sink.reduce(raw_sales, best, candidates)
     return replace(lists, read=lambda: lists.read().select("region", "rank", *listed))
 
 

@@ -72,5 +72,7 @@ def _feed_and_sink(
 ) -> tuple[DataFrame, Sink]:
     backlog = input_bytes(read_source(spark, data_dir, source))
     partitions = max(spark.sparkContext.defaultParallelism, backlog // _BACKLOG_BYTES_PER_PARTITION)
-    feed = stream_source(spark, data_dir, source, maxBytesPerTrigger=str(partitions * _BATCH_BYTES_PER_PARTITION))
-    return mended(feed) if mend else feed, Sink(job_dir or scratch_folder(spark, "stream"), partitions=partitions)
+    batch_bytes = partitions * _BATCH_BYTES_PER_PARTITION
+    feed = stream_source(spark, data_dir, source, maxBytesPerTrigger=str(batch_bytes))
+    folder = job_dir or scratch_folder(spark, "stream")
+    return mended(feed) if mend else feed, Sink(folder, partitions=partitions, batch_bytes=min(backlog, batch_bytes))

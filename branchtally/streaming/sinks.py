@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from branchtally.operators.columns import union_all
 from branchtally.operators.dedup import keep_first
+from branchtally.operators.sizes import bounded_tasks
 from branchtally.session import default_setting
 from branchtally.sources.versioned import VersionedTable
 
@@ -42,11 +43,13 @@ class Sink:
 
     With an ``interval`` such as ``"1 minute"`` it keeps running; without, it catches up and ends. Its batches are
     shuffled as ``spark.sql.shuffle.partitions`` says if the session sets that, and otherwise into ``partitions``.
+    Either number is raised if batches of ``batch_bytes`` would make the tasks too large.
     """
 
     folder: str
     interval: str | None = None
     partitions: int = 200
+    batch_bytes: int = 0
 
     @property
     def table_path(self) -> str:
@@ -57,7 +60,10 @@ class Sink:
         """Have ``store`` called with each batch and its number. After a stop, the last batch may come again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(store).trigger(**trigger)
-        with default_setting(rows.sparkSession, "spark.sql.shuffle.partitions", str(self.partitions)):
+        with (
+            default_setting(rows.sparkSession, "spark.sql.shuffle.partitions", str(self.partitions)),
+            bounded_tasks(rows.sparkSession, self.batch_bytes),
+        ):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def stored(self, spark: SparkSession, schema: StructType) -> DataFrame:
@@ -74,10 +80,19 @@ class Sink:
 
         return self._commit_batches(totals, "update", totals.schema, merge)
 
-    def reduce(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> LiveTable:
-        """Store ``condense`` of the stored rows and each batch together. It must ignore rows that it sees twice."""
-        schema = condense(no_rows(rows.sparkSession, rows.schema)).schema
-        return self._commit_batches(rows, "append", schema, lambda stored, batch: condense(union_all([batch, stored])))
+    def reduce(
+        self,
+        rows: DataFrame,
+        condense: Callable[[DataFrame], DataFrame],
+        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> LiveTable:
+        """Store ``condense`` of the stored rows and each prepared batch. It must ignore rows that it sees twice."""
+
+        def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            return condense(union_all([prepare(batch), stored]))
+
+        schema = condense(prepare(no_rows(rows.sparkSession, rows.schema))).schema
+        return self._commit_batches(rows, "append", schema, combine)
 
     def _commit_batches(
         self, rows: DataFrame, mode: str, schema: StructType, combine: Callable[[DataFrame, DataFrame], DataFrame]

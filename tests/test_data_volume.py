@@ -109,3 +109,11 @@ def test_small_feeds_do_not_each_rewrite_the_mended_warehouse(spark, data_dir):
         fact = QUERIES["mended_warehouse_load"](spark, data_dir)
     assert fact.count() == (SALES + 100) * 99 // 100
     assert counts.shuffled < 2 * SALES and SALES < counts.wrote < 3.5 * SALES
+
+
+def test_the_live_lists_shuffle_a_batch_once_and_as_widely_as_its_size_asks(spark, data_dir, settings, monkeypatch):
+    monkeypatch.setattr("branchtally.operators.sizes._TASK_BYTES", 16 * 1024)
+    with settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}), counted(spark) as counts:
+        lists = QUERIES["stream_top_sales"](spark, data_dir)
+    assert_same_table(lists, run_sql(statement("stream_top_sales"), data_dir))
+    assert 0.9 * SALES < counts.shuffled < 1.5 * SALES and counts.most_tasks > 2 * shuffle_width(lists)
