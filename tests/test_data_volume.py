@@ -1,10 +1,12 @@
 """How much the jobs shuffle and write when only tiny tables are broadcast. All records are made up for the test."""
 
+import csv
 import uuid
 from contextlib import contextmanager
 from datetime import datetime
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from branchtally.catalog import QUERIES
@@ -12,6 +14,8 @@ from branchtally.operators.dedup import drop_repeats
 from branchtally.operators.lookup import lookup_distinct
 from branchtally.operators.sieve import sieve
 from branchtally.operators.sizes import bounded_tasks, shuffle_width
+from branchtally.plans.etl import run_etl
+from branchtally.sources.csv_sources import SOURCE_FILES
 from branchtally.statements import statement
 from tests.support import assert_same_rows, assert_same_table, run_sql, tuples, write_source
 
@@ -117,3 +121,18 @@ def test_the_live_lists_shuffle_a_batch_once_and_as_widely_as_its_size_asks(spar
         lists = QUERIES["stream_top_sales"](spark, data_dir)
     assert_same_table(lists, run_sql(statement("stream_top_sales"), data_dir))
     assert 0.9 * SALES < counts.shuffled < 1.5 * SALES and counts.most_tasks > 2 * shuffle_width(lists)
+
+
+def test_the_batch_job_shuffles_each_sale_once_despite_line_breaks_in_cells(spark, data_dir, tmp_path):
+    for name, file_name in SOURCE_FILES.items():
+        rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+        if name == "raw_sales":
+            rows += [{"line_no": SALES + line, "producto": "no\nsale"} for line in range(500)]
+        with open(tmp_path / file_name, "w", encoding="latin-1", newline="") as file:
+            writer = csv.DictWriter(file, [key for key in rows[0] if key != "received_at"], extrasaction="ignore")
+            writer.writeheader()
+            writer.writerows(rows)
+    with counted(spark) as counts:
+        fact = run_etl(spark, str(tmp_path), str(tmp_path / "output")).fact
+    assert_same_table(fact, run_sql(statement("enriched_fact"), data_dir))
+    assert 0.9 * SALES < counts.shuffled < 2 * SALES
