@@ -15,6 +15,8 @@ from branchtally.operators.lookup import lookup_distinct
 from branchtally.operators.sieve import sieve
 from branchtally.operators.sizes import bounded_tasks, shuffle_width
 from branchtally.plans.etl import run_etl
+from branchtally.plans.incremental import FactStore, batches_by_arrival_year
+from branchtally.plans.warehouse import Warehouse
 from branchtally.sources.csv_sources import SOURCE_FILES
 from branchtally.statements import statement
 from tests.support import assert_same_rows, assert_same_table, run_sql, tuples, write_source
@@ -136,3 +138,27 @@ def test_the_batch_job_shuffles_each_sale_once_despite_line_breaks_in_cells(spar
         fact = run_etl(spark, str(tmp_path), str(tmp_path / "output")).fact
     assert_same_table(fact, run_sql(statement("enriched_fact"), data_dir))
     assert 0.9 * SALES < counts.shuffled < 2 * SALES
+
+
+def test_a_backlog_commits_every_batch_and_rewrites_the_stored_sales_once(spark, data_dir, tmp_path):
+    with counted(spark) as counts:
+        QUERIES["incremental_fact_load"](spark, data_dir, str(tmp_path))
+    store = FactStore(Warehouse.open(spark, data_dir), str(tmp_path))
+    assert_same_table(store.fact.read().drop("digest"), run_sql(statement("enriched_fact"), data_dir))
+    assert len(store.loaded_batches()) == YEARS
+    assert counts.shuffled < 2.5 * SALES and SALES < counts.wrote < 3.5 * SALES
+
+
+def test_a_load_that_stops_before_its_refresh_reads_right_and_is_finished_by_the_next(spark, data_dir, tmp_path):
+    warehouse, expected = Warehouse.open(spark, data_dir), run_sql(statement("enriched_fact"), data_dir)
+    raw_sales = warehouse.raw("raw_sales")
+    batches = {"with copies": batches_by_arrival_year(raw_sales)["2022"], "all": raw_sales}
+    store = FactStore(warehouse, str(tmp_path))
+    store.load(batches, refresh=False)
+    assert_same_table(store.read(), expected)
+    assert store.fact.superseded() == []
+
+    resumed = FactStore(warehouse, str(tmp_path))
+    resumed.load(batches)
+    assert_same_table(resumed.fact.read().drop("digest"), expected)
+    assert len(resumed.fact.superseded()) == len(batches)
