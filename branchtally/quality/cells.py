@@ -14,7 +14,9 @@ from branchtally.functions.text import (
     repair_text,
 )
 from branchtally.operators.columns import cell, quoted, text_columns, union_all, with_settled_columns
+from branchtally.operators.sizes import bounded_tasks, input_bytes
 from branchtally.schemas import ARRIVAL_COLUMNS
+from branchtally.sources.scratch import materialize
 
 _PLACE = ("table_name", "line_no", "column_name")
 
@@ -41,7 +43,8 @@ def mended_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
 def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column: missing cells, exact distinct values, the longest value's length and the most frequent value.
 
-    All columns share one shuffle of (column, value) counts, so a dominant value is one row per task.
+    All columns share one shuffle of (column, value) counts, so a dominant value is one row per task. A task holds
+    every distinct value that it meets, so the profile is computed at once, in tasks of bounded size.
     """
     column = ("table_name", "column_name")
     values = _cells(tables, _content_columns).select(*column, cell("value", repair_text).alias("value"))
@@ -61,7 +64,8 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         "min_by(value, struct(-count, value)) FILTER (WHERE value IS NOT NULL) AS top_value",
         "max(count) FILTER (WHERE value IS NOT NULL) AS top_count",
     )
-    return union_all([counts, declared]).groupBy(*column).agg(*map(F.expr, figures))
+    with bounded_tasks(counts.sparkSession, input_bytes(values)):
+        return materialize(union_all([counts, declared]).groupBy(*column).agg(*map(F.expr, figures)), "profile")
 
 
 def _content_columns(table: DataFrame) -> list[str]:

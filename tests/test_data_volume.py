@@ -1,6 +1,7 @@
 """How much the jobs shuffle and write when only tiny tables are broadcast. All records are made up for the test."""
 
 import csv
+import re
 import uuid
 from contextlib import contextmanager
 from datetime import datetime
@@ -162,3 +163,12 @@ def test_a_load_that_stops_before_its_refresh_reads_right_and_is_finished_by_the
     resumed.load(batches)
     assert_same_table(resumed.fact.read().drop("digest"), expected)
     assert len(resumed.fact.superseded()) == len(batches)
+
+
+def test_the_profile_counts_in_more_tasks_as_sources_grow(spark, data_dir, settings, monkeypatch, stored_plans):
+    monkeypatch.setattr("branchtally.operators.sizes._TASK_BYTES", 4 * 1024)
+    with settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}), counted(spark) as counts:
+        profile = QUERIES["source_profile"](spark, data_dir)
+        assert_same_table(profile, run_sql(statement("source_profile"), data_dir))
+    assert counts.most_tasks > 2 * shuffle_width(profile)
+    assert not re.search("EvalPython|Cartesian|NestedLoop", stored_plans[0])
