@@ -172,3 +172,10 @@ def test_the_profile_counts_in_more_tasks_as_sources_grow(spark, data_dir, setti
         assert_same_table(profile, run_sql(statement("source_profile"), data_dir))
     assert counts.most_tasks > 2 * shuffle_width(profile)
     assert not re.search("EvalPython|Cartesian|NestedLoop", stored_plans[0])
+
+
+def test_the_export_behind_the_dashboard_shuffles_each_sale_once(spark, data_dir):
+    with counted(spark) as counts:
+        fact = QUERIES["dashboard_load"](spark, data_dir)
+    assert_same_table(fact, run_sql(statement("dashboard_load"), data_dir))
+    assert 0.9 * SALES < counts.shuffled < 1.5 * SALES
