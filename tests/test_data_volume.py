@@ -179,3 +179,10 @@ def test_the_export_behind_the_dashboard_shuffles_each_sale_once(spark, data_dir
         fact = QUERIES["dashboard_load"](spark, data_dir)
     assert_same_table(fact, run_sql(statement("dashboard_load"), data_dir))
     assert 0.9 * SALES < counts.shuffled < 1.5 * SALES
+
+
+def test_the_export_of_all_tables_shuffles_each_sale_once(spark, data_dir):
+    with counted(spark) as counts:
+        report = QUERIES["etl_csv_export"](spark, data_dir)
+    assert_same_table(report, run_sql(statement("etl_csv_export"), data_dir))
+    assert 0.9 * SALES < counts.shuffled < 1.5 * SALES
