@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchtally.operators.columns import union_all
+from branchtally.operators.sizes import bounded_tasks, input_bytes
 from branchtally.plans.cleaning import BRANCH_COLUMNS, CITY_COLUMNS, CUSTOMER_COLUMNS
 from branchtally.plans.warehouse import Warehouse
 from branchtally.quality import cells, records
@@ -65,8 +66,10 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the quarantine table ``rejected_sales`` with the records that cleaning drops, and list them."""
-    rejected = records.rejected_records(read_source(spark, data_dir, "raw_sales"))
-    quarantine = replace_table(rejected, output_dir or scratch_folder(spark, "quarantine"), "rejected_sales")
+    raw_sales = read_source(spark, data_dir, "raw_sales")
+    with bounded_tasks(spark, input_bytes(raw_sales)):
+        rejected = records.rejected_records(raw_sales)
+        quarantine = replace_table(rejected, output_dir or scratch_folder(spark, "quarantine"), "rejected_sales")
     return quarantine.select("line_no", "reason", "first_line_no", "id_cliente", "fecha", "monto")
 
 

@@ -12,6 +12,8 @@ from branchtally.functions.parsing import to_datetime, to_number
 from branchtally.functions.text import repair_text
 from branchtally.operators.columns import cell, quoted, text_columns, union_all, with_settled_columns
 from branchtally.operators.lookup import lookup, sample_of
+from branchtally.operators.sieve import sieve
+from branchtally.operators.sizes import bounded_tasks, fits_broadcast, input_bytes
 from branchtally.plans.cleaning import SALE_COLUMNS, cleaned, distinct_records, spelled_sales
 from branchtally.schemas import ARRIVAL_COLUMNS, SALE_CELLS
 from branchtally.sources import deliveries
@@ -64,9 +66,14 @@ def rejected_records(raw_sales: DataFrame) -> DataFrame:
     )
     suspects = with_settled_columns(groups, {"_fault": fault}).where("_copies > 1 OR _fault IS NOT NULL")
     suspects = suspects.select(F.struct(*map(quoted, content)).alias("_record"), "_first", "_fault")
+    with bounded_tasks(raw_sales.sparkSession, input_bytes(raw_sales)):
+        suspects = materialize(suspects, "suspects")
 
-    records, sample = (rows.withColumn("_record", F.struct(*cells)) for rows in (raw_sales, sample_of(raw_sales)))
-    rejected = lookup(records, materialize(suspects, "suspects"), "_record", key_sample=sample)
+    def doubtful(rows: DataFrame) -> DataFrame:
+        records = rows.withColumn("_record", F.struct(*cells))
+        return records if fits_broadcast(suspects) else sieve(records, suspects, ["_record"])[0]
+
+    rejected = lookup(doubtful(raw_sales), suspects, "_record", key_sample=doubtful(sample_of(raw_sales)))
     return rejected.where("line_no > _first OR _fault IS NOT NULL").selectExpr(
         *map(quoted, raw_sales.columns),
         "IF(line_no > _first, 'repeat', _fault) AS reason",

@@ -186,3 +186,10 @@ def test_the_export_of_all_tables_shuffles_each_sale_once(spark, data_dir):
         report = QUERIES["etl_csv_export"](spark, data_dir)
     assert_same_table(report, run_sql(statement("etl_csv_export"), data_dir))
     assert 0.9 * SALES < counts.shuffled < 1.5 * SALES
+
+
+def test_sound_records_are_not_shuffled_again_to_find_the_rejected_ones(spark, data_dir):
+    with counted(spark) as counts:
+        rejected = QUERIES["rejected_sales"](spark, data_dir)
+    assert_same_table(rejected, run_sql(statement("rejected_sales"), data_dir))
+    assert 0.9 * SALES < counts.shuffled < 1.5 * SALES
