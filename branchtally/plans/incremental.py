@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from branchtally.operators.columns import union_all
 from branchtally.operators.lookup import lookup
 from branchtally.operators.sieve import sieve
-from branchtally.operators.sizes import bounded_tasks, input_bytes
+from branchtally.operators.sizes import bounded_tasks, fits_broadcast, input_bytes
 from branchtally.plans.cleaning import mended, record_digest, repaired_records
 from branchtally.plans.customer_history import BUCKETS, CustomerStore
 from branchtally.plans.fact import Benchmarks, with_sale_attributes
@@ -68,15 +68,13 @@ class FactStore:
         """
         size = input_bytes(records) + self._stored_bytes()
         with bounded_tasks(self.warehouse.spark, size), Scratch() as scratch:
-            sales = self._dimensions.customer_sales(records, digest=record_digest(records).substr(1, _DIGEST_BYTES))
-            sales = scratch.store(sales, "batch", DENSE)
+            digest = record_digest(records).substr(1, _DIGEST_BYTES)
+            sales = scratch.store(self._dimensions_for(records).customer_sales(records, digest=digest), "batch", DENSE)
             if not self.fact.version:
                 self.fact.commit(Benchmarks.of(sales).enrich(self._dimensions.with_places(sales)), label)
                 return
             stored = self._stored()
-            similar, _ = sieve(stored.select(*_IDENTITY, "line_no"), sales, ["digest"])
-            known = similar.join(sales, "digest", "left_semi").groupBy(*_IDENTITY)
-            known = scratch.store(known.agg(F.min("line_no").alias("_displaces")), "known-sales")
+            known = _known_sales(stored, sales, scratch)
             resent, unseen = sieve(sales, known, ["digest"])
             earlier = resent.join(known, _IDENTITY, "left").where("_displaces IS NULL OR line_no < _displaces")
             news = with_sale_attributes(self._dimensions.with_places(union_all([unseen, earlier])))
@@ -136,6 +134,14 @@ class FactStore:
     def _stored_bytes(self) -> int:
         return input_bytes(self.fact.read()) if self.fact.version else 0
 
+    def _dimensions_for(self, records: DataFrame) -> Warehouse:
+        """The current dimensions, narrowed so that a batch does not shuffle more customers than it has records."""
+        customers, buyers = self._dimensions.customers, records.selectExpr("id_cliente AS customer_id")
+        if fits_broadcast(customers) or buyers.count() >= customers.count():
+            return self._dimensions
+        possible_buyers, _ = sieve(customers, buyers, ["customer_id"])
+        return self._dimensions.using(customers=possible_buyers)
+
     @cached_property
     def _dimensions(self) -> Warehouse:
         """The warehouse with its current dimensions, computed once for all batches."""
@@ -145,6 +151,23 @@ class FactStore:
         return self.warehouse.using(customers=customers).with_stored_dimensions()
 
 
+def _known_sales(stored: DataFrame, sales: DataFrame, scratch: Scratch) -> DataFrame:
+    """Those of a batch's ``sales`` that are stored already, each with its lowest stored line as ``_displaces``.
+
+    Copies share their day. On each day that both have, the side with fewer sales sieves the other, so the filter
+    and the shuffle follow the overlap rather than the batch or the table. The calendar bounds what is broadcast.
+    """
+    columns = (*_IDENTITY, "line_no", "CAST(sale_date AS DATE) AS _day")
+    both = stored.selectExpr(*columns, "true AS _stored").unionByName(sales.selectExpr(*columns, "false AS _stored"))
+    days = both.groupBy("_day").agg(F.expr("count_if(_stored) AS _old"), F.expr("count_if(NOT _stored) AS _new"))
+    overlap = both.join(F.broadcast(scratch.store(days.where("_old > 0 AND _new > 0"), "shared-days")), "_day")
+    fewer = scratch.store(overlap.where("_stored = (_old < _new)").select("digest"), "digests")
+    similar, _ = sieve(overlap, fewer, ["digest"])
+    figures = ("min(IF(_stored, line_no, NULL)) AS _displaces", "bool_or(NOT _stored) AS _resent")
+    copies = similar.groupBy(*_IDENTITY).agg(*map(F.expr, figures))
+    return scratch.store(copies.where("_resent AND _displaces IS NOT NULL").drop("_resent"), "known-sales")
+
+
 def _fingerprint(records: DataFrame) -> str:
     """The same for the same records in any order."""
     count, total = records.selectExpr("count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38)))").first()

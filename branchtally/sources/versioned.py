@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from branchtally.session import default_setting
 from branchtally.sources import SourceError, files
 from branchtally.sources.scratch import DENSE
 
+# A task writes to this many partitions side by side. Only rows beyond them are sorted, and may spill.
+_OPEN_FILES = 8
+
 
 class VersionedTable:
     """A table whose commits replace or add to partitions, as it was when opened plus the commits made through it.
@@ -96,7 +100,8 @@ class VersionedTable:
         if not self.partition:
             rows.write.parquet(path)
             return folder, [""]
-        rows.withColumn("_part", F.expr(self.partition)).write.parquet(path, partitionBy="_part", compression=DENSE)
+        with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
+            rows.withColumn("_part", F.expr(self.partition)).write.parquet(path, partitionBy="_part", compression=DENSE)
         return folder, [name for name in files.names_in(self.spark, path) if name.startswith("_part=")]
 
     def _publish(self, rows: DataFrame, label: str, folders: dict[str, str], appended: list[tuple[str, str]]) -> None:

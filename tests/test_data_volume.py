@@ -19,6 +19,7 @@ from branchtally.plans.etl import run_etl
 from branchtally.plans.incremental import FactStore, batches_by_arrival_year
 from branchtally.plans.warehouse import Warehouse
 from branchtally.sources.csv_sources import SOURCE_FILES
+from branchtally.sources.versioned import VersionedTable
 from branchtally.statements import statement
 from tests.support import assert_same_rows, assert_same_table, run_sql, tuples, write_source
 
@@ -58,7 +59,7 @@ def small_broadcasts(settings):
 
 @contextmanager
 def counted(spark):
-    """Once it ends, has the rows that the stages inside ``shuffled`` and ``wrote``, and their ``most_tasks``."""
+    """Once it ends, has the rows that its stages ``shuffled`` and ``wrote``, their ``most_tasks`` and ``memory``."""
     context, tracker, counts = spark.sparkContext, spark.sparkContext.statusTracker(), SimpleNamespace()
 
     def next_stage() -> int:
@@ -74,7 +75,8 @@ def counted(spark):
     stages = [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
     counts.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     counts.wrote = sum(stage.outputRecords() for stage in stages)
-    counts.most_tasks = max(stage.numTasks() for stage in stages if stage.shuffleReadRecords())
+    counts.most_tasks = max((stage.numTasks() for stage in stages if stage.shuffleReadRecords()), default=0)
+    counts.memory = sum(stage.peakExecutionMemory() for stage in stages)
 
 
 def test_a_restatement_shuffles_only_the_sales_of_updated_customers_again(spark, data_dir):
@@ -150,6 +152,29 @@ def test_a_backlog_commits_every_batch_and_rewrites_the_stored_sales_once(spark,
     assert counts.shuffled < 2.5 * SALES and SALES < counts.wrote < 3.5 * SALES
 
 
+@pytest.mark.parametrize(
+    ("later", "most_shuffled"),
+    [("line_no % 4 = 3 AND line_no > 112", 0.4 * SALES), ("line_no IN (98, 199, 200)", 0.9 * CUSTOMERS)],
+)
+def test_a_merge_shuffles_its_batch_once_and_little_else(spark, data_dir, tmp_path, monkeypatch, later, most_shuffled):
+    monkeypatch.setattr("branchtally.operators.sieve._MOST_WORDS", 64)
+    warehouse = Warehouse.open(spark, data_dir)
+    store, raw_sales = FactStore(warehouse, str(tmp_path)), warehouse.raw("raw_sales")
+    store.load({"earlier": raw_sales.where(f"NOT ({later})")})
+    with counted(spark) as counts:
+        store.load({"later": raw_sales.where(later)}, refresh=False)
+    assert counts.shuffled < most_shuffled
+    assert_same_table(store.read(), run_sql(statement("enriched_fact"), data_dir))
+
+
+def test_a_commit_to_a_few_partitions_holds_no_rows_back_to_sort_them(spark, tmp_path):
+    table, before = VersionedTable(spark, str(tmp_path), partition="id % 4"), spark.conf.getAll
+    with counted(spark) as counts:
+        table.commit(spark.range(1000), "numbers")
+    assert counts.memory == 0 and spark.conf.getAll == before
+    assert sorted(tuples(table.read([1]))) == [(number,) for number in range(1, 1000, 4)]
+
+
 def test_a_load_that_stops_before_its_refresh_reads_right_and_is_finished_by_the_next(spark, data_dir, tmp_path):
     warehouse, expected = Warehouse.open(spark, data_dir), run_sql(statement("enriched_fact"), data_dir)
     raw_sales = warehouse.raw("raw_sales")
