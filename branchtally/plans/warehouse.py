@@ -74,7 +74,8 @@ class Warehouse:
     @cached_property
     def fact(self) -> DataFrame:
         """One row per clean sale with its customer, city, branch and derived columns."""
-        return self.tables()[FACT_TABLE]
+        fact, _ = self._build(reused=("cities", "branches"))
+        return fact
 
     @cached_property
     def located_sales(self) -> DataFrame:
@@ -99,22 +100,10 @@ class Warehouse:
         return self.using(**run_together(self.spark, jobs))
 
     def tables(self) -> dict[str, DataFrame]:
-        """The four tables that the batch job delivers, under the names that their consumers know.
-
-        Customers that are too many to broadcast are attached in the shuffle that removes the repeated sales.
-        """
-        raw_sales = self.raw("raw_sales")
-        with bounded_tasks(self.spark, input_bytes(raw_sales)):
-            if fits_broadcast(self.customers) or vars(self).keys() & {"sales", "stored_sales"}:
-                jobs = {"sales": lambda: Benchmarks.of(self.stored_sales), "dimensions": self.with_stored_dimensions}
-                benchmarks, stored = run_together(self.spark, jobs).values()
-                sales = stored.with_customer(self.stored_sales)
-            else:
-                stored = self.with_stored_dimensions()
-                sales = self.scratch.store(stored.customer_sales(cleaning.repaired_records(raw_sales)), "sales", DENSE)
-                benchmarks = Benchmarks.of(sales)
+        """The four tables that the batch job delivers, under the names that their consumers know."""
+        fact, stored = self._build(reused=DIMENSIONS)
         return {
-            FACT_TABLE: benchmarks.enrich(stored.with_places(sales)),
+            FACT_TABLE: fact,
             "dim_clientes": stored.customers,
             "dim_ciudades": stored.cities,
             "dim_sucursales": stored.branches,
@@ -162,6 +151,24 @@ class Warehouse:
         city_keys = self._sale_keys.join(branch_cities, "branch_id", "left")
         return lookup(placed, regions, "branch_city_id", match_nulls=True, key_sample=city_keys)
 
+    def _build(self, reused: Sequence[str]) -> tuple[DataFrame, "Warehouse"]:
+        """The fact table, and this warehouse with at least the ``reused`` dimensions stored.
+
+        Customers that are too many to broadcast are attached in the shuffle that removes the repeated sales.
+        Unless they are reused, they come straight from the shuffle that removes their own repeats.
+        """
+        raw_sales = self.raw("raw_sales")
+        with bounded_tasks(self.spark, input_bytes(raw_sales)):
+            if fits_broadcast(self.customers) or vars(self).keys() & {"sales", "stored_sales"}:
+                jobs = {"sales": lambda: Benchmarks.of(self.stored_sales), "dimensions": self.with_stored_dimensions}
+                benchmarks, stored = run_together(self.spark, jobs).values()
+                sales = stored.with_customer(self.stored_sales)
+            else:
+                stored = self.with_stored_dimensions(reused)
+                sales = self.scratch.store(stored.customer_sales(cleaning.repaired_records(raw_sales)), "sales", DENSE)
+                benchmarks = Benchmarks.of(sales)
+        return benchmarks.enrich(stored.with_places(sales)), stored
+
     @cached_property
     def _sale_keys(self) -> DataFrame:
         """A sample of two raw columns shows which keys are hot without any cleaning being run."""

@@ -18,6 +18,7 @@ from branchtally.operators.sizes import bounded_tasks, shuffle_width
 from branchtally.plans.etl import run_etl
 from branchtally.plans.incremental import FactStore, batches_by_arrival_year
 from branchtally.plans.warehouse import Warehouse
+from branchtally.schemas import SOURCES
 from branchtally.sources.csv_sources import SOURCE_FILES
 from branchtally.sources.versioned import VersionedTable
 from branchtally.statements import statement
@@ -206,6 +207,19 @@ def test_the_export_behind_the_dashboard_shuffles_each_sale_once(spark, data_dir
     assert 0.9 * SALES < counts.shuffled < 1.5 * SALES
 
 
+def test_the_export_behind_the_dashboard_shuffles_customers_once_and_stores_none(spark, tmp_path):
+    tables = {
+        "raw_sales": [sale(line) for line in range(200)],
+        "raw_customers": [(line, line % 9000, f"Cliente {line}", "joven", "1", 0) for line in range(10_000)],
+    }
+    for name in SOURCES:
+        write_source(tmp_path, name, tables.get(name, []))
+    with counted(spark) as counts:
+        fact = QUERIES["dashboard_load"](spark, str(tmp_path))
+    assert counts.shuffled < 12_000 and counts.wrote < 1000
+    assert_same_table(fact, run_sql(statement("dashboard_load"), tmp_path))
+
+
 def test_the_export_of_all_tables_shuffles_each_sale_once(spark, data_dir):
     with counted(spark) as counts:
         report = QUERIES["etl_csv_export"](spark, data_dir)
