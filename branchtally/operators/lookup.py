@@ -5,7 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchtally.operators.columns import quoted, text_columns
 from branchtally.operators.dedup import drop_repeats
+from branchtally.operators.packed_text import packed, unpacked
 from branchtally.operators.sizes import fits_broadcast, shuffle_width
 
 _SAMPLE_FRACTION = 0.01
@@ -46,17 +48,21 @@ def lookup_distinct(rows: DataFrame, dimension: DataFrame, key: str, order: str)
 
     Copies share their key, so the shuffle for the join brings them together too. Rows of hot keys, floods of
     copies among them, are shuffled by all their columns instead, and their few dimension rows are broadcast.
+    Text cells travel as one packed column, which makes the shuffle smaller.
     """
     if fits_broadcast(dimension):
         return lookup(drop_repeats(rows, order), dimension, key)
     hot = list(_hot_keys(sample_of(rows.select(key)), key))
     right, matches = dimension.withColumnRenamed(key, "_key"), F.expr(f"{key} = _key")
     is_hot = F.xxhash64(key).isin(hot)
-    joined = drop_repeats(rows.where(~is_hot).repartition(key), order).join(right, matches, "left")
+    texts = [name for name in text_columns(rows) if name not in (key, order)]
+    slim = rows.select(*[quoted(name) for name in rows.columns if name not in texts], packed(texts).alias("_packed"))
+    joined = drop_repeats(slim.where(~is_hot).repartition(key), order).join(right, matches, "left")
     if hot:
         few = F.broadcast(right.where(F.xxhash64("_key").isin(hot)))
-        joined = joined.unionByName(drop_repeats(rows.where(is_hot), order).join(few, matches, "left"))
-    return joined.drop("_key")
+        joined = joined.unionByName(drop_repeats(slim.where(is_hot), order).join(few, matches, "left"))
+    columns = [*rows.drop(order).columns, order, *dimension.drop(key).columns]
+    return joined.withColumns(unpacked(F.col("_packed"), texts)).select(*map(quoted, columns))
 
 
 def sample_of(rows: DataFrame) -> DataFrame:

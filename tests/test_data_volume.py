@@ -5,6 +5,7 @@ import re
 import uuid
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import product
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -22,7 +23,7 @@ from branchtally.schemas import SOURCES
 from branchtally.sources.csv_sources import SOURCE_FILES
 from branchtally.sources.versioned import VersionedTable
 from branchtally.statements import statement
-from tests.support import assert_same_rows, assert_same_table, run_sql, tuples, write_source
+from tests.support import assert_same_rows, assert_same_table, frame, run_sql, tuples, write_source
 
 SALES, CUSTOMERS, YEARS = 12_000, 300, 4
 
@@ -60,7 +61,10 @@ def small_broadcasts(settings):
 
 @contextmanager
 def counted(spark):
-    """Once it ends, has the rows that its stages ``shuffled`` and ``wrote``, their ``most_tasks`` and ``memory``."""
+    """Once it ends, has the rows that the stages inside ``shuffled`` and ``wrote``, and their ``most_tasks``.
+
+    ``shuffled_bytes`` and ``memory``, which sums the peaks of all tasks, are in bytes.
+    """
     context, tracker, counts = spark.sparkContext, spark.sparkContext.statusTracker(), SimpleNamespace()
 
     def next_stage() -> int:
@@ -75,6 +79,7 @@ def counted(spark):
     numbers = filter(tracker.getStageInfo, range(first + 1, next_stage()))
     stages = [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
     counts.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    counts.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     counts.wrote = sum(stage.outputRecords() for stage in stages)
     counts.most_tasks = max((stage.numTasks() for stage in stages if stage.shuffleReadRecords()), default=0)
     counts.memory = sum(stage.peakExecutionMemory() for stage in stages)
@@ -104,6 +109,24 @@ def test_one_shuffle_gives_the_same_rows_as_dropping_repeats_and_joining(spark,
     assert_same_rows(tuples(lookup_distinct(rows, dimension, "key", "line")), tuples(plain))
 
 
+def test_text_cells_come_out_of_the_shuffle_as_they_went_in(spark):
+    cells = [None, "", " ñ\n", "\x1f", "\x1b", "\x1bs", "\x1be", "\x1bes", "\x1b\x1f", "a\x1f", "\x1fa", "a"]
+    records = [(line, 1, *texts) for line, texts in enumerate(2 * list(product(cells, repeat=3)))]
+    rows = frame(spark, records, "line long, key long, first string, `no.` string, last string")
+    joined = lookup_distinct(rows, spark.range(800).selectExpr("id AS key", "id + 1 AS value"), "key", "line")
+    assert_same_rows(tuples(joined), [(*rest, line, 2) for line, *rest in records[: len(cells) ** 3]])
+
+
+def test_short_text_cells_take_less_room_in_the_shuffle_than_as_columns(spark):
+    cells = [f"string(pmod(hash(id, {place}), {10**place})) AS cell_{place}" for place in range(1, 6)]
+    rows = spark.range(50_000).selectExpr("id AS line", "id % 900 AS key", *cells)
+    with counted(spark) as plain:
+        rows.repartition("key").toArrow()
+    with counted(spark) as counts:
+        lookup_distinct(rows, spark.range(800).selectExpr("id AS key", "id + 1 AS value"), "key", "line").toArrow()
+    assert counts.shuffled_bytes < 0.9 * plain.shuffled_bytes
+
+
 def test_overlapping_task_bounds_leave_the_session_as_it_was(spark):
     before, first, second = spark.conf.getAll, bounded_tasks(spark, 2**30), bounded_tasks(spark, 2**33)
     first.__enter__()
