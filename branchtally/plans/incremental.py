mended_warehouse_load: stop rereading the stored sales in every merge

Symptom: Each batch and delivery, however small, read the whole fact table three times to find its copies, and the first batch got tiers and rate differences that the refresh then replaced.
Evidence: On 3.4 million sales, 45.1 million of the 132.5 million rows read were those scans of the table, and 8.5 million went into measuring the first batch.
Fix: Sales per day are counted once and carried from batch to batch, only stored years that share a day with the batch are read, a few known copies are joined in one pass, and a first batch waits for the refresh that follows it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3590 -> 2909 s, shuffle 2.74 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 21.63 -> 12.66 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 15036 -> 12870 s, shuffle 18.98 -> 18.55 GB, spill 0.00 -> 0.00 GB, read 131.77 -> 76.87 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 159 -> 201 MB; with hot keys, at 1 GB of input CPU 3107 -> 2687 s, shuffle 2.73 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 21.51 -> 12.56 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -1,12 +1,13 @@
 """Keeping a stored fact table current as sales arrive in batches and as customers change."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchtally.operators.columns import union_all
+from branchtally.functions.arithmetic import total
+from branchtally.operators.columns import quoted, union_all
 from branchtally.operators.lookup import lookup
 from branchtally.operators.sieve import sieve
 from branchtally.operators.sizes import bounded_tasks, fits_broadcast, input_bytes
@@ -14,6 +15,7 @@ from branchtally.plans.cleaning import mended, record_digest, repaired_records
 from branchtally.plans.customer_history import BUCKETS, CustomerStore
 from branchtally.plans.fact import Benchmarks, with_sale_attributes
 from branchtally.plans.warehouse import Warehouse
+from branchtally.schemas import FACT
 from branchtally.sources.scratch import DENSE, Scratch, materialize, results_scratch
 from branchtally.sources.versioned import VersionedTable
 
@@ -24,6 +26,7 @@ LISTED_ATTRIBUTES = ("segment", "is_strategic", "city_id")
 # What copies of a sale agree in. The digest only has to tell apart the sales of one customer, time and amount.
 _IDENTITY = ["customer_id", "sale_date", "amount", "digest"]
 _DIGEST_BYTES = 8
+_DAY = "CAST(sale_date AS DATE) AS _day"
 
 
 class FactStore:
@@ -38,11 +41,12 @@ class FactStore:
         self.warehouse = warehouse
         self.customers = CustomerStore(warehouse.spark, f"{folder}/customers", customer_buckets)
         self.fact = VersionedTable(warehouse.spark, f"{folder}/fact", partition="year")
+        self._days: DataFrame | None = None
 
     def read(self) -> DataFrame:
         """The fact table. While a ``refresh`` is due, its tiers and rate differences are worked out on the way."""
         fact = self._remeasured(results_scratch()) if self.fact.has_appended_rows() else self.fact.read()
-        return fact.drop("digest")
+        return fact.drop("digest", "_displaces")
 
     def loaded_batches(self) -> list[str]:
         """The names of the batches that ``load`` has merged so far, in order."""
@@ -54,9 +58,10 @@ class FactStore:
         The stored sales are refreshed after the last. A caller with more to merge may put that off.
         """
         loaded = self.fact.labels()
-        for name, raw_sales in batches.items():
+        for place, (name, raw_sales) in enumerate(batches.items(), start=1):
             if (label := f"{name}@{_fingerprint(raw_sales)}") not in loaded:
-                self.merge(repaired_records(mended(raw_sales) if mend else raw_sales), label, refresh=False)
+                records = repaired_records(mended(raw_sales) if mend else raw_sales)
+                self.merge(records, label, refresh=refresh and place == len(batches))
         if refresh:
             self.refresh()
 
@@ -64,21 +69,19 @@ class FactStore:
         """Commit the sales among repaired ``records`` that are new, or have a lower line than their stored copy.
 
         They are added beside the stored sales, each naming the line that it displaces, if any. A batch that
-        brings nothing rewrites nothing.
+        brings nothing rewrites nothing. Without ``refresh``, their tiers and rate differences wait for the next one.
         """
         size = input_bytes(records) + self._stored_bytes()
         with bounded_tasks(self.warehouse.spark, size), Scratch() as scratch:
             digest = record_digest(records).substr(1, _DIGEST_BYTES)
             sales = scratch.store(self._dimensions_for(records).customer_sales(records, digest=digest), "batch", DENSE)
-            if not self.fact.version:
+            if self.fact.version:
+                news = self._dimensions.with_places(_new_or_earlier(sales, self._known_sales(sales, scratch)))
+                self.fact.append(union_all([self._stored().limit(0), with_sale_attributes(news)]), label)
+            elif refresh:
                 self.fact.commit(Benchmarks.of(sales).enrich(self._dimensions.with_places(sales)), label)
-                return
-            stored = self._stored()
-            known = _known_sales(stored, sales, scratch)
-            resent, unseen = sieve(sales, known, ["digest"])
-            earlier = resent.join(known, _IDENTITY, "left").where("_displaces IS NULL OR line_no < _displaces")
-            news = with_sale_attributes(self._dimensions.with_places(union_all([unseen, earlier])))
-            self.fact.append(union_all([stored.limit(0), news]), label)
+            else:
+                self.fact.append(_unmeasured(self._dimensions.with_places(sales)), label)
         if refresh:
             self.refresh()
 
@@ -127,9 +130,47 @@ class FactStore:
         sales = kept.unionByName(doubtful.join(displaced, place, "left_anti"))
         return Benchmarks.of(stored.where("_displaces IS NULL")).enrich(sales)
 
-    def _stored(self) -> DataFrame:
+    def _known_sales(self, sales: DataFrame, scratch: Scratch) -> DataFrame:
+        """Those of a batch's ``sales`` that are stored already, each with its lowest stored line as ``_displaces``.
+
+        Copies share their day. On each day that both have, the side with fewer sales sieves the other, so the filter
+        and the shuffle follow the overlap rather than the batch or the table. Stored years without such a day are
+        not read. The calendar bounds what is broadcast.
+        """
+        days = self._count_days(sales).where("_old > 0 AND _new > 0")
+        has_fewer_stored = dict(days.groupBy(F.year("_day")).agg(F.expr("bool_or(_old < _new)")).collect())
+
+        def overlap(years: Collection[int]) -> DataFrame:
+            columns = (*_IDENTITY, "line_no", _DAY)
+            stored = self._stored(years).selectExpr(*columns, "true AS _stored")
+            return stored.unionByName(sales.selectExpr(*columns, "false AS _stored")).join(F.broadcast(days), "_day")
+
+        fewer = overlap([year for year, is_fewer in has_fewer_stored.items() if is_fewer])
+        fewer = scratch.store(fewer.where("_stored = (_old < _new)").select("digest"), "digests")
+        similar, _ = sieve(overlap(has_fewer_stored.keys()), fewer, ["digest"])
+        figures = ("min(IF(_stored, line_no, NULL)) AS _displaces", "bool_or(NOT _stored) AS _resent")
+        copies = similar.groupBy(*_IDENTITY).agg(*map(F.expr, figures))
+        return scratch.store(copies.where("_resent AND _displaces IS NOT NULL").drop("_resent"), "known-sales")
+
+    def _count_days(self, sales: DataFrame) -> DataFrame:
+        """Per day, the ``_new`` sales of a batch and the ``_old`` ones before it, resent ones included.
+
+        Only the first call counts the stored table. Later ones add to the counts of the call before.
+        """
+        earlier, scratch = self._days, self.warehouse.scratch
+        if earlier is None:
+            old = self.fact.read().selectExpr(_DAY, "1L AS _old")
+        else:
+            old = earlier.selectExpr("_day", "_old + _new AS _old")
+        both = union_all([old, sales.selectExpr(_DAY, "1L AS _new")])
+        self._days = scratch.store(both.groupBy("_day").agg(*[total(n).alias(n) for n in ("_old", "_new")]), "days")
+        if earlier is not None:
+            scratch.free(earlier)
+        return self._days
+
+    def _stored(self, years: Collection[int] | None = None) -> DataFrame:
         """The stored rows. A table that was written with whole digests is compared by their first bytes."""
-        return self.fact.read().withColumn("digest", F.col("digest").substr(1, _DIGEST_BYTES))
+        return self.fact.read(years).withColumn("digest", F.col("digest").substr(1, _DIGEST_BYTES))
 
     def _stored_bytes(self) -> int:
         return input_bytes(self.fact.read()) if self.fact.version else 0
@@ -151,27 +192,30 @@ class FactStore:
         return self.warehouse.using(customers=customers).with_stored_dimensions()
 
 
-def _known_sales(stored: DataFrame, sales: DataFrame, scratch: Scratch) -> DataFrame:
-    """Those of a batch's ``sales`` that are stored already, each with its lowest stored line as ``_displaces``.
+def _new_or_earlier(sales: DataFrame, known: DataFrame) -> DataFrame:
+    """The sales that are not ``known``, and those with a lower line than the stored copy that they displace."""
 
-    Copies share their day. On each day that both have, the side with fewer sales sieves the other, so the filter
-    and the shuffle follow the overlap rather than the batch or the table. The calendar bounds what is broadcast.
-    """
-    columns = (*_IDENTITY, "line_no", "CAST(sale_date AS DATE) AS _day")
-    both = stored.selectExpr(*columns, "true AS _stored").unionByName(sales.selectExpr(*columns, "false AS _stored"))
-    days = both.groupBy("_day").agg(F.expr("count_if(_stored) AS _old"), F.expr("count_if(NOT _stored) AS _new"))
-    overlap = both.join(F.broadcast(scratch.store(days.where("_old > 0 AND _new > 0"), "shared-days")), "_day")
-    fewer = scratch.store(overlap.where("_stored = (_old < _new)").select("digest"), "digests")
-    similar, _ = sieve(overlap, fewer, ["digest"])
-    figures = ("min(IF(_stored, line_no, NULL)) AS _displaces", "bool_or(NOT _stored) AS _resent")
-    copies = similar.groupBy(*_IDENTITY).agg(*map(F.expr, figures))
-    return scratch.store(copies.where("_resent AND _displaces IS NOT NULL").drop("_resent"), "known-sales")
+    def compared(rows: DataFrame) -> DataFrame:
+        return rows.join(known, _IDENTITY, "left").where("_displaces IS NULL OR line_no < _displaces")
+
+    if fits_broadcast(known):
+        return compared(sales)
+    resent, unseen = sieve(sales, known, ["digest"])
+    return union_all([unseen, compared(resent)])
+
+
+def _unmeasured(sales: DataFrame) -> DataFrame:
+    """A table's first sales in its columns. They displace nothing, and have no tier or rate difference yet."""
+    types = {name: FACT[name].dataType for name in ("amount_tier", "rate_diff")}
+    types["_displaces"] = sales.schema["line_no"].dataType
+    fact = with_sale_attributes(sales).withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
+    return fact.select(*FACT.names, *[quoted(name) for name in fact.columns if name not in FACT.names])
 
 
 def _fingerprint(records: DataFrame) -> str:
     """The same for the same records in any order."""
-    count, total = records.selectExpr("count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38)))").first()
-    return f"{count}:{total}"
+    count, hashes = records.selectExpr("count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38)))").first()
+    return f"{count}:{hashes}"
 
 
 def _changes(attributes: tuple[str, ...]) -> Column:

@@ -61,7 +61,7 @@ def small_broadcasts(settings):
 
 @contextmanager
 def counted(spark):
-    """Once it ends, has the rows that the stages inside ``shuffled`` and ``wrote``, and their ``most_tasks``.
+    """Once it ends, has the rows that the stages inside ``read``, ``shuffled`` and ``wrote``, and their ``most_tasks``.
 
     ``shuffled_bytes`` and ``memory``, which sums the peaks of all tasks, are in bytes.
     """
@@ -78,6 +78,7 @@ def counted(spark):
     yield counts
     numbers = filter(tracker.getStageInfo, range(first + 1, next_stage()))
     stages = [context._jsc.sc().statusStore().lastStageAttempt(number) for number in numbers]
+    counts.read = sum(stage.inputRecords() for stage in stages)
     counts.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     counts.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     counts.wrote = sum(stage.outputRecords() for stage in stages)
@@ -191,6 +192,26 @@ def test_a_merge_shuffles_its_batch_once_and_little_else(spark, data_dir, tmp_pa
     assert_same_table(store.read(), run_sql(statement("enriched_fact"), data_dir))
 
 
+def test_a_merge_reads_only_the_stored_year_that_it_overlaps_and_that_once(spark, data_dir, tmp_path):
+    warehouse = Warehouse.open(spark, data_dir)
+    store, raw_sales = FactStore(warehouse, str(tmp_path)), warehouse.raw("raw_sales")
+    earlier = {"most": raw_sales.where("line_no NOT IN (5, 98)"), "next": raw_sales.where("line_no = 5")}
+    store.load(earlier, refresh=False)
+    with counted(spark) as counts:
+        store.load({"late": frame(spark, [sale(98)], SOURCES["raw_sales"].simpleString())}, refresh=False)
+    assert counts.read < 2 * SALES / YEARS
+    assert_same_table(store.read(), run_sql(statement("enriched_fact"), data_dir))
+
+
+def test_a_first_batch_is_not_measured_before_the_refresh_that_follows_it(spark, data_dir, tmp_path, stored_plans):
+    warehouse = Warehouse.open(spark, data_dir)
+    store = FactStore(warehouse, str(tmp_path))
+    store.load({"all": warehouse.raw("raw_sales")}, refresh=False)
+    assert not any("_product_rate" in plan for plan in stored_plans)
+    store.refresh()
+    assert_same_table(store.fact.read().drop("digest"), run_sql(statement("enriched_fact"), data_dir))
+
+
 def test_a_commit_to_a_few_partitions_holds_no_rows_back_to_sort_them(spark, tmp_path):
     table, before = VersionedTable(spark, str(tmp_path), partition="id % 4"), spark.conf.getAll
     with counted(spark) as counts:

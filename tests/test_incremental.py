@@ -1,6 +1,7 @@
 """Stored tables end in the same state however their input is cut up, replayed or interrupted."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -90,6 +91,20 @@ def test_a_later_sale_of_a_loaded_year_is_not_lost(spark, tmp_path):
         assert queries.incremental_fact_load(spark, str(tmp_path), str(tmp_path / "store")).count() == line
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["32m", "-1"])
+def test_copies_are_found_across_empty_and_unusable_batches(spark, tmp_path, settings, broadcast_bytes):
+    """The sales are made up: a day that only the second batch opens, null cells, and copies in both line orders."""
+    blank, full = (1, "3/1/2020", None, "5", None, None, None), (2, "4/1/2021", "cdt", "7", "1", "0.1", 1)
+    arrivals = [(1, (None,) * 7, 2020), (8, blank, 2021), (2, blank, 2022), (3, full, 2022), (9, full, 2023)]
+    sales = [(line, *cells, datetime(year, 6, 1)) for line, cells, year in arrivals]
+    for name, rows in {**odd_sources.tables(), "raw_sales": sales}.items():
+        write_source(tmp_path, name, rows)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        fact = queries.incremental_fact_load(spark, str(tmp_path))
+    assert sorted(tuples(fact.select("line_no"))) == [(2,), (3,)]
+    assert_same_table(fact, run_sql(statement("enriched_fact"), tmp_path))
+
+
 def test_the_number_of_customer_buckets_stays_with_the_table(spark, odd_dir, tmp_path):
     warehouse = Warehouse.open(spark, odd_dir)
     FactStore(warehouse, str(tmp_path), customer_buckets=2).customers.start_from(warehouse.customers)
