@@ -43,7 +43,9 @@ def lookup(
     return left.join(right, F.expr(matches), "left").drop("_key", "_salt", "_copy")
 
 
-def lookup_distinct(rows: DataFrame, dimension: DataFrame, key: str, order: str) -> DataFrame:
+def lookup_distinct(
+    rows: DataFrame, dimension: DataFrame, key: str, order: str, key_sample: DataFrame | None = None
+) -> DataFrame:
     """``lookup`` for the rows that ``drop_repeats`` leaves, with one shuffle for both.
 
     Copies share their key, so the shuffle for the join brings them together too. Rows of hot keys, floods of
@@ -52,7 +54,7 @@ def lookup_distinct(rows: DataFrame, dimension: DataFrame, key: str, order: str)
     """
     if fits_broadcast(dimension):
         return lookup(drop_repeats(rows, order), dimension, key)
-    hot = list(_hot_keys(sample_of(rows.select(key)), key))
+    hot = list(_hot_keys(sample_of(rows.select(key)) if key_sample is None else key_sample, key))
     right, matches = dimension.withColumnRenamed(key, "_key"), F.expr(f"{key} = _key")
     is_hot = F.xxhash64(key).isin(hot)
     texts = [name for name in text_columns(rows) if name not in (key, order)]

@@ -1,6 +1,7 @@
 """Keeping a stored fact table current as sales arrive in batches and as customers change."""
 
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,29 @@ LISTED_ATTRIBUTES = ("segment", "is_strategic", "city_id")
 _IDENTITY = ["customer_id", "sale_date", "amount", "digest"]
 _DIGEST_BYTES = 8
 _DAY = "CAST(sale_date AS DATE) AS _day"
+_SAMPLE_ONE_IN = 100
+
+
+@dataclass(frozen=True)
+class BatchSummary:
+    """The ``size`` of a raw batch, its ``fingerprint``, and a sample of its ``buyers`` that shows the hot ones."""
+
+    size: int
+    fingerprint: str
+    buyers: DataFrame
+
+    @classmethod
+    def of(cls, raw_sales: DataFrame, scratch: Scratch) -> "BatchSummary":
+        """Read the batch once. The same records in any order have the same fingerprint.
+
+        Each sampled record is a group of its own, and all the others are summed up in one.
+        """
+        hashed = raw_sales.selectExpr("id_cliente", "xxhash64(to_json(struct(*))) AS hash")
+        sampled = F.expr(f"IF(hash % {_SAMPLE_ONE_IN} = 0, hash, NULL) AS sampled")
+        figures = ("count(*) AS size", "sum(CAST(hash AS DECIMAL(38))) AS hashes", "min(id_cliente) AS id_cliente")
+        groups = scratch.store(hashed.groupBy(sampled).agg(*map(F.expr, figures)), "summary")
+        size, hashes = groups.select(total("size"), F.sum("hashes")).first()
+        return cls(size, f"{size}:{hashes}", groups.where("sampled IS NOT NULL").select("id_cliente"))
 
 
 class FactStore:
@@ -59,13 +83,15 @@ class FactStore:
         """
         loaded = self.fact.labels()
         for place, (name, raw_sales) in enumerate(batches.items(), start=1):
-            if (label := f"{name}@{_fingerprint(raw_sales)}") not in loaded:
-                records = repaired_records(mended(raw_sales) if mend else raw_sales)
-                self.merge(records, label, refresh=refresh and place == len(batches))
+            with Scratch() as scratch:
+                summary = BatchSummary.of(raw_sales, scratch)
+                if (label := f"{name}@{summary.fingerprint}") not in loaded:
+                    records = repaired_records(mended(raw_sales) if mend else raw_sales)
+                    self.merge(records, label, refresh=refresh and place == len(batches), summary=summary)
         if refresh:
             self.refresh()
 
-    def merge(self, records: DataFrame, label: str, refresh: bool = True) -> None:
+    def merge(self, records: DataFrame, label: str, refresh: bool = True, summary: BatchSummary | None = None) -> None:
         """Commit the sales among repaired ``records`` that are new, or have a lower line than their stored copy.
 
         They are added beside the stored sales, each naming the line that it displaces, if any. A batch that
@@ -73,8 +99,7 @@ class FactStore:
         """
         size = input_bytes(records) + self._stored_bytes()
         with bounded_tasks(self.warehouse.spark, size), Scratch() as scratch:
-            digest = record_digest(records).substr(1, _DIGEST_BYTES)
-            sales = scratch.store(self._dimensions_for(records).customer_sales(records, digest=digest), "batch", DENSE)
+            sales = scratch.store(self._customer_sales(records, summary, scratch), "batch", DENSE)
             if self.fact.version:
                 news = self._dimensions.with_places(_new_or_earlier(sales, self._known_sales(sales, scratch)))
                 self.fact.append(union_all([self._stored().limit(0), with_sale_attributes(news)]), label)
@@ -103,6 +128,7 @@ class FactStore:
             self.customers.start_from(self.warehouse.customers)
             self.customers.upsert(customer_updates)
             vars(self).pop("_dimensions", None)
+            vars(self).pop("_customer_count", None)
             updated = self.customers.table.read().where("update_no IS NOT NULL")
             located = self.warehouse.using(customers=updated).located_customers
             current = located.select("customer_id", F.struct(*CUSTOMER_ATTRIBUTES).alias("new"))
@@ -175,14 +201,30 @@ class FactStore:
     def _stored_bytes(self) -> int:
         return input_bytes(self.fact.read()) if self.fact.version else 0
 
-    def _dimensions_for(self, records: DataFrame) -> Warehouse:
+    def _customer_sales(self, records: DataFrame, summary: BatchSummary | None, scratch: Scratch) -> DataFrame:
+        """A batch's clean sales, each with its customer and its ``digest``.
+
+        Narrowing the customers takes several passes over a batch, so one that may need it is repaired once and stored.
+        """
+        dimensions = self._dimensions
+        if not fits_broadcast(dimensions.customers) and (summary is None or summary.size < self._customer_count):
+            records = scratch.store(records, "repaired", DENSE)
+            dimensions = self._dimensions_for(records, summary.size if summary else records.count())
+        digest = record_digest(records).substr(1, _DIGEST_BYTES)
+        return dimensions.customer_sales(records, summary.buyers if summary else None, digest=digest)
+
+    def _dimensions_for(self, records: DataFrame, size: int) -> Warehouse:
         """The current dimensions, narrowed so that a batch does not shuffle more customers than it has records."""
-        customers, buyers = self._dimensions.customers, records.selectExpr("id_cliente AS customer_id")
-        if fits_broadcast(customers) or buyers.count() >= customers.count():
+        if size >= self._customer_count:
             return self._dimensions
-        possible_buyers, _ = sieve(customers, buyers, ["customer_id"])
+        buyers = records.selectExpr("id_cliente AS customer_id")
+        possible_buyers, _ = sieve(self._dimensions.customers, buyers, ["customer_id"])
         return self._dimensions.using(customers=possible_buyers)
 
+    @cached_property
+    def _customer_count(self) -> int:
+        return self._dimensions.customers.count()
+
     @cached_property
     def _dimensions(self) -> Warehouse:
         """The warehouse with its current dimensions, computed once for all batches."""
@@ -212,12 +254,6 @@ def _unmeasured(sales: DataFrame) -> DataFrame:
     return fact.select(*FACT.names, *[quoted(name) for name in fact.columns if name not in FACT.names])
 
 
-def _fingerprint(records: DataFrame) -> str:
-    """The same for the same records in any order."""
-    count, hashes = records.selectExpr("count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38)))").first()
-    return f"{count}:{hashes}"
-
-
 def _changes(attributes: tuple[str, ...]) -> Column:
     same = " AND ".join(f"{name} <=> new.{name}" for name in attributes)
     return F.expr(f"new IS NOT NULL AND NOT ({same})")

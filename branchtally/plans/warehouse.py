@@ -118,15 +118,16 @@ class Warehouse:
         customers = _attributes(self.customers, "customer", sales)
         return lookup(sales, customers, "customer_id", key_sample=self._sale_keys)
 
-    def customer_sales(self, records: DataFrame, **marks: Column) -> DataFrame:
+    def customer_sales(self, records: DataFrame, key_sample: DataFrame | None = None, **marks: Column) -> DataFrame:
         """The clean sales among repaired records, as ``with_customer`` gives them, in a single shuffle.
 
-        ``marks`` are further columns, computed from a record's cells before those are typed.
+        ``marks`` are further columns, computed from a record's cells before those are typed. A ``key_sample`` of
+        their ``id_cliente`` saves the pass that looks for hot customers.
         """
         customers = _attributes(self.customers, "customer", cleaning.usable_sales(records.withColumns(marks)))
         packed = F.struct(*[quoted(name) for name in customers.columns if name != "customer_id"])
         dimension = customers.select(F.col("customer_id").alias("id_cliente"), packed.alias("_customer"))
-        joined = lookup_distinct(records, dimension, "id_cliente", "line_no")
+        joined = lookup_distinct(records, dimension, "id_cliente", "line_no", key_sample)
         return cleaning.usable_sales(joined.withColumns(marks)).select("*", "_customer.*").drop("_customer")
 
     def with_places(self, sales: DataFrame) -> DataFrame:

@@ -17,10 +17,11 @@ from branchtally.operators.lookup import lookup_distinct
 from branchtally.operators.sieve import sieve
 from branchtally.operators.sizes import bounded_tasks, shuffle_width
 from branchtally.plans.etl import run_etl
-from branchtally.plans.incremental import FactStore, batches_by_arrival_year
+from branchtally.plans.incremental import BatchSummary, FactStore, batches_by_arrival_year
 from branchtally.plans.warehouse import Warehouse
 from branchtally.schemas import SOURCES
 from branchtally.sources.csv_sources import SOURCE_FILES
+from branchtally.sources.scratch import Scratch
 from branchtally.sources.versioned import VersionedTable
 from branchtally.statements import statement
 from tests.support import assert_same_rows, assert_same_table, frame, run_sql, tuples, write_source
@@ -212,6 +213,28 @@ def test_a_first_batch_is_not_measured_before_the_refresh_that_follows_it(spark,
     assert_same_table(store.fact.read().drop("digest"), run_sql(statement("enriched_fact"), data_dir))
 
 
+@pytest.mark.parametrize(("batch", "passes"), [("line_no % 4 = 0", 3), ("line_no % 200 = 0", 2)])
+def test_one_pass_over_the_backlog_prepares_the_merge_of_a_batch(spark, data_dir, tmp_path, batch, passes):
+    """The merge itself reads a small batch once, and a large one once more if it has hot customers."""
+    warehouse = Warehouse.open(spark, data_dir)
+    store = FactStore(warehouse, str(tmp_path))
+    with counted(spark) as counts:
+        store.load({"batch": warehouse.raw("raw_sales").where(batch)}, refresh=False)
+    assert counts.read < (passes + 0.5) * SALES
+
+
+@pytest.mark.parametrize(("size", "hot"), [(0, "7L"), (30_000, "7L"), (30_000, "NULL")])
+def test_a_summary_keeps_the_stored_fingerprints_and_shows_hot_buyers(spark, size, hot):
+    twice = spark.range(size).selectExpr("id div 2 AS line_no")
+    records = twice.selectExpr("*", f"IF(line_no % 3 = 0, {hot}, line_no) AS id_cliente")
+    count, hashes = records.selectExpr("count(*)", "sum(CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38)))").first()
+    with Scratch() as scratch:
+        summary = BatchSummary.of(records.repartition(3), scratch)
+        sampled, of_hot = summary.buyers.selectExpr("count(*)", f"count_if(id_cliente <=> {hot})").first()
+    assert (summary.size, summary.fingerprint) == (size, f"{count}:{hashes}")
+    assert size / 400 <= sampled <= size / 50 and sampled / 5 <= of_hot <= sampled / 2
+
+
 def test_a_commit_to_a_few_partitions_holds_no_rows_back_to_sort_them(spark, tmp_path):
     table, before = VersionedTable(spark, str(tmp_path), partition="id % 4"), spark.conf.getAll
     with counted(spark) as counts:
