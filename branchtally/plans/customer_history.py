@@ -50,6 +50,8 @@ class CustomerStore:
         """
         updates = materialize(_newest(clean_updates(customer_updates)), "updates")
         stored, updated = self.table.read(self.table.partitions_of(updates)), updates.select("customer_id")
+        # No stored id is null. Spark assumes that for the semi join alone; told so, it shuffles once for both joins.
+        stored = stored.where("customer_id IS NOT NULL")
         winners = _newest(stored.join(updated, "customer_id", "left_semi").unionByName(updates))
         self.table.commit(stored.join(updated, "customer_id", "left_anti").unionByName(winners), "upsert")
 

@@ -66,6 +66,7 @@ class FactStore:
         self.customers = CustomerStore(warehouse.spark, f"{folder}/customers", customer_buckets)
         self.fact = VersionedTable(warehouse.spark, f"{folder}/fact", partition="year")
         self._days: DataFrame | None = None
+        self._buyers: dict[str, DataFrame] = {}
 
     def read(self) -> DataFrame:
         """The fact table. While a ``refresh`` is due, its tiers and rate differences are worked out on the way."""
@@ -83,11 +84,11 @@ class FactStore:
         """
         loaded = self.fact.labels()
         for place, (name, raw_sales) in enumerate(batches.items(), start=1):
-            with Scratch() as scratch:
-                summary = BatchSummary.of(raw_sales, scratch)
-                if (label := f"{name}@{summary.fingerprint}") not in loaded:
-                    records = repaired_records(mended(raw_sales) if mend else raw_sales)
-                    self.merge(records, label, refresh=refresh and place == len(batches), summary=summary)
+            summary = BatchSummary.of(raw_sales, self.warehouse.scratch)
+            if (label := f"{name}@{summary.fingerprint}") not in loaded:
+                records = repaired_records(mended(raw_sales) if mend else raw_sales)
+                self.merge(records, label, refresh=refresh and place == len(batches), summary=summary)
+            self._buyers[label] = summary.buyers
         if refresh:
             self.refresh()
 
@@ -120,23 +121,24 @@ class FactStore:
         """Upsert the customers, give their stored sales the new attributes, and list those that change in a report.
 
         Only the years with a stale sale are rewritten, so restating twice leaves the fact table alone. The sales
-        of customers without an update are copied over unshuffled.
+        of customers without an update are copied over unshuffled. Dimensions and samples that a ``load`` has
+        stored are used again.
         """
         self.refresh()
         size = input_bytes(customer_updates) + self._stored_bytes()
         with bounded_tasks(self.warehouse.spark, size), Scratch() as scratch:
-            self.customers.start_from(self.warehouse.customers)
-            self.customers.upsert(customer_updates)
-            vars(self).pop("_dimensions", None)
+            before = vars(self).pop("_dimensions", self.warehouse)
             vars(self).pop("_customer_count", None)
+            self.customers.start_from(before.customers)
+            self.customers.upsert(customer_updates)
             updated = self.customers.table.read().where("update_no IS NOT NULL")
-            located = self.warehouse.using(customers=updated).located_customers
+            located = self.warehouse.using(customers=updated, cities=before.cities).located_customers
             current = located.select("customer_id", F.struct(*CUSTOMER_ATTRIBUTES).alias("new"))
             current = scratch.store(current, "updated")
 
             touched, untouched = sieve(self.fact.read(), current, ["customer_id"])
-            compared = lookup(touched, current, "customer_id").withColumn("_stale", _changes(CUSTOMER_ATTRIBUTES))
-            compared = materialize(compared, "compared", DENSE)
+            compared = lookup(touched, current, "customer_id", key_sample=self._sample_of_touched(current))
+            compared = materialize(compared.withColumn("_stale", _changes(CUSTOMER_ATTRIBUTES)), "compared", DENSE)
             stale = compared.where("_stale")
             if years := self.fact.partitions_of(stale):
                 attributes = {name: F.expr(f"IF(_stale, new.{name}, {name})") for name in CUSTOMER_ATTRIBUTES}
@@ -147,6 +149,14 @@ class FactStore:
         listed = stale.where(_changes(LISTED_ATTRIBUTES))
         return listed.selectExpr("line_no", "customer_id", "profit", *[column for pair in pairs for column in pair])
 
+    def _sample_of_touched(self, customers: DataFrame) -> DataFrame | None:
+        """Which of the ``customers`` are hot, without reading their sales; None unless ``load`` saw every batch."""
+        batches = [label for label in self.fact.labels() if label not in ("refresh", "restatement")]
+        if not all(label in self._buyers for label in batches):
+            return None
+        buyers = union_all(self._buyers[label] for label in batches).selectExpr("id_cliente AS customer_id")
+        return sieve(buyers, customers, ["customer_id"])[0]
+
     def _remeasured(self, scratch: Scratch) -> DataFrame:
         """The stored sales without displaced copies, measured against the quartiles and product means of them all."""
         stored, place = self._stored(), [*_IDENTITY, "line_no"]

@@ -16,6 +16,7 @@ from branchtally.operators.dedup import drop_repeats
 from branchtally.operators.lookup import lookup_distinct
 from branchtally.operators.sieve import sieve
 from branchtally.operators.sizes import bounded_tasks, shuffle_width
+from branchtally.plans.customer_history import CustomerStore
 from branchtally.plans.etl import run_etl
 from branchtally.plans.incremental import BatchSummary, FactStore, batches_by_arrival_year
 from branchtally.plans.warehouse import Warehouse
@@ -94,6 +95,29 @@ def test_a_restatement_shuffles_only_the_sales_of_updated_customers_again(spark,
     assert 0.9 * SALES < counts.shuffled < 1.5 * SALES
 
 
+def test_a_restatement_reuses_the_dimensions_and_the_sample_of_its_load(spark, data_dir, tmp_path, stored_plans):
+    warehouse = Warehouse.open(spark, data_dir)
+    store = FactStore(warehouse, str(tmp_path))
+    store.load({"all": warehouse.raw("raw_sales")})
+    updates = spark.range(CUSTOMERS).where("id % 10 = 0").selectExpr("id AS update_no", "id", "0L AS ciudad")
+    cells = "TIMESTAMP_NTZ'2025-01-01' AS changed_at", "sha2(string(id), 512) AS nombre", "'pyme' AS segmento"
+    stored_plans.clear()
+    with counted(spark) as counts:
+        listed = store.restate(updates.selectExpr("*", *cells, "'0' AS cliente_estrategico"))
+    assert not any(re.search("raw_(customers|cities)", plan) for plan in stored_plans)
+    assert counts.read < 2.75 * SALES
+    assert listed.count() == SALES // 10
+
+
+def test_an_upsert_reads_the_stored_customers_once(spark, data_dir, tmp_path, settings):
+    warehouse, store = Warehouse.open(spark, data_dir), CustomerStore(spark, str(tmp_path), buckets=1)
+    store.start_from(warehouse.customers)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}), counted(spark) as counts:
+        store.upsert(warehouse.raw("customer_updates"))
+    assert counts.read < 1.5 * CUSTOMERS
+    assert_same_table(store.changes(), run_sql(statement("customer_upsert"), data_dir))
+
+
 @pytest.mark.parametrize("n_partners", [0, 500])
 def test_the_sieve_loses_no_row_and_no_partner(spark, n_partners):
     rows = spark.range(20_000).selectExpr("id", "nullif(id, 1) AS key")

@@ -142,3 +142,9 @@ def test_restating_stores_the_new_attributes_once_and_later_batches_keep_them(sp
 
     store.load({"all again": warehouse.raw("raw_sales")})
     assert_same_table(store.read(), expected)
+
+
+def test_a_restatement_right_after_its_load_handles_null_keys_and_repeated_ids(spark, odd_dir, settings):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        listed = queries.fact_restatement(spark, odd_dir)
+    assert_same_table(listed, run_sql(statement("fact_restatement"), odd_dir))
